@@ -1,0 +1,98 @@
+"""Exact quantiles of groups that are too large for one task.
+
+Spark's exact ``percentile`` holds every distinct value of a group in memory. Here a sketch first
+brackets each quantile, and values outside the bracket are moved onto its ends. That keeps the
+order of the values, and so the quantile, but leaves few distinct ones. A bracket that is still
+crowded is sketched again; each pass narrows it about two hundred times. No pass shuffles rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yardline.operators.joins import lookup
+from yardline.session import materialize
+
+# The most values of one group that may meet in a task.
+MAX_BRACKET_VALUES = 200_000
+
+# The sketch cuts a bracket into _SLICES equal parts, and misplaces a cut by at most half a part.
+_SLICES = 1000
+_ACCURACY = 2 * _SLICES
+_CUTS = f"array({', '.join(f'{cut / _SLICES}D' for cut in range(_SLICES + 1))})"
+_UNBOUNDED = "named_struct('low', double('-inf'), 'high', double('inf'))"
+
+
+def summarize(
+    df: DataFrame,
+    by: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    *aggregates: Column,
+    max_bracket_values: int = MAX_BRACKET_VALUES,
+) -> DataFrame:
+    """One row per group: the named exact quantiles of ``column`` and any other aggregates of it.
+
+    Quantile q lies at position q * (n - 1) of the sorted values, interpolated between neighbours.
+    It skips null values and is null without any. Rows with a null group are left out. ``df`` is
+    read at least twice.
+    """
+    values = df.select(*by, column).dropna(subset=list(by))
+    bracketed = values.selectExpr("*", *(f"{_UNBOUNDED} AS _{name}" for name in quantiles))
+    crowd = None
+    while True:
+        brackets = materialize(_narrow(bracketed, by, column, quantiles))
+        crowd_before = crowd
+        groups, crowd = brackets.selectExpr("count(*)", "coalesce(max(_crowd), 0)").first()
+        bracketed = lookup(values, brackets.drop("_crowd"), by, [column], "inner", dimension_rows=groups)
+        if crowd <= max_bracket_values or crowd == crowd_before:
+            break
+    exact = [_within_bracket(column, name, share) for name, share in quantiles.items()]
+    return bracketed.groupBy(*by).agg(*exact, *aggregates)
+
+
+def _narrow(bracketed: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Tighter brackets per group, and in ``_crowd`` about how many values the fullest one holds."""
+    measures, brackets = [f"count(`{column}`) AS total"], []
+    for name, share in quantiles.items():
+        is_inside = f"`{column}` > _{name}.low AND `{column}` < _{name}.high"
+        measures.append(
+            f"""named_struct(
+                'low', min(_{name}.low),
+                'high', max(_{name}.high),
+                'below', count_if(`{column}` <= _{name}.low),
+                'inside', greatest(count_if({is_inside}), 1),
+                'cuts', percentile_approx(IF({is_inside}, `{column}`, NULL), {_CUTS}, {_ACCURACY})
+            ) AS {name}"""
+        )
+        # Two values and two slices of slack on each side cover interpolation and the sketch's error.
+        place = f"({share}D * (total - 1) - {name}.below)"
+        low_cut = f"try_cast(floor(({place} - 2) / {name}.inside * {_SLICES}) - 2 AS INT)"
+        high_cut = f"try_cast(ceil(({place} + 3) / {name}.inside * {_SLICES}) + 2 AS INT)"
+        brackets.append(
+            f"""named_struct(
+                'low', coalesce(get({name}.cuts, {low_cut}), {name}.low),
+                'high', coalesce(get({name}.cuts, {high_cut}), {name}.high)
+            ) AS _{name}"""
+        )
+    fullest = f"array_max(array({', '.join(f'{name}.inside' for name in quantiles)}))"
+    sketches = bracketed.groupBy(*by).agg(*map(F.expr, measures))
+    return sketches.selectExpr(*by, *brackets, f"{fullest} * 5 DIV {_SLICES} AS _crowd")
+
+
+def _within_bracket(column: str, name: str, share: float) -> Column:
+    """The exact quantile. Exact counts confirm the bracket, so no sketch can make it wrong."""
+    place = f"({share}D * (count(`{column}`) - 1))"
+    clamped = f"least(greatest(`{column}`, _{name}.low), _{name}.high)"
+    return F.expr(
+        f"""CASE
+            WHEN count(`{column}`) = 0 THEN NULL
+            WHEN count_if(`{column}` < _{name}.low) <= floor({place})
+             AND count_if(`{column}` <= _{name}.high) > ceil({place})
+            THEN percentile(IF(`{column}` IS NULL, NULL, {clamped}), {share}D)
+            ELSE raise_error('The bracket around {name} does not hold it.')
+        END AS {name}"""
+    )
