@@ -13,7 +13,7 @@ from yardline.functions.numeric import parse_number
 # Family suffixes, in the order in which they come off the end of a name.
 NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
-_TRAILING_SUFFIXES = "".join(f"( {suffix})?" for suffix in reversed(NAME_SUFFIXES)) + r"\z"
+_TRAILING_SUFFIXES = "(?= )" + "".join(f"( {suffix})?" for suffix in reversed(NAME_SUFFIXES)) + r"\z"
 _FEET_AND_INCHES = r"^ *([0-9]+) *- *([0-9]+) *\z"
 
 # Every capital whose lower case holds a letter from a to z. Mapping only these spares each
@@ -32,6 +32,11 @@ def name_key(name: Column) -> Column:
     return F.regexp_replace(words, _TRAILING_SUFFIXES, "")
 
 
+def has_name_key(name: Column) -> Column:
+    """Whether the name's key would not be empty, which is much cheaper to tell than the key itself."""
+    return name.rlike(f"[a-z{_CAPITALS}]")
+
+
 def height_inches(height: Column) -> Column:
     """Inches from '6-3' or from a plain number; null from anything else."""
     feet, inches = (F.regexp_extract(height, _FEET_AND_INCHES, part).try_cast("double") for part in (1, 2))

@@ -15,13 +15,10 @@ from yardline.plans.features import model_table
 from yardline.plans.panel import clean_panel
 from yardline.plans.quality import check_sources
 from yardline.session import log_summary
-from yardline.sources.raw import RawTables
-from yardline.sources.workspace import Workspace
 
 
 def raw_to_rankings(
-    raw: RawTables,
-    workspace: Workspace,
+    landing: Landing,
     seasons: Sequence[int] | None = ALL_SEASONS,
     force: bool = False,
     split: SplitSeasons = SplitSeasons(),
@@ -32,7 +29,8 @@ def raw_to_rankings(
     After a stop, run it again: stored seasons and snapshots are skipped and the named tables
     are replaced. Failed source rules are reported; an incomplete model table ends the run.
     """
-    sources = land_panel_sources(Landing(raw, workspace), seasons, force)
+    workspace = landing.workspace
+    sources = land_panel_sources(landing, seasons, force)
     workspace.write_report("source_rules", log_summary("Source rules", check_sources(sources)))
     panel = publish_panel(workspace, clean_panel(**sources))
     publish_model_table(workspace, model_table(panel))

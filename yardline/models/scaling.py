@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.operators.columns import long_values
-from yardline.operators.quantiles import summarize
+from yardline.operators.distribution import distribution
 
 # The median sketch misplaces a value by at most 1/1000 of the rows.
 _SKETCH_ACCURACY = 1000
@@ -54,25 +54,15 @@ def feature_statistics(train: DataFrame, features: Sequence[str], by: Sequence[s
     The filled column is a mixture of the known values and the median, so its moments follow from
     theirs without another pass.
     """
-    cells = long_values(train, features, "feature", by)
-    known = summarize(
-        cells,
-        [*by, "feature"],
-        "value",
-        {"fill_value": 0.5},
-        F.expr("count(value) AS filled_count"),
-        F.expr("count(value) / count(*) AS share"),
-        F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) AS variance"),
-        F.expr("min(value) < max(value) AS varies"),
-    )
-    return known.where("filled_count > 0").selectExpr(
+    known = distribution(long_values(train, features, "feature", by), [*by, "feature"], "value", {"fill_value": 0.5})
+    mixture = known.where("value_count > 0").selectExpr("*", "value_count / row_count AS share", "min_value < max_value AS varies")
+    return mixture.selectExpr(
         *by,
         "feature",
-        "filled_count",
+        "value_count AS filled_count",
         "fill_value",
-        "IF(varies, share * mean + (1 - share) * fill_value, fill_value) AS center",
-        "IF(varies, sqrt(share * variance + share * (1 - share) * pow(mean - fill_value, 2)), 1D) AS scale",
+        "IF(varies, share * mean_value + (1 - share) * fill_value, fill_value) AS center",
+        "IF(varies, sqrt(share * variance + share * (1 - share) * pow(mean_value - fill_value, 2)), 1D) AS scale",
     )
 
 

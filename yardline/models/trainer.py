@@ -32,7 +32,7 @@ CANDIDATES = (BASELINE, LINEAR, RIDGE, FOREST, BOOSTING)
 # What the baseline predicts: the points of the player's previous season.
 PREVIOUS_POINTS = "coalesce(ppr_pts_prev1, 0D)"
 
-FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42}
+FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42, "maxMemoryInMB": 64}
 BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "seed": 42}
 
 # A forest makes a few heavy passes and boosting hundreds of light ones, which pay for every task.

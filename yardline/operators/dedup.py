@@ -6,25 +6,23 @@ very many rows costs no more in the shuffle than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order`` and then by the other columns, with null lowest."""
-    return _extreme_row(F.min, df, keys, order)
+    return _extreme_row("min", df, keys, order)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order`` and then by the other columns, with null lowest."""
-    return _extreme_row(F.max, df, keys, order)
+    return _extreme_row("max", df, keys, order)
 
 
-def _extreme_row(
-    extreme: Callable[[Column], Column], df: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    others = [name for name in df.columns if name not in keys and name not in order]
-    chosen = df.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
+def _extreme_row(extreme: str, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    fields = ", ".join(f"`{name}`" for name in dict.fromkeys([*order, *df.columns]) if name not in keys)
+    chosen = df.groupBy(*keys).agg(F.expr(f"{extreme}(struct({fields})) AS _row"))
     return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in df.columns))

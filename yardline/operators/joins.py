@@ -36,9 +36,9 @@ def lookup(
     if dimension_rows is not None and dimension_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), how)
 
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
     hot_keys = F.broadcast(
-        facts.groupBy(key_hash)
+        facts.groupBy(F.expr(key_hash))
         .count()
         .where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), "_key_hash")
@@ -47,7 +47,7 @@ def lookup(
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+        counted = side.selectExpr("*", key_hash).join(hot_keys, "_key_hash", "left")
         return counted.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
 
     dealt = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")

@@ -12,8 +12,8 @@ from pyspark.sql.types import NumericType
 from yardline.functions.aggregates import correlation
 from yardline.functions.numeric import or_zero
 from yardline.operators.columns import long_values
+from yardline.operators.distribution import distribution
 from yardline.operators.joins import lookup
-from yardline.operators.quantiles import summarize
 from yardline.operators.ranking import top_k
 from yardline.session import materialize
 
@@ -73,18 +73,9 @@ def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    summary = summarize(
-        long_values(df, numeric_columns(df), "column_name"),
-        ["column_name"],
-        "value",
-        QUARTILES,
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return summary.select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    summary = distribution(long_values(df, numeric_columns(df), "column_name"), ["column_name"], "value", QUARTILES)
+    deviation = "sqrt(try_divide(variance * value_count, value_count - 1)) AS std_value"
+    return summary.selectExpr("column_name", "value_count", "mean_value", deviation, "min_value", *QUARTILES, "max_value")
 
 
 def value_counts(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -103,18 +94,9 @@ def histogram(df: DataFrame, by: str, column: str, bins: int) -> DataFrame:
     range of width 1 around them.
     """
     values = materialize(df.select(by, F.col(column).alias("value")).dropna())
-    margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = materialize(
-        summarize(
-            values,
-            [by],
-            "value",
-            {f"{by}_median": 0.5},
-            F.count("*").alias(f"{by}_count"),
-            F.expr(f"min(value) - {margin} AS low"),
-            F.expr(f"max(value) + {margin} AS high"),
-        )
-    )
+    margin = "IF(min_value = max_value, 0.5D, 0D)"
+    summary = distribution(values, [by], "value", {"median": 0.5})
+    ranges = materialize(summary.selectExpr("*", f"min_value - {margin} AS low", f"max_value + {margin} AS high"))
     counts = (
         lookup(values, ranges.select(by, "low", "high"), [by], ["value"], "inner", dimension_rows=ranges.count())
         .groupBy(by, F.expr(f"int(least(floor((value - low) / (high - low) * {bins}), {bins - 1})) AS bin"))
@@ -127,8 +109,8 @@ def histogram(df: DataFrame, by: str, column: str, bins: int) -> DataFrame:
         f"low + bin * (high - low) / {bins} AS bin_low",
         f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
         "coalesce(count, 0) AS bin_count",
-        f"{by}_count",
-        f"{by}_median",
+        f"value_count AS {by}_count",
+        f"median AS {by}_median",
     )
 
 

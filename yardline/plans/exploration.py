@@ -9,7 +9,7 @@ from yardline.football import PLAYER_SEASON, POINTS
 from yardline.functions.age import whole_age
 from yardline.operators import profile
 from yardline.operators.columns import available, select_available
-from yardline.operators.quantiles import summarize
+from yardline.operators.distribution import distribution
 from yardline.operators.ranking import top_k
 from yardline.operators.timeline import Timeline
 from yardline.plans.panel import with_wopr
@@ -39,21 +39,21 @@ def points_histogram(panel: DataFrame, bins: int = 30) -> DataFrame:
 
 def age_curves(panel: DataFrame, youngest: int = 21, oldest: int = 36) -> DataFrame:
     """Median season points per position and age; null for an age whose seasons have no points."""
-    return summarize(_points_by_age(panel, youngest, oldest), ["position", "age"], POINTS, {"median_points": 0.5})
+    return _points_by_age(panel, youngest, oldest).select("position", "age", "median_points")
 
 
 def age_cliff(
     panel: DataFrame, position: str = "RB", youngest: int = 21, oldest: int = 33, min_seasons: int = 5
 ) -> DataFrame:
     """One position's median points per age, for the ages with enough seasons behind them."""
-    aged = _points_by_age(panel.where(F.col("position") == position), youngest, oldest)
-    medians = summarize(aged, ["age"], POINTS, {"median_points": 0.5}, F.count(POINTS).alias("season_count"))
-    return medians.where(F.col("season_count") >= min_seasons).select("age", "season_count", "median_points")
+    ages = _points_by_age(panel.where(F.col("position") == position), youngest, oldest)
+    return ages.where(F.col("value_count") >= min_seasons).selectExpr("age", "value_count AS season_count", "median_points")
 
 
 def _points_by_age(panel: DataFrame, youngest: int, oldest: int) -> DataFrame:
     aged = panel.select("position", whole_age(F.col("age_at_season")).alias("age"), POINTS)
-    return materialize(aged.where(F.col("position").isNotNull() & F.col("age").between(youngest, oldest)))
+    in_range = materialize(aged.where(F.col("age").between(youngest, oldest)))
+    return distribution(in_range, ["position", "age"], POINTS, {"median_points": 0.5})
 
 
 def season_pairs(panel: DataFrame) -> DataFrame:

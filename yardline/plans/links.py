@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.functions.text import height_inches, name_key
+from yardline.functions.text import has_name_key, height_inches, name_key
 from yardline.operators.columns import available, select_available
 from yardline.operators.components import connected_components
 from yardline.operators.dedup import first_per_key
@@ -95,19 +95,15 @@ def fuzzy_college_links(rosters: DataFrame, draft_picks: DataFrame, college_feat
 def _drafted_names(rosters: DataFrame, draft_picks: DataFrame) -> DataFrame:
     names = first_listed(rosters, "player_id", ["name"])
     classes = first_listed(draft_picks, "player_id", ["season"])
-    keyed = names.join(classes, "player_id").select("player_id", name_key(F.col("name")), "season")
-    return keyed.toDF("player_id", *_NAME_AND_CLASS).where("name_key != ''")
+    named = names.where(has_name_key(F.col("name"))).join(classes, "player_id")
+    return named.select("player_id", name_key(F.col("name")), "season").toDF("player_id", *_NAME_AND_CLASS)
 
 
 def _best_per_name(college_features: DataFrame) -> DataFrame:
-    keyed = college_features.select(
-        name_key(F.col("player_name")).alias("name_key"),
-        "draft_season",
-        F.col("cfb_player_id").alias("college_player_id"),
-        "team",
-        *available(college_features, COLLEGE_MEASURES),
-    )
-    return _most_productive(keyed.where("name_key != ''"))
+    name = F.col("player_name")
+    keyed = college_features.where(has_name_key(name)).withColumn("name_key", name_key(name))
+    measures = available(college_features, COLLEGE_MEASURES)
+    return _most_productive(keyed.selectExpr(*_NAME_AND_CLASS, "cfb_player_id AS college_player_id", "team", *measures))
 
 
 def _most_productive(college_rows: DataFrame, before: Sequence[str] = ()) -> DataFrame:

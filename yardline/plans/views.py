@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.plans import college, features, feeds, market, panel
-from yardline.session import materialize
+from yardline.session import materialize, run_together
 from yardline.sources.payloads import parse_objects
 from yardline.sources.raw import RawTables
 
+# No feature comes from the platform, so the model tables do without it.
+_BASE_FEATURE_SOURCES = ("seasons", "rosters", "snap_shares")
+PROSPECT_SOURCES = ("draft_picks", "combine_results", "injury_seasons", "college_features")
+
 
 class Views:
     """The same rows that the jobs would store, over all seasons. Only what is used is read."""
@@ -84,34 +88,26 @@ class Views:
     @cached_property
     def base_panel(self) -> DataFrame:
         """The panel without draft, combine, injury or college data."""
-        return panel.clean_panel(self.seasons, self.rosters, self.platform_players, self.snap_shares)
+        return panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, "platform_players"))
 
     @cached_property
     def clean_panel(self) -> DataFrame:
         """The panel with every source."""
-        return self._full_panel(self.platform_players)
+        return panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, "platform_players", *PROSPECT_SOURCES))
 
     @cached_property
     def base_model_table(self) -> DataFrame:
-        """The model table of the base panel. No feature comes from the platform, so it is not read."""
-        return features.model_table(panel.clean_panel(self.seasons, self.rosters, snap_shares=self.snap_shares))
+        """The model table of the base panel."""
+        return features.model_table(panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES)))
 
     @cached_property
     def model_table(self) -> DataFrame:
-        """The model table with every feature, likewise without reading the platform."""
-        return features.model_table(self._full_panel(None))
-
-    def _full_panel(self, platform_players: DataFrame | None) -> DataFrame:
-        return panel.clean_panel(
-            self.seasons,
-            self.rosters,
-            platform_players,
-            self.snap_shares,
-            self.draft_picks,
-            self.combine_results,
-            self.injury_seasons,
-            self.college_features,
-        )
+        """The model table with every feature."""
+        return features.model_table(panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, *PROSPECT_SOURCES)))
+
+    def sources(self, *names: str) -> dict[str, DataFrame]:
+        """Several of the views by name, with their files opened side by side."""
+        return run_together(self.raw.spark, {name: partial(getattr, self, name) for name in names})
 
 
 def _college_features(college_payloads: DataFrame) -> DataFrame:

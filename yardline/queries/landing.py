@@ -98,29 +98,15 @@ def gather_prospect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_base_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules of statistics, rosters, snap shares and platform players."""
-    views = Views(spark, data_dir)
-    return quality.check_sources(
-        {
-            "seasons": views.seasons,
-            "weekly_lines": views.weekly_lines,
-            "snap_shares": views.snap_shares,
-            "rosters": views.rosters,
-            "platform_players": views.platform_players,
-        }
-    )
+    sources = Views(spark, data_dir).sources("seasons", "weekly_lines", "snap_shares", "rosters", "platform_players")
+    return quality.check_sources(sources)
 
 
 def validate_prospect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules of draft, combine, injury and college data."""
     views = Views(spark, data_dir)
-    return quality.check_sources(
-        {
-            "draft_picks": views.draft_picks,
-            "combine_results": views.combine_results,
-            "injury_seasons": views.injury_seasons,
-            "college_features": views.college_classes([quality.CHECKED_DRAFT_CLASS]),
-        }
-    )
+    sources = views.sources("draft_picks", "combine_results", "injury_seasons")
+    return quality.check_sources({**sources, "college_features": views.college_classes([quality.CHECKED_DRAFT_CLASS])})
 
 
 def source_sanity_figures(spark: SparkSession, data_dir: str) -> DataFrame:

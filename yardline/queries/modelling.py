@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from yardline.football import PLAYER_SEASON, SKILL_POSITIONS
 from yardline.functions.aggregates import regression_metrics
 from yardline.jobs import end_to_end, train
+from yardline.jobs.landing import Landing
 from yardline.jobs.prepare import BASE_MODEL_TABLE, MODEL_TABLE, publish_model_table
 from yardline.models import experiments, scaling
 from yardline.models.selection import hold_contest
@@ -153,7 +154,7 @@ def train_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables, and return the 30 best players."""
-    ranking = end_to_end.raw_to_rankings(RawTables(spark, data_dir), Workspace.fresh(spark))
+    ranking = end_to_end.raw_to_rankings(Landing(RawTables(spark, data_dir), Workspace.fresh(spark)))
     return ranking.where(F.col("predicted_rank") <= TOP_PLAYERS)
 
 

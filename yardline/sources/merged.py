@@ -56,18 +56,17 @@ class MergedTable:
         self._publish()
         if (self._root / "merged" / name).exists():
             return
-        changes = materialize(self._combine(batch))
+        changes = self._combine(batch)
+        updated = self._with_stored_rows(materialize(changes)) if (self._root / "table").exists() else changes
+        self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
+        (self._root / "staged" / name).touch()
+        self._publish()
+
+    def _with_stored_rows(self, changes: DataFrame) -> DataFrame:
+        """The new content of the touched partitions. Few changes leave the other rows unshuffled."""
         sizes = dict(self._partitioned(changes).groupBy(self._partition).count().collect())
-        if sizes:
-            stored = self._stored().where(F.col(self._partition).isin(*sizes)).select(*self._columns)
-            updated = self._apply(stored, changes, sum(sizes.values()))
-            self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
-            (self._root / "staged" / name).touch()
-            self._publish()
-
-    def _apply(self, stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
-        """With few changes, the stored rows that they do not touch pass by without a shuffle."""
-        if change_count > joins.BROADCAST_ROWS:
+        stored = self._stored().where(F.col(self._partition).isin(list(sizes))).select(*self._columns)
+        if sum(sizes.values()) > joins.BROADCAST_ROWS:
             return self._combine(stored.unionByName(changes))
         changed_keys = F.broadcast(changes.select(*self._keys))
         touched = stored.join(changed_keys, self._keys, "left_semi")

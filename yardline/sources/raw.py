@@ -20,10 +20,17 @@ class RawTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = read_declared(self.spark, f"{self._folder}/{table}.parquet", RAW_TABLES[table])
+            rows = read_declared(self.spark, f"{self._folder}/{table}.parquet", RAW_TABLES[table])
+            self._opened[table] = _across_all_cores(rows) if "payload" in rows.columns else rows
         return self._opened[table]
 
 
+def _across_all_cores(payloads: DataFrame) -> DataFrame:
+    """JSON compresses so well that a few file splits can hold a lot of parsing. Large inputs stay as they are."""
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores, "payload_id") if payloads.rdd.getNumPartitions() * 2 <= cores else payloads
+
+
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read those declared columns that the files have, in their declared order and types.
 
