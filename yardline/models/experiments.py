@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.models.linear import RIDGE_PENALTY, sum_products
+from yardline.models.linear import RIDGE_PENALTY, linear_problems
 from yardline.models.scaling import FeatureScale, Scaling, learn_scalings, scaled_name
 from yardline.models.selection import evaluate
 from yardline.models.split import TRAIN, VALIDATION, Split, usable_features
@@ -39,11 +39,11 @@ class GroupedRidge:
         self._fit_type = train.schema["fit"].dataType.simpleString()
         train = train.where(F.col("fit").isin(list(fits)))
         self._scales = self._scale_table(learn_scalings(train, features, ["fit"]))
-        sums = sum_products(self._scaled(train), [scaled_name(name) for name in features], LABEL, ["fit"])
-        fitted = {fit: (int(products.sums[0, 0]), products.fit(RIDGE_PENALTY)) for (fit,), products in sums.items()}
+        problems = linear_problems(self._scaled(train), [scaled_name(name) for name in features], LABEL, "fit")
+        fitted = [(fit, problem.row_count, problem.fit(RIDGE_PENALTY)) for fit, problem in problems.items()]
         self._weights = small_frame(
             self._spark,
-            [(fit, rows, model.intercept, list(model.weights.values())) for fit, (rows, model) in fitted.items()],
+            [(fit, rows, model.intercept, list(model.weights.values())) for fit, rows, model in fitted],
             f"fit {self._fit_type}, train_rows BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>",
         )
 

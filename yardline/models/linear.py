@@ -1,24 +1,30 @@
-"""Least squares and ridge regression from sums of products.
+"""Least squares and ridge regression by a tall-and-skinny QR decomposition.
 
-Spark adds up the products of all column pairs in one pass; what remains is a system with one
-equation per feature. The same sums serve any penalty and any subset of the features, and many
-groups are summed in the same pass. Unlike MLlib's solvers, this also gives a defined answer for
-collinear features, which the position flags always are.
+Each task condenses its rows to a triangle of as many rows as there are columns, which has the
+same least-squares solutions, and triangles are condensed in turn until few are left (Demmel et
+al., "Communication-optimal parallel and sequential QR and LU factorizations", 2012). One pass
+serves any penalty, any subset of the features and many groups. Unlike MLlib's solvers, this also
+gives a defined answer for collinear features, which the position flags always are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 RIDGE_PENALTY = 1.0
 
-# Directions with less than this share of the largest variance are rounding noise.
-_NOISE_LEVEL = 1e-11
+# How many tasks' triangles meet in one place.
+FAN_IN = 64
+
+# Directions with less than this share of the greatest deviation are rounding noise.
+_NOISE_LEVEL = 1e-10
 
 
 @dataclass(frozen=True)
@@ -35,35 +41,61 @@ class LinearFit:
 
 
 @dataclass(frozen=True)
-class ProductSums:
-    """The symmetric matrix of summed products of a constant 1, the columns and the label."""
+class LinearProblem:
+    """Training rows, condensed to the triangular factor of a constant 1, the columns and the label.
+
+    The label is measured from ``origin``, one of its own values, so a constant one is fitted exactly.
+    """
 
     columns: tuple[str, ...]
-    sums: np.ndarray
+    triangle: np.ndarray
+    origin: float
+
+    @property
+    def row_count(self) -> int:
+        """How many rows were condensed: the squared length of the constant column."""
+        return round(self.triangle[0, 0] ** 2)
 
     def fit(self, penalty: float = 0.0, columns: Sequence[str] | None = None) -> LinearFit:
         """Minimize the summed squared error plus ``penalty`` times the summed squared weights.
 
-        The intercept is free. Among equally good fits, the one with the smallest weights is taken.
+        The intercept is free, so it takes up the triangle's first row whatever the weights are.
+        Among equally good fits, the one with the smallest weights is taken.
         """
         used = self.columns if columns is None else columns
-        places = [self.columns.index(name) + 1 for name in used]
-        means = self.sums[0] / self.sums[0, 0]
-        centered = self.sums - np.outer(self.sums[0], means)
-        system = centered[np.ix_(places, places)] + penalty * np.eye(len(places))
-        weights = np.linalg.lstsq(system, centered[places, -1], rcond=_NOISE_LEVEL)[0]
-        return LinearFit(float(means[-1] - means[places] @ weights), dict(zip(used, weights.tolist())))
-
-
-def sum_products(rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()) -> dict[tuple, ProductSums]:
-    """The product sums of each of a few groups. The columns must be filled and should be standardized."""
-    terms = ["1D", *(f"`{name}`" for name in (*columns, label))]
-    lines = (
-        rows.selectExpr(*by, *terms[1:], f"posexplode(array({', '.join(terms)})) AS (_line, _factor)")
-        .groupBy(*by, "_line")
-        .agg(F.expr(f"array({', '.join(f'sum(_factor * {term})' for term in terms)})"))
-    )
-    matrices: dict[tuple, np.ndarray] = {}
-    for *group, line, sums in lines.collect():
-        matrices.setdefault(tuple(group), np.zeros((len(terms), len(terms))))[line] = sums
-    return {group: ProductSums(tuple(columns), sums) for group, sums in matrices.items()}
+        x, y = self.triangle[:, [self.columns.index(name) + 1 for name in used]], self.triangle[:, -1]
+        penalized = np.vstack([x[1:], math.sqrt(penalty) * np.eye(len(used))])
+        weights = np.linalg.lstsq(penalized, np.append(y[1:], np.zeros(len(used))), rcond=_NOISE_LEVEL)[0]
+        intercept = self.origin + (y[0] - x[0] @ weights) / self.triangle[0, 0]
+        return LinearFit(float(intercept), dict(zip(used, weights.tolist())))
+
+
+def linear_problem(rows: DataFrame, columns: Sequence[str], label: str) -> LinearProblem:
+    """Condense the rows. The columns and the label must be doubles without nulls."""
+    return linear_problems(rows.selectExpr("*", "0 AS _all"), columns, label, "_all")[0]
+
+
+def linear_problems(rows: DataFrame, columns: Sequence[str], label: str, by: str) -> dict[Any, LinearProblem]:
+    """Condense the rows of each of a few groups, without bringing a group's rows together."""
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangles = {}
+        for batch in batches:
+            groups = batch.column(0).dictionary_encode()
+            numbers = np.column_stack(batch.columns[1:])
+            for index, group in enumerate(groups.dictionary):
+                own = numbers[groups.indices.to_numpy() == index]
+                triangles[group] = np.linalg.qr(np.vstack([triangles.get(group, own[:0]), own]), mode="r")
+        for group, triangle in triangles.items():
+            yield pa.record_batch([pa.repeat(group, len(triangle)), *triangle.T], batch.schema)
+
+    (origin,) = rows.select(label).first() or (0.0,)
+    terms = rows.selectExpr(by, "1D AS _one", *(f"`{name}`" for name in columns), f"`{label}` - {origin!r}D AS _label")
+    tasks, condensed = terms.rdd.getNumPartitions(), terms.mapInArrow(condense, terms.schema)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        condensed = condensed.repartition(tasks).mapInArrow(condense, terms.schema)
+    return {
+        batch.column(0)[0].as_py(): LinearProblem(tuple(columns), np.column_stack(batch.columns[1:]), origin)
+        for batch in condense(condensed.toArrow().to_batches())
+    }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.football import PLAYER_SEASON
-from yardline.models.linear import RIDGE_PENALTY, ProductSums, sum_products
+from yardline.models.linear import RIDGE_PENALTY, LinearProblem, linear_problem
 from yardline.models.scaling import learn_scaling, scaled_name, scaler
 from yardline.models.split import TRAIN, VALIDATION, Split
 from yardline.operators.ranking import top_k
@@ -85,7 +85,7 @@ class Trainer:
     def ridge(self, penalty: float = RIDGE_PENALTY, features: Sequence[str] | None = None) -> PipelineModel:
         """The penalized linear model, on all kept features or on some of them."""
         columns = None if features is None else [scaled_name(feature) for feature in features]
-        return PipelineModel([self.scaler, _predictor(self._product_sums.fit(penalty, columns).sql)])
+        return PipelineModel([self.scaler, _predictor(self._linear_problem.fit(penalty, columns).sql)])
 
     def forest(self, **settings) -> PipelineModel:
         """A random forest; ``settings`` override those of MLlib's estimator."""
@@ -114,8 +114,8 @@ class Trainer:
         )
 
     @cached_property
-    def _product_sums(self) -> ProductSums:
-        return sum_products(self.scaler.transform(self.split.part(TRAIN)), self._columns, LABEL)[()]
+    def _linear_problem(self) -> LinearProblem:
+        return linear_problem(self.scaler.transform(self.split.part(TRAIN)), self._columns, LABEL)
 
     def _vectors(self, part: str) -> DataFrame:
         return self._assembler.transform(self.scaler.transform(self.split.part(part))).select(*PLAYER_SEASON, LABEL, _VECTOR)
