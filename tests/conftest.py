@@ -6,8 +6,6 @@ from tests.league import write_league
 from yardline.session import build_session, small_frame
 from yardline.sources.workspace import Workspace
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

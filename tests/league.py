@@ -26,12 +26,14 @@ UNIDENTIFIED = "P-unknown"
 _MEASURES = """targets receptions receiving_yards receiving_tds carries rushing_yards rushing_tds
     passing_yards passing_tds interceptions""".split()
 _RATES = "target_share air_yards_share wopr_x wopr_y racr receiving_epa rushing_epa passing_epa".split()
+_ODD_STATS = ("7d", "1,204", "NaN", " -5 ", "1e2", None)
 _STAT_TYPES = {"receiving": "YDS TD REC LONG", "rushing": "YDS TD CAR", "passing": "YDS TD INT ATT COMPLETIONS"}
 
 
 def write_raw(path: Path, table: str, rows: list[dict], without: tuple[str, ...] = ()) -> None:
     """Write rows of a raw table as one Parquet file; a value that a row does not give is null."""
-    schema = pa.schema(field for field in to_arrow_schema(StructType.fromDDL(RAW_TABLES[table])) if field.name not in without)
+    declared = to_arrow_schema(StructType.fromDDL(RAW_TABLES[table]))
+    schema = pa.schema(field for field in declared if field.name not in without)
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
@@ -74,7 +76,8 @@ class _League:
 
     def _add_response(self, table: str, body, **request) -> None:
         text = json.dumps(body)
-        payload = self._mostly(text, None, "", "null", text[:-9], text[:-1], f"{text} and more", "<html>", "[1]", "[]", "{}")
+        broken = [None, "", "null", text[:-9], text[:-1], f"{text} and more", "<html>", "[1]", "[]", "{}"]
+        payload = self._mostly(text, *broken)
         self._add(table, payload=payload, http_status=self._mostly(200, 500, None), **request)
 
     def _add_biography(self, number: int, name: str, position: str, drafted: int) -> None:
@@ -137,7 +140,7 @@ class _League:
                         "player": self._mostly(spelling, None),
                         "team": team,
                         "statType": stat_type,
-                        "stat": self._mostly(str(self.chance.randint(0, 900)), "7d", "1,204", "NaN", " -5 ", "1e2", None),
+                        "stat": self._mostly(str(self.chance.randint(0, 900)), *_ODD_STATS),
                     }
                     for stat_type in _STAT_TYPES[category].split()
                 ]
@@ -166,4 +169,5 @@ class _League:
             pfr_id = "shared" if is_hot else self._mostly(f"pfr{number}", None, "unmapped")
             self._add("snap_reports", pfr_player_id=pfr_id, offense_pct=share, **game)
             status = self.chance.choice(["Out", "Out", "Doubtful", "Questionable", "out", None])
-            self._add("injury_reports", gsis_id=player_id, report_status=status, date_modified=self._mostly(landed, None), **game)
+            written = self._mostly(landed, None)
+            self._add("injury_reports", gsis_id=player_id, report_status=status, date_modified=written, **game)

@@ -16,7 +16,8 @@ def test_a_step_without_its_columns_is_skipped_with_a_warning(frame, caplog):
 
 
 def test_coerce_numeric_turns_what_is_unreadable_into_null(frame):
-    rows = frame("text STRING, whole INT, real DOUBLE, name STRING", ("850", 3, float("nan"), "7d"), ("7d", None, 1.5, "1"))
+    schema = "text STRING, whole INT, real DOUBLE, name STRING"
+    rows = frame(schema, ("850", 3, float("nan"), "7d"), ("7d", None, 1.5, "1"))
     coerced = columns.coerce_numeric(rows, ["text", "whole", "real", "absent"])
     assert [kind for _, kind in coerced.dtypes] == ["double", "double", "double", "string"]
     assert rows_of(coerced) == [(None, None, 1.5, "1"), (850.0, 3.0, None, "7d")]

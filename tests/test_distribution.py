@@ -34,7 +34,8 @@ def assert_matches_numpy(summary):
     assert set(found) == {*GROUPS, "empty"}
     for group, members in GROUPS.items():
         row = found[group]
-        assert [row[name] for name in SHARES] == pytest.approx(np.quantile(members, list(SHARES.values())), rel=1e-13, abs=0)
+        exact = np.quantile(members, list(SHARES.values()))
+        assert [row[name] for name in SHARES] == pytest.approx(exact, rel=1e-13, abs=0)
         assert (row.value_count, row.min_value, row.max_value) == (len(members), members.min(), members.max())
         assert (row.mean_value, row.variance) == pytest.approx((members.mean(), members.var()))
     assert tuple(found["empty"]) == ("empty", 1, 0, *[None] * 9)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from yardline.plans import features
 
-HISTORY = ("player_id", "season", "is_rookie", "ppr_pts_prev1", "ppr_pts_prev2", "games_missed_prev1", "career_games_missed_rate")
+HISTORY = "player_id season is_rookie ppr_pts_prev1 ppr_pts_prev2 games_missed_prev1 career_games_missed_rate".split()
 
 
 @pytest.fixture
@@ -49,12 +49,14 @@ def test_with_draft_data_only_the_draft_year_is_a_rookie_season(panel):
 
 def test_the_label_weighs_two_seasons_and_discounts_age(panel):
     labels = {(row.player_id, row.season): row.dynasty_value for row in features.model_table(panel).collect()}
-    assert labels == pytest.approx({("a", 2020): 170, ("a", 2021): 90 / 1.04, ("a", 2022): 68 / 1.08, ("b", 2019): 60 / 1.28})
+    expected = {("a", 2020): 170, ("a", 2021): 90 / 1.04, ("a", 2022): 68 / 1.08, ("b", 2019): 60 / 1.28}
+    assert labels == pytest.approx(expected)
 
 
 def test_the_future_is_unknown_in_the_last_two_seasons_and_after_a_career(panel):
     unknown = features.with_labels(panel).where("NOT has_next_season")
-    assert rows_of(unknown, "player_id", "season", "dynasty_value") == [("a", 2023, None), ("a", 2024, None), ("b", 2021, None)]
+    expected = [("a", 2023, None), ("a", 2024, None), ("b", 2021, None)]
+    assert rows_of(unknown, "player_id", "season", "dynasty_value") == expected
 
 
 def test_a_short_season_is_no_future_and_no_age_column_means_no_discount(panel):
@@ -69,7 +71,8 @@ def test_the_rows_to_predict_for_keep_their_history(panel):
 
 def test_rates_treat_missing_touchdowns_as_none_and_need_games(frame):
     schema = "position STRING, games INT, receiving_tds DOUBLE, rushing_tds DOUBLE, targets DOUBLE"
-    rated = features.with_usage(frame(schema, ("RB", 8, None, 4.0, 20.0), ("WR", 0, 1.0, 1.0, 1.0), (None, 2, 1.0, 2.0, None)))
+    seasons = frame(schema, ("RB", 8, None, 4.0, 20.0), ("WR", 0, 1.0, 1.0, 1.0), (None, 2, 1.0, 2.0, None))
+    rated = features.with_usage(seasons)
     assert rows_of(rated, "games", "td_rate", "targets_per_game", "pos_rb") == [
         (0, None, None, 0),
         (2, 1.5, None, 0),

@@ -16,7 +16,8 @@ def day(number):
 
 
 def test_rosters_keep_skill_players_with_an_id_and_the_columns_that_exist(frame):
-    listed = [("a", "WR", "x"), ("a", "WR", "x"), ("b", "wr", "x"), ("c", "K", "x"), ("d", None, "x"), (None, "QB", "x")]
+    positions = [("a", "WR"), ("a", "WR"), ("b", "wr"), ("c", "K"), ("d", None), (None, "QB")]
+    listed = [(player, position, "x") for player, position in positions]
     rosters = feeds.rosters(frame("gsis_id STRING, position STRING, birthdate STRING", *listed))
     assert (rosters.columns, rows_of(rosters)) == (["player_id", "position", "birth_date"], listed[:2])
 
@@ -58,7 +59,8 @@ def test_lines_without_a_snap_column_give_an_empty_table(frame):
 def test_reconciliation_reports_only_disagreements(frame):
     schema = "player_id STRING, season INT, fantasy_points_ppr DOUBLE"
     totals = {"agrees": 3.004, "both null": None, "differs": 3.01, "one null": None, "seasonal": 1.0}
-    lines = [("agrees", 1.0), ("agrees", 2.0), ("both null", None), ("differs", 3.0), ("one null", 0.0), ("weekly", None)]
+    lines = [("agrees", 1.0), ("agrees", 2.0), ("both null", None)]
+    lines += [("differs", 3.0), ("one null", 0.0), ("weekly", None)]
     found = weekly.reconcile(
         frame(schema, *((player, 2020, points) for player, points in totals.items())),
         frame(schema, *((player, 2020, points) for player, points in lines)),
@@ -77,7 +79,8 @@ def test_platform_players_come_from_their_first_skill_record(frame):
         {"1": {"full_name": "Zoë", "fantasy_positions": ["DB", None, "WR"], "age": "old", "search_rank": 4}},
         {"1": {"full_name": "Later", "fantasy_positions": ["WR"]}, "5": {"fantasy_positions": ["QB"]}},
     ]
-    payloads = frame(RAW_TABLES["player_payloads"], *((n, day(9 - n), json.dumps(page)) for n, page in enumerate(pages)))
+    rows = [(n, day(9 - n), json.dumps(page)) for n, page in enumerate(pages)]
+    payloads = frame(RAW_TABLES["player_payloads"], *rows)
     players = market.players(parse_objects(payloads))
     assert rows_of(players, "sleeper_id", "full_name", "fantasy_positions", "age") == [
         ("1", "Zoë", "DB,WR", None),
@@ -146,5 +149,6 @@ def test_college_years_count_distinct_years_within_four(college_seasons):
 
 def test_source_rules_run_on_one_season_and_survive_absent_columns(frame, caplog):
     shares = frame("player_id STRING, season INT", ("a", 2023), ("a", 2022))
-    assert rows_of(quality.check_sources({"snap_shares": shares})) == [("snap_range", 1, 0, False), ("snap_rows", 1, 1, True)]
+    results = quality.check_sources({"snap_shares": shares})
+    assert rows_of(results) == [("snap_range", 1, 0, False), ("snap_rows", 1, 1, True)]
     assert caplog.messages == ["snap_shares lacks the required columns avg_snap_pct."]

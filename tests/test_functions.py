@@ -59,7 +59,8 @@ def test_numeric_ids_become_plain_digits(applied):
 def test_lists_survive_being_joined_and_split(frame):
     lists = frame("positions ARRAY<STRING>", ["WR", None, "K"], ["K", None], [], None)
     joined = text.join_list(F.col("positions"))
-    found = lists.select(joined, text.has_any(F.col("positions"), ["WR"]), text.has_any(text.split_list(joined), ["WR"]))
+    before, after = (text.has_any(values, ["WR"]) for values in (F.col("positions"), text.split_list(joined)))
+    found = lists.select(joined, before, after)
     assert list(map(tuple, found.collect())) == [
         ("WR,K", True, True),
         ("K", False, False),
@@ -80,13 +81,15 @@ def test_json_numbers_are_stricter_than_decimals(applied):
 
 
 def test_ties_round_to_even(applied):
-    assert applied(lambda value: numeric.round_half_even(value, 2), "DOUBLE", [0.125, 0.375]) == {0.125: 0.12, 0.375: 0.38}
+    hundredths = applied(lambda value: numeric.round_half_even(value, 2), "DOUBLE", [0.125, 0.375])
+    assert hundredths == {0.125: 0.12, 0.375: 0.38}
     assert applied(age.whole_age, "DOUBLE", [24.5, 25.5, 25.4]) == {24.5: 24, 25.5: 26, 25.4: 25}
 
 
 def test_age_needs_a_real_date_written_in_full(applied):
     expected = {"1998-09-01": 22.0, "1996-02-29": 24.5}
-    expected |= dict.fromkeys(["1999-02-30", "1999-2-3", "03/02/1999", " 1998-09-01", "1998-09-01T00", "0000-01-01", None])
+    unusable = ["1999-02-30", "1999-2-3", "03/02/1999", " 1998-09-01", "1998-09-01T00", "0000-01-01", None]
+    expected |= dict.fromkeys(unusable)
     assert applied(lambda born: age.age_at_season(born, F.lit(2020)), "STRING", expected) == expected
 
 

@@ -38,6 +38,15 @@ def test_a_load_covers_the_default_or_the_requested_seasons(landing):
     assert seasons_in(landing.seasonal_stats([1990, 2020, 2025])) == [2020, 2025]
 
 
+def test_a_large_feed_is_committed_season_by_season(landing, monkeypatch):
+    def writes(rows):
+        return {path.rsplit("/", 1)[1].split("-", 2)[2] for path in rows.inputFiles()}
+
+    assert len(writes(landing.weekly_stats([2018, 2019, 2020]))) == 1
+    monkeypatch.setattr("yardline.jobs.landing.BYTES_PER_WRITE", 1000)
+    assert len(writes(landing.weekly_stats([2018, 2019, 2020], force=True))) == 3
+
+
 def test_rejected_payloads_are_listed_beside_their_data(spark, landing, league, tmp_path):
     loads = {
         "snapshots/platform_players_rejects": ("player_payloads", landing.platform_players),
@@ -47,7 +56,8 @@ def test_rejected_payloads_are_listed_beside_their_data(spark, landing, league,
     }
     for folder, (source, load) in loads.items():
         load()
-        expected = run_sql(f"SELECT payload_id, problem FROM ({landing_sql.REJECTED_PAYLOADS}) WHERE source = '{source}'", league)
+        statement = f"SELECT payload_id, problem FROM ({landing_sql.REJECTED_PAYLOADS}) WHERE source = '{source}'"
+        expected = run_sql(statement, league)
         assert expected.num_rows > 0
         assert_same_table(spark.read.parquet(str(tmp_path / folder)).select("payload_id", "problem"), expected)
 
@@ -128,7 +138,8 @@ def test_a_stopped_run_resumes_and_feeds_the_later_jobs(command, league, workspa
     assert_same_table(command("board"), run_sql(modelling_sql.DRAFT_BOARD, league))
     command("prepare", "--input", league, "--base")
     assert command("compare", *QUICK_MODELS).count() == 2
-    assert rows_of(command("train", "--base", "--test-season", "2022", *QUICK_MODELS).select("season").distinct()) == [(2022,)]
+    earlier = command("train", "--base", "--test-season", "2022", *QUICK_MODELS)
+    assert rows_of(earlier.select("season").distinct()) == [(2022,)]
 
 
 def test_the_stream_command_catches_up_with_its_inbox(command, league, tmp_path):

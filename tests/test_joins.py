@@ -26,6 +26,11 @@ def test_lookup_equals_a_plain_join(facts, dimension, how, dimension_rows):
     assert rows_of(looked_up) == rows_of(facts.join(twice_listed, "key", how))
 
 
+def test_keys_of_different_numeric_types_still_meet(facts, dimension):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(lookup(facts, narrow, ["key"], ["id"])) == rows_of(facts.join(narrow, "key", "left"))
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, dimension):
     def fullest_task(joined):
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.count("value"))

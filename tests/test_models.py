@@ -22,12 +22,13 @@ def table(frame):
     """The label follows fantasy_points_ppr; racr is noise, is_rookie is constant and wopr is empty."""
     chance = np.random.default_rng(1)
     rows = [
-        (f"p{player}", season, 2 * points + chance.normal(0, 5), points, None if player % 7 else 9.0, chance.normal(), 0, None)
+        (f"p{player}", season, 2 * points + chance.normal(0, 5), points, previous, chance.normal(), 0, None)
         for player in range(60)
         for season in range(2018, 2025)
-        for points in [chance.uniform(0, 100)]
+        for points, previous in [(chance.uniform(0, 100), None if player % 7 else 9.0)]
     ]
-    measures = "dynasty_value DOUBLE, fantasy_points_ppr DOUBLE, ppr_pts_prev1 DOUBLE, racr DOUBLE, is_rookie INT, wopr DOUBLE"
+    measures = """dynasty_value DOUBLE, fantasy_points_ppr DOUBLE, ppr_pts_prev1 DOUBLE,
+        racr DOUBLE, is_rookie INT, wopr DOUBLE"""
     return frame(f"player_id STRING, season INT, {measures}", *rows)
 
 
@@ -77,7 +78,8 @@ def test_linear_fits_equal_numpy_even_with_collinear_columns(frame, penalty, row
     chance = np.random.default_rng(2)
     a, b = chance.normal(1, 1, (2, row_count))
     x, y = np.column_stack([a, b, a + b, np.zeros(row_count)]), 3 * a + chance.normal(5, 1, row_count)
-    rows = frame("a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, y DOUBLE", *map(tuple, np.column_stack([x, y]))).repartition(3)
+    schema = "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, y DOUBLE"
+    rows = frame(schema, *map(tuple, np.column_stack([x, y]))).repartition(3)
     fit = linear.linear_problem(rows, list("abcd"), "y").fit(penalty)
     penalized = np.vstack([x - x.mean(axis=0), np.sqrt(penalty) * np.eye(4)])
     weights = np.linalg.lstsq(penalized, np.append(y - y.mean(), np.zeros(4)))[0]
@@ -96,8 +98,10 @@ def test_test_labels_play_no_part_in_the_choice_or_the_predictions(table, traine
     spoiled = table.withColumn(LABEL, F.expr(f"IF(season = 2023, coalesce(ppr_pts_prev1, 0), {LABEL})"))
     honest, tempted = hold_contest(trainer, QUICK), hold_contest(Trainer(split_by_season(spoiled)), QUICK)
     assert honest.winner == tempted.winner != BASELINE
-    assert predictions(tempted.models[tempted.winner], trainer) == pytest.approx(predictions(honest.models[honest.winner], trainer))
-    assert rows_of(honest.leaderboard.where("test_mae IS NOT NULL"), "model", "mae_rank", "is_best") == [(honest.winner, 1, True)]
+    expected = predictions(honest.models[honest.winner], trainer)
+    assert predictions(tempted.models[tempted.winner], trainer) == pytest.approx(expected)
+    tested = honest.leaderboard.where("test_mae IS NOT NULL")
+    assert rows_of(tested, "model", "mae_rank", "is_best") == [(honest.winner, 1, True)]
     assert rows_of(cohort_metrics(honest.test_outcomes), "cohort", "row_count") == [("all", 60), ("veterans", 60)]
 
 
@@ -120,7 +124,9 @@ def test_a_forest_finds_the_signal_whatever_the_layout_of_its_input(table, train
 def test_the_learning_curve_matches_models_that_stop_at_each_step(trainer):
     curve = trainer.learning_curve(trainer.boosting(maxIter=3)).collect()
     models = {str(steps): trainer.boosting(maxIter=steps) for steps in (1, 2, 3)}
-    train, validation = (evaluate(models, trainer.split.part(part)).orderBy("model").collect() for part in (TRAIN, VALIDATION))
+    train, validation = (
+        evaluate(models, trainer.split.part(part)).orderBy("model").collect() for part in (TRAIN, VALIDATION)
+    )
     assert [point.train_rmse for point in curve] == pytest.approx([row.rmse for row in train])
     assert [point.validation_mae for point in curve] == pytest.approx([row.mae for row in validation])
 
@@ -132,7 +138,8 @@ def test_saved_models_predict_exactly_as_before(trainer, tmp_path):
 
 
 def test_a_groups_model_equals_one_fitted_on_that_group_alone(table):
-    grouped = table.withColumn("position", F.expr("CASE WHEN player_id LIKE '%1%' THEN 'QB' WHEN season > 2021 THEN 'TE' END"))
+    position = F.expr("CASE WHEN player_id LIKE '%1%' THEN 'QB' WHEN season > 2021 THEN 'TE' END")
+    grouped = table.withColumn("position", position)
     grouped = grouped.withColumn("racr", F.expr("IF(position = 'QB' AND season <= 2021, NULL, racr)"))
     split = split_by_season(grouped)
     (compared,) = experiments.compare_group_models(split, "position", ["QB", "TE", "WR"]).collect()

@@ -15,7 +15,8 @@ def test_a_season_qualifies_by_games_and_by_a_position_if_it_has_one(frame):
     rows = [("a", 4, "WR", "12"), ("b", 3, "WR", "1"), ("c", None, "WR", "1"), ("d", 9, "K", "n/a")]
     seasons = frame("player_id STRING, games INT, position STRING, targets STRING", *rows)
     assert rows_of(panel.qualifying_seasons(seasons), "player_id", "targets") == [("a", 12.0)]
-    assert rows_of(panel.qualifying_seasons(seasons.drop("position")), "player_id", "targets") == [("a", 12.0), ("d", None)]
+    any_position = panel.qualifying_seasons(seasons.drop("position"))
+    assert rows_of(any_position, "player_id", "targets") == [("a", 12.0), ("d", None)]
 
 
 def test_the_seasons_own_columns_win_over_the_rosters(frame):
@@ -48,8 +49,10 @@ def test_only_the_first_draft_row_counts(frame):
 
 
 def test_combine_results_reach_everyone_who_first_lists_their_id(frame):
-    rosters = frame(ROSTER, (1, "a", "", None), (2, "a", "", "p"), (3, "a", "", "q"), (4, "b", "", "p"), (5, "c", "", None))
-    tests = frame("row_id BIGINT, pfr_id STRING, ht STRING", (2, "p", "6-0"), (1, "p", "6-3"), (3, "q", "5-9"), (4, None, "70"))
+    listed = [("a", None), ("a", "p"), ("a", "q"), ("b", "p"), ("c", None)]
+    rosters = frame(ROSTER, *((n, player, "", pfr_id) for n, (player, pfr_id) in enumerate(listed)))
+    heights = [(2, "p", "6-0"), (1, "p", "6-3"), (3, "q", "5-9"), (4, None, "70")]
+    tests = frame("row_id BIGINT, pfr_id STRING, ht STRING", *heights)
     assert rows_of(links.combine_profiles(tests, rosters)) == [("a", 75.0), ("b", 75.0)]
 
 
@@ -78,7 +81,8 @@ def test_namesakes_link_to_the_most_productive_row_of_their_class(prospects):
 
 
 def test_unlinked_players_take_the_nearest_spelling_within_two_edits(prospects):
-    assert rows_of(links.fuzzy_college_links(*prospects), "player_id", "college_player_id", "distance") == [("d", "5", 1)]
+    linked = links.fuzzy_college_links(*prospects)
+    assert rows_of(linked, "player_id", "college_player_id", "distance") == [("d", "5", 1)]
 
 
 def test_ids_link_rows_only_within_their_own_system(frame):

@@ -48,4 +48,5 @@ def test_loading_one_college_year_parses_only_its_responses(views):
 
 def test_the_unidentified_players_lines_never_meet_in_one_task(views):
     assert "Window" not in plan_of(weekly.current_lines(views.weekly_lines))
-    assert re.search(r"SortMergeJoin \[player_id#\d+, _salt", plan_of(weekly.approximate_quartiles(views.weekly_lines, views.rosters)))
+    quartiles = weekly.approximate_quartiles(views.weekly_lines, views.rosters)
+    assert re.search(r"SortMergeJoin \[player_id#\d+, _salt", plan_of(quartiles))

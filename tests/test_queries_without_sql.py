@@ -57,9 +57,11 @@ def validation_mae(predictions):
 def test_approximate_player_counts(spark, league, sql):
     found = landing.approx_player_counts(spark, league).toPandas().set_index(["source", "period"])
     groups = {}
-    for source, column in {"weekly_stats": "player_id", "snap_reports": "pfr_player_id", "injury_reports": "gsis_id"}.items():
+    id_columns = {"weekly_stats": "player_id", "snap_reports": "pfr_player_id", "injury_reports": "gsis_id"}
+    for source, column in id_columns.items():
         rows = sql(f"FROM {source}")
-        groups |= {(source, str(season)): ids for season, ids in [("all", rows[column]), *rows.groupby("season")[column]]}
+        periods = [("all", rows[column]), *rows.groupby("season")[column]]
+        groups |= {(source, str(period)): ids for period, ids in periods}
     assert set(found.index) == set(groups)
     for group, ids in groups.items():
         assert found.row_count[group] == len(ids)
@@ -153,11 +155,13 @@ def test_the_comparison_and_the_summary_tell_the_same_story(results, sql):
     assert list(compared.sort_values("mae_v1").v1_rank) == [1, 2, 3, 4, 5]
 
     first, second = results[modelling.iteration_summary].sort_values("run").itertuples()
-    for run, statement, mae in ((first, panels_sql.BASE_MODEL_TABLE, compared.mae_v1), (second, panels_sql.MODEL_TABLE, compared.mae_v2)):
+    runs = [(first, panels_sql.BASE_MODEL_TABLE, compared.mae_v1), (second, panels_sql.MODEL_TABLE, compared.mae_v2)]
+    for run, statement, mae in runs:
         table = sql(statement)
         assert (run.row_count, run.rookie_count) == (len(table), table.is_rookie.sum())
         assert (run.best_model, run.best_mae) == (mae.idxmin(), pytest.approx(mae.min()))
     assert (first.feature_count, len(first.top_features), first.verdict) == (24, 10, None)
-    assert list(second.top_features) == list(results[modelling.feature_importance].sort_values("importance_rank").feature[:20])
+    ranked = results[modelling.feature_importance].sort_values("importance_rank")
+    assert list(second.top_features) == list(ranked.feature[:20])
     assert (second.feature_count, second.mae_delta) == (44, pytest.approx(second.best_mae - first.best_mae))
     assert second.verdict == ("IMPROVED" if second.mae_delta < 0 else "DEGRADED")

@@ -10,7 +10,8 @@ from yardline.operators.ranking import top_k, top_k_per_group, with_rank
 @pytest.fixture
 def scores(spark):
     """A third of the scores are tied."""
-    return spark.range(3000, numPartitions=5).selectExpr("id", "id % 4 AS team", "IF(id % 3 = 0, 7, id * 37 % 101) AS score")
+    score = "IF(id % 3 = 0, 7, id * 37 % 101) AS score"
+    return spark.range(3000, numPartitions=5).selectExpr("id", "id % 4 AS team", score)
 
 
 def best_first(scores):

@@ -1,5 +1,8 @@
 """Reading raw tables and JSON responses. The broken payloads are made up for these tests."""
 
+import os
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -27,8 +30,28 @@ def test_columns_stored_in_other_types_are_converted_and_unknown_ones_dropped(sp
     assert rows_of(seasons) == [(2020, 16, 12.0), (2021, None, None)]
 
 
+def test_responses_may_be_saved_as_one_file_each(spark, tmp_path):
+    saved = {
+        "college_payloads/college_season=2020/category=rushing/b.json": '[{"player": "Zoë"}]',
+        "college_payloads/college_season=2021/category=passing/http_status=429/a.json": "slow down",
+        "player_payloads/all.json": '{"7": {"fantasy_positions": ["QB"]},\n "8": {}}',
+    }
+    for seconds, (name, text) in enumerate(saved.items()):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True)
+        path.write_text(text, encoding="utf-8")
+        os.utime(path, (1_700_000_000 + seconds,) * 2)
+    raw = RawTables(spark, tmp_path)
+    assert rows_of(raw["college_payloads"]) == [
+        (1, 2020, "rushing", 200, datetime(2023, 11, 14, 22, 13, 20), '[{"player": "Zoë"}]'),
+        (2, 2021, "passing", 429, datetime(2023, 11, 14, 22, 13, 21), "slow down"),
+    ]
+    assert rows_of(market.players(parse_objects(raw["player_payloads"])), "sleeper_id") == [("7",)]
+
+
 def responses(frame, payloads):
-    return frame("payload_id INT, http_status INT, payload STRING", *((n, 200, text) for n, text in enumerate(payloads)))
+    rows = [(n, 200, text) for n, text in enumerate(payloads)]
+    return frame("payload_id INT, http_status INT, payload STRING", *rows)
 
 
 def test_only_one_complete_array_of_objects_is_usable(frame):

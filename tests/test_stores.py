@@ -105,7 +105,8 @@ def test_a_snapshot_is_rebuilt_only_if_unfinished_or_forced(workspace, old, new,
 def test_write_modes_of_named_tables(workspace, old, new):
     tables = workspace.tables
     assert tables.write(old, "scores", "fail").count() == 4
-    assert rows_of(tables.write(new.select("points", "player", "season"), "scores", "append")) == rows_of(old.union(new))
+    appended = tables.write(new.select("points", "player", "season"), "scores", "append")
+    assert rows_of(appended) == rows_of(old.union(new))
     with pytest.raises(TableExistsError):
         tables.write(old, "scores", "fail")
     with pytest.raises(ValueError, match="Unknown write mode"):

@@ -28,7 +28,8 @@ def streamed(spark, league, tmp_path):
         random.Random(4).shuffle(rows)
         for part in range(3):
             write_raw(tmp_path / f"inbox/{part}.parquet", table, rows[part::3])
-        job = make_job(stream_raw(spark, str(tmp_path / "inbox"), table, files_per_batch=1), *static, str(tmp_path / "job"))
+        source = stream_raw(spark, str(tmp_path / "inbox"), table, files_per_batch=1)
+        job = make_job(source, *static, str(tmp_path / "job"))
 
         def die_before_saving_progress(batch, batch_id):
             job.apply_batch(batch, batch_id)

@@ -37,6 +37,7 @@ def explore(seasons: DataFrame, rosters: DataFrame, workspace: Workspace) -> Dat
         return workspace.write_report(name, CHART_REPORTS[name](panel))
 
     charts = run_together(workspace.spark, {name: partial(write, name) for name in CHART_REPORTS})
-    sizes = {name: report.selectExpr("count(*) AS row_count") for name, report in {**charts, PANEL_REPORT: panel}.items()}
+    reports = {**charts, PANEL_REPORT: panel}
+    sizes = {name: report.selectExpr("count(*) AS row_count") for name, report in reports.items()}
     position_coverage = panel.select(F.try_divide(F.count("position"), F.count("*"))).scalar()
     return stack_named(sizes, "report").withColumn("position_coverage", position_coverage)

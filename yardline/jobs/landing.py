@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from yardline.football import DEFAULT_SEASONS
 from yardline.plans import college, feeds, market
-from yardline.session import run_together
+from yardline.session import log, run_together
 from yardline.sources.payloads import parse_objects, rejected
 from yardline.sources.raw import RawTables, seasons_in
 from yardline.sources.workspace import Workspace
@@ -17,12 +18,19 @@ from yardline.sources.workspace import Workspace
 Seasons = Iterable[int] | None
 ALL_SEASONS = None
 
+# These feeds land season after season, so reading some seasons skips the files of the others.
+# They are committed in steps of about this many raw bytes, which is the most that a stop can undo
+# beyond one season. Any other source would be read whole in each step, and so takes only one.
+_IN_SEASON_ORDER = ("weekly_stats", "snap_reports", "injury_reports", "college_payloads")
+BYTES_PER_WRITE = 16 * 2**30
+
 
 class Landing:
     """One method per source. Each stores what is not stored yet and returns the rows read back.
 
     ``force`` replaces the requested seasons, or the snapshot, with what the source holds now.
     Payloads that give nothing are listed beside their data, under a name ending in ``_rejects``.
+    That list takes a scan of its own, which costs less than keeping the parsed payloads.
     """
 
     def __init__(self, raw: RawTables, workspace: Workspace, seasons_per_write: int | None = None):
@@ -32,34 +40,31 @@ class Landing:
 
     def seasonal_stats(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Regular-season totals per player."""
-        source = self.raw["seasonal_stats"]
-        return self._by_season("seasonal_stats", feeds.regular_season(source), _resolve(seasons, source), force)
+        rows = feeds.regular_season(self.raw["seasonal_stats"])
+        return self._by_season("seasonal_stats", "seasonal_stats", rows, seasons, force)
 
     def weekly_stats(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Regular-season game lines, with all repeats and corrections."""
-        source = self.raw["weekly_stats"]
-        return self._by_season("weekly_stats", feeds.regular_season(source), _resolve(seasons, source), force)
+        rows = feeds.regular_season(self.raw["weekly_stats"])
+        return self._by_season("weekly_stats", "weekly_stats", rows, seasons, force)
 
     def snap_shares(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Mean offensive snap share per player and season."""
-        source = self.raw["snap_reports"]
-        shares = feeds.snap_shares(source, self.raw["player_ids"])
-        return self._by_season("snap_shares", shares, _resolve(seasons, source), force)
+        rows = _in_large_files(feeds.snap_shares(self.raw["snap_reports"], self.raw["player_ids"]))
+        return self._by_season("snap_reports", "snap_shares", rows, seasons, force)
 
     def draft_picks(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Draft picks under the main player id."""
-        source = self.raw["draft_picks"]
-        return self._by_season("draft_picks", feeds.draft_picks(source), _resolve(seasons, source), force)
+        return self._by_season("draft_picks", "draft_picks", feeds.draft_picks(self.raw["draft_picks"]), seasons, force)
 
     def combine_results(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Athletic tests before the draft."""
-        source = self.raw["combine_results"]
-        return self._by_season("combine_results", source, _resolve(seasons, source), force)
+        return self._by_season("combine_results", "combine_results", self.raw["combine_results"], seasons, force)
 
     def injury_seasons(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Games missed and the long-absence flag per player and season."""
-        source = self.raw["injury_reports"]
-        return self._by_season("injury_seasons", feeds.injury_seasons(source), _resolve(seasons, source), force)
+        rows = _in_large_files(feeds.injury_seasons(self.raw["injury_reports"]))
+        return self._by_season("injury_reports", "injury_seasons", rows, seasons, force)
 
     def rosters(self, force: bool = False) -> DataFrame:
         """Skill-position players with their biography and their ids in other systems."""
@@ -68,32 +73,34 @@ class Landing:
     def platform_players(self, force: bool = False) -> DataFrame:
         """The fantasy platform's skill-position players."""
         pages = parse_objects(self.raw["player_payloads"])
-        self.workspace.snapshot("platform_players_rejects", rejected(pages), force)
-        return self.workspace.snapshot("platform_players", market.players(pages), force)
+        return self._snapshot_with_rejects("platform_players", market.players(pages), pages, force)
 
     def market_ranks(self, season: int, force: bool = False) -> DataFrame:
         """The platform's search ranks, kept under a season. Forcing leaves the players as stored."""
-        return self._by_season("market_ranks", market.market_ranks(self.platform_players(), season), [season], force)
+        rows = market.market_ranks(self.platform_players(), season)
+        return self._by_season("player_payloads", "market_ranks", rows, [season], force)
 
     def platform_stats(self, force: bool = False) -> DataFrame:
         """The platform's free-form statistics, one row per response and statistic."""
         responses = parse_objects(self.raw["stats_payloads"])
-        self.workspace.snapshot("platform_stats_rejects", rejected(responses), force)
-        return self.workspace.snapshot("platform_stats", market.stat_values(responses), force)
+        return self._snapshot_with_rejects("platform_stats", market.stat_values(responses), responses, force)
 
     def college_records(self, force: bool = False) -> DataFrame:
         """Every stat record of the usable college responses, as text."""
         responses = college.responses(self.raw["college_payloads"])
-        self.workspace.snapshot("college_records_rejects", rejected(responses), force)
-        return self.workspace.snapshot("college_records", college.records(responses), force)
+        return self._snapshot_with_rejects("college_records", college.records(responses), responses, force)
 
     def college_seasons(self, years: Seasons = ALL_SEASONS, force: bool = False) -> DataFrame:
         """One wide row per college player, year and team."""
-        source, column = self.raw["college_payloads"], "college_season"
-        responses, wanted = college.responses(source), _resolve(years, source, column)
+        source, column = "college_payloads", "college_season"
+        responses, wanted = college.responses(self.raw[source]), self._resolve(source, years, column)
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return self._by_season(source, name, _in_large_files(rows, column), wanted, force, column)
+
         steps = {
-            "rejects": lambda: self._by_season("college_seasons_rejects", rejected(responses), wanted, force, column),
-            "seasons": lambda: self._by_season("college_seasons", college.seasons(responses), wanted, force, column),
+            "rejects": lambda: _warn_about("college_seasons", store("college_seasons_rejects", rejected(responses))),
+            "seasons": lambda: store("college_seasons", college.seasons(responses)),
         }
         return run_together(self.workspace.spark, steps)["seasons"]
 
@@ -109,14 +116,30 @@ class Landing:
         else:
             classes = list(draft_classes)
             years = college.years_behind(classes)
-        features = college.features(self.college_seasons(years, force))
-        return self._by_season("college_features", features, classes, force=True, column="draft_season")
+        rows = _in_large_files(college.features(self.college_seasons(years, force)), "draft_season")
+        return self._by_season("college_payloads", "college_features", rows, classes, force=True, column="draft_season")
+
+    def _by_season(
+        self, source: str, name: str, rows: DataFrame, seasons: Seasons, force: bool, column: str = "season"
+    ) -> DataFrame:
+        wanted, store = self._resolve(source, seasons, column), self.workspace.season_store(name, column)
+        writes = self.raw.size(source) // BYTES_PER_WRITE + 1 if source in _IN_SEASON_ORDER else 1
+        store.load(rows, wanted, force, self._seasons_per_write or math.ceil(len(wanted) / writes))
+        return store.read(wanted, rows.schema)
+
+    def _resolve(self, source: str, seasons: Seasons, column: str) -> list[int]:
+        return seasons_in(self.raw[source], column) if seasons is ALL_SEASONS else list(seasons)
+
+    def _snapshot_with_rejects(self, name: str, rows: DataFrame, parsed: DataFrame, force: bool) -> DataFrame:
+        _warn_about(name, self.workspace.snapshot(f"{name}_rejects", rejected(parsed), force))
+        return self.workspace.snapshot(name, rows, force)
+
 
-    def _by_season(self, name: str, rows: DataFrame, seasons: list[int], force: bool, column: str = "season") -> DataFrame:
-        store = self.workspace.season_store(name, column)
-        store.load(rows, seasons, force, self._seasons_per_write)
-        return store.read(seasons, rows.schema)
+def _in_large_files(rows: DataFrame, column: str = "season") -> DataFrame:
+    """After an aggregate every task holds a little of every season. Spark splits a large season again."""
+    return rows.hint("rebalance", column)
 
 
-def _resolve(seasons: Seasons, source: DataFrame, column: str = "season") -> list[int]:
-    return seasons_in(source, column) if seasons is ALL_SEASONS else list(seasons)
+def _warn_about(name: str, rejects: DataFrame) -> None:
+    if count := rejects.count():
+        log.warning("%d responses gave nothing for %s; they are listed in %s_rejects.", count, name, name)

@@ -49,5 +49,6 @@ def publish_model_table(workspace: Workspace, model_table: DataFrame, name: str
     broken = [f"{result.violations} rows break {result.rule}" for result in required if not result.passed]
     if broken:
         raise ValueError(f"Table {name} is not fit for training: {', '.join(broken)}.")
-    log.info("Table %s has %d rows, %d of rookies.", name, required[0].checked, results[quality.ROOKIE_RULE.name].checked)
+    row_count, rookie_count = required[0].checked, results[quality.ROOKIE_RULE.name].checked
+    log.info("Table %s has %d rows, %d of them rookie seasons.", name, row_count, rookie_count)
     return workspace.tables.write(rows, name)

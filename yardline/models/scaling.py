@@ -55,7 +55,9 @@ def feature_statistics(train: DataFrame, features: Sequence[str], by: Sequence[s
     theirs without another pass.
     """
     known = distribution(long_values(train, features, "feature", by), [*by, "feature"], "value", {"fill_value": 0.5})
-    mixture = known.where("value_count > 0").selectExpr("*", "value_count / row_count AS share", "min_value < max_value AS varies")
+    mixture = known.where("value_count > 0").selectExpr(
+        "*", "value_count / row_count AS share", "min_value < max_value AS varies"
+    )
     return mixture.selectExpr(
         *by,
         "feature",
@@ -72,7 +74,10 @@ def approximate_medians(train: DataFrame, features: Sequence[str]) -> DataFrame:
         long_values(train, features, "feature")
         .dropna()
         .groupBy("feature")
-        .agg(F.count("*").alias("filled_count"), F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("approx_median"))
+        .agg(
+            F.count("*").alias("filled_count"),
+            F.percentile_approx("value", 0.5, _SKETCH_ACCURACY).alias("approx_median"),
+        )
     )
 
 

@@ -36,7 +36,8 @@ class Contest:
 def evaluate(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """One row per ``model``: row_count, mae, rmse and r2 on the labelled rows."""
     scored = {name: model.transform(rows).select(LABEL, rankings.PREDICTED) for name, model in models.items()}
-    return stack_named(scored, "model").groupBy("model").agg(*regression_metrics(F.col(LABEL), F.col(rankings.PREDICTED)))
+    metrics = regression_metrics(F.col(LABEL), F.col(rankings.PREDICTED))
+    return stack_named(scored, "model").groupBy("model").agg(*metrics)
 
 
 def hold_contest(trainer: Trainer, candidates: Sequence[str] = CANDIDATES) -> Contest:
@@ -65,5 +66,12 @@ def compare_leaderboards(first: DataFrame, second: DataFrame) -> DataFrame:
     before = first.selectExpr("model", "mae AS mae_v1", "r2 AS r2_v1", "mae_rank AS v1_rank")
     after = second.selectExpr("model", "mae AS mae_v2", "r2 AS r2_v2")
     return before.join(after, "model").selectExpr(
-        "model", "mae_v1", "mae_v2", "mae_v2 - mae_v1 AS mae_delta", "r2_v1", "r2_v2", "r2_v2 - r2_v1 AS r2_delta", "v1_rank"
+        "model",
+        "mae_v1",
+        "mae_v2",
+        "mae_v2 - mae_v1 AS mae_delta",
+        "r2_v1",
+        "r2_v2",
+        "r2_v2 - r2_v1 AS r2_delta",
+        "v1_rank",
     )

@@ -33,7 +33,8 @@ class SplitSeasons:
 
     def name_of(self, season: Column) -> Column:
         """The split of a season, or null if it is in none."""
-        return F.when(season <= self.train_through, TRAIN).when(season == self.validation, VALIDATION).when(season == self.test, TEST)
+        held_out = F.when(season == self.validation, VALIDATION).when(season == self.test, TEST)
+        return F.when(season <= self.train_through, TRAIN).otherwise(held_out)
 
 
 @dataclass(frozen=True)

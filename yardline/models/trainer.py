@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -39,6 +40,9 @@ BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "seed": 42
 _FOREST_ROWS_PER_TASK = 2_000
 _BOOSTING_ROWS_PER_TASK = 20_000
 
+# Once all cores are busy, tasks grow to this many rows before there are more of them.
+_MAX_ROWS_PER_TASK = 250_000
+
 _VECTOR = "feature_vector"
 
 
@@ -57,6 +61,7 @@ class Trainer:
         self._spark = split.rows.sparkSession
         self._columns = [scale.column for scale in self.scaling]
         self._assembler = VectorAssembler(inputCols=self._columns, outputCol=_VECTOR)
+        self._linear_lock = Lock()
 
     def fit_all(self, names: Sequence[str] = CANDIDATES) -> dict[str, PipelineModel]:
         """The named candidates, fitted side by side."""
@@ -67,9 +72,7 @@ class Trainer:
             FOREST: self.forest,
             BOOSTING: self.boosting,
         }
-        quick = {name: fits[name]() for name in names if name not in (FOREST, BOOSTING)}
-        slow = run_together(self._spark, {name: fits[name] for name in names if name not in quick})
-        return {name: {**quick, **slow}[name] for name in names}
+        return run_together(self._spark, {name: fits[name] for name in names})
 
     def baseline(self) -> PipelineModel:
         """Predict the previous season's points or, without that feature, the mean training label."""
@@ -85,7 +88,9 @@ class Trainer:
     def ridge(self, penalty: float = RIDGE_PENALTY, features: Sequence[str] | None = None) -> PipelineModel:
         """The penalized linear model, on all kept features or on some of them."""
         columns = None if features is None else [scaled_name(feature) for feature in features]
-        return PipelineModel([self.scaler, _predictor(self._linear_problem.fit(penalty, columns).sql)])
+        with self._linear_lock:
+            problem = self._linear_problem
+        return PipelineModel([self.scaler, _predictor(problem.fit(penalty, columns).sql)])
 
     def forest(self, **settings) -> PipelineModel:
         """A random forest; ``settings`` override those of MLlib's estimator."""
@@ -118,12 +123,13 @@ class Trainer:
         return linear_problem(self.scaler.transform(self.split.part(TRAIN)), self._columns, LABEL)
 
     def _vectors(self, part: str) -> DataFrame:
-        return self._assembler.transform(self.scaler.transform(self.split.part(part))).select(*PLAYER_SEASON, LABEL, _VECTOR)
+        scaled = self.scaler.transform(self.split.part(part))
+        return self._assembler.transform(scaled).select(*PLAYER_SEASON, LABEL, _VECTOR)
 
     def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor, rows_per_task: int) -> PipelineModel:
         """Rows are placed and ordered by their key, so the seed draws the same ones on every run."""
-        most_tasks = max(self._spark.sparkContext.defaultParallelism, self.split.sizes[TRAIN] // 1_000_000)
-        tasks = min(math.ceil(self.split.sizes[TRAIN] / rows_per_task), most_tasks)
+        rows, cores = self.split.sizes[TRAIN], self._spark.sparkContext.defaultParallelism
+        tasks = max(min(math.ceil(rows / rows_per_task), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
         placed = self._vectors(TRAIN).repartition(tasks, *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTED)
         return PipelineModel([self.scaler, self._assembler, estimator.fit(materialize(placed.select(LABEL, _VECTOR)))])

@@ -40,19 +40,23 @@ def distribution(
     """
     values = df.selectExpr(*by, f"double(`{column}`) AS _value").dropna(subset=list(by))
     places = {name: f"({share}D * (value_count - 1))" for name, share in quantiles.items()}
-    targets = _first_targets(values, by, [f"{side}({place})" for place in places.values() for side in ("floor", "ceil")])
+    ranks = [f"{side}({place})" for place in places.values() for side in ("floor", "ceil")]
+    targets = _first_targets(values, by, ranks)
     while True:
         targets = materialize(targets)
-        target_count, crowded = targets.selectExpr("count(*)", f"count_if(_low < _high AND _size > {max_sorted})").first()
+        sizes = targets.selectExpr("count(*)", f"count_if(_low < _high AND _size > {max_sorted})")
+        target_count, crowded = sizes.first()
         targets = _narrow(values, by, targets, target_count, max_sorted)
         if not crowded:
             break
 
     def quantile(place: str) -> str:
         below, above = (f"max(IF(_rank = {side}({place}), _low, NULL))" for side in ("floor", "ceil"))
-        return f"IF({below} = {above}, {below}, {below} * (ceil({place}) - {place}) + {above} * ({place} - floor({place})))"
+        between = f"{below} * (ceil({place}) - {place}) + {above} * ({place} - floor({place}))"
+        return f"IF({below} = {above}, {below}, {between})"
 
-    return targets.groupBy(*by, *_GROUP_MEASURES).agg(*(F.expr(f"{quantile(place)} AS {name}") for name, place in places.items()))
+    exact = [F.expr(quantile(place)).alias(name) for name, place in places.items()]
+    return targets.groupBy(*by, *_GROUP_MEASURES).agg(*exact)
 
 
 def _first_targets(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:

@@ -36,7 +36,8 @@ def lookup(
     if dimension_rows is not None and dimension_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), how)
 
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    kinds = dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in on)}) AS _key_hash"
     hot_keys = F.broadcast(
         facts.groupBy(F.expr(key_hash))
         .count()

@@ -75,7 +75,9 @@ def describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     summary = distribution(long_values(df, numeric_columns(df), "column_name"), ["column_name"], "value", QUARTILES)
     deviation = "sqrt(try_divide(variance * value_count, value_count - 1)) AS std_value"
-    return summary.selectExpr("column_name", "value_count", "mean_value", deviation, "min_value", *QUARTILES, "max_value")
+    return summary.selectExpr(
+        "column_name", "value_count", "mean_value", deviation, "min_value", *QUARTILES, "max_value"
+    )
 
 
 def value_counts(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -117,7 +119,8 @@ def histogram(df: DataFrame, by: str, column: str, bins: int) -> DataFrame:
 def group_correlation(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Per non-null group, the number of rows with both values and their Pearson correlation."""
     pairs = df.dropna(subset=[*by, x, y])
-    return pairs.groupBy(*by).agg(F.count("*").alias("pair_count"), correlation(F.col(x), F.col(y)).alias("correlation"))
+    pearson = correlation(F.col(x), F.col(y))
+    return pairs.groupBy(*by).agg(F.count("*").alias("pair_count"), pearson.alias("correlation"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

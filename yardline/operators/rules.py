@@ -29,7 +29,9 @@ class Rule:
     among: Column | str = "true"
 
 
-def check_rules(df: DataFrame, rules: Sequence[Rule], required: Sequence[str] = (), table: str = "The table") -> DataFrame:
+def check_rules(
+    df: DataFrame, rules: Sequence[Rule], required: Sequence[str] = (), table: str = "The table"
+) -> DataFrame:
     """One row per rule: rule, checked, matched and passed. A failing rule does not stop the others.
 
     Required columns that are absent are named in a warning and count as null.

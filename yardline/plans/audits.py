@@ -31,7 +31,12 @@ def snap_crosswalk(snap_reports: DataFrame, player_ids: DataFrame) -> DataFrame:
     )
     claims = feeds.id_pairs(player_ids).groupBy("pfr_id").agg(F.count("*").alias("players"))
     is_unmapped = "pfr_id IS NOT NULL AND players IS NULL"
-    outcomes = {"null_id": "pfr_id IS NULL", "unmapped": is_unmapped, "mapped": "players = 1", "ambiguous": "players > 1"}
+    outcomes = {
+        "null_id": "pfr_id IS NULL",
+        "unmapped": is_unmapped,
+        "mapped": "players = 1",
+        "ambiguous": "players > 1",
+    }
     return (
         reports.join(claims, "pfr_id", "left")
         .groupBy("season")
@@ -54,5 +59,8 @@ def approximate_player_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     return (
         per_season.selectExpr("*", "explode(array(string(season), 'all')) AS period")
         .groupBy("source", "period")
-        .agg(F.sum("rows").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("players")).alias("approx_players"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("players")).alias("approx_players"),
+        )
     )

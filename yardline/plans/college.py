@@ -81,13 +81,15 @@ def contributions(stat_records: DataFrame) -> DataFrame:
             "amount": or_zero(parse_number(F.col("stat"))),
         }
     ).where("cfb_player_id IS NOT NULL AND measure IS NOT NULL")
-    return amounts.selectExpr(*PLAYER_YEAR_TEAM, *_LABELS, *(f"IF(measure = '{stat}', amount, 0) AS {stat}" for stat in STATS))
+    stats = (f"IF(measure = '{stat}', amount, 0) AS {stat}" for stat in STATS)
+    return amounts.selectExpr(*PLAYER_YEAR_TEAM, *_LABELS, *stats)
 
 
 def add_up(wide_rows: DataFrame) -> DataFrame:
     """Sum wide rows per player, year and team, keeping the smallest name and conference given."""
     return wide_rows.groupBy(*PLAYER_YEAR_TEAM).agg(
-        *(F.expr(f"min({label}) AS {label}") for label in _LABELS), *(F.expr(f"sum({stat}) AS {stat}") for stat in STATS)
+        *(F.expr(f"min({label}) AS {label}") for label in _LABELS),
+        *(F.expr(f"sum({stat}) AS {stat}") for stat in STATS),
     )
 
 
@@ -141,7 +143,8 @@ def years_behind(draft_classes: Iterable[int]) -> set[int]:
 
 def top_receivers(college_features: DataFrame, count: int = 15) -> DataFrame:
     """The college seasons with most receiving yards."""
-    shown = "cfb_player_id player_name team draft_season college_rec_yards college_rec_tds college_dominator_rate".split()
+    shown = """cfb_player_id player_name team draft_season
+        college_rec_yards college_rec_tds college_dominator_rate""".split()
     order = [F.desc("college_rec_yards"), "draft_season", "cfb_player_id", "team"]
     return top_k(college_features.select(*shown), order, count, "yards_rank").select("yards_rank", *shown)
 

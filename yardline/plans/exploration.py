@@ -47,7 +47,8 @@ def age_cliff(
 ) -> DataFrame:
     """One position's median points per age, for the ages with enough seasons behind them."""
     ages = _points_by_age(panel.where(F.col("position") == position), youngest, oldest)
-    return ages.where(F.col("value_count") >= min_seasons).selectExpr("age", "value_count AS season_count", "median_points")
+    common = ages.where(F.col("value_count") >= min_seasons)
+    return common.selectExpr("age", "value_count AS season_count", "median_points")
 
 
 def _points_by_age(panel: DataFrame, youngest: int, oldest: int) -> DataFrame:

@@ -44,8 +44,14 @@ PER_GAME_RATES = {"targets": "targets_per_game", "carries": "carries_per_game",
 
 def model_table(panel: DataFrame) -> DataFrame:
     """The labelled rows to learn from. Rows without a label still serve as history and future."""
-    labelled = with_labels(with_features(panel)).where("has_next_season").dropna(subset=[LABEL, "age_at_season"])
-    return select_available(labelled, [*IDENTITY, LABEL, "ppr_pts_next", "age_discount", *FEATURES])
+    return labelled_rows(with_labels(with_features(panel)))
+
+
+def labelled_rows(rows: DataFrame) -> DataFrame:
+    """The model's columns of the rows with a known future and age. Next points can stand in for the label."""
+    label = LABEL if LABEL in rows.columns else "ppr_pts_next"
+    known = rows.where(f"has_next_season AND {label} IS NOT NULL AND age_at_season IS NOT NULL")
+    return select_available(known, [*IDENTITY, LABEL, "ppr_pts_next", "age_discount", *FEATURES])
 
 
 def latest_season_rows(panel: DataFrame) -> DataFrame:
@@ -112,7 +118,8 @@ def with_labels(panel: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     first = F.when(F.col("games_next") >= min_games, F.col("ppr_pts_next"))
     second = F.when(F.col("games_next2") >= min_games, F.col("ppr_pts_next2"))
     known = ahead.withColumn("has_next_season", first.isNotNull() & (F.col("season") + 2 <= last_season(panel)))
-    points = F.coalesce(NEXT_SEASON_WEIGHT * first + SECOND_SEASON_WEIGHT * second, F.when(F.col("has_next_season"), first))
+    both_seasons = NEXT_SEASON_WEIGHT * first + SECOND_SEASON_WEIGHT * second
+    points = F.coalesce(both_seasons, F.when(F.col("has_next_season"), first))
     return known.withColumn(LABEL, points * F.col("age_discount"))
 
 

@@ -36,7 +36,7 @@ def draft_picks(picks: DataFrame) -> DataFrame:
 
 def id_pairs(player_ids: DataFrame) -> DataFrame:
     """Each pair of pfr_id and player_id, with the number of ``listings`` that state it."""
-    pairs = player_ids.selectExpr("pfr_id", "gsis_id AS player_id").where("pfr_id IS NOT NULL AND player_id IS NOT NULL")
+    pairs = player_ids.where("pfr_id IS NOT NULL AND gsis_id IS NOT NULL").withColumnRenamed("gsis_id", "player_id")
     return pairs.groupBy("pfr_id", "player_id").agg(F.count("*").alias("listings"))
 
 

@@ -68,16 +68,14 @@ def college_links(rosters: DataFrame, draft_picks: DataFrame, college_features:
 
     Namesakes in a class are settled before the join, so it never multiplies rows.
     """
-    finalists = _best_per_name(college_features)
+    finalists = _best_per_name(college_features, COLLEGE_MEASURES)
     linked = lookup(_drafted_names(rosters, draft_picks), finalists, _NAME_AND_CLASS, ["player_id"], "inner")
     return linked.select("player_id", *finalists.columns)
 
 
 def fuzzy_college_links(rosters: DataFrame, draft_picks: DataFrame, college_features: DataFrame) -> DataFrame:
     """For drafted players without an exact link, the nearest name of their class within two edits."""
-    finalists = materialize(
-        _best_per_name(college_features.select("player_name", "draft_season", "cfb_player_id", "team", "college_rec_yards"))
-    )
+    finalists = materialize(_best_per_name(college_features, ["college_rec_yards"]))
     exact = finalists.select(*_NAME_AND_CLASS, "college_player_id")
     unlinked = materialize(
         lookup(_drafted_names(rosters, draft_picks), exact, _NAME_AND_CLASS, ["player_id"])
@@ -99,10 +97,10 @@ def _drafted_names(rosters: DataFrame, draft_picks: DataFrame) -> DataFrame:
     return named.select("player_id", name_key(F.col("name")), "season").toDF("player_id", *_NAME_AND_CLASS)
 
 
-def _best_per_name(college_features: DataFrame) -> DataFrame:
+def _best_per_name(college_features: DataFrame, wanted: Sequence[str]) -> DataFrame:
     name = F.col("player_name")
     keyed = college_features.where(has_name_key(name)).withColumn("name_key", name_key(name))
-    measures = available(college_features, COLLEGE_MEASURES)
+    measures = available(college_features, wanted)
     return _most_productive(keyed.selectExpr(*_NAME_AND_CLASS, "cfb_player_id AS college_player_id", "team", *measures))
 
 
@@ -125,7 +123,9 @@ def identity_groups(player_ids: DataFrame) -> DataFrame:
     edges = lookup(ids, shared.where("holders > 1"), ["system", "id"], ["row_id"], "inner")
     components = connected_components(edges, "row_id", "first_row").withColumnRenamed("node", "row_id")
     members = materialize(
-        player_ids.join(components, "row_id", "left").selectExpr("row_id", "coalesce(component, row_id) AS group_id", "gsis_id")
+        player_ids.join(components, "row_id", "left").selectExpr(
+            "row_id", "coalesce(component, row_id) AS group_id", "gsis_id"
+        )
     )
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_rows"), F.count_distinct("gsis_id").alias("group_players")

@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.football import REGULAR_SEASON, SKILL_POSITIONS
+from yardline.football import PLAYER_SEASON, REGULAR_SEASON, SKILL_POSITIONS
 from yardline.functions.text import has_any, split_list
-from yardline.operators.columns import stack
+from yardline.operators.columns import select_available, stack
+from yardline.operators.ranking import top_k
 from yardline.operators.rules import ANY_MATCHES, Rule, check_rules
-from yardline.plans.features import LABEL
+from yardline.plans.features import IDENTITY, LABEL
 
 # The season and the draft class on which sources are checked; the row counts below suit one of each.
 CHECKED_SEASON = 2023
@@ -80,7 +81,9 @@ def source_rules() -> dict[str, list[Rule]]:
         "college_features": [
             Rule("college_rows", passes=ANY_MATCHES),
             Rule("yards_nonnegative", "college_rec_yards >= 0"),
-            Rule("dominator_range", "college_dominator_rate BETWEEN 0 AND 1", among="college_dominator_rate IS NOT NULL"),
+            Rule(
+                "dominator_range", "college_dominator_rate BETWEEN 0 AND 1", among="college_dominator_rate IS NOT NULL"
+            ),
         ],
     }
 
@@ -107,6 +110,12 @@ def check_model_table(model_table: DataFrame) -> DataFrame:
     return results.selectExpr("rule", "checked", "checked - matched AS violations", "passed")
 
 
+def rookie_preview(model_table: DataFrame, count: int = 10) -> DataFrame:
+    """The first rookies by player id, with the columns that carry their signal."""
+    shown = [*IDENTITY, "draft_pick", "age_at_draft", "college_rec_yards", "ppr_pts_next"]
+    return top_k(select_available(model_table.where("is_rookie = 1"), shown), PLAYER_SEASON, count, "place")
+
+
 def rookie_prior_points(model_table: DataFrame) -> DataFrame:
     """The distinct earlier points of rookies and how often each occurs; only 0 should."""
     return model_table.where("is_rookie = 1").groupBy("ppr_pts_prev1").agg(F.count("*").alias("row_count"))

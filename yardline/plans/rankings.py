@@ -22,7 +22,8 @@ def _best_first() -> list[Column | str]:
 
 def outcomes(scored: DataFrame) -> DataFrame:
     """Each labelled player's actual and predicted value, and the error: predicted minus actual."""
-    return scored.selectExpr(*available(scored, _SHOWN), f"{LABEL} AS {ACTUAL}", PREDICTED, f"{PREDICTED} - {LABEL} AS error")
+    shown = available(scored, _SHOWN)
+    return scored.selectExpr(*shown, f"{LABEL} AS {ACTUAL}", PREDICTED, f"{PREDICTED} - {LABEL} AS error")
 
 
 def rank_players(predictions: DataFrame) -> DataFrame:
@@ -47,12 +48,14 @@ def best_rookies(ranking: DataFrame, count: int = 15) -> DataFrame:
 
 def largest_errors(ranking: DataFrame, count: int = 15) -> DataFrame:
     """The players that the model got most wrong, in either direction."""
-    return top_k(ranking.withColumn("abs_error", F.abs("error")), [F.desc("abs_error"), "predicted_rank"], count, "error_rank")
+    missed = ranking.withColumn("abs_error", F.abs("error"))
+    return top_k(missed, [F.desc("abs_error"), "predicted_rank"], count, "error_rank")
 
 
 def cohort_metrics(predictions: DataFrame) -> DataFrame:
     """Accuracy for rookies, veterans and all players; a cohort without rows is left out."""
-    own = "CASE is_rookie WHEN 1 THEN 'rookies' WHEN 0 THEN 'veterans' END" if "is_rookie" in predictions.columns else "NULL"
+    is_rookie = "is_rookie" if "is_rookie" in predictions.columns else "NULL"
+    own = f"CASE {is_rookie} WHEN 1 THEN 'rookies' WHEN 0 THEN 'veterans' END"
     cohorts = predictions.selectExpr(ACTUAL, PREDICTED, f"explode(array({own}, 'all')) AS cohort").dropna()
     return cohorts.groupBy("cohort").agg(*regression_metrics(F.col(ACTUAL), F.col(PREDICTED)))
 
@@ -64,6 +67,7 @@ def position_fit(predictions: DataFrame) -> DataFrame:
 
 def market_gaps(scored: DataFrame) -> DataFrame:
     """Model and market rank of the players that have both; the gap is positive for bargains."""
-    listed = scored.where("search_rank IS NOT NULL").select("player_id", "full_name", "position", PREDICTED, "search_rank")
+    shown = ["player_id", "full_name", "position", PREDICTED, "search_rank"]
+    listed = scored.where("search_rank IS NOT NULL").select(*shown)
     ranked = with_rank(with_rank(listed, _best_first(), "model_rank"), ["search_rank", "player_id"], "market_rank")
     return ranked.selectExpr("*", "market_rank - model_rank AS rank_gap")

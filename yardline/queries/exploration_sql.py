@@ -67,7 +67,8 @@ FROM ({_AGED}) WHERE position = 'RB' AND age BETWEEN 21 AND 33 GROUP BY age HAVI
 """
 
 _SEASON_PAIRS = f"""
-SELECT *, coalesce(wopr_y, wopr_x) AS wopr, lead(fantasy_points_ppr) OVER (PARTITION BY player_id ORDER BY season) AS ppr_next
+SELECT *, coalesce(wopr_y, wopr_x) AS wopr,
+       lead(fantasy_points_ppr) OVER (PARTITION BY player_id ORDER BY season) AS ppr_next
 FROM ({EXPLORATION_PANEL}) QUALIFY fantasy_points_ppr IS NOT NULL AND ppr_next IS NOT NULL
 """
 
@@ -111,7 +112,11 @@ _REPORTS = {
     "build_exploration_panel": EXPLORATION_PANEL,
 }
 
+_REPORT_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in _REPORTS.items()
+)
+
 REPORT_SIZES = f"""
 SELECT *, (SELECT count(position) / nullif(count(*), 0) FROM ({EXPLORATION_PANEL})) AS position_coverage
-FROM ({" UNION ALL ".join(f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in _REPORTS.items())})
+FROM ({_REPORT_ROWS})
 """

@@ -25,7 +25,8 @@ SEASONAL_STATS = f"SELECT * {_nan_as_null(f'{_BOX_SCORE} {_ADVANCED}')} FROM sea
 WEEKLY_STATS = f"SELECT * {_nan_as_null(f'{_BOX_SCORE} snap_pct')} FROM weekly_stats WHERE season_type = 'REG'"
 
 ROSTERS = f"""
-SELECT row_id, gsis_id AS player_id, sleeper_id, pfr_id, name, position, birthdate AS birth_date, college, height, weight
+SELECT row_id, gsis_id AS player_id, sleeper_id, pfr_id, name, position, birthdate AS birth_date,
+       college, height, weight
 FROM (SELECT * {_nan_as_null('sleeper_id height weight')} FROM player_ids)
 WHERE gsis_id IS NOT NULL AND position IN {SKILL_POSITIONS}
 """
@@ -173,7 +174,8 @@ PROSPECT_SOURCE_COVERAGE = " UNION ALL ".join(
 
 def _rule(name: str, rows: str, condition: str = "true", passed: str = "matched = checked") -> str:
     return f"""
-    SELECT '{name}' AS rule, count(*) AS checked, count(*) FILTER ({condition}) AS matched, {passed} AS passed FROM {rows}
+    SELECT '{name}' AS rule, count(*) AS checked, count(*) FILTER ({condition}) AS matched, {passed} AS passed
+    FROM {rows}
     """
 
 
@@ -213,7 +215,11 @@ _PROSPECT_RULES = [
     _rule("ir_present", "injuries", "ir_flag = 1", "matched > 0"),
     _rule("college_rows", "prospects", passed="checked > 0"),
     _rule("yards_nonnegative", "prospects", "college_rec_yards >= 0"),
-    _rule("dominator_range", "prospects WHERE college_dominator_rate IS NOT NULL", "college_dominator_rate BETWEEN 0 AND 1"),
+    _rule(
+        "dominator_range",
+        "prospects WHERE college_dominator_rate IS NOT NULL",
+        "college_dominator_rate BETWEEN 0 AND 1",
+    ),
 ]
 
 PROSPECT_SOURCE_RULES = f"""
@@ -251,7 +257,8 @@ UNION ALL
 SELECT 'stats_payloads', payload_id, season, NULL, http_status, if(http_status = 200, 'unreadable', 'failed')
 FROM stats_payloads WHERE NOT ({_USABLE_STATS})
 UNION ALL
-SELECT 'college_payloads', payload_id, college_season, category, http_status, if(http_status = 200, 'unreadable', 'failed')
+SELECT 'college_payloads', payload_id, college_season, category, http_status,
+       if(http_status = 200, 'unreadable', 'failed')
 FROM college_payloads WHERE NOT {_USABLE_COLLEGE}
 """
 

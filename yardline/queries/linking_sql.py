@@ -37,7 +37,8 @@ WINDOW same_group AS (PARTITION BY group_id)
 DRAFT_CAPITAL = f"""
 SELECT player_id, pick AS draft_pick, round AS draft_round, age AS age_at_draft, season AS draft_season,
        cfb_player_id, (pick IS NULL)::INT AS is_undrafted
-FROM (SELECT DISTINCT player_id FROM seasonal_stats) LEFT JOIN ({first_rows(DRAFT_PICKS, 'player_id')}) USING (player_id)
+FROM (SELECT DISTINCT player_id FROM seasonal_stats)
+LEFT JOIN ({first_rows(DRAFT_PICKS, 'player_id')}) USING (player_id)
 """
 
 COMBINE_PROFILES = f"""
@@ -56,7 +57,9 @@ candidates AS (
     FROM ({first_rows(ROSTERS, 'player_id')}) JOIN ({first_rows(DRAFT_PICKS, 'player_id')}) USING (player_id)
     WHERE name_key != ''
 ),
-prospects AS (SELECT *, {_name_key('player_name')} AS college_name_key FROM ({COLLEGE_FEATURES}) WHERE college_name_key != '')
+prospects AS (
+    SELECT *, {_name_key('player_name')} AS college_name_key FROM ({COLLEGE_FEATURES}) WHERE college_name_key != ''
+)
 """
 
 COLLEGE_LINKS = f"""
@@ -76,7 +79,8 @@ nearest AS (
            levenshtein(name_key, college_name_key)::INT AS distance
     FROM candidates JOIN prospects USING (draft_season)
     WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY distance, college_rec_yards DESC, cfb_player_id, team) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY player_id ORDER BY distance, college_rec_yards DESC, cfb_player_id, team) = 1
 )
 SELECT * FROM nearest WHERE distance > 0
 """

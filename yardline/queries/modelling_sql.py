@@ -40,7 +40,10 @@ GROUP BY split
 def _cells(rows: str) -> str:
     """One row per player, season and feature, with the value as x and the label as y."""
     return f"""
-    FROM (SELECT player_id, season, position, dynasty_value AS y, COLUMNS(* EXCLUDE ({NOT_FEATURES}))::DOUBLE FROM ({rows}))
+    FROM (
+        SELECT player_id, season, position, dynasty_value AS y, COLUMNS(* EXCLUDE ({NOT_FEATURES}))::DOUBLE
+        FROM ({rows})
+    )
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (player_id, season, position, y))))
     """
 
@@ -64,7 +67,8 @@ def _scaling(assigned: str = _ONE_FIT) -> str:
         FROM assigned JOIN medians USING (fit, feature) WHERE trains GROUP BY fit, feature, filled_count, fill_value
     ),
     scaled AS MATERIALIZED (
-        SELECT assigned.*, (coalesce(x, fill_value) - center) / scale AS z FROM assigned JOIN learned USING (fit, feature)
+        SELECT assigned.*, (coalesce(x, fill_value) - center) / scale AS z
+        FROM assigned JOIN learned USING (fit, feature)
     )
     """
 
@@ -75,7 +79,8 @@ def _ridge(assigned: str = _ONE_FIT) -> str:
     WITH RECURSIVE {_scaling(assigned)},
     places AS (SELECT fit, feature, row_number() OVER (PARTITION BY fit ORDER BY feature) AS place FROM learned),
     products AS (
-        SELECT fit, a.feature, b.feature AS other, sum(a.z * b.z) + (a.feature = b.feature)::INT AS lhs, sum(a.z * a.y) AS rhs
+        SELECT fit, a.feature, b.feature AS other,
+               sum(a.z * b.z) + (a.feature = b.feature)::INT AS lhs, sum(a.z * a.y) AS rhs
         FROM scaled a JOIN scaled b USING (fit, player_id, season) WHERE a.trains GROUP BY fit, a.feature, b.feature
     ),
     equations(fit, feature, place, step, line) AS (
@@ -89,7 +94,8 @@ def _ridge(assigned: str = _ONE_FIT) -> str:
     ),
     weights AS (SELECT fit, feature, arg_max(line[-1], step) AS weight FROM equations GROUP BY fit, feature),
     intercepts AS (
-        SELECT fit, avg(y) AS intercept, count(DISTINCT (player_id, season)) AS train_rows FROM scaled WHERE trains GROUP BY fit
+        SELECT fit, avg(y) AS intercept, count(DISTINCT (player_id, season)) AS train_rows
+        FROM scaled WHERE trains GROUP BY fit
     ),
     predictions AS MATERIALIZED (
         SELECT fit, player_id, season, position, train_rows, count(*)::INT AS feature_count,
@@ -157,7 +163,8 @@ JOIN ({HISTORY_FEATURES}) USING (player_id, season) JOIN ({USAGE_FEATURES}) USIN
 WHERE age_at_season IS NOT NULL
 """
 
-_UNLABELLED = f"""SELECT * EXCLUDE (search_rank), NULL::DOUBLE AS dynasty_value, NULL AS ppr_pts_next, NULL AS age_discount
+_UNLABELLED = f"""
+SELECT * EXCLUDE (search_rank), NULL::DOUBLE AS dynasty_value, NULL AS ppr_pts_next, NULL AS age_discount
 FROM ({_LATEST_ROWS})"""
 
 DRAFT_BOARD = f"""
@@ -186,7 +193,9 @@ WHERE season <= 2022
 
 FEATURE_GROUP_ABLATION = f"""
 {_ridge(_FIT_PER_DROPPED_GROUP)},
-errors AS (SELECT fit AS dropped_group, feature_count, avg(abs(predicted - actual)) AS mae FROM predictions GROUP BY ALL)
+errors AS (
+    SELECT fit AS dropped_group, feature_count, avg(abs(predicted - actual)) AS mae FROM predictions GROUP BY ALL
+)
 SELECT *, mae - (SELECT mae FROM errors WHERE dropped_group = 'none') AS mae_delta FROM errors
 """
 

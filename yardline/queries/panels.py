@@ -112,6 +112,11 @@ def validate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_model_table(table)
 
 
+def rookie_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rookies of the model table, to see by eye that draft and college data reached them."""
+    return quality.rookie_preview(Views(spark, data_dir).model_table)
+
+
 def rookie_prior_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct earlier points of rookies; anything but 0 means a wrong draft year."""
     return quality.rookie_prior_points(Views(spark, data_dir).model_table)

@@ -7,7 +7,9 @@ from yardline.queries.linking_sql import COLLEGE_LINKS, COMBINE_PROFILES, DRAFT_
 NOT_FEATURES = "player_id, full_name, position, season, dynasty_value, ppr_pts_next, age_discount"
 
 BASE_PANEL = f"""
-WITH players AS (SELECT * REPLACE (trunc(sleeper_id)::BIGINT::VARCHAR AS sleeper_id) FROM ({first_rows(ROSTERS, 'player_id')}))
+WITH players AS (
+    SELECT * REPLACE (trunc(sleeper_id)::BIGINT::VARCHAR AS sleeper_id) FROM ({first_rows(ROSTERS, 'player_id')})
+)
 SELECT s.* EXCLUDE (wopr_x, wopr_y, racr, receiving_epa, rushing_epa, passing_epa),
        coalesce(wopr_y, wopr_x) AS wopr, racr, receiving_epa, rushing_epa, passing_epa,
        r.name AS full_name, r.position, r.birth_date, r.height, r.weight, r.college, r.sleeper_id, r.pfr_id,
@@ -99,7 +101,8 @@ def _model_table(panel: str, history: str, prospect_features: str) -> str:
 
 _BASE_HISTORY = f"""
 SELECT player_id, season, (season = min(season) OVER (PARTITION BY player_id))::INT AS is_rookie,
-       ppr_pts_prev1, ppr_pts_prev2, 0::BIGINT AS games_missed_prev1, 0::DOUBLE AS career_games_missed_rate, 0 AS ir_flag_prev1
+       ppr_pts_prev1, ppr_pts_prev2,
+       0::BIGINT AS games_missed_prev1, 0::DOUBLE AS career_games_missed_rate, 0 AS ir_flag_prev1
 FROM ({HISTORY_FEATURES})
 """
 
@@ -111,7 +114,8 @@ MODEL_TABLE = _model_table(
     """draft_pick, draft_round, age_at_draft, is_undrafted,
        combine_forty, combine_weight, combine_height, combine_vertical, combine_bench,
        college_rec_yards, college_rec_tds, college_targets, college_rush_yards, college_rush_tds,
-       college_dominator_rate, college_years, college_pass_yards, college_pass_tds, college_pass_ints, college_pass_atts,""",
+       college_dominator_rate, college_years,
+       college_pass_yards, college_pass_tds, college_pass_ints, college_pass_atts,""",
 )
 
 
@@ -180,7 +184,15 @@ SELECT *, violations = 0 AS passed FROM (
 )
 """
 
-ROOKIE_PRIOR_POINTS = f"SELECT ppr_pts_prev1, count(*) AS row_count FROM ({MODEL_TABLE}) WHERE is_rookie = 1 GROUP BY ALL"
+ROOKIE_PREVIEW = f"""
+SELECT player_id, full_name, position, season, draft_pick, age_at_draft, college_rec_yards, ppr_pts_next,
+       row_number() OVER (ORDER BY player_id, season)::INT AS place
+FROM ({MODEL_TABLE}) WHERE is_rookie = 1 QUALIFY place <= 10
+"""
+
+ROOKIE_PRIOR_POINTS = f"""
+SELECT ppr_pts_prev1, count(*) AS row_count FROM ({MODEL_TABLE}) WHERE is_rookie = 1 GROUP BY ALL
+"""
 
 NEXT_POINTS_HISTOGRAM = histogram(
     f"""

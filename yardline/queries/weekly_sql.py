@@ -25,10 +25,16 @@ GROUP BY player_id, season
 
 SEASON_RECONCILIATION = f"""
 WITH published AS (SELECT player_id, season, season_type, fantasy_points_ppr AS season_points FROM ({SEASONAL_STATS})),
-summed AS (SELECT player_id, season, count(*) AS n, sum(fantasy_points_ppr) AS weekly_points FROM ({CURRENT_LINES}) GROUP BY ALL)
+summed AS (
+    SELECT player_id, season, count(*) AS n, sum(fantasy_points_ppr) AS weekly_points
+    FROM ({CURRENT_LINES}) GROUP BY ALL
+)
 SELECT player_id, season,
-       CASE WHEN season_type IS NULL THEN 'only_weekly' WHEN n IS NULL THEN 'only_seasonal' ELSE 'differs' END AS finding,
+       CASE WHEN season_type IS NULL THEN 'only_weekly' WHEN n IS NULL THEN 'only_seasonal' ELSE 'differs' END
+           AS finding,
        coalesce(n, 0) AS weeks, season_points, weekly_points
 FROM published FULL JOIN summed USING (player_id, season)
-WHERE finding != 'differs' OR (season_points IS NULL) != (weekly_points IS NULL) OR abs(season_points - weekly_points) > 0.005
+WHERE finding != 'differs'
+   OR (season_points IS NULL) != (weekly_points IS NULL)
+   OR abs(season_points - weekly_points) > 0.005
 """

@@ -35,6 +35,10 @@ class StoragePath:
         """The names inside this folder; none if it does not exist."""
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)} if self.exists() else set()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         """Make an empty file here, and the folders above it."""
         self._files.create(self._path).close()

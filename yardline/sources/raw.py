@@ -6,24 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 
-from yardline.operators.columns import coerce_numeric, without_nan
-from yardline.sources.schemas import RAW_TABLES
+from yardline.operators.columns import available, coerce_numeric, without_nan
+from yardline.operators.ranking import with_rank
+from yardline.sources.paths import StoragePath
+from yardline.sources.payloads import HTTP_OK
+from yardline.sources.schemas import RAW_TABLES, RESPONSE_TABLES
 
 
 class RawTables:
-    """A folder with one Parquet dataset per raw table, each named ``<table>.parquet``."""
+    """A folder with one Parquet dataset per raw table, each named ``<table>.parquet``.
+
+    A table of JSON responses may instead be a folder ``<table>`` with one file per response.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._root = StoragePath(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            rows = read_declared(self.spark, f"{self._folder}/{table}.parquet", RAW_TABLES[table])
-            self._opened[table] = _across_all_cores(rows) if "payload" in rows.columns else rows
+            self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def size(self, table: str) -> int:
+        """The table's bytes in storage."""
+        return self._path(table).size()
+
+    def _is_files(self, table: str) -> bool:
+        return table in RESPONSE_TABLES and (self._root / table).exists()
+
+    def _path(self, table: str) -> StoragePath:
+        return self._root / (table if self._is_files(table) else f"{table}.parquet")
+
+    def _open(self, table: str) -> DataFrame:
+        if self._is_files(table):
+            return read_response_files(self.spark, str(self._path(table)), RAW_TABLES[table])
+        rows = read_declared(self.spark, str(self._path(table)), RAW_TABLES[table])
+        return _across_all_cores(rows) if table in RESPONSE_TABLES else rows
+
 
 def _across_all_cores(payloads: DataFrame) -> DataFrame:
     """JSON compresses so well that a few file splits can hold a lot of parsing. Large inputs stay as they are."""
@@ -50,6 +71,29 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in drifted})
 
 
+def read_response_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read saved responses, one per file, as a table of payloads numbered in the order they were saved.
+
+    Folder names such as ``college_season=2020/category=rushing`` give the request. A response
+    counts as answered unless a folder such as ``http_status=429`` says otherwise.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    numbered = with_rank(files.select("path", "modificationTime"), ["modificationTime", "path"], "payload_id")
+    fields = StructType.fromDDL(schema)
+    columns = {
+        field.name: F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]+)/", 1), F.lit("")).try_cast(field.dataType)
+        for field in fields
+    }
+    columns |= {
+        "payload_id": F.col("payload_id"),
+        "payload": F.col("content").cast("string"),
+        "fetched_at": F.expr("timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"),
+    }
+    responses = numbered.join(files.select("path", "content"), "path")
+    table = responses.select(*(columns[name].alias(name) for name in fields.names))
+    return table.fillna(HTTP_OK, available(table, ["http_status"]))
+
+
 def stream_raw(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder in which Parquet files of one raw table keep landing."""
     reader = spark.readStream.schema(RAW_TABLES[table])

@@ -26,6 +26,7 @@ RAW_TABLES = {
         fetched_at TIMESTAMP_NTZ, payload STRING""",
     "stats_payloads": "payload_id BIGINT, player_id STRING, season INT, http_status INT, payload STRING",
 }
+RESPONSE_TABLES = ("player_payloads", "college_payloads", "stats_payloads")
 
 PLATFORM_RECORD = """full_name STRING, first_name STRING, last_name STRING, position STRING,
     fantasy_positions ARRAY<STRING>, team STRING, age INT, years_exp INT, birth_date STRING, college STRING,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardline.football import PLAYER_SEASON
+from yardline.operators import joins
 from yardline.plans import college, feeds, market
 from yardline.session import materialize, small_frame
 from yardline.sources.merged import MergedTable
@@ -58,17 +59,22 @@ def weekly_landing(weekly_stats: DataFrame, folder: str) -> StreamJob:
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(str(table)).select(*schema.names)
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch.distinct())
-        seasons, earliest, latest = lines.agg(F.collect_set("season"), F.min("loaded_at"), F.max("loaded_at")).first()
-        if seasons:
-            loaded_then = f"loaded_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'"
-            stored = read().where(F.col("season").isin(seasons)).where(loaded_then)
-            is_copy = F.expr(" AND ".join(f"new.`{name}` <=> old.`{name}`" for name in schema.names))
-            unseen = lines.alias("new").join(stored.alias("old"), is_copy, "left_anti")
-            unseen.write.partitionBy("season").mode("append").parquet(str(table))
-
-    return StreamJob(feeds.regular_season(weekly_stats), root, append_unseen, read)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _unseen(materialize(batch.distinct()), read()).write.partitionBy("season").mode("append").parquet(str(table))
+
+    return StreamJob(feeds.regular_season(weekly_stats), root, append, read)
+
+
+def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines without a stored copy. For a small batch only likely copies are shuffled."""
+    extent = lines.selectExpr("count(*)", "collect_set(season)", "string(min(loaded_at))", "string(max(loaded_at))")
+    count, seasons, earliest, latest = extent.first()
+    suspects = stored.where(F.col("season").isin(seasons) & F.col("loaded_at").between(earliest, latest))
+    if count <= joins.BROADCAST_ROWS:
+        fingerprint = F.xxhash64(*lines.columns).alias("fingerprint")
+        suspects = suspects.select("*", fingerprint).join(F.broadcast(lines.select(fingerprint)), "fingerprint", "semi")
+    is_copy = F.expr(" AND ".join(f"new.`{name}` <=> old.`{name}`" for name in lines.columns))
+    return lines.alias("new").join(suspects.alias("old"), is_copy, "anti")
 
 
 def injury_seasons(injury_reports: DataFrame, folder: str) -> StreamJob:
