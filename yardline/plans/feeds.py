@@ -11,6 +11,7 @@ from yardline.operators.columns import select_available
 from yardline.operators.dedup import last_per_key
 from yardline.operators.joins import lookup
 
+# What the roster keeps of the id map.
 ROSTER_COLUMNS = "row_id player_id sleeper_id pfr_id name position birth_date college height weight".split()
 
 # What makes one injury report more recent than another; the last two only settle ties.

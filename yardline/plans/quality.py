@@ -18,6 +18,7 @@ from yardline.plans.features import IDENTITY, LABEL
 CHECKED_SEASON = 2023
 CHECKED_DRAFT_CLASS = 2022
 
+# The columns without which a source cannot do its part.
 REQUIRED_COLUMNS = {
     "seasons": ("player_id", "season", "season_type", "fantasy_points_ppr"),
     "weekly_lines": ("player_id", "season", "week", "fantasy_points_ppr"),

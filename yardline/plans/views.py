@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.plans import college, features, feeds, market, panel
-from yardline.session import materialize, run_together
+from yardline.session import materialize_by_column, run_together
 from yardline.sources.payloads import parse_objects
 from yardline.sources.raw import RawTables
 
@@ -111,4 +111,4 @@ class Views:
 
 
 def _college_features(college_payloads: DataFrame) -> DataFrame:
-    return college.features(materialize(college.seasons(college.responses(college_payloads))))
+    return college.features(materialize_by_column(college.seasons(college.responses(college_payloads))))

@@ -19,7 +19,7 @@ from yardline.operators.ranking import top_k
 from yardline.plans import features, rankings
 from yardline.plans.features import LABEL
 from yardline.plans.views import Views
-from yardline.session import materialize, run_together
+from yardline.session import materialize_by_column, run_together
 from yardline.sources.raw import RawTables
 from yardline.sources.workspace import Workspace
 
@@ -52,7 +52,8 @@ def _ridge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train.score_latest_season(Workspace.fresh(spark), materialize(Views(spark, data_dir).clean_panel))
+    panel = materialize_by_column(Views(spark, data_dir).clean_panel)
+    return train.score_latest_season(Workspace.fresh(spark), panel)
 
 
 def _both_model_tables(spark: SparkSession, data_dir: str) -> Workspace:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import tempfile
-import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from yardline.sources.paths import StoragePath
+
 log = logging.getLogger("yardline")
 
 Key = TypeVar("Key", bound=Hashable)
@@ -54,8 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/yardline-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared folder. It is removed again when the application ends."""
+    return str(StoragePath(spark, shared_folder(spark)).make_scratch_folder("yardline-"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -64,6 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_by_column(df: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as Parquet, for a wide table whose readers each need a few columns."""
+    path = f"{scratch_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few local rows, such as fitted weights, as a frame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

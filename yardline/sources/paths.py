@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,13 @@ class StoragePath:
         """Make an empty file here, and the folders above it."""
         self._files.create(self._path).close()
 
+    def make_scratch_folder(self, prefix: str) -> StoragePath:
+        """Make a subfolder with a name that was never used, which lasts as long as the application."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        self._files.deleteOnExit(folder._path)
+        return folder
+
     def rename(self, target: StoragePath) -> None:
         """Give this file another name."""
         self._files.mkdirs(target._path.getParent())

@@ -23,7 +23,7 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
-        """An empty workspace in the cluster's shared folder."""
+        """An empty workspace in the cluster's shared folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
     def season_store(self, name: str, column: str = "season") -> SeasonStore:
