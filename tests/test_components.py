@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from tests.support import AS_IF_LARGE, spark_settings
 from yardline.operators import joins
 from yardline.operators.components import connected_components
 
@@ -33,7 +34,9 @@ def test_every_node_finds_the_lowest_of_its_component(frame, name):
     assert sorted(map(tuple, found)) == sorted(brute_force(GRAPHS[name]).items())
 
 
-def test_a_graph_too_large_to_broadcast_gives_the_same_result(frame, monkeypatch):
+def test_a_graph_too_large_to_broadcast_gives_the_same_result(spark, frame, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     edges = GRAPHS["hub with the highest id"] + [(2000, 2001), (2002, 2001)]
-    assert dict(connected_components(frame("a BIGINT, b BIGINT", *edges), "a", "b").collect()) == brute_force(edges)
+    with spark_settings(spark, AS_IF_LARGE):
+        found = connected_components(frame("a BIGINT, b BIGINT", *edges), "a", "b").collect()
+    assert dict(found) == brute_force(edges)

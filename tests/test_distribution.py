@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import plan_of, rows_of
+from tests.support import AS_IF_LARGE, plan_of, rows_of, spark_settings
 from yardline.operators import joins
 from yardline.operators.distribution import MAX_SORTED_VALUES, distribution
 
@@ -47,9 +47,10 @@ def test_quantiles_are_exact_however_few_values_may_be_sorted(values, max_sorted
     assert_matches_numpy(distribution(values, ["name"], "x", SHARES, max_sorted))
 
 
-def test_too_many_groups_to_broadcast_give_the_same_result(values, monkeypatch):
+def test_too_many_groups_to_broadcast_give_the_same_result(spark, values, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    assert_matches_numpy(distribution(values, ["name"], "x", SHARES))
+    with spark_settings(spark, AS_IF_LARGE):
+        assert_matches_numpy(distribution(values, ["name"], "x", SHARES))
 
 
 def test_infinite_values_are_ordered_like_any_other(frame):

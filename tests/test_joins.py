@@ -7,6 +7,12 @@ from tests.support import AS_IF_LARGE, plan_of, rows_of, spark_settings
 from yardline.operators.joins import BROADCAST_ROWS, lookup
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(spark):
+    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
+        yield
+
+
 @pytest.fixture
 def facts(spark):
     """A third of the rows have the key 0, a third have none, and the rest are spread."""
@@ -31,18 +37,22 @@ def test_keys_of_different_numeric_types_still_meet(facts, dimension):
     assert rows_of(lookup(facts, narrow, ["key"], ["id"])) == rows_of(facts.join(narrow, "key", "left"))
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, dimension):
+def test_hot_and_null_keys_are_spread_over_tasks(facts, dimension):
     def fullest_task(joined):
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.count("value"))
         return max(task.size for task in tasks.collect())
 
-    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
-        assert fullest_task(facts.join(dimension, "key", "left")) >= 20_000
-        assert fullest_task(lookup(facts, dimension, ["key"], ["id"])) < 5_000
+    assert fullest_task(facts.join(dimension, "key", "left")) >= 20_000
+    assert fullest_task(lookup(facts, dimension, ["key"], ["id"])) < 5_000
+
 
+def test_a_join_is_salted_unless_its_dimension_is_known_to_be_small(spark, facts, dimension):
+    def is_salted(dimension_rows=None):
+        plan = plan_of(lookup(facts, dimension, ["key"], ["id"], dimension_rows=dimension_rows))
+        assert ("_salt" in plan) == ("SortMergeJoin" in plan)
+        return "_salt" in plan
 
-def test_a_dimension_is_broadcast_only_if_it_was_counted_and_is_small(spark, facts, dimension):
-    with spark_settings(spark, AS_IF_LARGE):
-        assert "SortMergeJoin" not in plan_of(lookup(facts, dimension, ["key"], ["id"], dimension_rows=BROADCAST_ROWS))
-        assert "SortMergeJoin" in plan_of(lookup(facts, dimension, ["key"], ["id"], dimension_rows=BROADCAST_ROWS + 1))
-        assert "SortMergeJoin" in plan_of(lookup(facts, dimension, ["key"], ["id"]))
+    assert is_salted() and is_salted(BROADCAST_ROWS + 1)
+    assert not is_salted(BROADCAST_ROWS)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert not is_salted()

@@ -84,3 +84,23 @@ def test_batches_without_a_usable_row_leave_an_empty_table(spark, tmp_path, tabl
         write_raw(tmp_path / f"inbox/{part}.parquet", table, [{"season": 2020, "week": 1}])
     job = make_job(stream_raw(spark, str(tmp_path / "inbox"), table, files_per_batch=1), str(tmp_path / "job"))
     assert job.catch_up().collect() == []
+
+
+def test_a_running_job_takes_in_new_files_and_ignores_older_reports(spark, tmp_path):
+    def deliver(week, status):
+        report = {"gsis_id": "a", "season": 2020, "week": week, "report_status": status}
+        write_raw(tmp_path / "incoming.parquet", "injury_reports", [report])
+        (tmp_path / "incoming.parquet").rename(tmp_path / f"inbox/{week}.parquet")
+        running.processAllAvailable()
+        return rows_of(job.read(), "week", "is_out")
+
+    (tmp_path / "inbox").mkdir()
+    source = stream_raw(spark, str(tmp_path / "inbox"), "injury_reports")
+    job = streams.current_injury_status(source, str(tmp_path / "job"))
+    running = job.start(every="100 milliseconds")
+    try:
+        assert deliver(3, "Out") == [(3, True)]
+        assert deliver(2, "Probable") == [(3, True)]
+        assert deliver(4, None) == [(4, False)]
+    finally:
+        running.stop()

@@ -30,7 +30,7 @@ class Landing:
 
     ``force`` replaces the requested seasons, or the snapshot, with what the source holds now.
     Payloads that give nothing are listed beside their data, under a name ending in ``_rejects``.
-    That list takes a scan of its own, which costs less than keeping the parsed payloads.
+    That list takes a second scan, which is as quick as storing the parsed payloads in between.
     """
 
     def __init__(self, raw: RawTables, workspace: Workspace, seasons_per_write: int | None = None):

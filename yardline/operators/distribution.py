@@ -53,7 +53,8 @@ def distribution(
     def quantile(place: str) -> str:
         below, above = (f"max(IF(_rank = {side}({place}), _low, NULL))" for side in ("floor", "ceil"))
         between = f"{below} * (ceil({place}) - {place}) + {above} * ({place} - floor({place}))"
-        return f"IF({below} = {above}, {below}, {between})"
+        lost = "IF(value_count > 0, raise_error('The values changed between two passes.'), NULL)"
+        return f"coalesce(IF({below} = {above}, {below}, {between}), {lost})"
 
     exact = [F.expr(quantile(place)).alias(name) for name, place in places.items()]
     return targets.groupBy(*by, *_GROUP_MEASURES).agg(*exact)

@@ -27,15 +27,31 @@ def lookup(
 ) -> DataFrame:
     """Left or inner equi-join of ``facts``, whose keys may be hot or null, to ``dimension``.
 
-    If the caller has counted the dimension (``dimension_rows``) and it is small, it is broadcast.
-    Otherwise the rows of each frequent key are dealt out by a hash of ``spread_by``, and only
-    those keys' dimension rows are copied. Adaptive execution cannot do this for us, because it
-    splits no join whose other side comes straight out of an aggregate. The salt is not random,
-    so a task that is run again sends every row to the same place.
+    A dimension is broadcast if it is small by the caller's count (``dimension_rows``) or by Spark's
+    own threshold. Any other join is salted, with ``spread_by`` naming columns that tell the rows
+    of one key apart.
     """
     if dimension_rows is not None and dimension_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), how)
+    if _spark_will_broadcast(dimension):
+        return facts.join(dimension, list(on), how)
+    return _salted_join(facts, dimension, on, spread_by, how)
 
+
+def _spark_will_broadcast(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Deal out the rows of each frequent key, and copy only those keys' dimension rows.
+
+    Adaptive execution cannot do this, because it splits no join whose other side comes straight
+    out of an aggregate. The salt is a hash and not random, so a task that is run again sends
+    every row to the same place.
+    """
     kinds = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in on)}) AS _key_hash"
     hot_keys = F.broadcast(

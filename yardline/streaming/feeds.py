@@ -92,9 +92,13 @@ def current_injury_status(injury_reports: DataFrame, folder: str) -> StreamJob:
 
 
 def snap_shares(snap_reports: DataFrame, player_ids: DataFrame, folder: str) -> StreamJob:
-    """Keep snap shares per player and season. The table holds sums and counts, which add up exactly."""
-    root, pairs = StoragePath(snap_reports.sparkSession, folder), materialize(feeds.id_pairs(player_ids))
-    schema = feeds.snap_totals(snap_reports, pairs).schema
+    """Keep snap shares per player and season, through the id map as it is when the job starts.
+
+    The table holds sums and counts, which unlike means can be added up batch by batch.
+    """
+    spark = snap_reports.sparkSession
+    root, pairs = StoragePath(spark, folder), materialize(feeds.id_pairs(player_ids))
+    schema = feeds.snap_totals(small_frame(spark, [], snap_reports.schema), pairs).schema
     table = MergedTable(root, schema, PLAYER_SEASON, feeds.add_snap_totals, partition="season")
 
     def add(batch: DataFrame, batch_id: int) -> None:
