@@ -65,6 +65,11 @@ def test_a_short_season_is_no_future_and_no_age_column_means_no_discount(panel):
     assert rows_of(labelled, "season", "dynasty_value") == [(2020, 200), (2021, None), (2022, 68)]
 
 
+def test_next_points_stand_in_for_an_absent_label(panel):
+    rows = features.labelled_rows(features.with_labels(panel).drop("dynasty_value"))
+    assert rows_of(rows, "ppr_pts_next") == [(50,), (60,), (150,), (200,)]
+
+
 def test_the_rows_to_predict_for_keep_their_history(panel):
     assert rows_of(features.latest_season_rows(panel), *HISTORY) == [("a", 2024, 0, 50, 150, 0, 2)]
 

@@ -71,6 +71,11 @@ def test_statistics_describe_the_column_once_it_is_filled_with_its_median(frame)
     assert set(scaled.scaled_flat) == {0.0} and "scaled_empty" not in scaled
 
 
+def test_an_infinite_feature_is_named(frame):
+    with pytest.raises(ValueError, match="Feature racr has infinite"):
+        learn_scaling(frame("racr DOUBLE", 1.0, 2.0, float("inf")), ["racr"])
+
+
 @pytest.mark.parametrize("penalty", [0.0, 1.0, 50.0])
 @pytest.mark.parametrize("row_count", [3, 200])
 def test_linear_fits_equal_numpy_even_with_collinear_columns(frame, penalty, row_count, monkeypatch):

@@ -123,6 +123,15 @@ def test_a_catalog_that_does_not_know_a_table_finds_it_in_the_folder(spark, work
         reopened.tables.read("absent")
 
 
+def test_a_reader_sees_a_table_that_was_replaced_behind_its_catalog(spark, old, new, tmp_path):
+    folder = str(tmp_path / "Zoë's folder: 100%")
+    writer, reader = Workspace(spark, folder), Workspace(spark, folder, database="second_reader")
+    for rows in (old, new):
+        writer.season_store("scores").load(rows, [2020, 2021, 2022], force=True)
+        writer.tables.write(writer.season_store("scores").read(schema=rows.schema), "scores")
+        assert rows_of(reader.tables.read("scores")) == rows_of(rows)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -20,7 +20,7 @@ from yardline.sources.raw import seasons_in
 # The feature groups that each come from a source of their own.
 ADDED_SOURCES = ("injury", "draft", "combine", "college")
 
-_ERROR = f"({PREDICTED} - {LABEL})"
+_ERROR = f"{PREDICTED} - {LABEL}"
 
 
 class GroupedRidge:
@@ -96,8 +96,8 @@ def compare_group_models(split: Split, column: str, values: Sequence) -> DataFra
         .agg(
             F.expr(f"max(train_rows) {own_fit} AS train_rows"),
             F.expr(f"count(*) {own_fit} AS validation_rows"),
-            F.expr(f"avg(abs{_ERROR}) {own_fit} AS own_mae"),
-            F.expr(f"avg(abs{_ERROR}) {shared_fit} AS shared_mae"),
+            F.expr(f"avg(abs({_ERROR})) {own_fit} AS own_mae"),
+            F.expr(f"avg(abs({_ERROR})) {shared_fit} AS shared_mae"),
         )
         .where("validation_rows > 0")
     )
@@ -115,8 +115,8 @@ def walk_forward(model_table: DataFrame) -> DataFrame:
         .groupBy("season", "train_rows")
         .agg(
             F.expr("count(*) AS scored_rows"),
-            F.expr(f"avg(abs{_ERROR}) AS ridge_mae"),
-            F.expr(f"sqrt(avg({_ERROR} * {_ERROR})) AS ridge_rmse"),
+            F.expr(f"avg(abs({_ERROR})) AS ridge_mae"),
+            F.expr(f"sqrt(avg(pow({_ERROR}, 2))) AS ridge_rmse"),
             F.expr(f"avg(abs({PREVIOUS_POINTS} - {LABEL})) AS baseline_mae"),
         )
     )

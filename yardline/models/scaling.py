@@ -6,6 +6,7 @@ divides by n - 1. Here the median is exact, empty features are dropped and the d
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,10 @@ class FeatureScale:
     center: float
     scale: float
 
+    def __post_init__(self) -> None:
+        if not math.isfinite(self.center + self.scale):
+            raise ValueError(f"Feature {self.feature} has infinite training values and cannot be scaled.")
+
     @property
     def column(self) -> str:
         """The name of the standardized column."""

@@ -11,11 +11,11 @@ from yardline.football import MIN_GAMES, PLAYER_SEASON, SKILL_POSITIONS
 from yardline.functions.age import age_at_season
 from yardline.functions.numeric import flag
 from yardline.functions.text import id_digits
-from yardline.operators.columns import can_run, coerce_numeric, merge_columns
+from yardline.operators.columns import can_run, coerce_numeric, merge_columns, select_available
 from yardline.operators.joins import lookup
 from yardline.plans import links
 
-# The measures of a season, and what the roster and the platform add to it.
+# The measures of a season, and what the roster, the platform and the injury reports add to it.
 MEASURES = """
     fantasy_points_ppr targets receptions receiving_yards receiving_tds carries rushing_yards rushing_tds
     passing_yards passing_tds interceptions target_share air_yards_share wopr wopr_x wopr_y racr
@@ -23,6 +23,21 @@ MEASURES = """
 """.split()
 BIOGRAPHY = ("name", "position", "birth_date", "height", "weight", "college", "sleeper_id", "pfr_id")
 PLATFORM_STATUS = ("status", "injury_status", "depth_chart_order", "search_rank")
+INJURIES = ("games_missed", "ir_flag")
+
+# The panel shows its added columns by topic, whatever order of joins was cheapest.
+_ADDED_COLUMNS = (
+    "full_name",
+    *BIOGRAPHY,
+    *PLATFORM_STATUS,
+    "avg_snap_pct",
+    "age_at_season",
+    *links.DRAFT_COLUMNS.values(),
+    "is_undrafted",
+    *links.COMBINE_COLUMNS.values(),
+    *INJURIES,
+    *links.COLLEGE_MEASURES,
+)
 
 
 def exploration_panel(seasons: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -47,8 +62,7 @@ def clean_panel(
     shuffled twice at most: by player and season, and then by player, which the feature windows
     reuse. College data needs the draft, which supplies the class.
     """
-    panel = qualifying_seasons(seasons)
-    columns_before = set(panel.columns)
+    panel = qualifying = qualifying_seasons(seasons)
     if snap_shares is not None:
         panel = with_season_facts(panel, snap_shares, ["avg_snap_pct"])
     if injury_seasons is not None:
@@ -57,20 +71,14 @@ def clean_panel(
     players = links.first_listed(rosters, "player_id", BIOGRAPHY)
     if platform_players is not None:
         players = with_platform_status(players, platform_players)
-    panel = with_age(_move_last(with_players(panel, players), {"avg_snap_pct"} - columns_before))
+    panel = with_age(with_players(panel, players))
     if draft_picks is not None:
         panel = with_draft_capital(panel, draft_picks)
     if combine_results is not None and can_run("combine results", rosters, ["pfr_id"]):
         panel = panel.join(links.combine_profiles(combine_results, rosters), "player_id", "left")
-    panel = _move_last(panel, {"games_missed", "ir_flag"} - columns_before)
     if college_features is not None and draft_picks is not None:
         panel = with_college_production(panel, rosters, draft_picks, college_features)
-    return panel
-
-
-def _move_last(df: DataFrame, columns: set[str]) -> DataFrame:
-    """Columns are laid out by topic, whatever order of joins was cheapest."""
-    return df.selectExpr(*(f"`{name}`" for name in sorted(df.columns, key=columns.__contains__)))
+    return select_available(panel, dict.fromkeys([*qualifying.columns, *_ADDED_COLUMNS, *panel.columns]))
 
 
 def qualifying_seasons(seasons: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
@@ -94,7 +102,7 @@ def with_season_facts(panel: DataFrame, facts: DataFrame, columns: Iterable[str]
 
 def with_injuries(panel: DataFrame, injury_seasons: DataFrame) -> DataFrame:
     """Add games missed and the long-absence flag. A season without reports has null, not 0."""
-    return with_season_facts(panel, injury_seasons, ["games_missed", "ir_flag"])
+    return with_season_facts(panel, injury_seasons, INJURIES)
 
 
 def with_players(panel: DataFrame, players: DataFrame) -> DataFrame:
@@ -116,8 +124,7 @@ def with_platform_status(players: DataFrame, platform_players: DataFrame) -> Dat
         return players
     keyed = players.withColumn("sleeper_id", id_digits(F.col("sleeper_id")))
     status = links.first_listed(platform_players, "sleeper_id", PLATFORM_STATUS)
-    added = [name for name in status.columns if name != "sleeper_id"]
-    return lookup(keyed, status, ["sleeper_id"], ["player_id"]).select(*keyed.columns, *added)
+    return lookup(keyed, status, ["sleeper_id"], ["player_id"])
 
 
 def with_age(panel: DataFrame) -> DataFrame:

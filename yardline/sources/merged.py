@@ -17,7 +17,7 @@ _BUCKET = "key_bucket"
 
 
 class MergedTable:
-    """One row per key, partitioned by one of the key columns or else by a hash of the key.
+    """One row per non-null key, partitioned by one of the key columns or else by a hash of the key.
 
     ``combine`` reduces any rows of the table's schema to one per key, for example by adding them
     up or by taking the newest. It must not depend on their order or on how they are batched.

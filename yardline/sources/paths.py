@@ -16,7 +16,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        relative = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        relative = self._hadoop_path(str(path))
         self._files = relative.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(relative)
 
@@ -25,7 +26,7 @@ class StoragePath:
 
     def __truediv__(self, name: str) -> StoragePath:
         child = copy(self)
-        child._path = self._path.suffix(f"/{name}")
+        child._path = self._hadoop_path(self._path, name)
         return child
 
     def exists(self) -> bool:

@@ -59,6 +59,8 @@ class NamedTables:
 
     def _registered(self, name: str) -> str:
         full_name = self._full_name(name)
-        if not self._spark.catalog.tableExists(full_name):
+        if self._spark.catalog.tableExists(full_name):
+            self._spark.catalog.refreshTable(full_name)
+        else:
             self._spark.catalog.createTable(full_name, str(self._root / name), "parquet")
         return full_name
