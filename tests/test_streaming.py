@@ -1,5 +1,6 @@
 """Each stream ends with the table of its batch counterpart, whatever the order of arrival."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -86,10 +87,11 @@ def test_batches_without_a_usable_row_leave_an_empty_table(spark, tmp_path, tabl
     assert job.catch_up().collect() == []
 
 
-def test_a_running_job_takes_in_new_files_and_ignores_older_reports(spark, tmp_path):
+def test_a_running_job_takes_in_files_of_any_age_and_ignores_older_reports(spark, tmp_path):
     def deliver(week, status):
         report = {"gsis_id": "a", "season": 2020, "week": week, "report_status": status}
         write_raw(tmp_path / "incoming.parquet", "injury_reports", [report])
+        os.utime(tmp_path / "incoming.parquet", (10**9 / week,) * 2)
         (tmp_path / "incoming.parquet").rename(tmp_path / f"inbox/{week}.parquet")
         running.processAllAvailable()
         return rows_of(job.read(), "week", "is_out")

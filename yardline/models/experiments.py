@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.models.linear import RIDGE_PENALTY, linear_problems
-from yardline.models.scaling import FeatureScale, Scaling, learn_scalings, scaled_name
+from yardline.models.scaling import Scaling, learn_scalings
 from yardline.models.selection import evaluate
 from yardline.models.split import TRAIN, VALIDATION, Split, usable_features
 from yardline.models.trainer import PREVIOUS_POINTS, Trainer
@@ -39,7 +39,7 @@ class GroupedRidge:
         self._fit_type = train.schema["fit"].dataType.simpleString()
         train = train.where(F.col("fit").isin(list(fits)))
         self._scales = self._scale_table(learn_scalings(train, features, ["fit"]))
-        problems = linear_problems(self._scaled(train), [scaled_name(name) for name in features], LABEL, "fit")
+        problems = linear_problems(self._with_vector(train), features, LABEL)
         fitted = [(fit, problem.row_count, problem.fit(RIDGE_PENALTY)) for fit, problem in problems.items()]
         self._weights = small_frame(
             self._spark,
@@ -49,26 +49,24 @@ class GroupedRidge:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``fit`` has a model, with its prediction and its number of ``train_rows``."""
-        terms = "".join(f" + weights[{place}] * `{scaled_name(name)}`" for place, name in enumerate(self._features))
-        weighted = self._scaled(rows).join(F.broadcast(self._weights), "fit")
-        return weighted.selectExpr(*rows.columns, "train_rows", f"intercept{terms} AS {PREDICTED}")
+        weighted = self._with_vector(rows).join(F.broadcast(self._weights), "fit")
+        prediction = "aggregate(zip_with(vector, weights, (x, weight) -> x * weight), intercept, (a, b) -> a + b)"
+        return weighted.selectExpr(*rows.columns, "train_rows", f"{prediction} AS {PREDICTED}")
 
     def _scale_table(self, scalings: Mapping[tuple, Scaling]) -> DataFrame:
         """A feature that a group lacks is 0 in its training rows, and so gets the weight 0."""
         rows = []
         for (fit,), scaling in scalings.items():
-            learned = {scale.feature: scale for scale in scaling}
-            scales = [learned.get(name, FeatureScale(name, 0.0, 0.0, 1.0)) for name in self._features]
-            rows.append((fit, [s.fill_value for s in scales], [s.center for s in scales], [s.scale for s in scales]))
-        schema = f"fit {self._fit_type}, fills ARRAY<DOUBLE>, centers ARRAY<DOUBLE>, scales ARRAY<DOUBLE>"
+            learned = {scale.feature: (scale.fill_value, scale.center, scale.scale) for scale in scaling}
+            rows.append((fit, [learned.get(name, (0.0, 0.0, 1.0)) for name in self._features]))
+        schema = f"fit {self._fit_type}, scales ARRAY<STRUCT<fill_value DOUBLE, center DOUBLE, scale DOUBLE>>"
         return small_frame(self._spark, rows, schema)
 
-    def _scaled(self, rows: DataFrame) -> DataFrame:
-        scaled = (
-            f"(coalesce(`{name}`, fills[{place}]) - centers[{place}]) / scales[{place}] AS `{scaled_name(name)}`"
-            for place, name in enumerate(self._features)
-        )
-        return rows.join(F.broadcast(self._scales), "fit").selectExpr(*rows.columns, *scaled)
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
+        """Scale in a loop over an array; spelled out per feature, the code is too long for the JIT compiler."""
+        values = ", ".join(f"double(`{name}`)" for name in self._features)
+        vector = f"zip_with(array({values}), scales, (x, s) -> (coalesce(x, s.fill_value) - s.center) / s.scale)"
+        return rows.join(F.broadcast(self._scales), "fit").selectExpr(*rows.columns, f"{vector} AS vector")
 
 
 def ablate_sources(trainer: Trainer, groups: Sequence[str] = ADDED_SOURCES) -> DataFrame:

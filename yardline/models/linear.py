@@ -10,7 +10,7 @@ gives a defined answer for collinear features, which the position flags always a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,30 +72,34 @@ class LinearProblem:
 
 def linear_problem(rows: DataFrame, columns: Sequence[str], label: str) -> LinearProblem:
     """Condense the rows. The columns and the label must be doubles without nulls."""
-    return linear_problems(rows.selectExpr("*", "0 AS _all"), columns, label, "_all")[0]
+    vectors = rows.selectExpr("0 AS fit", f"array({', '.join(f'`{name}`' for name in columns)}) AS vector", label)
+    return linear_problems(vectors, columns, label)[0]
 
 
-def linear_problems(rows: DataFrame, columns: Sequence[str], label: str, by: str) -> dict[Any, LinearProblem]:
-    """Condense the rows of each of a few groups, without bringing a group's rows together."""
+def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict[Any, LinearProblem]:
+    """Condense the rows of each of a few values of ``fit``, without bringing those rows together.
 
-    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The array ``vector`` holds the values that ``columns`` names.
+    """
+
+    def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triangles = {}
         for batch in batches:
-            groups = batch.column(0).dictionary_encode()
-            numbers = np.column_stack(batch.columns[1:])
-            for index, group in enumerate(groups.dictionary):
-                own = numbers[groups.indices.to_numpy() == index]
-                triangles[group] = np.linalg.qr(np.vstack([triangles.get(group, own[:0]), own]), mode="r")
-        for group, triangle in triangles.items():
-            yield pa.record_batch([pa.repeat(group, len(triangle)), *triangle.T], batch.schema)
+            fits = batch["fit"].dictionary_encode()
+            terms = batch["terms"].flatten().to_numpy().reshape(-1, len(columns) + 2)
+            for index, fit in enumerate(fits.dictionary):
+                own = terms[fits.indices.to_numpy() == index]
+                triangles[fit] = np.linalg.qr(np.vstack([triangles.get(fit, own[:0]), own]), mode="r")
+        for fit, triangle in triangles.items():
+            yield pa.record_batch([pa.repeat(fit, len(triangle)), triangle.tolist()], batch.schema)
 
     (origin,) = rows.select(label).first() or (0.0,)
-    terms = rows.selectExpr(by, "1D AS _one", *(f"`{name}`" for name in columns), f"`{label}` - {origin!r}D AS _label")
-    tasks, condensed = terms.rdd.getNumPartitions(), terms.mapInArrow(condense, terms.schema)
+    lines = rows.selectExpr("fit", f"concat(array(1D), vector, array(`{label}` - {origin!r}D)) AS terms")
+    tasks, condensed = lines.rdd.getNumPartitions(), lines.mapInArrow(condense, lines.schema)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        condensed = condensed.repartition(tasks).mapInArrow(condense, terms.schema)
+        condensed = condensed.repartition(tasks).mapInArrow(condense, lines.schema)
     return {
-        batch.column(0)[0].as_py(): LinearProblem(tuple(columns), np.column_stack(batch.columns[1:]), origin)
+        batch["fit"][0].as_py(): LinearProblem(tuple(columns), np.array(batch["terms"].to_pylist()), origin)
         for batch in condense(condensed.toArrow().to_batches())
     }

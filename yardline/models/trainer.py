@@ -33,15 +33,13 @@ CANDIDATES = (BASELINE, LINEAR, RIDGE, FOREST, BOOSTING)
 # What the baseline predicts: the points of the player's previous season.
 PREVIOUS_POINTS = "coalesce(ppr_pts_prev1, 0D)"
 
+# The size of the tree models. The memory limit only decides how many nodes one pass works on.
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42, "maxMemoryInMB": 64}
 BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "seed": 42}
 
-# A forest makes a few heavy passes and boosting hundreds of light ones, which pay for every task.
-_FOREST_ROWS_PER_TASK = 2_000
-_BOOSTING_ROWS_PER_TASK = 20_000
-
-# Once all cores are busy, tasks grow to this many rows before there are more of them.
-_MAX_ROWS_PER_TASK = 250_000
+# Tree fitting makes hundreds of passes and pays for every task in each, so tasks are not made smaller
+# than the first size. Once all cores are busy they grow to the second before there are more of them.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 250_000
 
 _VECTOR = "feature_vector"
 
@@ -94,11 +92,11 @@ class Trainer:
 
     def forest(self, **settings) -> PipelineModel:
         """A random forest; ``settings`` override those of MLlib's estimator."""
-        return self._fit_trees(RandomForestRegressor(**{**FOREST_SETTINGS, **settings}), _FOREST_ROWS_PER_TASK)
+        return self._fit_trees(RandomForestRegressor(**{**FOREST_SETTINGS, **settings}))
 
     def boosting(self, **settings) -> PipelineModel:
         """Gradient-boosted trees; ``settings`` override those of MLlib's estimator."""
-        return self._fit_trees(GBTRegressor(**{**BOOSTING_SETTINGS, **settings}), _BOOSTING_ROWS_PER_TASK)
+        return self._fit_trees(GBTRegressor(**{**BOOSTING_SETTINGS, **settings}))
 
     def importances(self, trees: PipelineModel) -> DataFrame:
         """The kept features, ranked by their share of the error that a tree model's splits remove."""
@@ -126,10 +124,10 @@ class Trainer:
         scaled = self.scaler.transform(self.split.part(part))
         return self._assembler.transform(scaled).select(*PLAYER_SEASON, LABEL, _VECTOR)
 
-    def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor, rows_per_task: int) -> PipelineModel:
+    def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor) -> PipelineModel:
         """Rows are placed and ordered by their key, so the seed draws the same ones on every run."""
         rows, cores = self.split.sizes[TRAIN], self._spark.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(rows / rows_per_task), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
+        tasks = max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
         placed = self._vectors(TRAIN).repartition(tasks, *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTED)
         return PipelineModel([self.scaler, self._assembler, estimator.fit(materialize(placed.select(LABEL, _VECTOR)))])

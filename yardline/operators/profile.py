@@ -118,9 +118,8 @@ def histogram(df: DataFrame, by: str, column: str, bins: int) -> DataFrame:
 
 def group_correlation(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     """Per non-null group, the number of rows with both values and their Pearson correlation."""
-    pairs = df.dropna(subset=[*by, x, y])
-    pearson = correlation(F.col(x), F.col(y))
-    return pairs.groupBy(*by).agg(F.count("*").alias("pair_count"), pearson.alias("correlation"))
+    measures = F.regr_count(y, x).alias("pair_count"), correlation(F.col(x), F.col(y)).alias("correlation")
+    return df.dropna(subset=list(by)).groupBy(*by).agg(*measures).where("pair_count > 0")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

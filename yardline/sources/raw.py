@@ -95,9 +95,12 @@ def read_response_files(spark: SparkSession, folder: str, schema: str) -> DataFr
 
 
 def stream_raw(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder in which Parquet files of one raw table keep landing."""
-    reader = spark.readStream.schema(RAW_TABLES[table])
-    return without_nan(reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder))
+    """Follow a folder in which Parquet files of one raw table keep landing.
+
+    By default Spark would skip a file that is a week older than the newest, such as a restored one.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return without_nan(spark.readStream.schema(RAW_TABLES[table]).options(**options).parquet(folder))
 
 
 def seasons_in(df: DataFrame, column: str = "season") -> list[int]:
