@@ -152,3 +152,18 @@ def test_source_rules_run_on_one_season_and_survive_absent_columns(frame, caplog
     results = quality.check_sources({"snap_shares": shares})
     assert rows_of(results) == [("snap_range", 1, 0, False), ("snap_rows", 1, 1, True)]
     assert caplog.messages == ["snap_shares lacks the required columns avg_snap_pct."]
+
+
+def test_a_traded_player_belongs_to_the_team_of_most_weeks_and_then_to_the_later_one(frame):
+    games = [
+        *(("a", 1, "North", 2.0), ("a", 2, "North", 4.0), ("a", 3, "South", 9.0)),
+        *(("b", 1, "North", 6.0), ("b", 2, "South", 3.0), ("c", 1, None, 5.0), ("d", 1, "West", None)),
+    ]
+    lines = frame("player_id STRING, week INT, recent_team STRING, targets DOUBLE", *games).selectExpr(
+        "*", "2020 AS season", "0D AS carries", "0D AS passing_yards", "0D AS rushing_yards"
+    )
+    assert rows_of(weekly.team_context(lines), "player_id", "team", "team_targets_per_game", "share_of_targets") == [
+        ("a", "North", 6.0, 0.5),
+        ("b", "South", 6.0, 0.25),
+        ("d", "West", 0.0, None),
+    ]

@@ -183,3 +183,16 @@ def test_a_merge_that_stops_before_or_after_its_copy_counts_once(totals, new, mo
         totals.merge(new, 1)
     totals.merge(new, 1)
     assert rows_of(totals.read()) == MERGED
+
+
+def test_a_first_merge_that_stops_leaves_no_rows_behind(workspace, old, new, monkeypatch):
+    def stop(*paths):
+        raise OSError("stopped")
+
+    table = MergedTable(workspace.merged_folder("totals"), old.schema, ["player", "season"], add_up, "season")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoragePath, "touch", stop)
+        table.merge(old)
+    assert table.read().collect() == []
+    table.merge(new)
+    assert rows_of(table.read()) == rows_of(new)

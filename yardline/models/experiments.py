@@ -3,70 +3,88 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.models.linear import RIDGE_PENALTY, linear_problems
-from yardline.models.scaling import Scaling, learn_scalings
+from yardline.models.linear import RIDGE_PENALTY, LinearFit, LinearProblem, linear_problems, pool
+from yardline.models.scaling import FeatureScale, learn_scalings
 from yardline.models.selection import evaluate
 from yardline.models.split import TRAIN, VALIDATION, Split, usable_features
 from yardline.models.trainer import PREVIOUS_POINTS, Trainer
 from yardline.plans.features import FEATURE_GROUPS, LABEL
 from yardline.plans.rankings import PREDICTED
-from yardline.session import materialize, small_frame
+from yardline.session import materialize, run_together, small_frame
 from yardline.sources.raw import seasons_in
 
 # The feature groups that each come from a source of their own.
 ADDED_SOURCES = ("injury", "draft", "combine", "college")
 
 _ERROR = f"{PREDICTED} - {LABEL}"
+_MODEL = "train_rows BIGINT, intercept DOUBLE, terms ARRAY<STRUCT<fill_value DOUBLE, center DOUBLE, weight DOUBLE>>"
 
 
 class GroupedRidge:
-    """A ridge model, with its own filling and scaling, for each value of the column ``fit``.
+    """Several ridge models, each with its own filling and scaling, trained on parts of one table.
 
-    There may be at most MAX_FITS values, because every model's numbers are broadcast.
+    The column ``part`` divides the training rows, and ``fits`` names each model and the parts that
+    it learns from. Names and parts have the same type. Every part is condensed once, however many
+    models use it. There may be at most MAX_FITS of either, because their numbers are broadcast.
     """
 
-    MAX_FITS = 1000
-
-    def __init__(self, train: DataFrame, features: Sequence[str], fits: Sequence):
-        if len(fits) > self.MAX_FITS:
-            raise ValueError(f"{len(fits)} models were asked for, but at most {self.MAX_FITS} are fitted at once.")
+    MAX_FITS = 200
+
+    def __init__(self, train: DataFrame, features: Sequence[str], fits: Mapping[Any, Sequence]):
+        uses = [(fit, part) for fit, parts in fits.items() for part in parts]
+        used_parts = sorted({part for _, part in uses})
+        if max(len(fits), len(used_parts)) > self.MAX_FITS:
+            raise ValueError(f"At most {self.MAX_FITS} models on as many parts are fitted at once.")
+        spark, kind = train.sparkSession, train.schema["part"].dataType.simpleString()
+        train = train.where(F.col("part").isin(used_parts))
+        per_fit = train.join(F.broadcast(small_frame(spark, uses, f"fit {kind}, part {kind}")), "part")
+        passes = {
+            "scalings": lambda: learn_scalings(per_fit, features, ["fit"]),
+            "problems": lambda: _unfilled_problems(train, features),
+        }
+        scalings, problems = run_together(spark, passes).values()
+
+        models = []
+        for (fit,), scaling in scalings.items():
+            unfilled = pool([problems[part] for part in fits[fit] if part in problems])
+            model = unfilled.derive({scale.feature: _standardizer(scale) for scale in scaling}).fit(RIDGE_PENALTY)
+            terms = dict.fromkeys(features, (0.0, 0.0, 0.0))
+            for scale in scaling:
+                terms[scale.feature] = (scale.fill_value, scale.center, model.weights[scale.feature] / scale.scale)
+            models.append((fit, unfilled.row_count, model.intercept, list(terms.values())))
         self._features = features
-        self._spark = train.sparkSession
-        self._fit_type = train.schema["fit"].dataType.simpleString()
-        train = train.where(F.col("fit").isin(list(fits)))
-        self._scales = self._scale_table(learn_scalings(train, features, ["fit"]))
-        problems = linear_problems(self._with_vector(train), features, LABEL)
-        fitted = [(fit, problem.row_count, problem.fit(RIDGE_PENALTY)) for fit, problem in problems.items()]
-        self._weights = small_frame(
-            self._spark,
-            [(fit, rows, model.intercept, list(model.weights.values())) for fit, rows, model in fitted],
-            f"fit {self._fit_type}, train_rows BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>",
-        )
+        self._models = small_frame(spark, models, f"fit {kind}, {_MODEL}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``fit`` has a model, with its prediction and its number of ``train_rows``."""
-        weighted = self._with_vector(rows).join(F.broadcast(self._weights), "fit")
-        prediction = "aggregate(zip_with(vector, weights, (x, weight) -> x * weight), intercept, (a, b) -> a + b)"
-        return weighted.selectExpr(*rows.columns, "train_rows", f"{prediction} AS {PREDICTED}")
-
-    def _scale_table(self, scalings: Mapping[tuple, Scaling]) -> DataFrame:
-        """A feature that a group lacks is 0 in its training rows, and so gets the weight 0."""
-        rows = []
-        for (fit,), scaling in scalings.items():
-            learned = {scale.feature: (scale.fill_value, scale.center, scale.scale) for scale in scaling}
-            rows.append((fit, [learned.get(name, (0.0, 0.0, 1.0)) for name in self._features]))
-        schema = f"fit {self._fit_type}, scales ARRAY<STRUCT<fill_value DOUBLE, center DOUBLE, scale DOUBLE>>"
-        return small_frame(self._spark, rows, schema)
+        """The rows whose ``fit`` names a model, with its prediction and its number of ``train_rows``.
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        """Scale in a loop over an array; spelled out per feature, the code is too long for the JIT compiler."""
+        The sum is a loop over an array; spelled out per feature, its code is too long for the JIT compiler.
+        """
         values = ", ".join(f"double(`{name}`)" for name in self._features)
-        vector = f"zip_with(array({values}), scales, (x, s) -> (coalesce(x, s.fill_value) - s.center) / s.scale)"
-        return rows.join(F.broadcast(self._scales), "fit").selectExpr(*rows.columns, f"{vector} AS vector")
+        products = f"zip_with(array({values}), terms, (x, t) -> (coalesce(x, t.fill_value) - t.center) * t.weight)"
+        prediction = f"aggregate({products}, intercept, (total, product) -> total + product) AS {PREDICTED}"
+        return rows.join(F.broadcast(self._models), "fit").selectExpr(*rows.columns, "train_rows", prediction)
+
+
+def _unfilled_problems(train: DataFrame, features: Sequence[str]) -> dict[Any, LinearProblem]:
+    """Each part's rows with 0 for a missing value and a column per feature that marks those.
+
+    A filled and scaled feature is a linear function of that pair, so it can be derived afterwards.
+    """
+    cells = {name: f"coalesce(`{name}`, 0D)" for name in features}
+    cells |= {f"{name}_missing": f"double(`{name}` IS NULL)" for name in features}
+    rows = train.selectExpr("part", LABEL, *(f"{cell} AS `{name}`" for name, cell in cells.items()))
+    return linear_problems(rows, list(cells), LABEL)
+
+
+def _standardizer(scale: FeatureScale) -> LinearFit:
+    weights = {scale.feature: 1 / scale.scale, f"{scale.feature}_missing": scale.fill_value / scale.scale}
+    return LinearFit(-scale.center / scale.scale, weights)
 
 
 def ablate_sources(trainer: Trainer, groups: Sequence[str] = ADDED_SOURCES) -> DataFrame:
@@ -84,12 +102,13 @@ def ablate_sources(trainer: Trainer, groups: Sequence[str] = ADDED_SOURCES) -> D
 
 def compare_group_models(split: Split, column: str, values: Sequence) -> DataFrame:
     """Per value of ``column``, the validation error of a model of its own beside the shared model's."""
-    shared = "*"
-    rows = split.rows.selectExpr("*", f"explode(array(string({column}), '{shared}')) AS fit")
-    models = GroupedRidge(rows.where(F.col("split") == TRAIN), split.features, [*map(str, values), shared])
+    shared, groups, group = "*", [str(value) for value in values], F.col(column).cast("string")
+    train = split.part(TRAIN).withColumn("part", F.when(group.isin(groups), group).otherwise(shared))
+    models = GroupedRidge(train, split.features, {**{name: [name] for name in groups}, shared: [*groups, shared]})
+    scored_twice = split.part(VALIDATION).withColumn("fit", F.explode(F.array(group, F.lit(shared))))
     own_fit, shared_fit = f"FILTER (WHERE fit != '{shared}')", f"FILTER (WHERE fit = '{shared}')"
     return (
-        models.transform(rows.where(F.col("split") == VALIDATION))
+        models.transform(scored_twice)
         .groupBy(column)
         .agg(
             F.expr(f"max(train_rows) {own_fit} AS train_rows"),
@@ -105,9 +124,9 @@ def walk_forward(model_table: DataFrame) -> DataFrame:
     """Score each season but the first with a model of all earlier ones, beside the baseline."""
     features = usable_features(model_table)
     rows = materialize(model_table.select("season", LABEL, *features))
-    scored_seasons = seasons_in(rows)[1:]
-    later_seasons = F.explode(F.lit(scored_seasons).cast("array<int>"))
-    models = GroupedRidge(rows.withColumn("fit", later_seasons).where("season < fit"), features, scored_seasons)
+    seasons = seasons_in(rows)
+    earlier_seasons = {season: seasons[:place] for place, season in enumerate(seasons) if place}
+    models = GroupedRidge(rows.withColumn("part", F.col("season")), features, earlier_seasons)
     return (
         models.transform(rows.withColumn("fit", F.col("season")))
         .groupBy("season", "train_rows")

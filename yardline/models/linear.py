@@ -10,8 +10,8 @@ gives a defined answer for collinear features, which the position flags always a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -44,12 +44,13 @@ class LinearFit:
 class LinearProblem:
     """Training rows, condensed to the triangular factor of a constant 1, the columns and the label.
 
-    The label is measured from ``origin``, one of its own values, so a constant one is fitted exactly.
+    Columns and label are measured from ``origin``, which is one of the rows. That way a large mean
+    costs no precision, and a constant column is exactly 0.
     """
 
     columns: tuple[str, ...]
     triangle: np.ndarray
-    origin: float
+    origin: np.ndarray
 
     @property
     def row_count(self) -> int:
@@ -63,43 +64,60 @@ class LinearProblem:
         Among equally good fits, the one with the smallest weights is taken.
         """
         used = self.columns if columns is None else columns
-        x, y = self.triangle[:, [self.columns.index(name) + 1 for name in used]], self.triangle[:, -1]
+        places = np.array([self.columns.index(name) for name in used], dtype=int)
+        x, y = self.triangle[:, places + 1], self.triangle[:, -1]
         penalized = np.vstack([x[1:], math.sqrt(penalty) * np.eye(len(used))])
         weights = np.linalg.lstsq(penalized, np.append(y[1:], np.zeros(len(used))), rcond=_NOISE_LEVEL)[0]
-        intercept = self.origin + (y[0] - x[0] @ weights) / self.triangle[0, 0]
+        intercept = self.origin[-1] - self.origin[places] @ weights + (y[0] - x[0] @ weights) / self.triangle[0, 0]
         return LinearFit(float(intercept), dict(zip(used, weights.tolist())))
 
+    def derive(self, columns: Mapping[str, LinearFit]) -> LinearProblem:
+        """The problem of the same rows with other columns, each a linear function of the present ones."""
+        mix = np.zeros((len(self.columns), len(columns)))
+        for place, function in enumerate(columns.values()):
+            mix[:, place] = [function.weights.get(name, 0.0) for name in self.columns]
+        rows = np.column_stack([self.triangle[:, 0], self.triangle[:, 1:-1] @ mix, self.triangle[:, -1]])
+        origin = self.origin[:-1] @ mix + [function.intercept for function in columns.values()]
+        return LinearProblem(tuple(columns), _triangle(rows), np.append(origin, self.origin[-1]))
+
+
+def pool(problems: Sequence[LinearProblem]) -> LinearProblem:
+    """The problem of all rows of several parts that were condensed together."""
+    return replace(problems[0], triangle=_triangle(*(problem.triangle for problem in problems)))
+
 
 def linear_problem(rows: DataFrame, columns: Sequence[str], label: str) -> LinearProblem:
     """Condense the rows. The columns and the label must be doubles without nulls."""
-    vectors = rows.selectExpr("0 AS fit", f"array({', '.join(f'`{name}`' for name in columns)}) AS vector", label)
-    return linear_problems(vectors, columns, label)[0]
+    return linear_problems(rows.selectExpr("*", "0 AS part"), columns, label)[0]
 
 
 def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict[Any, LinearProblem]:
-    """Condense the rows of each of a few values of ``fit``, without bringing those rows together.
-
-    The array ``vector`` holds the values that ``columns`` names.
-    """
+    """Condense the rows of each of a few non-null values of ``part``, without bringing those rows together."""
 
     def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triangles = {}
         for batch in batches:
-            fits = batch["fit"].dictionary_encode()
+            parts = batch["part"].dictionary_encode()
             terms = batch["terms"].flatten().to_numpy().reshape(-1, len(columns) + 2)
-            for index, fit in enumerate(fits.dictionary):
-                own = terms[fits.indices.to_numpy() == index]
-                triangles[fit] = np.linalg.qr(np.vstack([triangles.get(fit, own[:0]), own]), mode="r")
-        for fit, triangle in triangles.items():
-            yield pa.record_batch([pa.repeat(fit, len(triangle)), triangle.tolist()], batch.schema)
-
-    (origin,) = rows.select(label).first() or (0.0,)
-    lines = rows.selectExpr("fit", f"concat(array(1D), vector, array(`{label}` - {origin!r}D)) AS terms")
+            for index, part in enumerate(parts.dictionary):
+                own = terms[parts.indices.to_numpy() == index]
+                triangles[part] = np.linalg.qr(np.vstack([triangles.get(part, own[:0]), own]), mode="r")
+        for part, triangle in triangles.items():
+            yield pa.record_batch([pa.repeat(part, len(triangle)), triangle.tolist()], batch.schema)
+
+    measured = [*columns, label]
+    origin = rows.selectExpr(*(f"`{name}`" for name in measured)).first() or [0.0] * len(measured)
+    cells = ["1D", *(f"`{name}` - {start!r}D" for name, start in zip(measured, origin, strict=True))]
+    lines = rows.selectExpr("part", f"array({', '.join(cells)}) AS terms")
     tasks, condensed = lines.rdd.getNumPartitions(), lines.mapInArrow(condense, lines.schema)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         condensed = condensed.repartition(tasks).mapInArrow(condense, lines.schema)
     return {
-        batch["fit"][0].as_py(): LinearProblem(tuple(columns), np.array(batch["terms"].to_pylist()), origin)
+        batch["part"][0].as_py(): LinearProblem(tuple(columns), np.array(batch["terms"].to_pylist()), np.array(origin))
         for batch in condense(condensed.toArrow().to_batches())
     }
+
+
+def _triangle(*blocks: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack(blocks), mode="r")

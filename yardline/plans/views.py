@@ -105,6 +105,12 @@ class Views:
         """The model table with every feature."""
         return features.model_table(panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, *PROSPECT_SOURCES)))
 
+    @cached_property
+    def model_rows(self) -> DataFrame:
+        """The model table's rows with their labels, earlier points and rookie flag, which need no large feed."""
+        table = features.model_table(panel.clean_panel(**self.sources("seasons", "rosters", "draft_picks")))
+        return table.select(*features.IDENTITY, features.LABEL, "ppr_pts_next", *features.FEATURE_GROUPS["career"])
+
     def sources(self, *names: str) -> dict[str, DataFrame]:
         """Several of the views by name, with their files opened side by side."""
         return run_together(self.raw.spark, {name: partial(getattr, self, name) for name in names})

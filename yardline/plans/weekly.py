@@ -11,19 +11,24 @@ from yardline.operators.dedup import last_per_key
 from yardline.operators.joins import lookup
 from yardline.operators.profile import QUARTILES
 from yardline.plans.links import first_listed
+from yardline.session import materialize
 
 PLAYER_WEEK = [*PLAYER_SEASON, "week"]
 
 # Published totals are rounded to hundredths of a point.
 POINTS_TOLERANCE = 0.005
 
+# What measures the volume of an offense, and the parts of it that its players compete for.
+TEAM_VOLUMES = ("targets", "carries", "passing_yards", "rushing_yards")
+OPPORTUNITIES = ("targets", "carries")
+
 # The quartile sketch misplaces a value by at most 1/1000 of the rows.
 _SKETCH_ACCURACY = 1000
 
 
 def is_on_time() -> Column:
     """Whether a line landed before 1 February after its season, when the season's books close."""
-    return F.expr("loaded_at < make_timestamp_ntz(season + 1, 2, 1, 0, 0, 0)")
+    return F.expr("date(loaded_at) < make_date(season + 1, 2, 1)")
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -42,10 +47,12 @@ def snap_shares(lines: DataFrame) -> DataFrame:
 def consistency(current: DataFrame) -> DataFrame:
     """The spread of each player's weekly points in a season.
 
-    A group has one current line per week, so its exact median fits in any task.
+    A group has one current line per week, so its exact median fits in any task, and its few
+    points are cheaper to shuffle than partial medians.
     """
     return (
         current.where(F.col(POINTS).isNotNull())
+        .repartition(*PLAYER_SEASON)
         .groupBy(*PLAYER_SEASON)
         .agg(
             F.count("*").alias("weeks"),
@@ -58,6 +65,33 @@ def consistency(current: DataFrame) -> DataFrame:
     )
 
 
+def team_context(current: DataFrame) -> DataFrame:
+    """Each player-season's team, that offense's volume per game, and the player's share of its opportunities.
+
+    A traded player belongs to the team of most of their weeks, and on a tie to the later one.
+    Lines without a team are left out. A share is null if the team had no such opportunities.
+    """
+    lines = current.selectExpr(*PLAYER_WEEK, "recent_team AS team", *TEAM_VOLUMES).where("team IS NOT NULL")
+    lines = materialize(lines.fillna(0, TEAM_VOLUMES))
+    teams = lines.groupBy("season", "team").agg(
+        F.count_distinct("week").alias("team_games"), *(F.sum(name).alias(f"team_{name}") for name in TEAM_VOLUMES)
+    )
+    stints = lines.groupBy(*PLAYER_SEASON, "team").agg(
+        F.count("*").alias("weeks"),
+        F.max("week").alias("last_week"),
+        *(F.sum(name).alias(name) for name in OPPORTUNITIES),
+    )
+    longest = last_per_key(stints, PLAYER_SEASON, ["weeks", "last_week"])
+    return lookup(longest, teams, ["season", "team"], ["player_id"], "inner").selectExpr(
+        *PLAYER_SEASON,
+        "team",
+        "weeks",
+        "team_games",
+        *(f"team_{name} / team_games AS team_{name}_per_game" for name in TEAM_VOLUMES),
+        *(f"try_divide({name}, team_{name}) AS share_of_{name}" for name in OPPORTUNITIES),
+    )
+
+
 def reconcile(seasons: DataFrame, current: DataFrame) -> DataFrame:
     """Player-seasons whose published points are not the sum of their current lines."""
     published = seasons.selectExpr(*PLAYER_SEASON, f"{POINTS} AS season_points", "true AS published")

@@ -223,6 +223,11 @@ def position_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumnRenamed("own_mae", "position_mae")
 
 
+def undrafted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether drafted and undrafted players, who lack every draft feature, are better off with a model each."""
+    return experiments.compare_group_models(_split(spark, data_dir), "is_undrafted", [0, 1])
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a ridge model of all earlier seasons beats the baseline, season by season."""
     return experiments.walk_forward(Views(spark, data_dir).model_table)

@@ -208,6 +208,20 @@ WHERE own.fit = position AND shared.fit = 'all'
 GROUP BY position, own.train_rows
 """
 
+_FIT_PER_DRAFT_STATUS = """
+SELECT unnest(['all', is_undrafted::VARCHAR]) AS fit, season <= 2021 AS trains, cells.*
+FROM cells JOIN model USING (player_id, season) WHERE season <= 2022
+"""
+
+UNDRAFTED_MODELS = f"""
+{_ridge(_FIT_PER_DRAFT_STATUS)}
+SELECT try_cast(own.fit AS INT) AS is_undrafted, own.train_rows, count(*) AS validation_rows,
+       avg(abs(own.predicted - own.actual)) AS own_mae, avg(abs(shared.predicted - shared.actual)) AS shared_mae
+FROM predictions own JOIN predictions shared USING (player_id)
+WHERE own.fit != 'all' AND shared.fit = 'all'
+GROUP BY own.fit, own.train_rows
+"""
+
 _FIT_PER_SEASON = """
 SELECT fit, season < fit AS trains, cells.* FROM cells JOIN (SELECT DISTINCT season AS fit FROM model) ON season <= fit
 """

@@ -89,7 +89,7 @@ def panel_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table's rows by season, by position and by rookie flag."""
-    return profile.value_counts(Views(spark, data_dir).model_table, ["season", "position", "is_rookie"])
+    return profile.value_counts(Views(spark, data_dir).model_rows, ["season", "position", "is_rookie"])
 
 
 def model_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that labels and ages are complete and that rookies have no earlier points."""
-    table = materialize(Views(spark, data_dir).model_table.select(*quality.MODEL_COLUMNS))
+    table = materialize(Views(spark, data_dir).model_rows.select(*quality.MODEL_COLUMNS))
     Workspace.fresh(spark).write_report("rookie_prior_points", quality.rookie_prior_points(table))
     return quality.check_model_table(table)
 
@@ -119,7 +119,7 @@ def rookie_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rookie_prior_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct earlier points of rookies; anything but 0 means a wrong draft year."""
-    return quality.rookie_prior_points(Views(spark, data_dir).model_table)
+    return quality.rookie_prior_points(Views(spark, data_dir).model_rows)
 
 
 def next_points_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def weekly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.consistency(weekly.current_lines(Views(spark, data_dir).weekly_lines))
 
 
+def team_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each player's offense passed and ran in a season, and how much of that went to them."""
+    return weekly.team_context(weekly.current_lines(Views(spark, data_dir).weekly_lines))
+
+
 def weekly_season_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-seasons whose published total disagrees with their corrected game lines."""
     views = Views(spark, data_dir)

@@ -23,6 +23,26 @@ FROM (SELECT player_id, season, fantasy_points_ppr AS x FROM ({CURRENT_LINES}))
 GROUP BY player_id, season
 """
 
+TEAM_CONTEXT = f"""
+SELECT player_id, season, team, weeks, team_games,
+       team_targets / team_games AS team_targets_per_game, team_carries / team_games AS team_carries_per_game,
+       team_passing / team_games AS team_passing_yards_per_game,
+       team_rushing / team_games AS team_rushing_yards_per_game,
+       own_targets / nullif(team_targets, 0) AS share_of_targets,
+       own_carries / nullif(team_carries, 0) AS share_of_carries
+FROM (
+    SELECT player_id, season, week, recent_team AS team,
+           count(*) OVER stint AS weeks, count(DISTINCT week) OVER offense AS team_games,
+           sum(coalesce(targets, 0)) OVER stint AS own_targets, sum(coalesce(targets, 0)) OVER offense AS team_targets,
+           sum(coalesce(carries, 0)) OVER stint AS own_carries, sum(coalesce(carries, 0)) OVER offense AS team_carries,
+           sum(coalesce(passing_yards, 0)) OVER offense AS team_passing,
+           sum(coalesce(rushing_yards, 0)) OVER offense AS team_rushing
+    FROM ({CURRENT_LINES}) WHERE recent_team IS NOT NULL
+    WINDOW offense AS (PARTITION BY season, recent_team), stint AS (PARTITION BY season, recent_team, player_id)
+)
+QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY weeks DESC, week DESC) = 1
+"""
+
 SEASON_RECONCILIATION = f"""
 WITH published AS (SELECT player_id, season, season_type, fantasy_points_ppr AS season_points FROM ({SEASONAL_STATS})),
 summed AS (

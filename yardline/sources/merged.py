@@ -24,7 +24,8 @@ class MergedTable:
 
     A merge rewrites only the partitions that its batch touches. It first writes them to a
     staging folder and then copies them into the table, so after a stop at any point the next
-    merge either finishes that copy or finds the table unchanged. One writer at a time may merge,
+    merge either finishes that copy or finds the table unchanged. The first batch, usually the
+    largest, puts no stored row at risk and is written only once. One writer at a time may merge,
     and ``buckets`` must stay the same for the life of the table.
     """
 
@@ -57,11 +58,19 @@ class MergedTable:
         if (self._root / "merged" / name).exists():
             return
         changes = self._combine(batch)
-        updated = self._with_stored_rows(materialize(changes)) if (self._root / "table").exists() else changes
+        if self._is_new():
+            self._write_table(self._partitioned(changes), "static")
+            (self._root / "merged" / name).touch()
+            return
+        updated = self._with_stored_rows(materialize(changes))
         self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
         (self._root / "staged" / name).touch()
         self._publish()
 
+    def _is_new(self) -> bool:
+        """Whether no merge was ever finished. Files that a stopped first merge left do not count."""
+        return (self._root / "merged").is_empty()
+
     def _with_stored_rows(self, changes: DataFrame) -> DataFrame:
         """The new content of the touched partitions. Few changes leave the other rows unshuffled."""
         sizes = dict(self._partitioned(changes).groupBy(self._partition).count().collect())
@@ -75,17 +84,19 @@ class MergedTable:
 
     def _publish(self) -> None:
         for name in (self._root / "staged").names():
-            staged = self._spark.read.schema(self._schema).parquet(str(self._root / "staging"))
-            writer = staged.write.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(str(self._root / "table"))
+            self._write_table(self._spark.read.schema(self._schema).parquet(str(self._root / "staging")), "dynamic")
             (self._root / "staged" / name).rename(self._root / "merged" / name)
 
+    def _write_table(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.partitionBy(self._partition).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(str(self._root / "table"))
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         if self._partition != _BUCKET:
             return rows
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int"))
 
     def _stored(self) -> DataFrame:
-        if not (self._root / "table").exists():
+        if self._is_new():
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(str(self._root / "table"))

@@ -60,7 +60,8 @@ def weekly_landing(weekly_stats: DataFrame, folder: str) -> StreamJob:
         return spark.read.schema(schema).parquet(str(table)).select(*schema.names)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _unseen(materialize(batch.distinct()), read()).write.partitionBy("season").mode("append").parquet(str(table))
+        lines = _unseen(materialize(batch.distinct()), read()) if table.exists() else batch.distinct()
+        lines.write.partitionBy("season").mode("append").parquet(str(table))
 
     return StreamJob(feeds.regular_season(weekly_stats), root, append, read)
 
