@@ -1,7 +1,11 @@
 """Splitting, scaling and fitting, on a table with a planted signal."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from tests.support import rows_of
 from yardline.models import experiments, linear
 from yardline.models.scaling import feature_statistics, learn_scaling, scaler
 from yardline.models.selection import compare_leaderboards, evaluate, hold_contest
-from yardline.models.split import TEST, TRAIN, VALIDATION, SplitSeasons, split_by_season
+from yardline.models.split import LATEST_SPLIT, TEST, TRAIN, VALIDATION, SplitSeasons, split_by_season
 from yardline.models.trainer import BASELINE, LINEAR, RIDGE, Trainer
 from yardline.plans.features import LABEL, LABEL_SIDE
 from yardline.plans.rankings import PREDICTED, cohort_metrics
@@ -47,6 +51,13 @@ def test_the_split_goes_by_season_and_uses_the_features_that_exist(trainer):
     assert trainer.features == ["is_rookie", "ppr_pts_prev1", "fantasy_points_ppr", "racr"]
 
 
+def test_the_latest_split_moves_with_the_data(table):
+    assert split_by_season(table, seasons=LATEST_SPLIT).sizes == {TRAIN: 300, VALIDATION: 60, TEST: 60}
+    assert SplitSeasons.latest(table.where("season <= 2021")) == SplitSeasons(2019, 2020, 2021)
+    with pytest.raises(ValueError, match="has no rows"):
+        SplitSeasons.latest(table.limit(0))
+
+
 @pytest.mark.parametrize("leak", LABEL_SIDE)
 def test_label_side_columns_are_refused(table, leak):
     with pytest.raises(ValueError, match=f"cannot be features: {leak}"):
@@ -92,6 +103,14 @@ def test_linear_fits_equal_numpy_even_with_collinear_columns(frame, penalty, row
     assert fit.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ weights)
 
 
+def test_a_linear_fit_needs_no_copy_of_the_package_on_the_executors(frame, monkeypatch):
+    rows, shipped = frame("x DOUBLE, y DOUBLE", (1.0, 2.0), (2.0, 5.0)), []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda lines, function, schema: shipped.append(function) or lines)
+    linear.linear_problem(rows, ["x"], "y")
+    without_package = "import pickle, sys; sys.modules['yardline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", without_package], input=cloudpickle.dumps(shipped[0]), check=True)
+
+
 def test_the_baseline_repeats_last_season_or_else_the_mean_training_label(table, trainer):
     assert set(predictions(trainer.baseline(), trainer)) == {0.0, 9.0}
     blind = Trainer(split_by_season(table.drop("ppr_pts_prev1")))

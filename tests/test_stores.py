@@ -191,8 +191,16 @@ def test_a_first_merge_that_stops_leaves_no_rows_behind(workspace, old, new, mon
 
     table = MergedTable(workspace.merged_folder("totals"), old.schema, ["player", "season"], add_up, "season")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoragePath, "touch", stop)
+        patch.setattr(StoragePath, "rename", stop)
         table.merge(old)
     assert table.read().collect() == []
     table.merge(new)
     assert rows_of(table.read()) == rows_of(new)
+
+
+def test_a_table_that_was_written_by_other_means_is_merged_into(workspace, old, new):
+    root = workspace.merged_folder("totals")
+    old.write.partitionBy("season").parquet(str(root / "table"))
+    table = MergedTable(root, old.schema, ["player", "season"], add_up, "season")
+    table.merge(new)
+    assert rows_of(table.read()) == MERGED

@@ -21,7 +21,7 @@ def raw_to_rankings(
     landing: Landing,
     seasons: Sequence[int] | None = ALL_SEASONS,
     force: bool = False,
-    split: SplitSeasons = SplitSeasons(),
+    split: SplitSeasons | None = SplitSeasons(),
     candidates: Sequence[str] = CANDIDATES,
 ) -> DataFrame:
     """Run every stage on what the one before it stored, and return the full ranking.

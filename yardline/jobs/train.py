@@ -28,7 +28,7 @@ _SUMMARY = """run STRING, row_count BIGINT, rookie_count BIGINT, feature_count I
 def train(
     workspace: Workspace,
     table: str = MODEL_TABLE,
-    seasons: SplitSeasons = SplitSeasons(),
+    seasons: SplitSeasons | None = SplitSeasons(),
     candidates: Sequence[str] = CANDIDATES,
 ) -> Contest:
     """Fit and compare the candidates, and keep their metrics as the table ``<table>_leaderboard``."""
@@ -40,7 +40,7 @@ def train(
 def train_and_rank(
     workspace: Workspace,
     table: str = MODEL_TABLE,
-    seasons: SplitSeasons = SplitSeasons(),
+    seasons: SplitSeasons | None = SplitSeasons(),
     candidates: Sequence[str] = CANDIDATES,
 ) -> DataFrame:
     """Rank the test season's players with the winner, and keep that as the table ``<table>_ranking``."""
@@ -51,7 +51,7 @@ def train_and_rank(
 
 
 def train_iterations(
-    workspace: Workspace, seasons: SplitSeasons = SplitSeasons(), candidates: Sequence[str] = CANDIDATES
+    workspace: Workspace, seasons: SplitSeasons | None = SplitSeasons(), candidates: Sequence[str] = CANDIDATES
 ) -> dict[str, Contest]:
     """Hold the same contest on the base and on the full model table, side by side."""
     steps = {run: partial(train, workspace, table, seasons, candidates) for run, table in ITERATION_TABLES.items()}
@@ -78,7 +78,9 @@ def summarize_iterations(workspace: Workspace, contests: Mapping[str, Contest])
     return small_frame(workspace.spark, rows, _SUMMARY)
 
 
-def score_latest_season(workspace: Workspace, panel: DataFrame, seasons: SplitSeasons = SplitSeasons()) -> DataFrame:
+def score_latest_season(
+    workspace: Workspace, panel: DataFrame, seasons: SplitSeasons | None = SplitSeasons()
+) -> DataFrame:
     """Fit the ridge model on a stored panel, save it, and let the saved copy score the newest season."""
     path = workspace.model_path("ridge")
     Trainer(split_by_season(features.model_table(panel), seasons=seasons)).ridge().write().overwrite().save(path)

@@ -95,15 +95,17 @@ def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict
     """Condense the rows of each of a few non-null values of ``part``, without bringing those rows together."""
 
     def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triangles = {}
+        """Runs in tasks, and so uses nothing of this package. Only a tall block gains by factoring."""
+        blocks, width = {}, len(columns) + 2
         for batch in batches:
             parts = batch["part"].dictionary_encode()
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, len(columns) + 2)
+            terms = batch["terms"].flatten().to_numpy().reshape(-1, width)
             for index, part in enumerate(parts.dictionary):
                 own = terms[parts.indices.to_numpy() == index]
-                triangles[part] = np.linalg.qr(np.vstack([triangles.get(part, own[:0]), own]), mode="r")
-        for part, triangle in triangles.items():
-            yield pa.record_batch([pa.repeat(part, len(triangle)), triangle.tolist()], batch.schema)
+                block = np.vstack([blocks.get(part, own[:0]), own])
+                blocks[part] = np.linalg.qr(block, mode="r") if len(block) > width else block
+        for part, block in blocks.items():
+            yield pa.record_batch([pa.repeat(part, len(block)), block.tolist()], batch.schema)
 
     measured = [*columns, label]
     origin = rows.selectExpr(*(f"`{name}`" for name in measured)).first() or [0.0] * len(measured)
@@ -114,7 +116,7 @@ def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict
         tasks = math.ceil(tasks / FAN_IN)
         condensed = condensed.repartition(tasks).mapInArrow(condense, lines.schema)
     return {
-        batch["part"][0].as_py(): LinearProblem(tuple(columns), np.array(batch["terms"].to_pylist()), np.array(origin))
+        batch["part"][0].as_py(): LinearProblem(tuple(columns), _triangle(batch["terms"].to_pylist()), np.array(origin))
         for batch in condense(condensed.toArrow().to_batches())
     }
 

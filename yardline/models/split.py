@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from yardline.operators.columns import available
 from yardline.plans.features import FEATURES, LABEL_SIDE
 from yardline.session import log, materialize
+from yardline.sources.raw import seasons_in
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+# Stands for the split that tests on a model table's newest season.
+LATEST_SPLIT = None
+
 
 @dataclass(frozen=True)
 class SplitSeasons:
@@ -31,6 +35,19 @@ class SplitSeasons:
         if not self.train_through < self.validation < self.test:
             raise ValueError(f"Training, validation and test seasons must follow one another: {self}.")
 
+    @classmethod
+    def ending_in(cls, test: int) -> SplitSeasons:
+        """The split that tests on this season, validates on the one before and trains on all earlier ones."""
+        return cls(test - 2, test - 1, test)
+
+    @classmethod
+    def latest(cls, model_table: DataFrame) -> SplitSeasons:
+        """The split that ends in the table's newest season."""
+        seasons = seasons_in(model_table)
+        if not seasons:
+            raise ValueError("The model table has no rows. Its labels end two seasons before the loaded data does.")
+        return cls.ending_in(seasons[-1])
+
     def name_of(self, season: Column) -> Column:
         """The split of a season, or null if it is in none."""
         held_out = F.when(season == self.validation, VALIDATION).when(season == self.test, TEST)
@@ -59,10 +76,12 @@ def usable_features(table: DataFrame, wanted: Sequence[str] = FEATURES) -> tuple
 
 
 def split_by_season(
-    model_table: DataFrame, wanted: Sequence[str] = FEATURES, seasons: SplitSeasons = SplitSeasons()
+    model_table: DataFrame, wanted: Sequence[str] = FEATURES, seasons: SplitSeasons | None = SplitSeasons()
 ) -> Split:
     """Split the table and store it once for the many passes of training. No split may be empty."""
     features = usable_features(model_table, wanted)
+    if seasons is LATEST_SPLIT:
+        seasons = SplitSeasons.latest(model_table)
     rows = materialize(model_table.withColumn("split", seasons.name_of(F.col("season"))).where("split IS NOT NULL"))
     sizes = dict(rows.groupBy("split").count().collect())
     empty = [name for name in (TRAIN, VALIDATION, TEST) if name not in sizes]
@@ -71,5 +90,5 @@ def split_by_season(
             f"The model table has no {' and no '.join(empty)} rows for {seasons}. "
             "Its labels end two seasons before the loaded data does."
         )
-    log.info("Rows per split: %s.", sizes)
+    log.info("Rows per split of %s: %s.", seasons, sizes)
     return Split(rows, features, sizes)

@@ -59,7 +59,7 @@ class Trainer:
         self._spark = split.rows.sparkSession
         self._columns = [scale.column for scale in self.scaling]
         self._assembler = VectorAssembler(inputCols=self._columns, outputCol=_VECTOR)
-        self._linear_lock = Lock()
+        self._linear_lock, self._tree_lock = Lock(), Lock()
 
     def fit_all(self, names: Sequence[str] = CANDIDATES) -> dict[str, PipelineModel]:
         """The named candidates, fitted side by side."""
@@ -107,7 +107,7 @@ class Trainer:
     def learning_curve(self, boosted: PipelineModel) -> DataFrame:
         """Training and validation error after each boosting round, from one pass over each split."""
         trees = boosted.stages[-1]
-        train_mse = trees.evaluateEachIteration(self._vectors(TRAIN), "squared")
+        train_mse = trees.evaluateEachIteration(self._tree_rows, "squared")
         validation_mae = trees.evaluateEachIteration(self._vectors(VALIDATION), "absolute")
         best = validation_mae.index(min(validation_mae))
         return small_frame(
@@ -124,13 +124,19 @@ class Trainer:
         scaled = self.scaler.transform(self.split.part(part))
         return self._assembler.transform(scaled).select(*PLAYER_SEASON, LABEL, _VECTOR)
 
-    def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor) -> PipelineModel:
+    @cached_property
+    def _tree_rows(self) -> DataFrame:
         """Rows are placed and ordered by their key, so the seed draws the same ones on every run."""
         rows, cores = self.split.sizes[TRAIN], self._spark.sparkContext.defaultParallelism
         tasks = max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
         placed = self._vectors(TRAIN).repartition(tasks, *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)
+        return materialize(placed.select(LABEL, _VECTOR))
+
+    def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor) -> PipelineModel:
+        with self._tree_lock:
+            rows = self._tree_rows
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTED)
-        return PipelineModel([self.scaler, self._assembler, estimator.fit(materialize(placed.select(LABEL, _VECTOR)))])
+        return PipelineModel([self.scaler, self._assembler, estimator.fit(rows)])
 
 
 def _predictor(prediction: str) -> SQLTransformer:

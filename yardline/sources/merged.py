@@ -59,8 +59,9 @@ class MergedTable:
             return
         changes = self._combine(batch)
         if self._is_new():
+            (self._root / "creating").touch()
             self._write_table(self._partitioned(changes), "static")
-            (self._root / "merged" / name).touch()
+            (self._root / "creating").rename(self._root / "merged" / name)
             return
         updated = self._with_stored_rows(materialize(changes))
         self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
@@ -68,8 +69,8 @@ class MergedTable:
         self._publish()
 
     def _is_new(self) -> bool:
-        """Whether no merge was ever finished. Files that a stopped first merge left do not count."""
-        return (self._root / "merged").is_empty()
+        """Whether there is no table yet. Files that a stopped first merge left do not count as one."""
+        return (self._root / "creating").exists() or not (self._root / "table").exists()
 
     def _with_stored_rows(self, changes: DataFrame) -> DataFrame:
         """The new content of the touched partitions. Few changes leave the other rows unshuffled."""

@@ -37,10 +37,6 @@ class StoragePath:
         """The names inside this folder; none if it does not exist."""
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)} if self.exists() else set()
 
-    def is_empty(self) -> bool:
-        """Whether this folder is absent or holds nothing, without listing all of a full one."""
-        return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
-
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
