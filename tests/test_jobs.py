@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.league import write_raw
-from tests.support import assert_same_table, files_in, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, files_in, rows_of, run_sql, spark_settings
 from yardline import cli
 from yardline.jobs.corrections import merge_lines
 from yardline.jobs.gather import gather_prospect_sources
@@ -47,6 +47,14 @@ def test_a_large_feed_is_committed_season_by_season(landing, monkeypatch):
     assert len(writes(landing.weekly_stats([2018, 2019, 2020], force=True))) == 3
 
 
+def test_a_large_season_is_written_by_several_tasks(spark, workspace, tmp_path):
+    columns = ["string(id) AS gsis_id", "2020 AS season", "'Out' AS report_status"]
+    spark.range(0, 20_000, numPartitions=8).selectExpr(*columns).write.parquet(f"{tmp_path}/raw/injury_reports.parquet")
+    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        stored = Landing(RawTables(spark, f"{tmp_path}/raw"), workspace).injury_seasons([2020])
+    assert len(stored.inputFiles()) >= 4 and stored.count() == 20_000
+
+
 def test_rejected_payloads_are_listed_beside_their_data(spark, landing, league, tmp_path):
     loads = {
         "snapshots/platform_players_rejects": ("player_payloads", landing.platform_players),

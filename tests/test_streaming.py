@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.league import write_raw
 from tests.support import assert_same_table, rows_of
+from yardline.operators import joins
 from yardline.plans import college, feeds, market
 from yardline.sources.payloads import parse_objects, rejected
 from yardline.sources.raw import RawTables, stream_raw
@@ -44,7 +45,9 @@ def streamed(spark, league, tmp_path):
     return run
 
 
-def test_weekly_lines_land_once(streamed, raw):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_weekly_lines_land_once(streamed, raw, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     expected = feeds.regular_season(raw["weekly_stats"]).distinct()
     assert_same_table(streamed("weekly_stats", streams.weekly_landing), expected.toArrow())
 

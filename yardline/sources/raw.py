@@ -12,6 +12,9 @@ from yardline.sources.paths import StoragePath
 from yardline.sources.payloads import HTTP_OK
 from yardline.sources.schemas import RAW_TABLES, RESPONSE_TABLES
 
+# Parquet's usual row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class RawTables:
     """A folder with one Parquet dataset per raw table, each named ``<table>.parquet``.
@@ -43,13 +46,10 @@ class RawTables:
         if self._is_files(table):
             return read_response_files(self.spark, str(self._path(table)), RAW_TABLES[table])
         rows = read_declared(self.spark, str(self._path(table)), RAW_TABLES[table])
-        return _across_all_cores(rows) if table in RESPONSE_TABLES else rows
-
-
-def _across_all_cores(payloads: DataFrame) -> DataFrame:
-    """JSON compresses so well that a few file splits can hold a lot of parsing. Large inputs stay as they are."""
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(cores, "payload_id") if payloads.rdd.getNumPartitions() * 2 <= cores else payloads
+        # JSON compresses so well that one row group can hold a lot of parsing. Large inputs stay as they are.
+        cores = self.spark.sparkContext.defaultParallelism
+        leaves_cores_idle = table in RESPONSE_TABLES and self.size(table) < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores, "payload_id") if leaves_cores_idle else rows
 
 
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -60,22 +60,23 @@ def weekly_landing(weekly_stats: DataFrame, folder: str) -> StreamJob:
         return spark.read.schema(schema).parquet(str(table)).select(*schema.names)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = _unseen(materialize(batch.distinct()), read()) if table.exists() else batch.distinct()
+        lines = _unseen(batch, read()) if table.exists() else batch.distinct()
         lines.write.partitionBy("season").mode("append").parquet(str(table))
 
     return StreamJob(feeds.regular_season(weekly_stats), root, append, read)
 
 
 def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines without a stored copy. For a small batch only likely copies are shuffled."""
+    """The distinct lines without a stored copy. One aggregate drops both kinds of repeat."""
     extent = lines.selectExpr("count(*)", "collect_set(season)", "string(min(loaded_at))", "string(max(loaded_at))")
     count, seasons, earliest, latest = extent.first()
-    suspects = stored.where(F.col("season").isin(seasons) & F.col("loaded_at").between(earliest, latest))
+    landed_then = F.col("loaded_at").between(earliest, latest) | F.col("loaded_at").isNull()
+    suspects = stored.where(F.col("season").isin(seasons) & landed_then)
     if count <= joins.BROADCAST_ROWS:
         fingerprint = F.xxhash64(*lines.columns).alias("fingerprint")
         suspects = suspects.select("*", fingerprint).join(F.broadcast(lines.select(fingerprint)), "fingerprint", "semi")
-    is_copy = F.expr(" AND ".join(f"new.`{name}` <=> old.`{name}`" for name in lines.columns))
-    return lines.alias("new").join(suspects.alias("old"), is_copy, "anti")
+    copies = lines.selectExpr("*", "true AS is_new").union(suspects.selectExpr(*lines.columns, "false AS is_new"))
+    return copies.groupBy(*lines.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def injury_seasons(injury_reports: DataFrame, folder: str) -> StreamJob:
@@ -113,11 +114,7 @@ def college_seasons(college_payloads: DataFrame, folder: str) -> StreamJob:
     root, responses = StoragePath(college_payloads.sparkSession, folder), college.responses(college_payloads)
     schema = college.contributions(college.records(responses)).schema
     table = MergedTable(root, schema, college.PLAYER_YEAR_TEAM, college.add_up, partition="college_season")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        _report_rejects(root, batch, batch_id)
-        table.merge(college.contributions(college.records(batch)), batch_id)
-
+    fold = _merging_responses(root, table, lambda batch: college.contributions(college.records(batch)))
     return StreamJob(responses, root, fold, lambda: college.with_blank_labels(table.read()))
 
 
@@ -125,14 +122,23 @@ def platform_players(player_payloads: DataFrame, folder: str) -> StreamJob:
     """Keep each platform player's most recently fetched skill-position record."""
     root, pages = StoragePath(player_payloads.sparkSession, folder), parse_objects(player_payloads)
     table = MergedTable(root, market.player_records(pages).schema, ["sleeper_id"], market.newest_records)
+    return StreamJob(pages, root, _merging_responses(root, table, market.player_records), table.read)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _report_rejects(root, batch, batch_id)
-        table.merge(market.player_records(batch), batch_id)
 
-    return StreamJob(pages, root, upsert, table.read)
+def _merging_responses(
+    root: StoragePath, table: MergedTable, to_rows: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch step that lists the unusable responses and merges the others, parsing each only once.
+
+    Every batch's rejects get a folder of their own, so that a rerun does not double them.
+    """
 
+    def apply_batch(parsed: DataFrame, batch_id: int) -> None:
+        parsed.persist()
+        try:
+            rejected(parsed).write.mode("overwrite").parquet(str(root / "rejects" / f"batch={batch_id}"))
+            table.merge(to_rows(parsed), batch_id)
+        finally:
+            parsed.unpersist()
 
-def _report_rejects(root: StoragePath, parsed: DataFrame, batch_id: int) -> None:
-    """List a batch's unusable payloads in a folder of its own, so that a rerun does not double them."""
-    rejected(parsed).write.mode("overwrite").parquet(str(root / "rejects" / f"batch={batch_id}"))
+    return apply_batch
