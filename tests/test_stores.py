@@ -204,3 +204,10 @@ def test_a_table_that_was_written_by_other_means_is_merged_into(workspace, old,
     table = MergedTable(root, old.schema, ["player", "season"], add_up, "season")
     table.merge(new)
     assert rows_of(table.read()) == MERGED
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(workspace, old, new):
+    for batch, buckets in [(old, 2), (new, 1000)]:
+        table = MergedTable(workspace.merged_folder("sums"), old.schema, ["player", "season"], add_up, buckets=buckets)
+        table.merge(batch)
+    assert rows_of(table.read()) == MERGED

@@ -13,7 +13,11 @@ from yardline.operators import joins
 from yardline.session import materialize, small_frame
 from yardline.sources.paths import StoragePath
 
+# More buckets let a small batch rewrite less of a large table, but make more files.
+DEFAULT_BUCKETS = 16
+
 _BUCKET = "key_bucket"
+_BUCKET_COUNT = "buckets="
 
 
 class MergedTable:
@@ -25,8 +29,8 @@ class MergedTable:
     A merge rewrites only the partitions that its batch touches. It first writes them to a
     staging folder and then copies them into the table, so after a stop at any point the next
     merge either finishes that copy or finds the table unchanged. The first batch, usually the
-    largest, puts no stored row at risk and is written only once. One writer at a time may merge,
-    and ``buckets`` must stay the same for the life of the table.
+    largest, puts no stored row at risk and is written only once. One writer at a time may merge.
+    A table keeps the number of ``buckets`` that it was created with.
     """
 
     def __init__(
@@ -36,7 +40,7 @@ class MergedTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         partition: str | None = None,
-        buckets: int = 16,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self._root = root
         self._spark = root.spark
@@ -44,7 +48,8 @@ class MergedTable:
         self._keys = list(keys)
         self._combine = combine
         self._partition = partition or _BUCKET
-        self._buckets = buckets
+        recorded = (int(name.removeprefix(_BUCKET_COUNT)) for name in root.names() if name.startswith(_BUCKET_COUNT))
+        self._buckets = next(recorded, buckets)
         self._schema = schema if partition else StructType(list(schema)).add(_BUCKET, "integer")
 
     def read(self) -> DataFrame:
@@ -59,15 +64,20 @@ class MergedTable:
             return
         changes = self._combine(batch)
         if self._is_new():
-            (self._root / "creating").touch()
-            self._write_table(self._partitioned(changes), "static")
-            (self._root / "creating").rename(self._root / "merged" / name)
+            self._create(changes, name)
             return
         updated = self._with_stored_rows(materialize(changes))
         self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
         (self._root / "staged" / name).touch()
         self._publish()
 
+    def _create(self, rows: DataFrame, batch_name: str) -> None:
+        (self._root / "creating").touch()
+        if self._partition == _BUCKET:
+            (self._root / f"{_BUCKET_COUNT}{self._buckets}").touch()
+        self._write_table(self._partitioned(rows), "static")
+        (self._root / "creating").rename(self._root / "merged" / batch_name)
+
     def _is_new(self) -> bool:
         """Whether there is no table yet. Files that a stopped first merge left do not count as one."""
         return (self._root / "creating").exists() or not (self._root / "table").exists()
