@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import AS_IF_LARGE, spark_settings
+from tests.support import AS_IF_LARGE
 from yardline.operators import joins
 from yardline.operators.components import connected_components
+from yardline.session import spark_settings
 
 _chance = random.Random(5)
 GRAPHS = {

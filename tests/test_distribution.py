@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from tests.support import AS_IF_LARGE, plan_of, rows_of, spark_settings
+from tests.support import AS_IF_LARGE, plan_of, rows_of
 from yardline.operators import joins
 from yardline.operators.distribution import MAX_SORTED_VALUES, distribution
+from yardline.session import spark_settings
 
 SHARES = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p75": 0.75, "greatest": 1.0}
 

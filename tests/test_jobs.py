@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.league import write_raw
-from tests.support import AS_IF_LARGE, assert_same_table, files_in, rows_of, run_sql, spark_settings
+from tests.support import AS_IF_LARGE, assert_same_table, files_in, rows_of, run_sql
 from yardline import cli
 from yardline.jobs.corrections import merge_lines
 from yardline.jobs.gather import gather_prospect_sources
@@ -15,6 +15,7 @@ from yardline.jobs.landing import Landing
 from yardline.jobs.prepare import publish_model_table
 from yardline.plans.views import Views
 from yardline.queries import exploration_sql, landing_sql, modelling_sql, panels_sql, weekly_sql
+from yardline.session import spark_settings
 from yardline.sources.raw import RawTables, seasons_in
 
 QUICK_MODELS = ("--models", "baseline", "ridge")

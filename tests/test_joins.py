@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, plan_of, rows_of, spark_settings
+from tests.support import AS_IF_LARGE, plan_of, rows_of
 from yardline.operators.joins import BROADCAST_ROWS, lookup
+from yardline.session import spark_settings
 
 
 @pytest.fixture(autouse=True)

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, plan_of, spark_settings
+from tests.support import AS_IF_LARGE, plan_of
 from yardline.plans import college, weekly
 from yardline.plans.views import Views
+from yardline.session import spark_settings
 
 
 @pytest.fixture

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardline.session import shuffle_partitions
+
 # A side of a few narrow columns is broadcast only if it was counted and has at most this many rows.
 BROADCAST_ROWS = 500_000
 
-# A key gets one salt for this many rows, up to MAX_SALTS. A key that is not among the
-# MAX_HOT_KEYS most frequent holds less than 1/MAX_HOT_KEYS of the rows and needs none.
-ROWS_PER_SALT = 500
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 10_000
+# Frequent keys are dealt out in slices of at most this fraction of one task's share of the rows.
+SLICES_PER_TASK = 4
+# A key with no more rows than this is never worth a salt.
+FEW_ROWS = 100
 
 
 def lookup(
@@ -24,18 +25,21 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     dimension_rows: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner equi-join of ``facts``, whose keys may be hot or null, to ``dimension``.
 
     A dimension is broadcast if it is small by the caller's count (``dimension_rows``) or by Spark's
     own threshold. Any other join is salted, with ``spread_by`` naming columns that tell the rows
-    of one key apart.
+    of one key apart. Finding the hot keys takes a pass over the facts, unless the caller has
+    ``key_counts``: the keys with the ``count`` of their fact rows, which may be rough.
     """
     if dimension_rows is not None and dimension_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(on), how)
     if _spark_will_broadcast(dimension):
         return facts.join(dimension, list(on), how)
-    return _salted_join(facts, dimension, on, spread_by, how)
+    counts = facts.groupBy(*on).count() if key_counts is None else key_counts
+    return _salted_join(facts, dimension, on, spread_by, how, counts)
 
 
 def _spark_will_broadcast(df: DataFrame) -> bool:
@@ -44,23 +48,26 @@ def _spark_will_broadcast(df: DataFrame) -> bool:
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str, counts: DataFrame
 ) -> DataFrame:
     """Deal out the rows of each frequent key, and copy only those keys' dimension rows.
 
-    Adaptive execution cannot do this, because it splits no join whose other side comes straight
-    out of an aggregate. The salt is a hash and not random, so a task that is run again sends
-    every row to the same place.
+    With n slices in all, only the n most frequent keys can hold more than one slice, and they share
+    at most 2n salts. Adaptive execution cannot do this, because it splits no join whose other side
+    comes straight out of an aggregate. The salt is a hash and not random, so a task that is run
+    again sends every row to the same place.
     """
     kinds = dict(facts.dtypes)
+    slices = SLICES_PER_TASK * shuffle_partitions(facts.sparkSession)
     key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {kinds[key]})' for key in on)}) AS _key_hash"
     hot_keys = F.broadcast(
-        facts.groupBy(F.expr(key_hash))
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
+        counts.where(f"count > {FEW_ROWS}")
+        .selectExpr(key_hash, "count")
         .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"least(count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts")
+        .limit(slices)
+        .groupBy("_key_hash")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr("_key_hash", f"ceil(count * {slices} / sum(count) OVER ()) AS _salts")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

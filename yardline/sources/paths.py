@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from copy import copy
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -45,15 +46,26 @@ class StoragePath:
         """Make an empty file here, and the folders above it."""
         self._files.create(self._path).close()
 
-    def make_scratch_folder(self, prefix: str) -> StoragePath:
-        """Make a subfolder with a name that was never used, which lasts as long as the application."""
+    def make_scratch_folder(self, prefix: str) -> ScratchFolder:
+        """Make a subfolder with a name that was never used, which lasts at most as long as the application."""
         folder = self / f"{prefix}{uuid.uuid4().hex}"
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
-        return folder
+        return ScratchFolder(folder)
 
     def rename(self, target: StoragePath) -> None:
         """Give this file another name."""
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
+
+
+@dataclass(frozen=True)
+class ScratchFolder:
+    """A folder that this run made for itself, and may therefore remove."""
+
+    path: StoragePath
+
+    def remove(self) -> None:
+        """Free the space before the application ends."""
+        self.path._files.delete(self.path._path, True)
