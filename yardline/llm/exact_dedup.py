@@ -98,7 +98,7 @@ class DigestIndex:
 
 
 def _check_bytes(hits: DataFrame, docs: DataFrame, work: Staging) -> DataFrame:
-    """Confirm the hits whose bytes equal their keeper's. The rest have collided, and are grouped by their bytes."""
+    """Compare every hit's bytes with its keeper's. Hits that differ have collided, and are grouped by their own bytes."""
     texts = docs.select(row_key().alias("locator"), "text")
     fetched = work.store(
         texts.join(work.store(hits.distinct()), "locator").select(*hits.columns, normalized_text().alias("content"))
@@ -106,16 +106,15 @@ def _check_bytes(hits: DataFrame, docs: DataFrame, work: Staging) -> DataFrame:
     keepers = fetched.where("locator = keep_locator").selectExpr("digest", "content AS kept_content").distinct()
     compared = work.store(
         lookup(fetched, keepers, ["digest"], ["locator"], "inner").selectExpr(
-            *hits.columns, "nullif(content, kept_content) AS content"
+            *hits.columns, "content != kept_content AS differs", "IF(differs, content, X'') AS content"
         )
     )
-    confirmed = compared.where("content IS NULL").drop("content")
-    collided = compared.where("content IS NOT NULL").select("doc_id", "locator", "digest", "content")
-    if collided.isEmpty():
-        return confirmed
-    groups = collided.groupBy("content").agg(F.min(seniority("locator")).alias("first"), F.count("*").alias("count"))
-    firsts = groups.selectExpr("content", "first.doc_id AS keep_id", "first.locator AS keep_locator", "count")
-    return confirmed.unionByName(lookup(collided, firsts, ["content"], ["locator"], "inner").drop("content"))
+    if compared.where("differs").isEmpty():
+        return compared.select(*hits.columns)
+    keys = ["digest", "differs", "content"]
+    groups = compared.groupBy(*keys).agg(F.min(seniority("locator")).alias("first"), F.count("*").alias("count"))
+    firsts = groups.selectExpr(*keys, "first.doc_id AS keep_id", "first.locator AS keep_locator", "count")
+    return lookup(compared.select("doc_id", "locator", *keys), firsts, keys, ["locator"], "inner").select(*hits.columns)
 
 
 def find_copies(docs: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
