@@ -49,7 +49,7 @@ CUE_WINDOW_WORDS = 4
 
 _SPELLINGS = MAX_EDITS + 1
 _CONTEXTS = 2 ** len(CONTEXT_FACTORS)
-_EDIT_DISCOUNT = 0.85
+_EDIT_DISCOUNT = 0.9
 # Clean labels count as this much toxic, which keeps the model from needing several matches to be sure.
 _LABEL_DOUBT = 0.01
 # How far the labels can easily move each kind of parameter.
