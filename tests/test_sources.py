@@ -58,6 +58,7 @@ def test_only_one_complete_array_of_objects_is_usable(frame):
     broken = [
         *(None, "", "null", "<html>", '{"a": "1"}', "[1]", '[null, {"a": "1"}]', '[[{"a": "1"}]]', "[{'a': '1'}]"),
         *('[{"a": "1"}', '[{"a": "1"},', '[{"a": "1"}, {"a', '[{"a": "1"}] x', '[{"a": "1"}]]', "[],[]", "[][]"),
+        *('[{"a": "1"}]],"x":[2', '[{"a": "1"}],[{"a": "2"}]]', '[{"a": "1', '[{"a": ', '[{"a": "1"}],'),
     ]
     parsed = parse_arrays(responses(frame, [' [{"a": "\\u00e9", "b": 2}, {}]\n', "[]", *broken]), "a STRING")
     usable = [(None, [("é",), (None,)]), (None, [])]
@@ -71,6 +72,11 @@ def test_no_part_of_a_cut_off_object_is_usable(frame):
     assert rejected(parsed).count() == len(whole)
 
 
+def test_a_payload_cannot_break_out_of_the_parsers_envelope(frame):
+    crafted = ['{"a":1}],"x":[2', '{"a":1}],"bodies":[{"b":2}', '{"a":1},{"secret":""}]', '{"a":1}]', "[]", '[{"a":1}]']
+    assert rows_of(parse_objects(responses(frame, crafted)), "problem", "body") == [("unreadable", None)] * len(crafted)
+
+
 def test_an_unanswered_request_failed_whatever_its_payload(frame):
     parsed = parse_objects(frame("http_status INT, payload STRING", (500, '{"a": 1}'), (None, "{}"), (200, "{}")))
     assert rows_of(rejected(parsed)) == [(None, "failed"), (500, "failed")]

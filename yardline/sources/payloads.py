@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 HTTP_OK = 200
 FAILED, UNREADABLE = "failed", "unreadable"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SECRET = secrets.token_hex(16)
 
 
 def parse_objects(payloads: DataFrame) -> DataFrame:
@@ -16,12 +20,19 @@ def parse_objects(payloads: DataFrame) -> DataFrame:
 
     Values are text; nested ones stay JSON.
     """
-    return _parse(payloads, "MAP<STRING, STRING>", "true")
+    return _parse(payloads, "MAP<STRING, STRING>", f'{{"secret":"{_SECRET}"}}', f"seal.secret = '{_SECRET}'")
 
 
 def parse_arrays(payloads: DataFrame, record_schema: str) -> DataFrame:
     """Replace ``payload`` by ``problem`` and ``body``, an array of records."""
-    return _parse(payloads, f"ARRAY<STRUCT<{record_schema}>>", "forall(body, record -> record IS NOT NULL)")
+    field = StructType.fromDDL(record_schema).names[0]
+    return _parse(
+        payloads,
+        f"ARRAY<STRUCT<{record_schema}>>",
+        f'[{{"{field}":"{_SECRET}"}}]',
+        f"get(seal, 0).`{field}` = '{_SECRET}'",
+        "forall(body, record -> record IS NOT NULL)",
+    )
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -29,25 +40,26 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").drop("body")
 
 
-def _parse(payloads: DataFrame, body_type: str, is_well_formed: str) -> DataFrame:
+def _parse(payloads: DataFrame, body_type: str, seal: str, is_sealed: str, is_well_formed: str = "true") -> DataFrame:
     """A payload has a body only if it was answered and is exactly one complete JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. Inside an envelope, any
-    such text breaks the syntax. Unpacking the envelope with a generator keeps the optimizer from
-    copying the parser into later filters, so each payload is parsed once.
+    Spark's parser stops after the first value and ignores what follows. So the payload is parsed as
+    the first element of a list whose second is a ``seal`` that no payload can know. One that closes
+    the list, adds to it or is cut off leaves the seal unread or out of place. Unpacking the list with
+    a generator keeps the optimizer from copying the parser into later filters.
     """
-    envelope = F.concat(F.lit('{"bodies":['), F.col("payload"), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"bodies ARRAY<{body_type}>, closed BOOLEAN, corrupt STRING", _STRICT_JSON)
+    envelope = F.concat(F.lit("["), F.col("payload"), F.lit(f",{seal}]"))
+    parsed = F.from_json(envelope, f"ARRAY<{body_type}>", _STRICT_JSON)
     request = [name for name in payloads.columns if name != "payload"]
     is_answered = f"http_status <=> {HTTP_OK}" if "http_status" in request else "true"
     problem = f"""CASE
         WHEN NOT {is_answered} THEN '{FAILED}'
-        WHEN closed AND corrupt IS NULL AND size(bodies) = 1 AND body IS NOT NULL AND {is_well_formed} THEN NULL
+        WHEN size(elements) = 2 AND {is_sealed} AND body IS NOT NULL AND {is_well_formed} THEN NULL
         ELSE '{UNREADABLE}'
     END"""
     return (
-        payloads.select(*request, F.inline(F.array(parsed)))
-        .selectExpr("*", "get(bodies, 0) AS body")
+        payloads.select(*request, F.explode(F.array(parsed)).alias("elements"))
+        .selectExpr("*", "get(elements, 0) AS body", "get(elements, 1) AS seal")
         .selectExpr(*request, f"{problem} AS problem", "body")
         .selectExpr(*request, "problem", "IF(problem IS NULL, body, NULL) AS body")
     )
