@@ -93,3 +93,8 @@ def test_absent_required_columns_are_named_and_count_as_null(table, caplog):
     results = check_rules(table.drop("name"), RULES[:1], required=["name", "a"], table="Roster")
     assert rows_of(results) == [("all_named", 4, 0, False)]
     assert caplog.messages == ["Roster lacks the required columns name."]
+
+
+def test_an_empty_table_still_has_a_description_of_every_numeric_column(frame):
+    described = profile.describe(frame("name STRING, games INT, points DOUBLE"))
+    assert rows_of(described) == [(name, 0, *[None] * 7) for name in ("games", "points")]

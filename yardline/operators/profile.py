@@ -15,7 +15,7 @@ from yardline.operators.columns import long_values
 from yardline.operators.distribution import distribution
 from yardline.operators.joins import lookup
 from yardline.operators.ranking import top_k
-from yardline.session import materialize
+from yardline.session import materialize, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -72,8 +72,11 @@ def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe(df: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    summary = distribution(long_values(df, numeric_columns(df), "column_name"), ["column_name"], "value", QUARTILES)
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column, also without rows."""
+    columns = numeric_columns(df)
+    names = small_frame(df.sparkSession, zip(columns), "column_name STRING")
+    measured = distribution(long_values(df, columns, "column_name"), ["column_name"], "value", QUARTILES)
+    summary = names.join(F.broadcast(measured), "column_name", "left").fillna(0, ["value_count"])
     deviation = "sqrt(try_divide(variance * value_count, value_count - 1)) AS std_value"
     return summary.selectExpr(
         "column_name", "value_count", "mean_value", deviation, "min_value", *QUARTILES, "max_value"
