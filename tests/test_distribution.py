@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import AS_IF_LARGE, plan_of, rows_of
 from yardline.operators import joins
-from yardline.operators.distribution import MAX_SORTED_VALUES, distribution
+from yardline.operators.distribution import MAX_SORTED_VALUES, counted_quantiles, distribution
 from yardline.session import spark_settings
 
 SHARES = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p75": 0.75, "greatest": 1.0}
@@ -61,3 +61,10 @@ def test_infinite_values_are_ordered_like_any_other(frame):
 
 def test_no_aggregate_holds_the_values_of_a_group(values):
     assert "ObjectHashAggregate" not in plan_of(distribution(values, ["name"], "x", SHARES))
+
+
+def test_counted_quantiles_respect_a_value_that_stands_for_a_third_of_the_rows(spark):
+    counted = spark.range(400_000).selectExpr("1 AS key", "double(id) AS value", "IF(id = 150000, 200001, 1) AS count")
+    (found,) = counted_quantiles(counted, ["key"], "value", {"low": 0.1, "inside": 0.5, "high": 0.75}).collect()
+    assert (found.value_count, found.inside) == (600_000, 150_000)
+    assert (found.low, found.high) == pytest.approx((60_000, 250_000), abs=600)

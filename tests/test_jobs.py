@@ -1,16 +1,15 @@
 """The batch jobs and their command line, on the made-up league."""
 
-import logging
-
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.league import write_raw
 from tests.support import AS_IF_LARGE, assert_same_table, files_in, rows_of, run_sql
 from yardline import cli
 from yardline.jobs.corrections import merge_lines
-from yardline.jobs.gather import gather_prospect_sources
+from yardline.jobs.gather import gather_base_sources, gather_prospect_sources
 from yardline.jobs.landing import Landing
 from yardline.jobs.prepare import publish_model_table
 from yardline.plans.views import Views
@@ -39,13 +38,47 @@ def test_a_load_covers_the_default_or_the_requested_seasons(landing):
     assert seasons_in(landing.seasonal_stats([1990, 2020, 2025])) == [2020, 2025]
 
 
-def test_a_large_feed_is_committed_season_by_season(landing, monkeypatch):
+def test_a_feed_is_committed_season_by_season_unless_larger_steps_are_chosen(landing):
     def writes(rows):
         return {path.rsplit("/", 1)[1].split("-", 2)[2] for path in rows.inputFiles()}
 
-    assert len(writes(landing.weekly_stats([2018, 2019, 2020]))) == 1
-    monkeypatch.setattr("yardline.jobs.landing.BYTES_PER_WRITE", 1000)
-    assert len(writes(landing.weekly_stats([2018, 2019, 2020], force=True))) == 3
+    assert len(writes(landing.weekly_stats([2018, 2019, 2020]))) == 3
+    in_one_step = Landing(landing.raw, landing.workspace, seasons_per_write=3)
+    assert len(writes(in_one_step.weekly_stats([2018, 2019, 2020], force=True))) == 1
+
+
+def altered(raw, **changes):
+    """The raw tables with some columns of some tables replaced by SQL expressions."""
+
+    class Altered(RawTables):
+        def as_stored(self, table):
+            return raw.as_stored(table).withColumns({name: F.expr(sql) for name, sql in changes.get(table, {}).items()})
+
+    return Altered
+
+
+def test_a_gathering_that_fails_in_its_last_season_keeps_the_earlier_ones(spark, landing, league, workspace, tmp_path):
+    failing = {"targets": "IF(season = 2024, raise_error('stop'), targets)"}
+    broken = altered(landing.raw, seasonal_stats=failing, weekly_stats=failing)(spark, league)
+    with pytest.raises(PySparkException):
+        gather_base_sources(Landing(broken, workspace))
+    assert workspace.season_store("seasonal_stats").finished() == set(range(2006, 2024))
+    assert workspace.season_store("weekly_stats").finished() == set(range(2012, 2024))
+    kept = {path: time for path, time in files_in(tmp_path / "seasons").items() if "season=2024" not in str(path)}
+    assert_same_table(gather_base_sources(landing), run_sql(landing_sql.BASE_SOURCE_COVERAGE, league))
+    assert kept.items() <= files_in(tmp_path).items()
+
+
+def test_a_college_year_without_records_is_tried_again_and_never_replaces_a_good_one(spark, landing, league, tmp_path):
+    limited = altered(landing.raw, college_payloads={"http_status": "IF(college_season = 2020, 429, http_status)"})
+    outage = Landing(limited(spark, league), landing.workspace)
+    assert 2020 not in seasons_in(outage.college_features(), "college_season")
+    kept = files_in(tmp_path / "seasons/college_seasons") | files_in(tmp_path / "seasons/college_features/draft_season=2020")
+    expected = run_sql(landing_sql.COLLEGE_FEATURES, league)
+    assert_same_table(landing.college_features(), expected)
+    assert kept.items() <= files_in(tmp_path).items()
+    outage.college_seasons([2020], force=True)
+    assert_same_table(landing.college_features(), expected)
 
 
 def test_a_large_season_is_written_by_several_tasks(spark, workspace, tmp_path):
@@ -58,9 +91,9 @@ def test_a_large_season_is_written_by_several_tasks(spark, workspace, tmp_path):
 
 def test_rejected_payloads_are_listed_beside_their_data(spark, landing, league, tmp_path):
     loads = {
-        "snapshots/platform_players_rejects": ("player_payloads", landing.platform_players),
-        "snapshots/platform_stats_rejects": ("stats_payloads", landing.platform_stats),
-        "snapshots/college_records_rejects": ("college_payloads", landing.college_records),
+        "snapshots/platform_players_rejects/a": ("player_payloads", landing.platform_players),
+        "snapshots/platform_stats_rejects/a": ("stats_payloads", landing.platform_stats),
+        "snapshots/college_records_rejects/a": ("college_payloads", landing.college_records),
         "seasons/college_seasons_rejects": ("college_payloads", landing.college_seasons),
     }
     for folder, (source, load) in loads.items():
@@ -120,12 +153,12 @@ def test_gathering_again_loads_nothing_and_gives_the_same_tables(command, league
     assert stored.items() <= files_in(tmp_path).items()
 
 
-def test_exploring_replaces_its_reports_and_logs_the_panels_shape(command, league, workspace, caplog):
+def test_exploring_replaces_its_reports_and_stores_the_panels_shape(command, league, workspace):
     command("explore", "--input", league, "--seasons", "2020")
-    with caplog.at_level(logging.INFO, "yardline"):
-        assert_same_table(command("explore", "--input", league), run_sql(exploration_sql.REPORT_SIZES, league))
+    assert_same_table(command("explore", "--input", league), run_sql(exploration_sql.REPORT_SIZES, league))
     assert_same_table(workspace.read_report("age_curves"), run_sql(exploration_sql.AGE_CURVES, league))
-    assert "per season and position" in caplog.text and "most nulls" in caplog.text
+    assert_same_table(workspace.read_report("panel_counts"), run_sql(exploration_sql.PANEL_COUNTS, league))
+    assert workspace.read_report("emptiest_columns").count() == 15
 
 
 def test_a_stopped_run_resumes_and_feeds_the_later_jobs(command, league, workspace, tmp_path, monkeypatch):
@@ -141,12 +174,29 @@ def test_a_stopped_run_resumes_and_feeds_the_later_jobs(command, league, workspa
     assert_same_table(workspace.tables.read("nfl_stats"), run_sql(panels_sql.CLEAN_PANEL, league))
     assert_same_table(workspace.tables.read("model_ready"), run_sql(panels_sql.MODEL_TABLE, league))
     assert_same_table(ranking.drop("best_model"), run_sql(modelling_sql.OVERALL_RANKING, league))
-    assert workspace.read_report("source_rules").count() == 23
+    assert workspace.read_report("source_rules").where("checked > 0").count() == 23
+    reports = {
+        "position_rankings": modelling_sql.POSITION_RANKINGS,
+        "rookie_rankings": modelling_sql.ROOKIE_RANKINGS,
+        "largest_errors": modelling_sql.LARGEST_ERRORS,
+        "position_fit": modelling_sql.POSITION_FIT,
+        "cohort_metrics": modelling_sql.COHORT_METRICS,
+        "rules": panels_sql.MODEL_TABLE_RULES,
+        "split_sizes": f"SELECT split, count(*) AS row_count FROM ({modelling_sql.TIME_SPLIT}) GROUP BY split",
+    }
+    for name, statement in reports.items():
+        assert_same_table(workspace.read_report(f"model_ready_{name}").drop("best_model"), run_sql(statement, league))
+
+    landed = files_in(tmp_path / "snapshots") | files_in(tmp_path / "seasons/college_features")
+    assert {row.change for row in command("refresh", "--input", league).collect()} == {"same"}
+    assert landed.items() <= files_in(tmp_path).items()
+    assert_same_table(command("class-board", "2025", "--input", league), run_sql(modelling_sql.DRAFT_CLASS_BOARD, league))
 
     assert command("validate", "--input", league).count() == 24
     assert_same_table(command("board"), run_sql(modelling_sql.DRAFT_BOARD, league))
     command("prepare", "--input", league, "--base")
     assert command("compare", *QUICK_MODELS).count() == 2
+    assert workspace.read_report("iteration_importances").count() == 43
     earlier = command("train", "--base", "--test-season", "2022", *QUICK_MODELS)
     assert rows_of(earlier.select("season").distinct()) == [(2022,)]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from yardline.models import experiments, linear
+from yardline.models.prospects import draft_class_board
 from yardline.models.scaling import feature_statistics, learn_scaling, scaler
 from yardline.models.selection import compare_leaderboards, evaluate, hold_contest
 from yardline.models.split import LATEST_SPLIT, TEST, TRAIN, VALIDATION, SplitSeasons, split_by_season
@@ -145,6 +146,31 @@ def test_a_forest_finds_the_signal_whatever_the_layout_of_its_input(table, train
     assert predictions(shuffled.forest(numTrees=5), trainer) == pytest.approx(predictions(forest, trainer))
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, table, monkeypatch):
+    many_rows = table.selectExpr("*", "explode(sequence(1, 60)) AS copy")
+    split = split_by_season(many_rows.withColumn("player_id", F.concat_ws("-", "player_id", "copy")))
+    results = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trainer = Trainer(split)
+        results.append(predictions(trainer.forest(numTrees=3, maxDepth=3), trainer))
+    assert results[0] == pytest.approx(results[1])
+
+
+def test_each_boosting_round_removes_five_percent_of_the_residual(frame):
+    """The first stump explains the larger of two independent effects, and leaves an error of 10."""
+    rows = [
+        (f"p{big}{small}", season, 100.0 * big + 10.0 * small, float(big), float(small))
+        for season in (2021, 2022, 2023)
+        for big in (-1, 1)
+        for small in (-1, 1)
+    ]
+    schema = "player_id STRING, season INT, dynasty_value DOUBLE, wopr DOUBLE, racr DOUBLE"
+    trainer = Trainer(split_by_season(frame(schema, *rows)))
+    curve = trainer.learning_curve(trainer.boosting(maxIter=3, maxDepth=1)).collect()
+    assert [point.train_rmse for point in curve] == pytest.approx([10, 9.5, 9.025])
+
+
 def test_the_learning_curve_matches_models_that_stop_at_each_step(trainer):
     curve = trainer.learning_curve(trainer.boosting(maxIter=3)).collect()
     models = {str(steps): trainer.boosting(maxIter=steps) for steps in (1, 2, 3)}
@@ -173,5 +199,27 @@ def test_a_groups_model_equals_one_fitted_on_that_group_alone(table):
     assert tuple(compared) == pytest.approx(("QB", 60, 15, mae["own"], mae["shared"]))
 
 
+def test_hundreds_of_groups_each_get_their_model(frame):
+    rows = [(part, float(part + x), float(x)) for part in range(201) for x in (-1, 1)]
+    train = frame("part INT, dynasty_value DOUBLE, racr DOUBLE", *rows).coalesce(1)
+    models = experiments.GroupedRidge(train, ["racr"], {part: [part] for part in range(201)} | {-1: [0, 200]})
+    asked = frame("fit INT, dynasty_value DOUBLE, racr DOUBLE", *((fit, 0.0, 3.0) for fit in range(-1, 201)))
+    found = [prediction for _, prediction in rows_of(models.transform(asked), "fit", PREDICTED)]
+    assert found == pytest.approx([102.4, *range(2, 203)])
+
+
+def test_a_draft_class_is_ranked_by_hand_worked_early_points(frame):
+    """The labels are 0.4 * 100 + 0.6 * 200 = 160 and 0. Ridge shrinks the slope of 80 per deviation to two thirds."""
+    players = [("a", 2020, 10), ("b", 2021, 30), ("c", 2022, 1), ("d", 2023, 30), ("e", 2023, 5)]
+    listed = frame("player_id STRING, draft_season INT, draft_pick INT", *players)
+    profiles = listed.selectExpr("*", "player_id AS name", "'QB' AS position")
+    points = [("a", 2020, 100.0), ("a", 2021, 200.0), ("a", 2022, 999.0), ("b", 2021, None), ("d", 2023, 999.0)]
+    seasons = frame("player_id STRING, season INT, fantasy_points_ppr DOUBLE", *points)
+    board = rows_of(draft_class_board(profiles, seasons, 2023), "predicted_rank", "player_id", "predicted_points")
+    assert board == [(1, "e", pytest.approx(160)), (2, "d", pytest.approx(80 / 3))]
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        draft_class_board(profiles, seasons, 2021)
+
+
 def test_a_single_season_leaves_nothing_to_walk_forward_to(table):
     assert experiments.walk_forward(table.where("season = 2020")).collect() == []

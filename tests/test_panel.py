@@ -39,7 +39,7 @@ def test_steps_without_their_key_are_skipped_with_a_warning(frame, caplog):
     )
     assert built.columns == ["player_id", "season", "position", "draft_pick", "draft_season", "is_undrafted"]
     skipped = [message.split(":")[0].removeprefix("Skipping ") for message in caplog.messages]
-    assert skipped == ["platform status", "ages", "combine results", "college links"]
+    assert skipped == ["platform status", "combine results", "college links", "ages"]
 
 
 def test_only_the_first_draft_row_counts(frame):

@@ -1,13 +1,17 @@
 """The physical plans stay the ones that hold up on large inputs."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.support import AS_IF_LARGE, plan_of
-from yardline.plans import college, weekly
+from yardline.models.selection import evaluate
+from yardline.models.split import VALIDATION, split_by_season
+from yardline.models.trainer import CANDIDATES, Trainer
+from yardline.plans import college, panel, weekly
 from yardline.plans.views import Views
-from yardline.session import spark_settings
+from yardline.session import materialize_by_column, spark_settings
 
 
 @pytest.fixture
@@ -51,3 +55,29 @@ def test_the_unidentified_players_lines_never_meet_in_one_task(views):
     assert "Window" not in plan_of(weekly.current_lines(views.weekly_lines))
     quartiles = weekly.approximate_quartiles(views.weekly_lines, views.rosters)
     assert re.search(r"SortMergeJoin \[player_id#\d+, _salt", plan_of(quartiles))
+    assert "weekly_stats" not in plan_of(quartiles)
+
+
+def test_the_model_table_reads_each_small_source_only_a_few_times(views, monkeypatch):
+    plans = []
+
+    def record(df):
+        plans.append(plan_of(df))
+        return materialize_by_column(df)
+
+    monkeypatch.setattr(panel, "materialize_by_column", record)
+    plans.append(plan_of(views.model_table))
+    scans = Counter(re.findall(r"(\w+)\.parquet", "".join(plans)))
+    assert scans["player_ids"] <= 3 and scans["draft_picks"] == scans["combine_results"] == scans["snap_reports"] == 1
+
+
+def test_college_records_are_summed_by_hash_before_anything_is_sorted(views):
+    plan = plan_of(college.seasons(college.responses(views.raw["college_payloads"])))
+    assert "HashAggregate" in plan.rpartition("Sort")[2].partition("Generate")[0]
+
+
+def test_all_candidates_are_validated_in_one_pruned_scan(views):
+    trainer = Trainer(split_by_season(views.model_rows))
+    plan = plan_of(evaluate(trainer.fit_all(CANDIDATES[:3]), trainer.split.part(VALIDATION)))
+    assert plan.count("FileScan") == 1 and "full_name" not in plan
+    assert re.search(r"PartitionFilters: \[[^]]*= validation", plan)

@@ -29,6 +29,9 @@ TREE_QUERIES = (
     modelling.raw_to_rankings,
     modelling.compare_iterations,
     modelling.iteration_summary,
+    modelling.modelling_report,
+    modelling.base_model_ranking,
+    modelling.compare_feature_importance,
 )
 
 
@@ -165,3 +168,41 @@ def test_the_comparison_and_the_summary_tell_the_same_story(results, sql):
     assert list(second.top_features) == list(ranked.feature[:20])
     assert (second.feature_count, second.mae_delta) == (44, pytest.approx(second.best_mae - first.best_mae))
     assert second.verdict == ("IMPROVED" if second.mae_delta < 0 else "DEGRADED")
+
+
+def test_the_modelling_report_follows_from_the_winners_ranking(results):
+    report = results[modelling.modelling_report].sort_values("predicted_rank", ignore_index=True)
+    ranking = results[modelling.train_and_rank].sort_values("predicted_rank", ignore_index=True)
+    pd.testing.assert_frame_equal(report.iloc[:, :10], ranking)
+    misses, actual = ranking.error.abs(), ranking.actual_dynasty_value
+    squares = (misses**2).groupby(ranking.is_rookie).transform("mean")
+    expected = {
+        "position_rank": (ranking.groupby("position").cumcount() + 1).where(lambda place: place <= 10),
+        "rookie_rank": ranking.is_rookie.cumsum().where(lambda place: (place <= 15) & (ranking.is_rookie == 1)),
+        "error_rank": misses.rank(method="first", ascending=False).where(lambda place: place <= 15),
+        "position_correlation": ranking.position.map(actual.groupby(ranking.position).corr(ranking.predicted_dynasty_value)),
+        "cohort_mae": misses.groupby(ranking.is_rookie).transform("mean"),
+        "cohort_rmse": squares**0.5,
+        "cohort_r2": 1 - squares / actual.groupby(ranking.is_rookie).transform("var", ddof=0),
+        "overall_mae": misses.mean(),
+    }
+    pd.testing.assert_frame_equal(report.iloc[:, 10:], pd.DataFrame(expected))
+
+
+def test_the_base_ranking_uses_the_first_iterations_winner(results, sql):
+    ranking = results[modelling.base_model_ranking].sort_values("predicted_rank")
+    first_run = results[modelling.compare_iterations].set_index("model").mae_v1
+    assert set(ranking.best_model) == {first_run.idxmin()}
+    assert list(ranking.best_mae.unique()) == pytest.approx([first_run.min()])
+    assert ranking.predicted_dynasty_value.is_monotonic_decreasing
+    tested = sql(panels_sql.BASE_MODEL_TABLE).query("season == 2023").set_index("player_id")
+    assert dict(ranking.set_index("player_id").is_rookie) == dict(tested.is_rookie)
+
+
+def test_both_iterations_importances_stand_side_by_side(results):
+    compared = results[modelling.compare_feature_importance].set_index("feature")
+    assert dict(compared.rank_v2) == dict(results[modelling.feature_importance].set_index("feature").importance_rank)
+    shared = compared.dropna().sort_values("rank_v1")
+    assert list(shared.rank_v1) == list(range(1, 25)) and compared.importance_delta.count() == 24
+    assert shared.importance_v1.is_monotonic_decreasing and shared.importance_v1.sum() == pytest.approx(1)
+    assert list(shared.importance_delta) == pytest.approx(list(shared.importance_v2 - shared.importance_v1))

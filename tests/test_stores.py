@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import files_in, rows_of
 from yardline.operators import joins
 from yardline.session import shared_folder
+from yardline.sources import merged
 from yardline.sources.merged import MergedTable
 from yardline.sources.paths import StoragePath
 from yardline.sources.tables import TableExistsError
@@ -76,17 +77,20 @@ def failing_in(season, rows):
 
 def test_a_load_that_fails_inside_a_season_resumes_there(store, old):
     with pytest.raises(PySparkException):
-        store.load(failing_in(2021, old), [2020, 2021, 2022], seasons_per_write=1)
-    assert store.finished() == {2020}
-    assert store.load(old, [2020, 2021, 2022]) == [2021, 2022]
+        store.load(failing_in(2021, old), [2020, 2021, 2022])
+    assert store.finished() == {2020, 2022}
+    assert store.load(old, [2020, 2021, 2022]) == [2021]
     assert rows_of(store.read(schema=old.schema)) == rows_of(old)
 
 
 def test_a_forced_load_that_fails_keeps_the_old_rows(store, old, new):
     store.load(old, [2020, 2021, 2022])
     with pytest.raises(PySparkException):
-        store.load(failing_in(2021, new), [2020, 2021], force=True)
+        store.load(failing_in(2021, new), [2020, 2021], force=True, seasons_per_write=2)
     assert rows_of(store.read(schema=old.schema)) == rows_of(old)
+    with pytest.raises(PySparkException):
+        store.load(failing_in(2021, new), [2020, 2021], force=True)
+    assert rows_of(store.read(schema=old.schema)) == [("a", 2020, 10), *rows_of(old)[1:]]
 
 
 def test_seasons_with_different_columns_are_stacked_by_name(store, frame):
@@ -96,12 +100,33 @@ def test_seasons_with_different_columns_are_stacked_by_name(store, frame):
 
 
 def test_a_snapshot_is_rebuilt_only_if_unfinished_or_forced(workspace, old, new, tmp_path):
-    new.write.parquet(str(tmp_path / "snapshots/scores"))
+    new.write.parquet(str(tmp_path / "snapshots/scores/a"))
     assert rows_of(workspace.snapshot("scores", old)) == rows_of(old)
     assert rows_of(workspace.snapshot("scores", new)) == rows_of(old)
     assert rows_of(workspace.snapshot("scores", new, force=True)) == rows_of(new)
 
 
+def test_a_failed_replacement_leaves_the_old_table_snapshot_and_report(workspace, old, new):
+    kinds = [
+        (lambda rows: workspace.tables.write(rows, "scores"), workspace.tables.read),
+        (lambda rows: workspace.snapshot("scores", rows, force=True), workspace.read_snapshot),
+        (lambda rows: workspace.write_report("scores", rows), workspace.read_report),
+    ]
+    for replace, read in kinds:
+        replace(old)
+        with pytest.raises(PySparkException):
+            replace(failing_in(2021, new))
+        assert rows_of(read("scores")) == rows_of(old)
+        replace(read("scores").where("player = 'b'"))
+        assert rows_of(read("scores")) == [("b", 2021, 3)]
+
+
+def test_a_workspace_without_a_database_leaves_nothing_in_the_catalog(spark, old):
+    before = spark.catalog.listDatabases(), spark.catalog.listTables()
+    Workspace.fresh(spark).tables.write(old, "scores")
+    assert (spark.catalog.listDatabases(), spark.catalog.listTables()) == before
+
+
 def test_write_modes_of_named_tables(workspace, old, new):
     tables = workspace.tables
     assert tables.write(old, "scores", "fail").count() == 4
@@ -111,6 +136,8 @@ def test_write_modes_of_named_tables(workspace, old, new):
         tables.write(old, "scores", "fail")
     with pytest.raises(ValueError, match="Unknown write mode"):
         tables.write(old, "scores", "upsert")
+    with pytest.raises(ValueError, match="has the columns"):
+        tables.write(old.drop("points"), "scores", "append")
     assert tables.read("scores").count() == 6
     assert rows_of(tables.write(new.select("points"), "scores")) == [(10,), (20,)]
 
@@ -158,9 +185,9 @@ def totals(workspace, old):
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
-def test_a_merge_rewrites_only_touched_partitions(totals, new, tmp_path, monkeypatch, broadcast_rows):
+def test_a_merge_rewrites_no_stored_file(totals, new, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    untouched = tmp_path / "merged/totals/table/season=2022"
+    untouched = tmp_path / "merged/totals/part0"
     before = files_in(untouched)
     totals.merge(new, 1)
     assert rows_of(totals.read()) == MERGED
@@ -174,7 +201,7 @@ def test_repeated_and_empty_batches_change_nothing(totals, new):
 
 
 @pytest.mark.parametrize("last_step", ["touch", "rename"])
-def test_a_merge_that_stops_before_or_after_its_copy_counts_once(totals, new, monkeypatch, last_step):
+def test_a_merge_that_stops_before_or_after_its_write_counts_once(totals, new, monkeypatch, last_step):
     def stop(*paths):
         raise OSError("stopped")
 
@@ -191,7 +218,7 @@ def test_a_first_merge_that_stops_leaves_no_rows_behind(workspace, old, new, mon
 
     table = MergedTable(workspace.merged_folder("totals"), old.schema, ["player", "season"], add_up, "season")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoragePath, "rename", stop)
+        patch.setattr(StoragePath, "touch", stop)
         table.merge(old)
     assert table.read().collect() == []
     table.merge(new)
@@ -206,8 +233,18 @@ def test_a_table_that_was_written_by_other_means_is_merged_into(workspace, old,
     assert rows_of(table.read()) == MERGED
 
 
-def test_a_table_keeps_the_buckets_that_it_was_created_with(workspace, old, new):
-    for batch, buckets in [(old, 2), (new, 1000)]:
-        table = MergedTable(workspace.merged_folder("sums"), old.schema, ["player", "season"], add_up, buckets=buckets)
-        table.merge(batch)
-    assert rows_of(table.read()) == MERGED
+def test_small_batches_are_folded_together_and_leave_a_large_base_alone(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_DELTAS", 2)
+    rows = spark.range(200_000).selectExpr("string(id) AS player", "2020 AS season", "1L AS points")
+    table = MergedTable(workspace.merged_folder("sums"), rows.schema, ["player", "season"], add_up)
+    table.merge(rows)
+    base = files_in(tmp_path / "merged/sums/part0")
+    for batch_id in (1, 2, 3, 1, 3):
+        table.merge(rows.limit(100), batch_id)
+    assert files_in(tmp_path / "merged/sums/part0") == base
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert rows_of(table.read().groupBy("points").count()) == [(1, 199_900), (4, 100)]
+    for _ in range(2):
+        table.merge(rows)
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 1
+    assert rows_of(table.read().groupBy("points").count()) == [(3, 199_900), (6, 100)]

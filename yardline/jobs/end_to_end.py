@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from yardline.jobs.landing import ALL_SEASONS, Landing
-from yardline.jobs.prepare import MODEL_TABLE, land_panel_sources, publish_model_table, publish_panel
+from yardline.jobs.prepare import MODEL_TABLE, land_panel_sources, publish_tables
 from yardline.jobs.train import train_and_rank
 from yardline.models.split import SplitSeasons
 from yardline.models.trainer import CANDIDATES
-from yardline.plans.features import model_table
-from yardline.plans.panel import clean_panel
 from yardline.plans.quality import check_sources
-from yardline.session import log_summary
+from yardline.session import run_together
+from yardline.sources.raw import seasons_in
 
 
 def raw_to_rankings(
@@ -27,11 +26,18 @@ def raw_to_rankings(
     """Run every stage on what the one before it stored, and return the full ranking.
 
     After a stop, run it again: stored seasons and snapshots are skipped and the named tables
-    are replaced. Failed source rules are reported; an incomplete model table ends the run.
+    are replaced. The source rules are reported for the newest season and draft class that were
+    loaded. Failed ones do not end the run, but an incomplete model table does.
     """
     workspace = landing.workspace
     sources = land_panel_sources(landing, seasons, force)
-    workspace.write_report("source_rules", log_summary("Source rules", check_sources(sources)))
-    panel = publish_panel(workspace, clean_panel(**sources))
-    publish_model_table(workspace, model_table(panel))
+
+    def newest(source: str, column: str) -> int:
+        return max(seasons_in(sources[source], column) if source in sources else [], default=0)
+
+    def report_rules() -> DataFrame:
+        results = check_sources(sources, newest("seasons", "season"), newest("college_features", "draft_season"))
+        return workspace.write_report("source_rules", results)
+
+    run_together(workspace.spark, {"rules": report_rules, "tables": lambda: publish_tables(workspace, sources)})
     return train_and_rank(workspace, MODEL_TABLE, split, candidates)

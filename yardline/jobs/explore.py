@@ -11,7 +11,7 @@ from yardline.operators import profile
 from yardline.operators.columns import stack_named
 from yardline.plans import exploration
 from yardline.plans.panel import exploration_panel
-from yardline.session import log_summary, run_together
+from yardline.session import run_together
 from yardline.sources.workspace import Workspace
 
 PANEL_REPORT = "build_exploration_panel"
@@ -25,19 +25,20 @@ CHART_REPORTS = {
     "target_share_signal": exploration.target_share_signal,
     "top_scorers": exploration.top_scorers,
 }
+# Written too, but they describe the panel and feed no chart.
+SHAPE_REPORTS = {"panel_counts": exploration.panel_counts, "emptiest_columns": exploration.emptiest_columns}
 
 
 def explore(seasons: DataFrame, rosters: DataFrame, workspace: Workspace) -> DataFrame:
     """Write the reports; return the rows of each, and the share of panel rows that have a position."""
     panel = workspace.write_report(PANEL_REPORT, exploration_panel(seasons, rosters))
-    log_summary("Panel rows per season and position", exploration.panel_counts(panel))
-    log_summary("Panel columns with most nulls", exploration.emptiest_columns(panel))
+    makers = CHART_REPORTS | SHAPE_REPORTS
 
     def write(name: str) -> DataFrame:
-        return workspace.write_report(name, CHART_REPORTS[name](panel))
+        return workspace.write_report(name, makers[name](panel))
 
-    charts = run_together(workspace.spark, {name: partial(write, name) for name in CHART_REPORTS})
-    reports = {**charts, PANEL_REPORT: panel}
+    written = run_together(workspace.spark, {name: partial(write, name) for name in makers})
+    reports = {name: written[name] for name in CHART_REPORTS} | {PANEL_REPORT: panel}
     sizes = {name: report.selectExpr("count(*) AS row_count") for name, report in reports.items()}
     position_coverage = panel.select(F.try_divide(F.count("position"), F.count("*"))).scalar()
     return stack_named(sizes, "report").withColumn("position_coverage", position_coverage)

@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardline.football import DEFAULT_SEASONS
 from yardline.plans import college, feeds, market
-from yardline.session import log, run_together
+from yardline.session import cached, log
 from yardline.sources.payloads import parse_objects, rejected
 from yardline.sources.raw import RawTables, seasons_in
 from yardline.sources.workspace import Workspace
 
+
+@dataclass(frozen=True)
+class Through:
+    """Stands for every season that the source has, up to and including ``last``."""
+
+    last: int
+
+
 # Seasons to load. ALL_SEASONS stands for every season that the source has.
-Seasons = Iterable[int] | None
+Seasons = Iterable[int] | Through | None
 ALL_SEASONS = None
 
-# These feeds land season after season, so reading some seasons skips the files of the others.
-# They are committed in steps of about this many raw bytes, which is the most that a stop can undo
-# beyond one season. Any other source would be read whole in each step, and so takes only one.
-_IN_SEASON_ORDER = ("weekly_stats", "snap_reports", "injury_reports", "college_payloads")
-BYTES_PER_WRITE = 16 * 2**30
+_COLLEGE_YEAR = "college_season"
 
 
 class Landing:
     """One method per source. Each stores what is not stored yet and returns the rows read back.
 
-    ``force`` replaces the requested seasons, or the snapshot, with what the source holds now.
-    Payloads that give nothing are listed beside their data, under a name ending in ``_rejects``.
-    That list takes a second scan, which is as quick as storing the parsed payloads in between.
+    Seasons are committed one by one unless ``seasons_per_write`` asks for larger steps. ``force``
+    replaces the requested seasons, or the snapshot, with what the source holds now. Payloads that
+    give nothing are listed beside their data, under a name ending in ``_rejects``.
     """
 
-    def __init__(self, raw: RawTables, workspace: Workspace, seasons_per_write: int | None = None):
+    def __init__(self, raw: RawTables, workspace: Workspace, seasons_per_write: int = 1):
         self.raw = raw
         self.workspace = workspace
         self._seasons_per_write = seasons_per_write
@@ -41,30 +46,32 @@ class Landing:
     def seasonal_stats(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Regular-season totals per player."""
         rows = feeds.regular_season(self.raw["seasonal_stats"])
-        return self._by_season("seasonal_stats", "seasonal_stats", rows, seasons, force)
+        return self._by_season("seasonal_stats", rows, self._resolve("seasonal_stats", seasons), force)
 
     def weekly_stats(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Regular-season game lines, with all repeats and corrections."""
         rows = feeds.regular_season(self.raw["weekly_stats"])
-        return self._by_season("weekly_stats", "weekly_stats", rows, seasons, force)
+        return self._by_season("weekly_stats", rows, self._resolve("weekly_stats", seasons), force)
 
     def snap_shares(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Mean offensive snap share per player and season."""
-        rows = _in_large_files(feeds.snap_shares(self.raw["snap_reports"], self.raw["player_ids"]))
-        return self._by_season("snap_reports", "snap_shares", rows, seasons, force)
+        rows = self._aggregated(feeds.snap_shares(self.raw["snap_reports"], self.raw["player_ids"]))
+        return self._by_season("snap_shares", rows, self._resolve("snap_reports", seasons), force)
 
     def draft_picks(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Draft picks under the main player id."""
-        return self._by_season("draft_picks", "draft_picks", feeds.draft_picks(self.raw["draft_picks"]), seasons, force)
+        rows = feeds.draft_picks(self.raw["draft_picks"])
+        return self._by_season("draft_picks", rows, self._resolve("draft_picks", seasons), force)
 
     def combine_results(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Athletic tests before the draft."""
-        return self._by_season("combine_results", "combine_results", self.raw["combine_results"], seasons, force)
+        rows = self.raw["combine_results"]
+        return self._by_season("combine_results", rows, self._resolve("combine_results", seasons), force)
 
     def injury_seasons(self, seasons: Seasons = DEFAULT_SEASONS, force: bool = False) -> DataFrame:
         """Games missed and the long-absence flag per player and season."""
-        rows = _in_large_files(feeds.injury_seasons(self.raw["injury_reports"]))
-        return self._by_season("injury_reports", "injury_seasons", rows, seasons, force)
+        rows = self._aggregated(feeds.injury_seasons(self.raw["injury_reports"]))
+        return self._by_season("injury_seasons", rows, self._resolve("injury_reports", seasons), force)
 
     def rosters(self, force: bool = False) -> DataFrame:
         """Skill-position players with their biography and their ids in other systems."""
@@ -73,71 +80,88 @@ class Landing:
     def platform_players(self, force: bool = False) -> DataFrame:
         """The fantasy platform's skill-position players."""
         pages = parse_objects(self.raw["player_payloads"])
-        return self._snapshot_with_rejects("platform_players", market.players(pages), pages, force)
+        return self._snapshot_with_rejects("platform_players", pages, market.players, force)
 
     def market_ranks(self, season: int, force: bool = False) -> DataFrame:
         """The platform's search ranks, kept under a season. Forcing leaves the players as stored."""
-        rows = market.market_ranks(self.platform_players(), season)
-        return self._by_season("player_payloads", "market_ranks", rows, [season], force)
+        return self._by_season("market_ranks", market.market_ranks(self.platform_players(), season), [season], force)
 
     def platform_stats(self, force: bool = False) -> DataFrame:
         """The platform's free-form statistics, one row per response and statistic."""
         responses = parse_objects(self.raw["stats_payloads"])
-        return self._snapshot_with_rejects("platform_stats", market.stat_values(responses), responses, force)
+        return self._snapshot_with_rejects("platform_stats", responses, market.stat_values, force)
 
     def college_records(self, force: bool = False) -> DataFrame:
         """Every stat record of the usable college responses, as text."""
         responses = college.responses(self.raw["college_payloads"])
-        return self._snapshot_with_rejects("college_records", college.records(responses), responses, force)
+        return self._snapshot_with_rejects("college_records", responses, college.records, force)
 
     def college_seasons(self, years: Seasons = ALL_SEASONS, force: bool = False) -> DataFrame:
-        """One wide row per college player, year and team."""
-        source, column = "college_payloads", "college_season"
-        responses, wanted = college.responses(self.raw[source]), self._resolve(source, years, column)
-
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            return self._by_season(source, name, _in_large_files(rows, column), wanted, force, column)
+        """One wide row per college player, year and team.
 
-        steps = {
-            "rejects": lambda: _warn_about("college_seasons", store("college_seasons_rejects", rejected(responses))),
-            "seasons": lambda: store("college_seasons", college.seasons(responses)),
-        }
-        return run_together(self.workspace.spark, steps)["seasons"]
+        A year whose responses hold no record at all points to an outage. It is not marked as stored, so
+        the next load tries it again, and even a forced load leaves its earlier rows alone.
+        """
+        payloads = self.raw.as_stored("college_payloads")
+        wanted = self._resolve("college_payloads", years, _COLLEGE_YEAR)
+        store = self.workspace.season_store("college_seasons", _COLLEGE_YEAR)
+        rejects = self.workspace.season_store("college_seasons_rejects", _COLLEGE_YEAR)
+
+        def write(some_years: Sequence[int]) -> None:
+            with cached(college.responses(payloads.where(F.col(_COLLEGE_YEAR).isin(*some_years)))) as parsed:
+                rejects.replace(rejected(parsed), some_years)
+                answered = seasons_in(parsed.where("size(body) > 0"), _COLLEGE_YEAR)
+                if answered:
+                    store.replace(self._aggregated(college.seasons(parsed), _COLLEGE_YEAR), answered)
+
+        store.in_steps(write, store.pending(wanted, force), self._seasons_per_write)
+        responses = college.responses(payloads)
+        _warn_about("college_seasons", rejects.read(wanted, rejected(responses).schema))
+        if missing := store.pending(wanted):
+            log.warning("The college years %s have no records; the next load will try them again.", missing)
+        return store.read(wanted, college.seasons(responses).schema)
 
     def college_features(self, draft_classes: Seasons = ALL_SEASONS, force: bool = False) -> DataFrame:
         """Final-year production per draft class; forcing reloads all four years behind each class.
 
-        The classes are always derived anew, since one year serves four of them and may have been
-        reloaded for another.
+        A class is derived anew whenever one of its years was stored after it. One year serves four
+        classes, so they share one job, and a stop in it loses nothing that was loaded.
         """
-        if draft_classes is ALL_SEASONS:
-            years = seasons_in(self.raw["college_payloads"], "college_season")
-            classes = [year + 1 for year in years]
-        else:
-            classes = list(draft_classes)
-            years = college.years_behind(classes)
-        rows = _in_large_files(college.features(self.college_seasons(years, force)), "draft_season")
-        return self._by_season("college_payloads", "college_features", rows, classes, force=True, column="draft_season")
-
-    def _by_season(
-        self, source: str, name: str, rows: DataFrame, seasons: Seasons, force: bool, column: str = "season"
+        classes = self._resolve("college_payloads", draft_classes, _COLLEGE_YEAR, shift=1)
+        rows = college.features(self.college_seasons(college.years_behind(classes), force))
+        store = self.workspace.season_store("college_features", "draft_season")
+        loaded_at = self.workspace.season_store("college_seasons", _COLLEGE_YEAR).finished_at()
+        derived_at = store.finished_at()
+
+        def is_outdated(draft_class: int) -> bool:
+            newest_input = max(loaded_at.get(year, 0) for year in college.years_behind([draft_class]))
+            return draft_class - 1 in loaded_at and newest_input >= derived_at.get(draft_class, 0)
+
+        if outdated := list(filter(is_outdated, classes)):
+            store.replace(rows.hint("rebalance", "draft_season"), outdated)
+        return store.read(classes, rows.schema)
+
+    def _by_season(self, name: str, rows: DataFrame, seasons: Sequence[int], force: bool) -> DataFrame:
+        store = self.workspace.season_store(name)
+        store.load(rows, seasons, force, self._seasons_per_write)
+        return store.read(seasons, rows.schema)
+
+    def _resolve(self, source: str, seasons: Seasons, column: str = "season", shift: int = 0) -> list[int]:
+        if isinstance(seasons, Iterable):
+            return list(seasons)
+        present = (season + shift for season in seasons_in(self.raw.as_stored(source), column))
+        return [season for season in present if seasons is ALL_SEASONS or season <= seasons.last]
+
+    def _aggregated(self, rows: DataFrame, column: str = "season") -> DataFrame:
+        """After an aggregate every task holds a little of each season of a write. Spark splits a large one again."""
+        return rows.hint("rebalance", column) if self._seasons_per_write > 1 else rows
+
+    def _snapshot_with_rejects(
+        self, name: str, parsed: DataFrame, to_rows: Callable[[DataFrame], DataFrame], force: bool
     ) -> DataFrame:
-        wanted, store = self._resolve(source, seasons, column), self.workspace.season_store(name, column)
-        writes = self.raw.size(source) // BYTES_PER_WRITE + 1 if source in _IN_SEASON_ORDER else 1
-        store.load(rows, wanted, force, self._seasons_per_write or math.ceil(len(wanted) / writes))
-        return store.read(wanted, rows.schema)
-
-    def _resolve(self, source: str, seasons: Seasons, column: str) -> list[int]:
-        return seasons_in(self.raw[source], column) if seasons is ALL_SEASONS else list(seasons)
-
-    def _snapshot_with_rejects(self, name: str, rows: DataFrame, parsed: DataFrame, force: bool) -> DataFrame:
-        _warn_about(name, self.workspace.snapshot(f"{name}_rejects", rejected(parsed), force))
-        return self.workspace.snapshot(name, rows, force)
-
-
-def _in_large_files(rows: DataFrame, column: str = "season") -> DataFrame:
-    """After an aggregate every task holds a little of every season. Spark splits a large season again."""
-    return rows.hint("rebalance", column)
+        with cached(parsed):
+            _warn_about(name, self.workspace.snapshot(f"{name}_rejects", rejected(parsed), force))
+            return self.workspace.snapshot(name, to_rows(parsed), force)
 
 
 def _warn_about(name: str, rejects: DataFrame) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from yardline.jobs.landing import ALL_SEASONS, Landing
-from yardline.plans import quality
-from yardline.session import log, materialize, run_together
+from yardline.jobs.landing import ALL_SEASONS, Landing, Seasons
+from yardline.plans import features, quality
+from yardline.plans.panel import clean_panel
+from yardline.plans.views import joinable_sources
 from yardline.sources.workspace import Workspace
 
 PANEL_TABLE = "nfl_stats"
@@ -17,7 +18,7 @@ BASE_MODEL_TABLE = "model_ready_v1"
 
 
 def land_panel_sources(
-    landing: Landing, seasons: Sequence[int] | None = ALL_SEASONS, force: bool = False, prospects: bool = True
+    landing: Landing, seasons: Seasons = ALL_SEASONS, force: bool = False, prospects: bool = True
 ) -> dict[str, DataFrame]:
     """Land the sources side by side, and return them under the names that ``clean_panel`` takes."""
     steps = {
@@ -33,7 +34,12 @@ def land_panel_sources(
             "injury_seasons": lambda: landing.injury_seasons(seasons, force),
             "college_features": lambda: landing.college_features(seasons, force),
         }
-    return run_together(landing.workspace.spark, steps)
+    return joinable_sources(landing.raw, steps)
+
+
+def publish_tables(workspace: Workspace, sources: Mapping[str, DataFrame], name: str = MODEL_TABLE) -> DataFrame:
+    """Replace the named panel and then the model table ``name``, and return the latter."""
+    return publish_model_table(workspace, features.model_table(publish_panel(workspace, clean_panel(**sources))), name)
 
 
 def publish_panel(workspace: Workspace, panel: DataFrame) -> DataFrame:
@@ -42,13 +48,19 @@ def publish_panel(workspace: Workspace, panel: DataFrame) -> DataFrame:
 
 
 def publish_model_table(workspace: Workspace, model_table: DataFrame, name: str = MODEL_TABLE) -> DataFrame:
-    """Replace a named model table, unless a row lacks its label or age; then the old table stays."""
-    rows = materialize(model_table)
-    results = {result.rule: result for result in quality.check_model_table(rows).collect()}
-    required = [results[rule.name] for rule in quality.COMPLETENESS_RULES]
-    broken = [f"{result.violations} rows break {result.rule}" for result in required if not result.passed]
-    if broken:
-        raise ValueError(f"Table {name} is not fit for training: {', '.join(broken)}.")
-    row_count, rookie_count = required[0].checked, results[quality.ROOKIE_RULE.name].checked
-    log.info("Table %s has %d rows, %d of them rookie seasons.", name, row_count, rookie_count)
-    return workspace.tables.write(rows, name)
+    """Replace a named model table, unless a row lacks its label or age; then the old table stays.
+
+    The rows are written once and checked where they lie. The report ``<name>_rules`` counts them and
+    the rookies among them. Each file is in season order, so that readers of one split skip the others.
+    """
+
+    def check(rows: DataFrame) -> None:
+        report = workspace.write_report(f"{name}_rules", quality.check_model_table(rows))
+        results = {result.rule: result for result in report.collect()}
+        required = [results[rule.name] for rule in quality.COMPLETENESS_RULES]
+        broken = [f"{result.violations} rows break {result.rule}" for result in required if not result.passed]
+        if broken:
+            raise ValueError(f"Table {name} is not fit for training: {', '.join(broken)}.")
+
+    in_order = model_table.sortWithinPartitions("season") if "season" in model_table.columns else model_table
+    return workspace.tables.write(in_order, name, check=check)

@@ -10,21 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.jobs.prepare import BASE_MODEL_TABLE, MODEL_TABLE
-from yardline.models.selection import Contest, compare_leaderboards, hold_contest
+from yardline.models.selection import Contest, compare_importances, compare_leaderboards, hold_contest
 from yardline.models.split import SplitSeasons, split_by_season
-from yardline.models.trainer import CANDIDATES, FOREST, Trainer
+from yardline.models.trainer import CANDIDATES, Trainer
 from yardline.plans import features, rankings
-from yardline.session import log_summary, run_together, small_frame
+from yardline.session import run_together, small_frame
 from yardline.sources.workspace import Workspace
 
 # The two iterations of the model: the table that each learns from, and how many top features it lists.
 ITERATION_TABLES = {"v1": BASE_MODEL_TABLE, "v2": MODEL_TABLE}
 _TOP_FEATURES = {"v1": 10, "v2": 20}
 
+# What is reported about a winner's ranking.
+RANKING_REPORTS = {
+    "position_rankings": rankings.best_per_position,
+    "rookie_rankings": rankings.best_rookies,
+    "largest_errors": rankings.largest_errors,
+    "position_fit": rankings.position_fit,
+    "cohort_metrics": rankings.cohort_metrics,
+}
+
 _SUMMARY = """run STRING, row_count BIGINT, rookie_count BIGINT, feature_count INT, best_model STRING,
     best_mae DOUBLE, top_features ARRAY<STRING>, mae_delta DOUBLE, verdict STRING"""
 
 
+def trainer_of(workspace: Workspace, table: str, seasons: SplitSeasons | None = SplitSeasons()) -> Trainer:
+    """A trainer that reads a named model table in place. The report ``<table>_split_sizes`` counts its rows."""
+    split = split_by_season(workspace.tables.read(table), seasons=seasons, is_stored=True)
+    workspace.write_report(f"{table}_split_sizes", split.size_report())
+    return Trainer(split)
+
+
 def train(
     workspace: Workspace,
     table: str = MODEL_TABLE,
@@ -32,8 +48,8 @@ def train(
     candidates: Sequence[str] = CANDIDATES,
 ) -> Contest:
     """Fit and compare the candidates, and keep their metrics as the table ``<table>_leaderboard``."""
-    contest = hold_contest(Trainer(split_by_season(workspace.tables.read(table), seasons=seasons)), candidates)
-    workspace.tables.write(log_summary(f"Leaderboard of {table}", contest.leaderboard), f"{table}_leaderboard")
+    contest = hold_contest(trainer_of(workspace, table, seasons), candidates)
+    workspace.tables.write(contest.leaderboard, f"{table}_leaderboard")
     return contest
 
 
@@ -43,11 +59,38 @@ def train_and_rank(
     seasons: SplitSeasons | None = SplitSeasons(),
     candidates: Sequence[str] = CANDIDATES,
 ) -> DataFrame:
-    """Rank the test season's players with the winner, and keep that as the table ``<table>_ranking``."""
+    """Rank the test season's players with the winner, and keep that as the table ``<table>_ranking``.
+
+    The five ``RANKING_REPORTS`` are made from that table, each under its name after ``<table>_``.
+    """
     contest = train(workspace, table, seasons, candidates)
-    log_summary(f"Test results of {contest.winner}", rankings.cohort_metrics(contest.test_outcomes))
     ranking = rankings.rank_players(contest.test_outcomes).withColumn("best_model", F.lit(contest.winner))
-    return workspace.tables.write(ranking, f"{table}_ranking")
+    stored = workspace.tables.write(ranking, f"{table}_ranking")
+
+    def write(name: str) -> DataFrame:
+        return workspace.write_report(f"{table}_{name}", RANKING_REPORTS[name](stored))
+
+    run_together(workspace.spark, {name: partial(write, name) for name in RANKING_REPORTS})
+    return stored
+
+
+def annotated_ranking(workspace: Workspace, table: str = MODEL_TABLE) -> DataFrame:
+    """The stored ranking with what the stored reports, which have a few dozen rows each, say about every player."""
+    ranking = workspace.tables.read(f"{table}_ranking")
+    positions, rookies, errors, fit, cohorts = (workspace.read_report(f"{table}_{name}") for name in RANKING_REPORTS)
+    notes = [
+        positions.select("player_id", "position_rank"),
+        rookies.select("player_id", "rookie_rank"),
+        errors.select("player_id", "error_rank"),
+        fit.selectExpr("position", "correlation AS position_correlation"),
+        cohorts.where("cohort != 'all'").selectExpr(
+            "int(cohort = 'rookies') AS is_rookie", *(f"{name} AS cohort_{name}" for name in ("mae", "rmse", "r2"))
+        ),
+    ]
+    for note in notes:
+        key, *added = note.columns
+        ranking = ranking.join(F.broadcast(note), key, "left").select(*ranking.columns, *added)
+    return ranking.withColumn("overall_mae", cohorts.where("cohort = 'all'").select("mae").scalar())
 
 
 def train_iterations(
@@ -63,13 +106,23 @@ def compare_iterations(workspace: Workspace) -> DataFrame:
     return compare_leaderboards(*(workspace.tables.read(f"{table}_leaderboard") for table in ITERATION_TABLES.values()))
 
 
+def iteration_importances(workspace: Workspace, seasons: SplitSeasons | None = SplitSeasons()) -> DataFrame:
+    """Fit a forest on each model table, and show what both rely on side by side."""
+
+    def importances(table: str) -> DataFrame:
+        trainer = trainer_of(workspace, table, seasons)
+        return trainer.importances(trainer.forest())
+
+    steps = {run: partial(importances, table) for run, table in ITERATION_TABLES.items()}
+    return compare_importances(*run_together(workspace.spark, steps).values())
+
+
 def summarize_iterations(workspace: Workspace, contests: Mapping[str, Contest]) -> DataFrame:
     """Per iteration: its data, its winner, its top features, and whether it beat the one before."""
     rows, previous_mae = [], None
     for run, contest in contests.items():
         sizes = workspace.tables.read(ITERATION_TABLES[run]).selectExpr("count(*)", "count_if(is_rookie = 1)").first()
-        forest = contest.models[FOREST] if FOREST in contest.models else contest.trainer.forest()
-        top = contest.trainer.importances(forest).orderBy("importance_rank").take(_TOP_FEATURES[run])
+        top = contest.importances.orderBy("importance_rank").take(_TOP_FEATURES[run])
         delta = None if previous_mae is None else contest.winning_mae - previous_mae
         verdict = None if delta is None else "IMPROVED" if delta < 0 else "DEGRADED"
         feature_count, top_features = len(contest.trainer.split.features), [row.feature for row in top]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,17 @@ from yardline.models.scaling import FeatureScale, learn_scalings
 from yardline.models.selection import evaluate
 from yardline.models.split import TRAIN, VALIDATION, Split, usable_features
 from yardline.models.trainer import PREVIOUS_POINTS, Trainer
+from yardline.operators.joins import lookup
 from yardline.plans.features import FEATURE_GROUPS, LABEL
 from yardline.plans.rankings import PREDICTED
-from yardline.session import materialize, run_together, small_frame
+from yardline.session import materialize_by_column, run_together, small_frame
 from yardline.sources.raw import seasons_in
 
 # The feature groups that each come from a source of their own.
 ADDED_SOURCES = ("injury", "draft", "combine", "college")
 
+_PARTS_PER_PASS = 32
+
 _ERROR = f"{PREDICTED} - {LABEL}"
 _MODEL = "train_rows BIGINT, intercept DOUBLE, terms ARRAY<STRUCT<fill_value DOUBLE, center DOUBLE, weight DOUBLE>>"
 
@@ -30,27 +34,22 @@ class GroupedRidge:
 
     The column ``part`` divides the training rows, and ``fits`` names each model and the parts that
     it learns from. Names and parts have the same type. Every part is condensed once, however many
-    models use it. There may be at most MAX_FITS of either, because their numbers are broadcast.
+    models use it, and however many parts there are, each pass keeps only a few dozen in memory.
     """
 
-    MAX_FITS = 200
-
     def __init__(self, train: DataFrame, features: Sequence[str], fits: Mapping[Any, Sequence]):
         uses = [(fit, part) for fit, parts in fits.items() for part in parts]
         used_parts = sorted({part for _, part in uses})
-        if max(len(fits), len(used_parts)) > self.MAX_FITS:
-            raise ValueError(f"At most {self.MAX_FITS} models on as many parts are fitted at once.")
         spark, kind = train.sparkSession, train.schema["part"].dataType.simpleString()
         train = train.where(F.col("part").isin(used_parts))
-        per_fit = train.join(F.broadcast(small_frame(spark, uses, f"fit {kind}, part {kind}")), "part")
         passes = {
-            "scalings": lambda: learn_scalings(per_fit, features, ["fit"]),
-            "problems": lambda: _unfilled_problems(train, features),
+            "scalings": lambda: learn_scalings(train, features, small_frame(spark, uses, f"fit {kind}, part {kind}")),
+            "problems": lambda: _unfilled_problems(train, features, used_parts),
         }
         scalings, problems = run_together(spark, passes).values()
 
         models = []
-        for (fit,), scaling in scalings.items():
+        for fit, scaling in scalings.items():
             unfilled = pool([problems[part] for part in fits[fit] if part in problems])
             model = unfilled.derive({scale.feature: _standardizer(scale) for scale in scaling}).fit(RIDGE_PENALTY)
             terms = dict.fromkeys(features, (0.0, 0.0, 0.0))
@@ -58,6 +57,7 @@ class GroupedRidge:
                 terms[scale.feature] = (scale.fill_value, scale.center, model.weights[scale.feature] / scale.scale)
             models.append((fit, unfilled.row_count, model.intercept, list(terms.values())))
         self._features = features
+        self._term_count = len(models) * len(features)
         self._models = small_frame(spark, models, f"fit {kind}, {_MODEL}")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -68,10 +68,11 @@ class GroupedRidge:
         values = ", ".join(f"double(`{name}`)" for name in self._features)
         products = f"zip_with(array({values}), terms, (x, t) -> (coalesce(x, t.fill_value) - t.center) * t.weight)"
         prediction = f"aggregate({products}, intercept, (total, product) -> total + product) AS {PREDICTED}"
-        return rows.join(F.broadcast(self._models), "fit").selectExpr(*rows.columns, "train_rows", prediction)
+        with_model = lookup(rows, self._models, ["fit"], [LABEL], "inner", dimension_rows=self._term_count)
+        return with_model.selectExpr(*rows.columns, "train_rows", prediction)
 
 
-def _unfilled_problems(train: DataFrame, features: Sequence[str]) -> dict[Any, LinearProblem]:
+def _unfilled_problems(train: DataFrame, features: Sequence[str], parts: Sequence) -> dict[Any, LinearProblem]:
     """Each part's rows with 0 for a missing value and a column per feature that marks those.
 
     A filled and scaled feature is a linear function of that pair, so it can be derived afterwards.
@@ -79,7 +80,11 @@ def _unfilled_problems(train: DataFrame, features: Sequence[str]) -> dict[Any, L
     cells = {name: f"coalesce(`{name}`, 0D)" for name in features}
     cells |= {f"{name}_missing": f"double(`{name}` IS NULL)" for name in features}
     rows = train.selectExpr("part", LABEL, *(f"{cell} AS `{name}`" for name, cell in cells.items()))
-    return linear_problems(rows, list(cells), LABEL)
+    problems, origin = {}, None
+    for some_parts in batched(parts, _PARTS_PER_PASS):
+        problems |= linear_problems(rows.where(F.col("part").isin(*some_parts)), list(cells), LABEL, origin)
+        origin = next((problem.origin.tolist() for problem in problems.values()), None)
+    return problems
 
 
 def _standardizer(scale: FeatureScale) -> LinearFit:
@@ -123,7 +128,7 @@ def compare_group_models(split: Split, column: str, values: Sequence) -> DataFra
 def walk_forward(model_table: DataFrame) -> DataFrame:
     """Score each season but the first with a model of all earlier ones, beside the baseline."""
     features = usable_features(model_table)
-    rows = materialize(model_table.select("season", LABEL, *features))
+    rows = materialize_by_column(model_table.select("season", LABEL, *features))
     seasons = seasons_in(rows)
     earlier_seasons = {season: seasons[:place] for place, season in enumerate(seasons) if place}
     models = GroupedRidge(rows.withColumn("part", F.col("season")), features, earlier_seasons)

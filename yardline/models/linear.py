@@ -82,7 +82,7 @@ class LinearProblem:
 
 
 def pool(problems: Sequence[LinearProblem]) -> LinearProblem:
-    """The problem of all rows of several parts that were condensed together."""
+    """The problem of all rows of several parts with one origin."""
     return replace(problems[0], triangle=_triangle(*(problem.triangle for problem in problems)))
 
 
@@ -91,8 +91,13 @@ def linear_problem(rows: DataFrame, columns: Sequence[str], label: str) -> Linea
     return linear_problems(rows.selectExpr("*", "0 AS part"), columns, label)[0]
 
 
-def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict[Any, LinearProblem]:
-    """Condense the rows of each of a few non-null values of ``part``, without bringing those rows together."""
+def linear_problems(
+    rows: DataFrame, columns: Sequence[str], label: str, origin: Sequence[float] | None = None
+) -> dict[Any, LinearProblem]:
+    """Condense the rows of each of a few non-null values of ``part``, without bringing those rows together.
+
+    Problems of several calls can be pooled if the later calls are given the ``origin`` of the first.
+    """
 
     def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs in tasks, and so uses nothing of this package. Only a tall block gains by factoring."""
@@ -108,7 +113,7 @@ def linear_problems(rows: DataFrame, columns: Sequence[str], label: str) -> dict
             yield pa.record_batch([pa.repeat(part, len(block)), block.tolist()], batch.schema)
 
     measured = [*columns, label]
-    origin = rows.selectExpr(*(f"`{name}`" for name in measured)).first() or [0.0] * len(measured)
+    origin = origin or rows.selectExpr(*(f"`{name}`" for name in measured)).first() or [0.0] * len(measured)
     cells = ["1D", *(f"`{name}` - {start!r}D" for name, start in zip(measured, origin, strict=True))]
     lines = rows.selectExpr("part", f"array({', '.join(cells)}) AS terms")
     tasks, condensed = lines.rdd.getNumPartitions(), lines.mapInArrow(condense, lines.schema)

@@ -9,9 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yardline.operators.columns import long_values
@@ -53,13 +54,16 @@ def scaled_name(feature: str) -> str:
     return f"scaled_{feature}"
 
 
-def feature_statistics(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and feature with any value: its median, and the mean and deviation once filled with it.
+def feature_statistics(train: DataFrame, features: Sequence[str], fits: DataFrame | None = None) -> DataFrame:
+    """Per feature with any value: its median, and the mean and deviation once filled with it.
 
     The filled column is a mixture of the known values and the median, so its moments follow from
-    theirs without another pass.
+    theirs without another pass. With ``fits``, pairs of a ``fit`` and a ``part`` of the training rows
+    that it learns from, there is a row per fit and feature.
     """
-    known = distribution(long_values(train, features, "feature", by), [*by, "feature"], "value", {"fill_value": 0.5})
+    by, parts = ([], []) if fits is None else (["fit"], ["part"])
+    cells = long_values(train, features, "feature", parts)
+    known = distribution(cells, [*by, "feature"], "value", {"fill_value": 0.5}, pools=fits)
     mixture = known.where("value_count > 0").selectExpr(
         "*", "value_count / row_count AS share", "min_value < max_value AS varies"
     )
@@ -86,17 +90,22 @@ def approximate_medians(train: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def learn_scalings(train: DataFrame, features: Sequence[str], by: Sequence[str]) -> dict[tuple, Scaling]:
-    """The scaling of each of a few groups, with features in the given order."""
-    scalings: dict[tuple, list[FeatureScale]] = {}
-    for row in sorted(feature_statistics(train, features, by).collect(), key=lambda row: features.index(row.feature)):
-        scalings.setdefault(row[: len(by)], []).append(FeatureScale(row.feature, row.fill_value, row.center, row.scale))
-    return scalings
+def learn_scalings(train: DataFrame, features: Sequence[str], fits: DataFrame) -> dict[Any, Scaling]:
+    """The scaling of each of the ``fits`` of ``feature_statistics``."""
+    statistics: dict[Any, list[Row]] = {}
+    for row in feature_statistics(train, features, fits).collect():
+        statistics.setdefault(row.fit, []).append(row)
+    return {fit: _in_order(rows, features) for fit, rows in statistics.items()}
 
 
 def learn_scaling(train: DataFrame, features: Sequence[str]) -> Scaling:
     """The scaling of every feature that has a value among the training rows."""
-    return learn_scalings(train, features, ()).get((), [])
+    return _in_order(feature_statistics(train, features).collect(), features)
+
+
+def _in_order(statistics: Sequence[Row], features: Sequence[str]) -> Scaling:
+    scales = (FeatureScale(row.feature, row.fill_value, row.center, row.scale) for row in statistics)
+    return sorted(scales, key=lambda scale: features.index(scale.feature))
 
 
 def scaler(scaling: Scaling) -> SQLTransformer:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 from yardline.functions.aggregates import regression_metrics
 from yardline.models.split import TEST, VALIDATION
-from yardline.models.trainer import CANDIDATES, Trainer
-from yardline.operators.columns import stack_named
+from yardline.models.trainer import CANDIDATES, FOREST, Trainer
 from yardline.plans import rankings
 from yardline.plans.features import LABEL
 from yardline.session import materialize, small_frame
@@ -32,12 +32,20 @@ class Contest:
     leaderboard: DataFrame
     test_outcomes: DataFrame
 
+    @cached_property
+    def importances(self) -> DataFrame:
+        """What the forest relies on. If it was no candidate, it is fitted now."""
+        return self.trainer.importances(self.models.get(FOREST) or self.trainer.forest())
+
 
 def evaluate(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    """One row per ``model``: row_count, mae, rmse and r2 on the labelled rows."""
-    scored = {name: model.transform(rows).select(LABEL, rankings.PREDICTED) for name, model in models.items()}
-    metrics = regression_metrics(F.col(LABEL), F.col(rankings.PREDICTED))
-    return stack_named(scored, "model").groupBy("model").agg(*metrics)
+    """One row per ``model``: row_count, mae, rmse and r2 on the labelled rows, which are read once for all."""
+    predictions = []
+    for number, (name, model) in enumerate(models.items()):
+        rows = model.transform(rows).selectExpr(*rows.columns, f"{rankings.PREDICTED} AS prediction_{number}")
+        predictions += [F.lit(name), F.col(f"prediction_{number}")]
+    scored = rows.select(LABEL, F.stack(F.lit(len(models)), *predictions).alias("model", "predicted"))
+    return scored.groupBy("model").agg(*regression_metrics(F.col(LABEL), F.col("predicted")))
 
 
 def hold_contest(trainer: Trainer, candidates: Sequence[str] = CANDIDATES) -> Contest:
@@ -75,3 +83,10 @@ def compare_leaderboards(first: DataFrame, second: DataFrame) -> DataFrame:
         "r2_v2 - r2_v1 AS r2_delta",
         "v1_rank",
     )
+
+
+def compare_importances(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The importance and rank of every feature that either run keeps; null for the run that does not."""
+    before = first.selectExpr("feature", "importance AS importance_v1", "importance_rank AS rank_v1")
+    after = second.selectExpr("feature", "importance AS importance_v2", "importance_rank AS rank_v2")
+    return before.join(after, "feature", "full").selectExpr("*", "importance_v2 - importance_v1 AS importance_delta")

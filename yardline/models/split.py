@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardline.operators.columns import available
 from yardline.plans.features import FEATURES, LABEL_SIDE
-from yardline.session import log, materialize
+from yardline.session import log, materialize_by_column, small_frame
 from yardline.sources.raw import seasons_in
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -50,8 +52,11 @@ class SplitSeasons:
 
     def name_of(self, season: Column) -> Column:
         """The split of a season, or null if it is in none."""
-        held_out = F.when(season == self.validation, VALIDATION).when(season == self.test, TEST)
-        return F.when(season <= self.train_through, TRAIN).otherwise(held_out)
+        return F.coalesce(*(F.when(condition, name) for name, condition in self.conditions(season).items()))
+
+    def conditions(self, season: Column) -> dict[str, Column]:
+        """What puts a season in each split, in a form that reaches the scan."""
+        return {TRAIN: season <= self.train_through, VALIDATION: season == self.validation, TEST: season == self.test}
 
 
 @dataclass(frozen=True)
@@ -61,10 +66,16 @@ class Split:
     rows: DataFrame
     features: tuple[str, ...]
     sizes: dict[str, int]
+    seasons: SplitSeasons
 
     def part(self, *names: str) -> DataFrame:
-        """The rows of the named splits."""
-        return self.rows.where(F.col("split").isin(*names))
+        """The rows of the named splits. The others are skipped in the scan."""
+        conditions = self.seasons.conditions(F.col("season"))
+        return self.rows.where(F.col("split").isin(*names) & reduce(or_, (conditions[name] for name in names)))
+
+    def size_report(self) -> DataFrame:
+        """The ``row_count`` of each ``split``."""
+        return small_frame(self.rows.sparkSession, self.sizes.items(), "split STRING, row_count BIGINT")
 
 
 def usable_features(table: DataFrame, wanted: Sequence[str] = FEATURES) -> tuple[str, ...]:
@@ -76,13 +87,18 @@ def usable_features(table: DataFrame, wanted: Sequence[str] = FEATURES) -> tuple
 
 
 def split_by_season(
-    model_table: DataFrame, wanted: Sequence[str] = FEATURES, seasons: SplitSeasons | None = SplitSeasons()
+    model_table: DataFrame,
+    wanted: Sequence[str] = FEATURES,
+    seasons: SplitSeasons | None = SplitSeasons(),
+    is_stored: bool = False,
 ) -> Split:
-    """Split the table and store it once for the many passes of training. No split may be empty."""
+    """Split the table, and store it for the many passes of training unless it ``is_stored``. No split may be empty."""
     features = usable_features(model_table, wanted)
     if seasons is LATEST_SPLIT:
         seasons = SplitSeasons.latest(model_table)
-    rows = materialize(model_table.withColumn("split", seasons.name_of(F.col("season"))).where("split IS NOT NULL"))
+    rows = model_table.withColumn("split", seasons.name_of(F.col("season"))).where("split IS NOT NULL")
+    if not is_stored:
+        rows = materialize_by_column(rows, partition="split")
     sizes = dict(rows.groupBy("split").count().collect())
     empty = [name for name in (TRAIN, VALIDATION, TEST) if name not in sizes]
     if empty:
@@ -91,4 +107,4 @@ def split_by_season(
             "Its labels end two seasons before the loaded data does."
         )
     log.info("Rows per split of %s: %s.", seasons, sizes)
-    return Split(rows, features, sizes)
+    return Split(rows, features, sizes, seasons)

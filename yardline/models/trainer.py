@@ -35,11 +35,12 @@ PREVIOUS_POINTS = "coalesce(ppr_pts_prev1, 0D)"
 
 # The size of the tree models. The memory limit only decides how many nodes one pass works on.
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42, "maxMemoryInMB": 64}
-BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": 0.05, "seed": 42}
+# Each round removes 5 percent of the residual. MLlib fits twice the residual, so its step is half of that.
+LEARNING_RATE = 0.05
+BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": LEARNING_RATE / 2, "seed": 42}
 
-# Tree fitting makes hundreds of passes and pays for every task in each, so tasks are not made smaller
-# than the first size. Once all cores are busy they grow to the second before there are more of them.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 250_000
+# By default trees are fitted on this many partitions, and one more for every so many training rows.
+_BASE_PARTITIONS, _ROWS_PER_PARTITION = 4, 250_000
 
 _VECTOR = "feature_vector"
 
@@ -49,10 +50,14 @@ class Trainer:
 
     Each candidate is a ``PipelineModel`` that takes rows with the raw features, adds
     ``predicted_dynasty_value``, and can be saved and loaded.
+
+    MLlib draws its samples per partition, so ``tree_partitions`` is a parameter of the tree models
+    just as the seed is. Its default follows from the training rows and never from the machine.
     """
 
-    def __init__(self, split: Split):
+    def __init__(self, split: Split, tree_partitions: int | None = None):
         self.split = split
+        self.tree_partitions = tree_partitions or _BASE_PARTITIONS + split.sizes[TRAIN] // _ROWS_PER_PARTITION
         self.scaling = learn_scaling(split.part(TRAIN), split.features)
         self.features = [scale.feature for scale in self.scaling]
         self.scaler = scaler(self.scaling)
@@ -127,10 +132,8 @@ class Trainer:
     @cached_property
     def _tree_rows(self) -> DataFrame:
         """Rows are placed and ordered by their key, so the seed draws the same ones on every run."""
-        rows, cores = self.split.sizes[TRAIN], self._spark.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
-        placed = self._vectors(TRAIN).repartition(tasks, *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)
-        return materialize(placed.select(LABEL, _VECTOR))
+        placed = self._vectors(TRAIN).repartition(self.tree_partitions, *PLAYER_SEASON)
+        return materialize(placed.sortWithinPartitions(*PLAYER_SEASON).select(LABEL, _VECTOR))
 
     def _fit_trees(self, estimator: RandomForestRegressor | GBTRegressor) -> PipelineModel:
         with self._tree_lock:

@@ -24,12 +24,21 @@ _PARTS = 4096
 # The first slices need no knowledge of the data: they follow the logarithm, on either side of 0.
 _MAGNITUDE = "signum(_value) * (coalesce(rint(ln(abs(_value)) * 100), 0) + 100000)"
 
+_IS_OPEN = "coalesce(_low < _high, false)"
 _SLICE_MEASURES = ("count(_value) AS _size", "min(_value) AS _low", "max(_value) AS _high")
 _GROUP_MEASURES = ("row_count", "value_count", "mean_value", "variance", "min_value", "max_value")
 
+# A counted group is summarized in so many separate hands, each in so many steps of equal weight.
+_HANDS, _STEPS = 256, 1000
+
 
 def distribution(
-    df: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], max_sorted: int = MAX_SORTED_VALUES
+    df: DataFrame,
+    by: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    max_sorted: int = MAX_SORTED_VALUES,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null group: row_count, value_count, mean_value, variance, min_value, max_value
     and the named quantiles of ``column``.
@@ -37,16 +46,22 @@ def distribution(
     Null values are skipped. The variance has the divisor n. Quantile q lies at position
     q * (n - 1) of the sorted values, interpolated between neighbours. ``df`` is read more than
     once, so it should be stored.
+
+    Groups may overlap: ``pools`` pairs values of the first ``by`` column with values of a column ``part``
+    of ``df``. Each part is then counted once, and its slices are added up for every pool that has it.
     """
-    values = df.selectExpr(*by, f"double(`{column}`) AS _value").dropna(subset=list(by))
+    own_keys = list(by) if pools is None else ["part", *by[1:]]
+    values = df.selectExpr(*own_keys, f"double(`{column}`) AS _value").dropna(subset=own_keys)
+    values = values.withColumn("_magnitude", F.expr(_MAGNITUDE))
     places = {name: f"({share}D * (value_count - 1))" for name, share in quantiles.items()}
     ranks = [f"{side}({place})" for place in places.values() for side in ("floor", "ceil")]
-    targets = _first_targets(values, by, ranks)
+    targets = _first_targets(_first_slices(values, by, pools), by, ranks)
     while True:
         targets = materialize(targets)
-        sizes = targets.selectExpr("count(*)", f"count_if(_low < _high AND _size > {max_sorted})")
-        target_count, crowded = sizes.first()
-        targets = _narrow(values, by, targets, target_count, max_sorted)
+        sought = targets.where(_IS_OPEN) if pools is None else targets.where(_IS_OPEN).join(pools, by[0])
+        sought_count, crowded = sought.selectExpr("count(*)", f"count_if(_size > {max_sorted})").first()
+        narrowed = _narrow(values, by, sought, sought_count, max_sorted)
+        targets = targets.where(f"NOT {_IS_OPEN}").union(narrowed.select(*targets.columns))
         if not crowded:
             break
 
@@ -60,13 +75,44 @@ def distribution(
     return targets.groupBy(*by, *_GROUP_MEASURES).agg(*exact)
 
 
-def _first_targets(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+def counted_quantiles(counted: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group, ``value_count`` and quantiles within a thousandth of it, of values that each stand for ``count`` rows.
+
+    A group's distinct values are dealt into hands. Each hand is summarized by the least value of
+    each of its steps, and only those summaries meet.
+    """
+    distinct = counted.groupBy(*by, column).agg(F.sum("count").alias("count"))
+    hands = distinct.withColumn("_hand", F.pmod(F.xxhash64(column), F.lit(_HANDS)))
+
+    def share_through(group: Sequence[str]) -> str:
+        window = f"PARTITION BY {', '.join(group)}"
+        return f"sum(count) OVER ({window} ORDER BY `{column}`) / sum(count) OVER ({window})"
+
+    steps = hands.withColumn("_step", F.expr(f"ceil({_STEPS} * {share_through([*by, '_hand'])})"))
+    summary = steps.groupBy(*by, "_hand", "_step").agg(F.min(column).alias(column), F.sum("count").alias("count"))
+    picks = (F.min(F.when(F.col("_share") >= share, F.col(column))).alias(name) for name, share in quantiles.items())
+    placed = summary.withColumn("_share", F.expr(share_through(by)))
+    return placed.groupBy(*by).agg(F.sum("count").alias("value_count"), *picks)
+
+
+def _first_slices(values: DataFrame, by: Sequence[str], pools: DataFrame | None) -> DataFrame:
+    moments = ("count(*) AS _rows", "avg(_value) AS _mean", "var_pop(_value) AS _variance")
+    slices = values.groupBy(*values.drop("_value").columns).agg(*map(F.expr, _SLICE_MEASURES + moments))
+    if pools is None:
+        return slices
+    same_slice = f"OVER (PARTITION BY {', '.join(by)}, _magnitude)"
+    pooled_mean = F.expr(f"try_divide(sum(_size * _mean) {same_slice}, sum(_size) {same_slice})")
+    totals = "sum(_size) AS _size", "min(_low) AS _low", "max(_high) AS _high", "sum(_rows) AS _rows"
+    variance = "try_divide(sum(_size * (_variance + pow(_mean - _pooled, 2))), sum(_size)) AS _variance"
+    shared = slices.join(pools, "part").withColumn("_pooled", pooled_mean)
+    return shared.groupBy(*by, "_magnitude").agg(*map(F.expr, (*totals, "max(_pooled) AS _mean", variance)))
+
+
+def _first_targets(slices: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
     """Per group and wanted rank: the group's measures and the slice that holds the rank.
 
     A slice has ``_size`` values from ``_low`` to ``_high``, of which ``_skip`` precede the wanted one.
     """
-    moments = ("count(*) AS _rows", "avg(_value) AS _mean", "var_pop(_value) AS _variance")
-    slices = values.groupBy(*by, F.expr(_MAGNITUDE)).agg(*map(F.expr, _SLICE_MEASURES + moments))
     group = f"OVER (PARTITION BY {', '.join(by)})"
     return (
         slices.selectExpr(
@@ -80,25 +126,22 @@ def _first_targets(values: DataFrame, by: Sequence[str], ranks: Sequence[str]) -
         )
         .selectExpr("*", f"sum(_size * (_variance + pow(_mean - mean_value, 2))) {group} / value_count AS variance")
         .selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS _rank")
-        .selectExpr(*by, *_GROUP_MEASURES, "_rank", "_rank - _before AS _skip", "_size", "_low", "_high")
+        .selectExpr(*by, *_GROUP_MEASURES, "_magnitude", "_rank", "_rank - _before AS _skip", "_size", "_low", "_high")
         .where("value_count = 0 OR _skip BETWEEN 0 AND _size - 1")
     )
 
 
 def _narrow(values: DataFrame, by: Sequence[str], targets: DataFrame, target_count: int, max_sorted: int) -> DataFrame:
     """Replace each slice of several values by the part that holds its rank; a small slice's parts are its values."""
-    is_open = "coalesce(_low < _high, false)"
     part = f"IF(_size <= {max_sorted}, _value, rint((_value - _low) / (_high - _low) * {_PARTS}))"
-    narrowed = (
-        lookup(values, targets.where(is_open), by, ["_value"], "inner", dimension_rows=target_count)
+    return (
+        lookup(values, targets, values.drop("_value").columns, ["_value"], "inner", dimension_rows=target_count)
         .where("_value BETWEEN _low AND _high")
-        .groupBy(*by, *_GROUP_MEASURES, "_rank", "_skip", F.expr(part))
+        .groupBy(*by, *_GROUP_MEASURES, "_magnitude", "_rank", "_skip", F.expr(part))
         .agg(*map(F.expr, _SLICE_MEASURES))
         .withColumn("_skip", F.expr(f"_skip - {_values_before([*by, '_rank'])}"))
         .where("_skip BETWEEN 0 AND _size - 1")
-        .selectExpr(*targets.columns)
     )
-    return targets.where(f"NOT {is_open}").union(narrowed)
 
 
 def _values_before(group: Sequence[str]) -> str:

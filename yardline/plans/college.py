@@ -86,11 +86,13 @@ def contributions(stat_records: DataFrame) -> DataFrame:
 
 
 def add_up(wide_rows: DataFrame) -> DataFrame:
-    """Sum wide rows per player, year and team, keeping the smallest name and conference given."""
-    return wide_rows.groupBy(*PLAYER_YEAR_TEAM).agg(
-        *(F.expr(f"min({label}) AS {label}") for label in _LABELS),
-        *(F.expr(f"sum({stat}) AS {stat}") for stat in STATS),
-    )
+    """Sum wide rows per player, year and team, keeping the smallest name and conference given.
+
+    A minimum of strings makes Spark sort, so the many records are first summed by hash with their labels as keys.
+    """
+    totals = [F.expr(f"sum({stat}) AS {stat}") for stat in STATS]
+    per_spelling = wide_rows.groupBy(*PLAYER_YEAR_TEAM, *_LABELS).agg(*totals)
+    return per_spelling.groupBy(*PLAYER_YEAR_TEAM).agg(*(F.min(label).alias(label) for label in _LABELS), *totals)
 
 
 def with_blank_labels(wide_rows: DataFrame) -> DataFrame:
@@ -107,9 +109,9 @@ def features(college_seasons: DataFrame) -> DataFrame:
         "*", f"rec_yards + rush_yards + {YARDS_PER_TOUCHDOWN} * (rec_tds + rush_tds) AS output"
     )
     team_year = ["college_season", "team"]
-    team_totals = rows.groupBy(*team_year).agg(F.sum("output").alias("team_output"))
+    team_totals = rows.groupBy(*team_year).agg(F.sum("output").alias("team_output"), F.count("*").alias("count"))
     return (
-        lookup(rows, team_totals, team_year, ["cfb_player_id"])
+        lookup(rows, team_totals, team_year, ["cfb_player_id"], key_counts=team_totals)
         .join(_years_played(college_seasons), ["cfb_player_id", "college_season"], "left")
         .withColumn("college_dominator_rate", round_half_even(F.try_divide("output", "team_output"), 4))
         .selectExpr(

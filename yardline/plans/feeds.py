@@ -10,6 +10,7 @@ from yardline.functions.numeric import flag
 from yardline.operators.columns import select_available
 from yardline.operators.dedup import last_per_key
 from yardline.operators.joins import lookup
+from yardline.session import materialize_by_column
 
 # What the roster keeps of the id map.
 ROSTER_COLUMNS = "row_id player_id sleeper_id pfr_id name position birth_date college height weight".split()
@@ -42,8 +43,12 @@ def id_pairs(player_ids: DataFrame) -> DataFrame:
 
 
 def snap_shares(snap_reports: DataFrame, player_ids: DataFrame) -> DataFrame:
-    """Each player's mean share of offensive plays per regular season."""
-    return mean_snap_share(add_snap_totals(snap_totals(snap_reports, id_pairs(player_ids)))).drop("value_count")
+    """Each player's mean share of offensive plays per regular season.
+
+    The id pairs are stored first, because the search for hot ids and every season's load read them again.
+    """
+    pairs = materialize_by_column(id_pairs(player_ids))
+    return mean_snap_share(add_snap_totals(snap_totals(snap_reports, pairs))).drop("value_count")
 
 
 def snap_totals(snap_reports: DataFrame, pairs: DataFrame) -> DataFrame:

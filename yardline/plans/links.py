@@ -56,11 +56,36 @@ def draft_records(draft_picks: DataFrame) -> DataFrame:
 
 def combine_profiles(combine_results: DataFrame, rosters: DataFrame) -> DataFrame:
     """Athletic tests by player_id, reached through the first pfr_id that the roster gives."""
-    tests = first_listed(combine_results, "pfr_id", COMBINE_COLUMNS).withColumnsRenamed(COMBINE_COLUMNS)
-    if "combine_height" in tests.columns:
-        tests = tests.withColumn("combine_height", height_inches(F.col("combine_height")))
-    ids = first_listed(rosters.where("pfr_id IS NOT NULL"), "player_id", ["pfr_id"])
-    return lookup(ids, tests, ["pfr_id"], ["player_id"], "inner").drop("pfr_id")
+    tested = lookup(combine_ids(rosters), _combine_tests(combine_results), ["combine_id"], ["player_id"], "inner")
+    return tested.drop("combine_id")
+
+
+def combine_ids(rosters: DataFrame) -> DataFrame:
+    """Each player's first pfr_id that is not null, as ``combine_id``."""
+    return first_listed(rosters.where("pfr_id IS NOT NULL"), "player_id", ["pfr_id"]).toDF("player_id", "combine_id")
+
+
+def with_combine_tests(players: DataFrame, combine_results: DataFrame, listed: DataFrame) -> DataFrame:
+    """Replace ``combine_id`` by the athletic tests. ``listed`` is a stored copy of the players' keys."""
+    counts = listed.groupBy("combine_id").count()
+    tested = lookup(players, _combine_tests(combine_results), ["combine_id"], ["player_id"], key_counts=counts)
+    return tested.drop("combine_id")
+
+
+def _combine_tests(combine_results: DataFrame) -> DataFrame:
+    tests = first_listed(combine_results, "pfr_id", COMBINE_COLUMNS)
+    if "ht" in tests.columns:
+        tests = tests.withColumn("ht", height_inches(F.col("ht")))
+    return tests.withColumnsRenamed({"pfr_id": "combine_id", **COMBINE_COLUMNS})
+
+
+def with_college_production(players: DataFrame, college_features: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the final college season of the same name and class. ``listed`` is a stored copy of the players' keys."""
+    key = name_key(F.col("name")).alias("name_key")
+    finalists = _best_per_name(college_features, COLLEGE_MEASURES).drop("college_player_id", "team")
+    counts = listed.groupBy(key, "draft_season").count()
+    linked = lookup(players.select("*", key), finalists, _NAME_AND_CLASS, ["player_id"], key_counts=counts)
+    return linked.drop("name_key")
 
 
 def college_links(rosters: DataFrame, draft_picks: DataFrame, college_features: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from yardline.functions.text import id_digits
 from yardline.operators.columns import can_run, coerce_numeric, merge_columns, select_available
 from yardline.operators.joins import lookup
 from yardline.plans import links
+from yardline.session import materialize_by_column
 
 # The measures of a season, and what the roster, the platform and the injury reports add to it.
 MEASURES = """
@@ -58,8 +59,8 @@ def clean_panel(
 ) -> DataFrame:
     """The qualifying seasons with the columns of each source that is given.
 
-    Sources under other ids are resolved at one row per player. The wide season rows are thus
-    shuffled twice at most: by player and season, and then by player, which the feature windows
+    All sources without seasons are first resolved into one row per player. The wide season rows are
+    thus shuffled twice at most: by player and season, and then by player, which the feature windows
     reuse. College data needs the draft, which supplies the class.
     """
     panel = qualifying = qualifying_seasons(seasons)
@@ -68,19 +69,42 @@ def clean_panel(
     if injury_seasons is not None:
         panel = with_injuries(panel, injury_seasons)
 
-    players = links.first_listed(rosters, "player_id", BIOGRAPHY)
-    if platform_players is not None:
-        players = with_platform_status(players, platform_players)
+    players = player_profiles(rosters, platform_players, draft_picks, combine_results, college_features)
     panel = with_age(with_players(panel, players))
     if draft_picks is not None:
-        panel = with_draft_capital(panel, draft_picks)
-    if combine_results is not None and can_run("combine results", rosters, ["pfr_id"]):
-        panel = panel.join(links.combine_profiles(combine_results, rosters), "player_id", "left")
-    if college_features is not None and draft_picks is not None:
-        panel = with_college_production(panel, rosters, draft_picks, college_features)
+        panel = _with_undrafted_flag(panel)
     return select_available(panel, dict.fromkeys([*qualifying.columns, *_ADDED_COLUMNS, *panel.columns]))
 
 
+def player_profiles(
+    rosters: DataFrame,
+    platform_players: DataFrame | None = None,
+    draft_picks: DataFrame | None = None,
+    combine_results: DataFrame | None = None,
+    college_features: DataFrame | None = None,
+) -> DataFrame:
+    """One row per player of the roster or the draft, with all that the given sources say about them.
+
+    Roster and draft give the keys into the other sources. They are read once and stored as ``listed``, so that
+    looking for hot keys costs each lookup only a scan of its key columns.
+    """
+    players = links.first_listed(rosters, "player_id", BIOGRAPHY)
+    if draft_picks is not None:
+        players = players.join(links.draft_records(draft_picks), "player_id", "full")
+    lookups = []
+    if platform_players is not None and can_run("platform status", players, ["sleeper_id"]):
+        lookups.append((with_platform_status, platform_players))
+    if combine_results is not None and can_run("combine results", players, ["pfr_id"]):
+        players = players.join(links.combine_ids(rosters), "player_id", "left")
+        lookups.append((links.with_combine_tests, combine_results))
+    if college_features is not None and can_run("college links", players, ["name", "draft_season"]):
+        lookups.append((links.with_college_production, college_features))
+    profiles = listed = materialize_by_column(players) if lookups else players
+    for add_columns, source in lookups:
+        profiles = add_columns(profiles, source, listed)
+    return profiles
+
+
 def qualifying_seasons(seasons: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """Seasons of enough games at a skill position, as far as they state either, with numeric measures."""
     if "position" in seasons.columns:
@@ -118,13 +142,12 @@ def with_players(panel: DataFrame, players: DataFrame) -> DataFrame:
     return merge_columns(joined, "position", ["position", "position_roster"]) if "position" in clashes else joined
 
 
-def with_platform_status(players: DataFrame, platform_players: DataFrame) -> DataFrame:
+def with_platform_status(players: DataFrame, platform_players: DataFrame, listed: DataFrame) -> DataFrame:
     """Add the platform's status columns. The roster holds its id as a number, the platform as text."""
-    if not can_run("platform status", players, ["sleeper_id"]):
-        return players
-    keyed = players.withColumn("sleeper_id", id_digits(F.col("sleeper_id")))
+    key = id_digits(F.col("sleeper_id")).alias("sleeper_id")
     status = links.first_listed(platform_players, "sleeper_id", PLATFORM_STATUS)
-    return lookup(keyed, status, ["sleeper_id"], ["player_id"])
+    keyed = players.withColumn("sleeper_id", key)
+    return lookup(keyed, status, ["sleeper_id"], ["player_id"], key_counts=listed.groupBy(key).count())
 
 
 def with_age(panel: DataFrame) -> DataFrame:
@@ -136,15 +159,10 @@ def with_age(panel: DataFrame) -> DataFrame:
 
 def with_draft_capital(panel: DataFrame, draft_picks: DataFrame) -> DataFrame:
     """Add the player's pick, round, age and year of the draft; without a pick they are undrafted."""
-    drafted = panel.join(links.draft_records(draft_picks), "player_id", "left")
-    return drafted.withColumn("is_undrafted", flag(F.col("draft_pick").isNull()))
+    return _with_undrafted_flag(panel.join(links.draft_records(draft_picks), "player_id", "left"))
 
 
-def with_college_production(
-    panel: DataFrame, rosters: DataFrame, draft_picks: DataFrame, college_features: DataFrame
-) -> DataFrame:
-    """Add the final college season of drafted players to each of their seasons."""
-    if not (can_run("college links", rosters, ["name"]) and can_run("college links", draft_picks, ["season"])):
+def _with_undrafted_flag(panel: DataFrame) -> DataFrame:
+    if not can_run("the undrafted flag", panel, ["draft_pick"]):
         return panel
-    linked = links.college_links(rosters, draft_picks, college_features)
-    return panel.join(linked.drop("name_key", "draft_season", "college_player_id", "team"), "player_id", "left")
+    return panel.withColumn("is_undrafted", flag(F.col("draft_pick").isNull()))

@@ -18,6 +18,19 @@ from yardline.plans.features import IDENTITY, LABEL
 CHECKED_SEASON = 2023
 CHECKED_DRAFT_CLASS = 2022
 
+# The raw columns that the sources and their rules are made from.
+REQUIRED_RAW_COLUMNS = {
+    "seasonal_stats": ("player_id", "season", "season_type", "fantasy_points_ppr"),
+    "weekly_stats": ("player_id", "season", "week", "season_type", "fantasy_points_ppr"),
+    "snap_reports": ("pfr_player_id", "season", "game_type", "offense_pct"),
+    "player_ids": ("gsis_id", "sleeper_id", "pfr_id", "position", "birthdate"),
+    "player_payloads": ("payload_id", "fetched_at", "payload"),
+    "draft_picks": ("gsis_id", "season", "pick", "round", "age", "cfb_player_id"),
+    "combine_results": ("season", "player_name", "forty", "wt"),
+    "injury_reports": ("gsis_id", "season", "report_status"),
+    "college_payloads": ("payload_id", "college_season", "category", "payload"),
+}
+
 # The columns without which a source cannot do its part.
 REQUIRED_COLUMNS = {
     "seasons": ("player_id", "season", "season_type", "fantasy_points_ppr"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.operators.columns import can_run
 from yardline.plans import college, features, feeds, market, panel
 from yardline.session import materialize_by_column, run_together
 from yardline.sources.payloads import parse_objects
@@ -17,12 +18,25 @@ from yardline.sources.raw import RawTables
 _BASE_FEATURE_SOURCES = ("seasons", "rosters", "snap_shares")
 PROSPECT_SOURCES = ("draft_picks", "combine_results", "injury_seasons", "college_features")
 
+# The raw columns without which an optional source cannot reach the panel.
+_JOIN_COLUMNS = {
+    "snap_shares": {
+        "snap_reports": ("pfr_player_id", "season", "game_type", "offense_pct"),
+        "player_ids": ("pfr_id",),
+    },
+    "platform_players": {"player_payloads": ("payload_id", "fetched_at", "payload")},
+    "draft_picks": {"draft_picks": ("gsis_id",)},
+    "combine_results": {"combine_results": ("pfr_id",)},
+    "injury_seasons": {"injury_reports": ("gsis_id", "season", "report_status")},
+    "college_features": {"college_payloads": ("payload_id", "college_season", "category", "payload")},
+}
+
 
 class Views:
     """The same rows that the jobs would store, over all seasons. Only what is used is read."""
 
-    def __init__(self, spark: SparkSession, raw_folder: str):
-        self.raw = RawTables(spark, raw_folder)
+    def __init__(self, spark: SparkSession, raw_folder: str, required: Mapping[str, Sequence[str]] | None = None):
+        self.raw = RawTables(spark, raw_folder, required)
 
     @cached_property
     def seasons(self) -> DataFrame:
@@ -88,33 +102,48 @@ class Views:
     @cached_property
     def base_panel(self) -> DataFrame:
         """The panel without draft, combine, injury or college data."""
-        return panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, "platform_players"))
+        return self._panel_of(*_BASE_FEATURE_SOURCES, "platform_players")
 
     @cached_property
     def clean_panel(self) -> DataFrame:
         """The panel with every source."""
-        return panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, "platform_players", *PROSPECT_SOURCES))
+        return self._panel_of(*_BASE_FEATURE_SOURCES, "platform_players", *PROSPECT_SOURCES)
 
     @cached_property
     def base_model_table(self) -> DataFrame:
         """The model table of the base panel."""
-        return features.model_table(panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES)))
+        return features.model_table(self._panel_of(*_BASE_FEATURE_SOURCES))
 
     @cached_property
     def model_table(self) -> DataFrame:
         """The model table with every feature."""
-        return features.model_table(panel.clean_panel(**self.sources(*_BASE_FEATURE_SOURCES, *PROSPECT_SOURCES)))
+        return features.model_table(self._panel_of(*_BASE_FEATURE_SOURCES, *PROSPECT_SOURCES))
 
     @cached_property
     def model_rows(self) -> DataFrame:
         """The model table's rows with their labels, earlier points and rookie flag, which need no large feed."""
-        table = features.model_table(panel.clean_panel(**self.sources("seasons", "rosters", "draft_picks")))
+        table = features.model_table(self._panel_of("seasons", "rosters", "draft_picks"))
         return table.select(*features.IDENTITY, features.LABEL, "ppr_pts_next", *features.FEATURE_GROUPS["career"])
 
     def sources(self, *names: str) -> dict[str, DataFrame]:
         """Several of the views by name, with their files opened side by side."""
         return run_together(self.raw.spark, {name: partial(getattr, self, name) for name in names})
 
+    def _panel_of(self, *names: str) -> DataFrame:
+        return panel.clean_panel(**joinable_sources(self.raw, {name: partial(getattr, self, name) for name in names}))
+
+
+def joinable_sources(raw: RawTables, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build a panel's sources side by side, skipping with a warning those whose raw tables lack a key column."""
+
+    def build(name: str) -> DataFrame | None:
+        needs = _JOIN_COLUMNS.get(name, {}).items()
+        is_joinable = all(can_run(name.replace("_", " "), raw.as_stored(table), columns) for table, columns in needs)
+        return builders[name]() if is_joinable else None
+
+    built = run_together(raw.spark, {name: partial(build, name) for name in builders})
+    return {name: source for name, source in built.items() if source is not None}
+
 
 def _college_features(college_payloads: DataFrame) -> DataFrame:
     return college.features(materialize_by_column(college.seasons(college.responses(college_payloads))))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from yardline.football import PLAYER_SEASON, POINTS
 from yardline.operators.columns import can_run
 from yardline.operators.dedup import last_per_key
+from yardline.operators.distribution import counted_quantiles
 from yardline.operators.joins import lookup
 from yardline.operators.profile import QUARTILES
 from yardline.plans.links import first_listed
-from yardline.session import materialize
+from yardline.session import materialize, materialize_by_column
 
 PLAYER_WEEK = [*PLAYER_SEASON, "week"]
 
@@ -22,9 +23,6 @@ POINTS_TOLERANCE = 0.005
 TEAM_VOLUMES = ("targets", "carries", "passing_yards", "rushing_yards")
 OPPORTUNITIES = ("targets", "carries")
 
-# The quartile sketch misplaces a value by at most 1/1000 of the rows.
-_SKETCH_ACCURACY = 1000
-
 
 def is_on_time() -> Column:
     """Whether a line landed before 1 February after its season, when the season's books close."""
@@ -110,12 +108,10 @@ def reconcile(seasons: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def approximate_quartiles(lines: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Sketched quartiles of single-game points per position and season."""
-    points = lines.select(*PLAYER_SEASON, "week", "loaded_at", POINTS).where(F.col(POINTS).isNotNull())
-    positions = first_listed(rosters, "player_id", ["position"])
-    sketch = F.percentile_approx(POINTS, list(QUARTILES.values()), _SKETCH_ACCURACY)
-    return (
-        lookup(points, positions, ["player_id"], ["season", "week", "loaded_at", POINTS])
-        .groupBy(F.coalesce("position", F.lit("unknown")).alias("position"), "season")
-        .agg(F.count("*").alias("value_count"), *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)))
-    )
+    """Sketched quartiles of single-game points per position and season.
+
+    The feed is read once. Equal lines are counted first, so even a flood of exact repeats is one row.
+    """
+    counted = materialize_by_column(lines.where(F.col(POINTS).isNotNull()).groupBy(*PLAYER_SEASON, POINTS).count())
+    placed = lookup(counted, first_listed(rosters, "player_id", ["position"]), ["player_id"], ["season", POINTS])
+    return counted_quantiles(placed.fillna("unknown", ["position"]), ["position", "season"], POINTS, QUARTILES)

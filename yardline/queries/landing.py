@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardline.football import DEFAULT_SEASONS
 from yardline.jobs import gather
-from yardline.jobs.landing import ALL_SEASONS, Landing
+from yardline.jobs.landing import ALL_SEASONS, Landing, Through
+from yardline.jobs.refresh import refresh
+from yardline.jobs.validate import BASE_SOURCES, validate_sources
 from yardline.operators.columns import stack_named
 from yardline.operators.profile import column_totals
-from yardline.plans import audits, college, quality
-from yardline.plans.views import Views
+from yardline.plans import audits, college
+from yardline.plans.views import PROSPECT_SOURCES, Views
 from yardline.sources.payloads import parse_objects, rejected
 from yardline.sources.raw import RawTables
 from yardline.sources.workspace import Workspace
@@ -98,15 +101,19 @@ def gather_prospect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_base_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules of statistics, rosters, snap shares and platform players."""
-    sources = Views(spark, data_dir).sources("seasons", "weekly_lines", "snap_shares", "rosters", "platform_players")
-    return quality.check_sources(sources)
+    return validate_sources(spark, data_dir, BASE_SOURCES)
 
 
 def validate_prospect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules of draft, combine, injury and college data."""
-    views = Views(spark, data_dir)
-    sources = views.sources("draft_picks", "combine_results", "injury_seasons")
-    return quality.check_sources({**sources, "college_features": views.college_classes([quality.CHECKED_DRAFT_CLASS])})
+    return validate_sources(spark, data_dir, PROSPECT_SOURCES)
+
+
+def add_new_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything as of last year, refresh it with all seasons, and show which labels are new or changed."""
+    landing = _landing(spark, data_dir)
+    refresh(landing, Through(DEFAULT_SEASONS[-1]))
+    return refresh(landing)
 
 
 def source_sanity_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from yardline.functions.aggregates import regression_metrics
 from yardline.jobs import end_to_end, train
 from yardline.jobs.landing import Landing
 from yardline.jobs.prepare import BASE_MODEL_TABLE, MODEL_TABLE, publish_model_table
-from yardline.models import experiments, scaling
+from yardline.models import experiments, prospects, scaling
 from yardline.models.selection import hold_contest
 from yardline.models.split import TEST, TRAIN, VALIDATION, Split, SplitSeasons, split_by_season
 from yardline.models.trainer import PREVIOUS_POINTS, Trainer
 from yardline.operators.ranking import top_k
-from yardline.plans import features, rankings
+from yardline.plans import features, panel, rankings
 from yardline.plans.features import LABEL
 from yardline.plans.views import Views
 from yardline.session import materialize_by_column, run_together
@@ -31,6 +31,7 @@ NEW_FEATURES = """
 """.split()
 
 TOP_PLAYERS = 30
+INCOMING_CLASS = 2025
 
 
 def _split(spark: SparkSession, data_dir: str) -> Split:
@@ -153,6 +154,30 @@ def train_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_and_rank(workspace)
 
 
+def modelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner's ranking, with each player's place in its position, rookie and error lists and their group's fit."""
+    workspace = Workspace.fresh(spark)
+    publish_model_table(workspace, Views(spark, data_dir).model_table)
+    train.train_and_rank(workspace)
+    return train.annotated_ranking(workspace)
+
+
+def base_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling job without draft, combine, injury and college data, with the winner's validation error."""
+    workspace = Workspace.fresh(spark)
+    publish_model_table(workspace, Views(spark, data_dir).base_model_table, BASE_MODEL_TABLE)
+    ranking = train.train_and_rank(workspace, BASE_MODEL_TABLE)
+    winner = workspace.tables.read(f"{BASE_MODEL_TABLE}_leaderboard").where("is_best")
+    return ranking.withColumn("best_mae", winner.select("mae").scalar())
+
+
+def draft_class_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming draft class, ranked by draft capital, athletic tests and college production alone."""
+    views = Views(spark, data_dir)
+    profiles = panel.player_profiles(**views.sources("rosters", "draft_picks", "combine_results", "college_features"))
+    return prospects.draft_class_board(profiles, views.seasons, INCOMING_CLASS)
+
+
 def raw_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables, and return the 30 best players."""
     ranking = end_to_end.raw_to_rankings(Landing(RawTables(spark, data_dir), Workspace.fresh(spark)))
@@ -166,6 +191,11 @@ def compare_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.compare_iterations(workspace)
 
 
+def compare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the added sources shift what the forest relies on."""
+    return train.iteration_importances(_both_model_tables(spark, data_dir))
+
+
 def iteration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both iterations' data, winner and top features, and whether the second improved."""
     workspace = _both_model_tables(spark, data_dir)

@@ -6,6 +6,8 @@ minimum-norm fit have no such statement.
 
 from yardline.plans.features import FEATURES
 from yardline.queries.exploration_sql import pearson
+from yardline.queries.landing_sql import DRAFT_PICKS, ROSTERS, SEASONAL_STATS
+from yardline.queries.linking_sql import COLLEGE_LINKS, COMBINE_PROFILES, NAME_KEYS, first_rows
 from yardline.queries.panels_sql import (
     CLEAN_PANEL,
     FUTURE_VALUE_LABELS,
@@ -51,10 +53,10 @@ def _cells(rows: str) -> str:
 _ONE_FIT = "SELECT 'all' AS fit, season <= 2021 AS trains, * FROM cells WHERE season <= 2023"
 
 
-def _scaling(assigned: str = _ONE_FIT) -> str:
+def _scaling(assigned: str = _ONE_FIT, model: str = MODEL_TABLE) -> str:
     """Tables up to ``scaled``. ``assigned`` gives each cell its fit and whether it trains that fit."""
     return f"""
-    model AS MATERIALIZED ({MODEL_TABLE}),
+    model AS MATERIALIZED ({model}),
     cells AS MATERIALIZED ({_cells('FROM model')}),
     assigned AS MATERIALIZED ({assigned}),
     medians AS (
@@ -73,10 +75,10 @@ def _scaling(assigned: str = _ONE_FIT) -> str:
     """
 
 
-def _ridge(assigned: str = _ONE_FIT) -> str:
+def _ridge(assigned: str = _ONE_FIT, model: str = MODEL_TABLE) -> str:
     """Tables up to ``predictions``: the actual and predicted value of every row that does not train."""
     return f"""
-    WITH RECURSIVE {_scaling(assigned)},
+    WITH RECURSIVE {_scaling(assigned, model)},
     places AS (SELECT fit, feature, row_number() OVER (PARTITION BY fit ORDER BY feature) AS place FROM learned),
     products AS (
         SELECT fit, a.feature, b.feature AS other,
@@ -232,3 +234,23 @@ SELECT season, train_rows, count(*) AS scored_rows, avg(abs(predicted - actual))
        sqrt(avg((predicted - actual) ** 2)) AS ridge_rmse, avg(abs(ppr_pts_prev1 - actual)) AS baseline_mae
 FROM predictions JOIN model USING (player_id, season) GROUP BY season, train_rows
 """
+
+_PROSPECTS = f"""
+SELECT player_id, name AS full_name, position, pick.season, NULL AS ppr_pts_next, NULL AS age_discount,
+       (SELECT coalesce(sum(if(s.season = pick.season, 0.4, 0.6) * fantasy_points_ppr), 0) FROM ({SEASONAL_STATS}) s
+        WHERE s.player_id = pick.player_id AND s.season - pick.season IN (0, 1)) AS dynasty_value,
+       pick.pick AS draft_pick, round AS draft_round, age AS age_at_draft, tests.* EXCLUDE (player_id),
+       linked.* EXCLUDE (player_id, name_key, draft_season, college_player_id, team, college_rush_atts),
+       position = 'QB' AS pos_qb, position = 'RB' AS pos_rb, position = 'WR' AS pos_wr, position = 'TE' AS pos_te
+FROM ({first_rows(ROSTERS, 'player_id')}) SEMI JOIN (FROM ({NAME_KEYS}) WHERE name_key != '') USING (row_id)
+JOIN ({first_rows(DRAFT_PICKS, 'player_id')}) pick USING (player_id)
+LEFT JOIN ({COMBINE_PROFILES}) tests USING (player_id)
+LEFT JOIN ({COLLEGE_LINKS}) linked USING (player_id)
+"""
+
+DRAFT_CLASS_BOARD = f"""
+{_ridge("SELECT 'all' AS fit, season <= 2023 AS trains, * FROM cells", _PROSPECTS)}
+SELECT player_id, full_name, position, season AS draft_season, draft_pick, predicted AS predicted_points,
+       row_number() OVER (ORDER BY predicted DESC, player_id) AS predicted_rank
+FROM predictions JOIN model USING (player_id, season, position) WHERE season = 2025
+"""

@@ -45,14 +45,14 @@ WHERE games >= 4
 WINDOW career AS (PARTITION BY player_id ORDER BY season)
 """
 
-FUTURE_VALUE_LABELS = f"""
+_LABELS_OF = """
 WITH ahead AS (
     SELECT player_id, season,
            lead(fantasy_points_ppr) OVER career AS ppr_pts_next, lead(games) OVER career AS games_next,
            lead(fantasy_points_ppr, 2) OVER career AS ppr_pts_next2, lead(games, 2) OVER career AS games_next2,
            age_at_season, 1 / (1 + 0.04::DOUBLE * if(age_at_season <= 22, 0, age_at_season - 22)) AS age_discount,
            ppr_pts_next IS NOT NULL AND season <= max(season) OVER () - 2 AS has_next_season
-    FROM ({EXPLORATION_PANEL}) WHERE games >= 4
+    FROM ({panel}) WHERE games >= 4
     WINDOW career AS (PARTITION BY player_id ORDER BY season)
 )
 SELECT *, CASE WHEN ppr_pts_next IS NOT NULL AND ppr_pts_next2 IS NOT NULL
@@ -61,6 +61,17 @@ SELECT *, CASE WHEN ppr_pts_next IS NOT NULL AND ppr_pts_next2 IS NOT NULL
 FROM ahead
 """
 
+FUTURE_VALUE_LABELS = _LABELS_OF.format(panel=EXPLORATION_PANEL)
+
+LABEL_CHANGES = f"""
+WITH earlier AS ({_LABELS_OF.format(panel=f"FROM ({EXPLORATION_PANEL}) WHERE season <= 2024")})
+SELECT player_id, season, previous.dynasty_value AS previous_dynasty_value, final.dynasty_value,
+       CASE WHEN previous.dynasty_value IS NULL THEN 'added'
+            WHEN abs(final.dynasty_value - previous.dynasty_value) > 0.000001 THEN 'relabelled' ELSE 'same' END AS change
+FROM ({FUTURE_VALUE_LABELS}) final LEFT JOIN (FROM earlier WHERE has_next_season) previous USING (player_id, season)
+WHERE final.has_next_season AND final.dynasty_value IS NOT NULL
+"""
+
 USAGE_FEATURES = f"""
 SELECT player_id, season,
        (coalesce(receiving_tds, 0) + coalesce(rushing_tds, 0) + coalesce(passing_tds, 0)) / nullif(games, 0) AS td_rate,

@@ -91,10 +91,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_by_column(df: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as Parquet, for a wide table whose readers each need a few columns."""
+def materialize_by_column(df: DataFrame, partition: str | None = None) -> DataFrame:
+    """Like ``materialize`` but as Parquet, for readers that each need a few columns or one ``partition``."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -105,15 +105,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def log_summary(title: str, summary: DataFrame) -> DataFrame:
-    """Log a summary of a few rows, and return it in a form that is not computed again."""
-    rows = summary.collect()
-    log.info("%s:%s", title, "".join(f"\n  {row.asDict()}" for row in rows))
-    return small_frame(summary.sparkSession, rows, summary.schema)
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a block of jobs that all read it. A lost part is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
 
-def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def run_together(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int | None = None
+) -> dict[Key, Result]:
     """Submit independent steps at once, so that none leaves the cluster idle between its stages."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
         return {key: future.result() for key, future in running.items()}

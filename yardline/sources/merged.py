@@ -4,33 +4,35 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardline.operators import joins
-from yardline.session import materialize, small_frame
+from yardline.operators.columns import stack
+from yardline.session import small_frame
 from yardline.sources.paths import StoragePath
 
-# More buckets let a small batch rewrite less of a large table, but make more files.
-DEFAULT_BUCKETS = 16
+# With more deltas than this, a merge compacts them.
+MAX_DELTAS = 8
 
-_BUCKET = "key_bucket"
-_BUCKET_COUNT = "buckets="
+_PARTS = "_PARTS="
+_FIRST_BASE = "table"
 
 
 class MergedTable:
-    """One row per non-null key, partitioned by one of the key columns or else by a hash of the key.
+    """One row per non-null key, stored as a base and a few deltas that are combined on reading.
 
     ``combine`` reduces any rows of the table's schema to one per key, for example by adding them
     up or by taking the newest. It must not depend on their order or on how they are batched.
 
-    A merge rewrites only the partitions that its batch touches. It first writes them to a
-    staging folder and then copies them into the table, so after a stop at any point the next
-    merge either finishes that copy or finds the table unchanged. The first batch, usually the
-    largest, puts no stored row at risk and is written only once. One writer at a time may merge.
-    A table keeps the number of ``buckets`` that it was created with.
+    A merge writes only its reduced batch. Now and then it folds the deltas into one, and into the
+    base once they are half its size, so on average it costs a few times its batch and not the table.
+    Every part is written to a folder that is not in use. One rename of a marker file, whose name
+    lists the parts and the last batch, then commits it, so a stop at any point does no harm.
+    One writer at a time may merge, and a frame from ``read`` lasts only until the next compaction.
     """
 
     def __init__(
@@ -40,74 +42,70 @@ class MergedTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         partition: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
     ):
         self._root = root
         self._spark = root.spark
-        self._columns = schema.names
+        self._schema = schema
         self._keys = list(keys)
         self._combine = combine
-        self._partition = partition or _BUCKET
-        recorded = (int(name.removeprefix(_BUCKET_COUNT)) for name in root.names() if name.startswith(_BUCKET_COUNT))
-        self._buckets = next(recorded, buckets)
-        self._schema = schema if partition else StructType(list(schema)).add(_BUCKET, "integer")
+        self._partition = partition
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._stored().select(*self._columns)
+        return self._combined(self._state()[0])
 
     def merge(self, batch: DataFrame, batch_id: int | str | None = None) -> None:
         """Combine the batch with the stored rows. A ``batch_id`` that was merged before is ignored."""
         name = uuid.uuid4().hex if batch_id is None else str(batch_id)
-        self._publish()
+        parts, last_batch = self._state()
+        if last_batch:
+            (self._root / "merged" / last_batch).touch()
         if (self._root / "merged" / name).exists():
             return
-        changes = self._combine(batch)
-        if self._is_new():
-            self._create(changes, name)
+        base, *deltas = self._commit(parts, self._combine(batch), name)
+        if len(deltas) <= MAX_DELTAS:
             return
-        updated = self._with_stored_rows(materialize(changes))
-        self._partitioned(updated).write.mode("overwrite").parquet(str(self._root / "staging"))
-        (self._root / "staged" / name).touch()
-        self._publish()
-
-    def _create(self, rows: DataFrame, batch_name: str) -> None:
-        (self._root / "creating").touch()
-        if self._partition == _BUCKET:
-            (self._root / f"{_BUCKET_COUNT}{self._buckets}").touch()
-        self._write_table(self._partitioned(rows), "static")
-        (self._root / "creating").rename(self._root / "merged" / batch_name)
-
-    def _is_new(self) -> bool:
-        """Whether there is no table yet. Files that a stopped first merge left do not count as one."""
-        return (self._root / "creating").exists() or not (self._root / "table").exists()
-
-    def _with_stored_rows(self, changes: DataFrame) -> DataFrame:
-        """The new content of the touched partitions. Few changes leave the other rows unshuffled."""
-        sizes = dict(self._partitioned(changes).groupBy(self._partition).count().collect())
-        stored = self._stored().where(F.col(self._partition).isin(list(sizes))).select(*self._columns)
-        if sum(sizes.values()) > joins.BROADCAST_ROWS:
-            return self._combine(stored.unionByName(changes))
+        if 2 * sum((self._root / delta).size() for delta in deltas) < (self._root / base).size():
+            self._commit([base], self._combine(stack(map(self._read_part, deltas))), name)
+        else:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all deltas into the base, which is then the whole table as plain Parquet."""
+        parts, last_batch = self._state()
+        if len(parts) > 1:
+            self._commit([], self._combined(parts), last_batch)
+
+    def _state(self) -> tuple[list[str], str]:
+        """The parts in use, base first, and the last batch. A folder ``table`` from elsewhere can be the first base."""
+        marker = self._root.marker(_PARTS)
+        if marker is None:
+            return [_FIRST_BASE] if (self._root / _FIRST_BASE).exists() else [], ""
+        parts, _, last_batch = marker.partition("=")
+        return parts.split("+"), last_batch
+
+    def _commit(self, kept: Sequence[str], rows: DataFrame, batch_name: str) -> list[str]:
+        in_use = self._state()[0]
+        part = next(name for number in count() if (name := f"part{number}") not in in_use)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(str(self._root / part), partitionBy=self._partition)
+        self._root.set_marker(_PARTS, f"{'+'.join([*kept, part])}={batch_name}")
+        return [*kept, part]
+
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        """Few changes leave the other rows of the base unshuffled."""
+        if not parts:
+            return small_frame(self._spark, [], self._schema)
+        base, *deltas = map(self._read_part, parts)
+        if not deltas:
+            return base
+        changes = stack(deltas)
+        if changes.count() > joins.BROADCAST_ROWS:
+            return self._combine(base.unionByName(changes))
         changed_keys = F.broadcast(changes.select(*self._keys))
-        touched = stored.join(changed_keys, self._keys, "left_semi")
-        untouched = stored.join(changed_keys, self._keys, "left_anti")
+        touched = base.join(changed_keys, self._keys, "left_semi").select(*base.columns)
+        untouched = base.join(changed_keys, self._keys, "left_anti").select(*base.columns)
         return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
-    def _publish(self) -> None:
-        for name in (self._root / "staged").names():
-            self._write_table(self._spark.read.schema(self._schema).parquet(str(self._root / "staging")), "dynamic")
-            (self._root / "staged" / name).rename(self._root / "merged" / name)
-
-    def _write_table(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(self._partition).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(str(self._root / "table"))
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        if self._partition != _BUCKET:
-            return rows
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast("int"))
-
-    def _stored(self) -> DataFrame:
-        if self._is_new():
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(str(self._root / "table"))
+    def _read_part(self, part: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(str(self._root / part)).select(*self._schema.names)

@@ -42,6 +42,22 @@ class StoragePath:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        """When this file was written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def marker(self, prefix: str) -> str | None:
+        """The value that ``set_marker`` left in this folder, if any."""
+        return next((name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)), None)
+
+    def set_marker(self, prefix: str, value: str) -> None:
+        """Keep a value in the name of an empty file in this folder, where one rename changes it all at once."""
+        old = self.marker(prefix)
+        if old is None:
+            (self / f"{prefix}{value}").touch()
+        else:
+            (self / f"{prefix}{old}").rename(self / f"{prefix}{value}")
+
     def touch(self) -> None:
         """Make an empty file here, and the folders above it."""
         self._files.create(self._path).close()

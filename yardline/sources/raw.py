@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 
-from yardline.operators.columns import available, coerce_numeric, without_nan
+from yardline.operators.columns import absent, available, coerce_numeric, select_available, stack, without_nan
 from yardline.operators.ranking import with_rank
+from yardline.session import log
 from yardline.sources.paths import StoragePath
 from yardline.sources.payloads import HTTP_OK
-from yardline.sources.schemas import RAW_TABLES, RESPONSE_TABLES
+from yardline.sources.schemas import ABSENT_VALUES, RAW_TABLES, RESPONSE_TABLES
 
 # Parquet's usual row group, which is the least that one task reads.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -20,22 +26,28 @@ class RawTables:
     """A folder with one Parquet dataset per raw table, each named ``<table>.parquet``.
 
     A table of JSON responses may instead be a folder ``<table>`` with one file per response.
+    Columns that a table lacks stay absent, except ``required`` ones: those are warned about and read as null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, required: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
         self._root = StoragePath(spark, folder)
+        self._required = required or {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        rows = self.as_stored(table)
+        # JSON compresses so well that one row group can hold a lot of parsing. Large inputs stay as they are.
+        cores = self.spark.sparkContext.defaultParallelism
+        leaves_cores_idle = table in RESPONSE_TABLES and self._path(table).size() < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores, "payload_id") if leaves_cores_idle else rows
+
+    def as_stored(self, table: str) -> DataFrame:
+        """The table in the partitions of its files, for callers that read it in several parts at once."""
         if table not in self._opened:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
-    def size(self, table: str) -> int:
-        """The table's bytes in storage."""
-        return self._path(table).size()
-
     def _is_files(self, table: str) -> bool:
         return table in RESPONSE_TABLES and (self._root / table).exists()
 
@@ -43,23 +55,40 @@ class RawTables:
         return self._root / (table if self._is_files(table) else f"{table}.parquet")
 
     def _open(self, table: str) -> DataFrame:
+        schema, path = declared_schema(table), str(self._path(table))
         if self._is_files(table):
-            return read_response_files(self.spark, str(self._path(table)), RAW_TABLES[table])
-        rows = read_declared(self.spark, str(self._path(table)), RAW_TABLES[table])
-        # JSON compresses so well that one row group can hold a lot of parsing. Large inputs stay as they are.
-        cores = self.spark.sparkContext.defaultParallelism
-        leaves_cores_idle = table in RESPONSE_TABLES and self.size(table) < cores * _ROW_GROUP_BYTES
-        return rows.repartition(cores, "payload_id") if leaves_cores_idle else rows
+            return read_response_files(self.spark, path, schema)
+        rows = read_declared(self.spark, path, schema)
+        if missing := absent(rows, self._required.get(table, ())):
+            log.warning("%s lacks the required columns %s.", table, ", ".join(missing))
+        return rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in missing})
+
+
+def declared_schema(table: str) -> StructType:
+    """A raw table's columns. Spark's Parquet reader fills in ``ABSENT_VALUES`` file by file, also in a stream."""
+    schema = StructType.fromDDL(RAW_TABLES[table])
+    for name, value in ABSENT_VALUES.get(table, {}).items():
+        schema[name].metadata = {"EXISTS_DEFAULT": f"'{value}'"}
+    return schema
 
 
-def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read those declared columns that the files have, in their declared order and types.
+def read_declared(spark: SparkSession, path: str, schema: StructType, files: Sequence[str] = ()) -> DataFrame:
+    """Read those declared columns that any of the files has, in their declared order and types.
 
-    A column that the files lack is left out rather than read as null, so that later steps can
+    A column that all files lack is left out rather than read as null, so that later steps can
     tell. One that was stored in another type is converted, with unreadable values as null.
+    If files disagree on a type, they are read in ever smaller lists of ``files`` until each list agrees.
     """
-    stored = {field.name: field for field in spark.read.parquet(path).schema}
-    declared = [field for field in StructType.fromDDL(schema) if field.name in stored]
+    paths, options = (files, {"basePath": path}) if files else ([path], {})
+    try:
+        stored = {field.name: field for field in spark.read.options(mergeSchema=True, **options).parquet(*paths).schema}
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        files = sorted(map(unquote, spark.read.schema(schema).parquet(*paths).inputFiles()))
+        halves = files[: len(files) // 2], files[len(files) // 2 :]
+        return select_available(stack(read_declared(spark, path, schema, half) for half in halves), schema.names)
+    declared = [field for field in schema if field.name in stored]
     drifted = [
         field
         for field in declared
@@ -67,11 +96,11 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     ]
     readable = StructType([stored[field.name] if field in drifted else field for field in declared])
     numbers = [field.name for field in drifted if isinstance(field.dataType, NumericType)]
-    rows = coerce_numeric(spark.read.schema(readable).parquet(path), numbers)
+    rows = coerce_numeric(spark.read.schema(readable).options(**options).parquet(*paths), numbers)
     return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in drifted})
 
 
-def read_response_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_response_files(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
     """Read saved responses, one per file, as a table of payloads numbered in the order they were saved.
 
     Folder names such as ``college_season=2020/category=rushing`` give the request. A response
@@ -79,7 +108,6 @@ def read_response_files(spark: SparkSession, folder: str, schema: str) -> DataFr
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     numbered = with_rank(files.select("path", "modificationTime"), ["modificationTime", "path"], "payload_id")
-    fields = StructType.fromDDL(schema)
     columns = {
         field.name: F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]+)/", 1), F.lit("")).try_cast(field.dataType)
         for field in fields
@@ -100,7 +128,7 @@ def stream_raw(spark: SparkSession, folder: str, table: str, files_per_batch: in
     By default Spark would skip a file that is a week older than the newest, such as a restored one.
     """
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return without_nan(spark.readStream.schema(RAW_TABLES[table]).options(**options).parquet(folder))
+    return without_nan(spark.readStream.schema(declared_schema(table)).options(**options).parquet(folder))
 
 
 def seasons_in(df: DataFrame, column: str = "season") -> list[int]:

@@ -26,6 +26,10 @@ RAW_TABLES = {
         fetched_at TIMESTAMP_NTZ, payload STRING""",
     "stats_payloads": "payload_id BIGINT, player_id STRING, season INT, http_status INT, payload STRING",
 }
+
+# What a column reads as in a file that lacks it, where that is not null. Reports without a game type all count.
+ABSENT_VALUES = {"injury_reports": {"game_type": "REG"}}
+
 RESPONSE_TABLES = ("player_payloads", "college_payloads", "stats_payloads")
 
 PLATFORM_RECORD = """full_name STRING, first_name STRING, last_name STRING, position STRING,

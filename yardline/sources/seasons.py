@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardline.session import log, small_frame
+from yardline.session import log, run_together, small_frame
 from yardline.sources.paths import FINISHED, StoragePath
 
+# So many writes run side by side, which keeps a cluster busy while one of them ends. A stop undoes no more than those.
+WRITES_AT_ONCE = 6
+
 # Put into a season's old folder before a load. If it is still there afterwards, no rows came.
 _REPLACING = "_REPLACING"
 
@@ -32,27 +37,52 @@ class SeasonStore:
 
     def finished(self) -> set[int]:
         """The seasons that are completely stored."""
-        return {season for season in self._begun() if (self.folder(season) / FINISHED).exists()}
+        prefix = f"{self.column}="
+        begun = (int(name.removeprefix(prefix)) for name in self.root.names() if name.startswith(prefix))
+        return {season for season in begun if (self.folder(season) / FINISHED).exists()}
+
+    def finished_at(self) -> dict[int, int]:
+        """When each of the finished seasons was stored."""
+        return {season: (self.folder(season) / FINISHED).modified_at() for season in self.finished()}
 
     def pending(self, seasons: Iterable[int], force: bool = False) -> list[int]:
         """Those of the seasons that a load would write, ascending."""
         return sorted(set(seasons) if force else set(seasons) - self.finished())
 
     def load(
-        self, rows: DataFrame, seasons: Iterable[int], force: bool = False, seasons_per_write: int | None = None
+        self, rows: DataFrame, seasons: Iterable[int], force: bool = False, seasons_per_write: int = 1
     ) -> list[int]:
         """Store the seasons that are missing, or all of them if forced, and return those written.
 
-        By default one Spark job writes them all, so the source is read once. A smaller
-        ``seasons_per_write`` loses less work to a stop, and suits sources partitioned by season.
+        Each season is committed as soon as it is done, whatever becomes of the others. A larger
+        ``seasons_per_write`` saves scans of a source whose files mix the seasons, and loses more to a stop.
         """
         pending = self.pending(seasons, force)
-        step = seasons_per_write or max(len(pending), 1)
-        for start in range(0, len(pending), step):
-            self._replace(rows, pending[start : start + step])
-        log.info("Loaded seasons %s into %s.", pending, self.root)
+        self.in_steps(partial(self.replace, rows), pending, seasons_per_write)
         return pending
 
+    def in_steps(self, write: Callable[[Sequence[int]], None], seasons: Sequence[int], seasons_per_write: int) -> None:
+        """Call ``write`` on consecutive groups of the seasons. A failure is raised once the other groups have ended."""
+        steps = {group: partial(write, group) for group in batched(seasons, seasons_per_write)}
+        run_together(self.root.spark, steps, at_once=WRITES_AT_ONCE)
+
+    def replace(self, rows: DataFrame, seasons: Sequence[int]) -> None:
+        """Store these seasons of the rows in one job. Until it commits, their old folders stay readable."""
+        outdated = [season for season in seasons if self.folder(season).exists()]
+        rows = rows.where(F.col(self.column).isin(*seasons))
+        if len(seasons) == 1 and not outdated:
+            rows.drop(self.column).write.parquet(str(self.folder(seasons[0])))
+        else:
+            for season in outdated:
+                (self.folder(season) / _REPLACING).touch()
+            writer = rows.write.partitionBy(self.column).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.root))
+        for season in seasons:
+            if season in outdated and (self.folder(season) / _REPLACING).exists():
+                rows.drop(self.column).limit(0).write.mode("overwrite").parquet(str(self.folder(season)))
+            self.mark_finished(season)
+        log.info("Loaded seasons %s into %s.", list(seasons), self.root)
+
     def read(self, seasons: Iterable[int] | None = None, schema: StructType | None = None) -> DataFrame:
         """The finished ones among the seasons, or all finished ones. Other folders are not opened.
 
@@ -72,19 +102,3 @@ class SeasonStore:
     def mark_finished(self, season: int) -> None:
         """Declare a season's files complete."""
         (self.folder(season) / FINISHED).touch()
-
-    def _begun(self) -> set[int]:
-        prefix = f"{self.column}="
-        return {int(name.removeprefix(prefix)) for name in self.root.names() if name.startswith(prefix)}
-
-    def _replace(self, rows: DataFrame, seasons: Sequence[int]) -> None:
-        """Swap in new folders when the job commits; until then the old ones stay readable."""
-        outdated = self._begun() & set(seasons)
-        for season in outdated:
-            (self.folder(season) / _REPLACING).touch()
-        writer = rows.where(F.col(self.column).isin(*seasons)).write.partitionBy(self.column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self.root))
-        for season in seasons:
-            if season in outdated and (self.folder(season) / _REPLACING).exists():
-                rows.drop(self.column).limit(0).write.mode("overwrite").parquet(str(self.folder(season)))
-            self.mark_finished(season)

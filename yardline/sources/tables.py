@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from yardline.sources.paths import FINISHED, StoragePath
+from yardline.sources.paths import StoragePath
+from yardline.sources.replaceable import ReplaceableTable
 
 WRITE_MODES = ("replace", "append", "fail")
 
@@ -16,51 +17,62 @@ class TableExistsError(RuntimeError):
 
 
 class NamedTables:
-    """Catalog tables whose Parquet files lie under one folder.
+    """Parquet tables under one folder. A write that fails leaves the table as it was.
 
-    A session whose catalog does not know them yet finds them again in that folder. The database
-    is named after the folder unless a name is given, so two folders never share a table.
+    With a ``database``, every table that is written or read is also registered there as an external
+    table. Without one, nothing is left in the catalog.
     """
 
     def __init__(self, root: StoragePath, database: str | None = None):
         self._root = root
         self._spark = root.spark
-        self.database = database or f"yardline_{hashlib.sha256(str(root).encode()).hexdigest()[:12]}"
+        self._database = database
+        self._registered: dict[str, str] = {}
 
     def exists(self, name: str) -> bool:
         """Whether the table was completely written."""
-        return (self._root / name / FINISHED).exists()
+        return self._table(name).exists()
 
-    def write(self, df: DataFrame, name: str, mode: str = "replace") -> DataFrame:
-        """Replace the table, append to it, or fail if it exists; then return it as read back."""
+    def write(
+        self, df: DataFrame, name: str, mode: str = "replace", check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Replace the table, append to it, or fail if it exists; then return it as read back.
+
+        ``check`` sees the rows of a replacement once they are stored, and may refuse them by raising.
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; expected one of {', '.join(WRITE_MODES)}.")
-        exists = self.exists(name)
-        if exists and mode == "fail":
-            raise TableExistsError(f"Table {name} exists already.")
-        if exists and mode == "append":
-            df.write.format("parquet").mode("append").saveAsTable(self._registered(name))
+        table = self._table(name)
+        if mode == "replace" or not table.exists():
+            stored = table.replace(df, check)
+        elif mode == "append":
+            schema = table.read().schema
+            if set(df.columns) != set(schema.names):
+                raise ValueError(f"Table {name} has the columns {schema.names}, not {df.columns}.")
+            df.to(schema).write.mode("append").parquet(str(table.folder()))
+            stored = table.read()
         else:
-            writer = df.write.format("parquet").mode("overwrite").option("path", str(self._root / name))
-            writer.saveAsTable(self._full_name(name))
-            (self._root / name / FINISHED).touch()
-        return self.read(name)
+            raise TableExistsError(f"Table {name} exists already.")
+        self._register(name)
+        return stored
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        if not self.exists(name):
-            raise FileNotFoundError(f"There is no table {name} in {self._root}; run the job that builds it first.")
-        return self._spark.table(self._registered(name))
-
-    def _full_name(self, name: str) -> str:
-        if not self._spark.catalog.databaseExists(self.database):
-            self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, str(self._root)])
-        return f"`{self.database}`.`{name}`"
-
-    def _registered(self, name: str) -> str:
-        full_name = self._full_name(name)
-        if self._spark.catalog.tableExists(full_name):
+        rows = self._table(name).read()
+        self._register(name)
+        return rows
+
+    def _table(self, name: str) -> ReplaceableTable:
+        return ReplaceableTable(self._root / name)
+
+    def _register(self, name: str) -> None:
+        if self._database is None:
+            return
+        full_name, folder = f"`{self._database}`.`{name}`", str(self._table(name).folder())
+        if self._registered.get(name) == folder:
             self._spark.catalog.refreshTable(full_name)
-        else:
-            self._spark.catalog.createTable(full_name, str(self._root / name), "parquet")
-        return full_name
+            return
+        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._database, str(self._root)])
+        self._spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        self._spark.catalog.createTable(full_name, folder, "parquet")
+        self._registered[name] = folder

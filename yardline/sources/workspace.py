@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardline.session import log, scratch_folder
-from yardline.sources.paths import FINISHED, StoragePath
+from yardline.session import scratch_folder
+from yardline.sources.paths import StoragePath
+from yardline.sources.replaceable import ReplaceableTable
 from yardline.sources.seasons import SeasonStore
 from yardline.sources.tables import NamedTables
 
@@ -32,18 +33,20 @@ class Workspace:
 
     def snapshot(self, name: str, rows: DataFrame, force: bool = False) -> DataFrame:
         """A stored table without seasons; the rows are computed only if it is absent, unfinished or forced."""
-        folder = self.root / "snapshots" / name
-        if (folder / FINISHED).exists() and not force:
-            return self.spark.read.parquet(str(folder))
-        return self._store(rows, folder)
+        table = ReplaceableTable(self.root / "snapshots" / name)
+        return table.read() if table.exists() and not force else table.replace(rows)
+
+    def read_snapshot(self, name: str) -> DataFrame:
+        """A snapshot that a load has stored."""
+        return ReplaceableTable(self.root / "snapshots" / name).read()
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Replace a report table and return it as read back."""
-        return self._store(report, self.root / "reports" / name)
+        return ReplaceableTable(self.root / "reports" / name).replace(report)
 
     def read_report(self, name: str) -> DataFrame:
         """A report table that a job has written."""
-        return self.spark.read.parquet(str(self.root / "reports" / name))
+        return ReplaceableTable(self.root / "reports" / name).read()
 
     def merged_folder(self, name: str) -> StoragePath:
         """Where a table that takes in batches or a stream is kept."""
@@ -52,9 +55,3 @@ class Workspace:
     def model_path(self, name: str) -> str:
         """Where a fitted model is saved."""
         return str(self.root / "models" / name)
-
-    def _store(self, df: DataFrame, folder: StoragePath) -> DataFrame:
-        df.write.mode("overwrite").parquet(str(folder))
-        (folder / FINISHED).touch()
-        log.info("Wrote %s.", folder)
-        return self.spark.read.schema(df.schema).parquet(str(folder))

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from yardline.football import PLAYER_SEASON
 from yardline.operators import joins
 from yardline.plans import college, feeds, market
-from yardline.session import materialize, small_frame
-from yardline.sources.merged import DEFAULT_BUCKETS, MergedTable
+from yardline.session import cached, materialize, small_frame
+from yardline.sources.merged import MergedTable
 from yardline.sources.paths import StoragePath
 from yardline.sources.payloads import parse_objects, rejected
 
@@ -86,10 +86,10 @@ def injury_seasons(injury_reports: DataFrame, folder: str) -> StreamJob:
     return StreamJob(missed, root, table.merge, lambda: feeds.with_long_absence_flag(table.read()))
 
 
-def current_injury_status(injury_reports: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def current_injury_status(injury_reports: DataFrame, folder: str) -> StreamJob:
     """Keep each player's most recent designation; a late, older report never replaces it."""
     root, reports = StoragePath(injury_reports.sparkSession, folder), feeds.designations(injury_reports)
-    table = MergedTable(root, reports.schema, ["player_id"], feeds.latest_designations, buckets=buckets)
+    table = MergedTable(root, reports.schema, ["player_id"], feeds.latest_designations)
     return StreamJob(reports, root, table.merge, table.read)
 
 
@@ -118,11 +118,11 @@ def college_seasons(college_payloads: DataFrame, folder: str) -> StreamJob:
     return StreamJob(responses, root, fold, lambda: college.with_blank_labels(table.read()))
 
 
-def platform_players(player_payloads: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def platform_players(player_payloads: DataFrame, folder: str) -> StreamJob:
     """Keep each platform player's most recently fetched skill-position record."""
     root, pages = StoragePath(player_payloads.sparkSession, folder), parse_objects(player_payloads)
     schema = market.player_records(pages).schema
-    table = MergedTable(root, schema, ["sleeper_id"], market.newest_records, buckets=buckets)
+    table = MergedTable(root, schema, ["sleeper_id"], market.newest_records)
     return StreamJob(pages, root, _merging_responses(root, table, market.player_records), table.read)
 
 
@@ -135,11 +135,8 @@ def _merging_responses(
     """
 
     def apply_batch(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
-        try:
+        with cached(parsed):
             rejected(parsed).write.mode("overwrite").parquet(str(root / "rejects" / f"batch={batch_id}"))
             table.merge(to_rows(parsed), batch_id)
-        finally:
-            parsed.unpersist()
 
     return apply_batch
