@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from yardline.llm import ragged
 from yardline.llm.corpus import per_text, text_bytes
 from yardline.llm.learning import Adam, Parameters, softmax, softmax_error, sum_rows_by
-from yardline.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -46,17 +45,24 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of rows that have both a language and a letter.
 
-        The sample holds a 1 KiB excerpt from each of at most ``rows_per_language`` rows per language and
-        ``max_rows`` in all. Rows and excerpts are chosen by hash, so the layout of the table plays no part.
+        The sample holds a 1 KiB excerpt from each of about ``rows_per_language`` rows per language, and
+        never more than ``max_rows`` in all. Rows and excerpts are chosen by hash, so the layout of the
+        table plays no part, and the rows of a dominant language are thinned out before they meet.
         """
-        excerpt = f"substring(content, pmod(draw, greatest(length(content) - {_EXCERPT_BYTES}, 1)) + 1, {_EXCERPT_BYTES})"
-        labelled = (
-            docs.where(F.col("lang").isNotNull() & _has_letter())
-            .select("lang", F.xxhash64("doc_id", "text").alias("draw"), text_bytes().alias("content"))
-            .selectExpr("string(lang)", "draw", f"{excerpt} AS excerpt")
+        labelled = docs.where("lang IS NOT NULL").select(
+            F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("draw"), "text"
+        )
+        counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows)
+        start = F.pmod("draw", F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(1))) + 1
+        sample = (
+            labelled.join(F.broadcast(counts), "lang")
+            .withColumn("place", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+            .where((F.col("place") <= rows_per_language) & _has_letter())
+            .select("lang", "place", F.substring(text_bytes(), start.cast("int"), _EXCERPT_BYTES).alias("excerpt"))
+            .orderBy("place", "lang")
+            .limit(max_rows)
+            .toArrow()
         )
-        ranked = top_k_per_group(labelled, ["lang"], ["draw"], rows_per_language, "place")
-        sample = ranked.orderBy("place", "lang").limit(max_rows).toArrow()
         languages, targets = np.unique(sample["lang"].to_pylist(), return_inverse=True)
         random = np.random.default_rng(seed)
         parameters = _initial_parameters(len(languages), random)
@@ -153,7 +159,9 @@ def _gradients(parameters: Parameters, windows: np.ndarray, targets: np.ndarray)
     }
 
 
-def _train(parameters: Parameters, texts: pa.Array, targets: np.ndarray, steps: int, random: np.random.Generator) -> None:
+def _train(
+    parameters: Parameters, texts: pa.Array, targets: np.ndarray, steps: int, random: np.random.Generator
+) -> None:
     """Half of the windows are cut short at random, which teaches the network texts of a few words."""
     windows, weights, offsets = _cut_into_windows(texts)
     window_targets = targets[ragged.owners(offsets)]
