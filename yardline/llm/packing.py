@@ -30,15 +30,15 @@ def pack(items: DataFrame, capacity: int = 2048, pool_size: int = 4096) -> DataF
     A null source or cluster conflicts with nothing. A row with no tokens or a null count has no piece.
     Repeated rows are each placed. Ties are broken by hash, so the result does not depend on partitioning.
     """
-    pieces = (
-        items.where("n_tokens > 0")
-        .selectExpr("doc_id", "source", "cluster", "bigint(n_tokens) AS n_tokens")
-        .withColumn("token_start", F.expr(f"explode(sequence(0L, n_tokens - 1, {capacity}L))"))
-        .withColumn("n_tokens", F.expr(f"least(n_tokens - token_start, {capacity}L)"))
-        .select(*_PIECE_COLUMNS)
-    )
     with Staging(items.sparkSession) as work:
-        dealt = with_rank(work.store(pieces), [F.xxhash64(*_PIECE_COLUMNS), *_PIECE_COLUMNS], "rank")
+        pieces = (
+            work.store(items.selectExpr("doc_id", "source", "cluster", "bigint(n_tokens) AS n_tokens"))
+            .where("n_tokens > 0")
+            .withColumn("token_start", F.expr(f"explode(sequence(0L, n_tokens - 1, {capacity}L))"))
+            .withColumn("n_tokens", F.expr(f"least(n_tokens - token_start, {capacity}L)"))
+            .select(*_PIECE_COLUMNS)
+        )
+        dealt = with_rank(pieces, [F.xxhash64(*_PIECE_COLUMNS), *_PIECE_COLUMNS], "rank")
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("n_tokens", "descending"), ("rank", "ascending")]).select(_PIECE_COLUMNS)
@@ -51,7 +51,9 @@ def pack(items: DataFrame, capacity: int = 2048, pool_size: int = 4096) -> DataF
     return pools.applyInArrow(pack_pool, schema)
 
 
-def best_fit(sizes: Sequence[int], sources: Sequence[int], clusters: Sequence[int], capacity: int) -> list[tuple[int, int]]:
+def best_fit(
+    sizes: Sequence[int], sources: Sequence[int], clusters: Sequence[int], capacity: int
+) -> list[tuple[int, int]]:
     """Each item's bin and offset, given the bit of its source and of its cluster.
 
     Open bins are kept in order of the room that they have left. The search starts at the tightest

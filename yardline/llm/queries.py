@@ -118,10 +118,8 @@ def fit_toxicity(docs: DataFrame, sf_dir: str) -> ToxicityModel:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack by BPE token counts. Texts that are equal but for white space form a duplicate cluster."""
-    n_tokens = BytePairEncoder(_tokenizer_file(RANK_FILE)).count()
-    items = docs.select("doc_id", "source", F.xxhash64(normalized_text()).alias("cluster"), n_tokens.alias("n_tokens"))
-    with Staging(docs.sparkSession) as work:
-        return pack(work.store(items))
+    n_tokens = BytePairEncoder(_tokenizer_file(RANK_FILE)).count().alias("n_tokens")
+    return pack(docs.select("doc_id", "source", F.xxhash64(normalized_text()).alias("cluster"), n_tokens))
 
 
 def _read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
