@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from tests.support import data_dir
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = "content count key row label score kept digest fingerprint n_tokens cluster rank slot ids spans".split()
+CLASHING_COLUMNS = "content count key row label score kept digest fingerprint n_tokens cluster rank ids spans".split()
 
 
 def prose(seed: int, words: int, letters: str = "aeiouéßbdklmnrst") -> str:
@@ -54,7 +54,8 @@ def write_corpus(folder: Path, texts: list[tuple], labels: list[tuple] = (), **c
     }
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     pq.write_table(pa.table(documents), folder / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet")
+    records = [dict(zip(schema.names, row)) for row in labels]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "labels.parquet")
     return str(folder)
 
 

@@ -18,7 +18,8 @@ def test_a_reopened_index_reads_only_new_files_and_lets_a_late_smaller_id_win(sp
     inbox, schema = tmp_path / "inbox", "doc_id LONG, text STRING"
     inbox.mkdir()
     for number, delivery in enumerate([{5: "a b", 6: "c"}, {2: "a \t b", 7: " a b", 8: "c"}]):
-        pq.write_table(pa.table({"doc_id": list(delivery), "text": list(delivery.values())}), inbox / f"{number}.parquet")
+        rows = pa.table({"doc_id": list(delivery), "text": list(delivery.values())})
+        pq.write_table(rows, inbox / f"{number}.parquet")
         index = DigestIndex(spark, str(tmp_path / "index"))
         index.add(spark.readStream.schema(schema).parquet(str(inbox)))
     verdicts = rows_of(index.verdicts(spark.read.parquet(str(inbox))), "doc_id", "keep_id", "group_size", "kept")

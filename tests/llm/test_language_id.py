@@ -21,7 +21,8 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, odd_corpus,
     found = queries.language_id(spark, odd_corpus).collect()
     expected = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in texts_in(odd_corpus)]
     assert Counter((row.doc_id, row.lang_pred == "und") for row in found) == Counter(expected)
-    assert all(row.lang_pred in ("aa", "bb", "und") and 0 <= row.score <= 1 and row.held_out is not None for row in found)
+    assert all(row.lang_pred in ("aa", "bb", "und") and 0 <= row.score <= 1 for row in found)
+    assert {row.held_out for row in found} == {True, False}
     assert queries.language_id(spark, empty_corpus).collect() == []
 
 

@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpora import prose, write_corpus
-from tests.support import rows_of
+from tests.support import files_in, rows_of
 from yardline.llm.queries import read_documents
 from yardline.llm.staging import Staging
 from yardline.operators import joins
@@ -23,7 +23,8 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     # The insult is made up for the test.
     texts = {n: f"{prose(n, 20)} {'grobnik' * (n < 20)} {prose(-n - 1000, 20)}" for n in range(200)}
     long, passage = prose(300, 3000), prose(301, 70)
-    texts |= {200: long, 201: long.replace(" ", "\n"), 202: f"{long} more", 203: f"1<{passage}>2", 204: f"3[{passage}]4"}
+    texts |= {200: long, 201: long.replace(" ", "\n"), 202: f"{long} more"}
+    texts |= {203: f"{prose(302, 70)}<{passage}>", 204: f"[{passage}]{prose(303, 70)}"}
     texts |= dict.fromkeys(range(205, 305), texts[50])
     rows = random.Random(1).sample(list(texts.items()), len(texts))
     folder = write_corpus(tmp_path, rows, [(n, 1, int(n < 20)) for n in range(200)])
@@ -34,7 +35,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     assert harmless == {n: texts[n] for n in range(20, 305)}
     assert distinct == {n: texts[n] for n in range(20, 205) if n != 201}
     assert unlike == {n: text for n, text in distinct.items() if n != 202}
-    assert cut == unlike | {203: "1<>2", 204: "3[]4"}
+    assert cut == {n: text.replace(passage, "") for n, text in unlike.items()}
     assert {row.doc_id for row in packed.collect()} == set(cut)
 
 
@@ -48,5 +49,8 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, odd_corpu
     assert cut == list(dict.fromkeys(packed)) == [None, -(2**63), 0, *range(3, 9), 11]
 
 
-def test_an_empty_corpus_gives_an_empty_packing(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).select("doc_id", "bin_id").collect() == []
+def test_an_empty_corpus_gives_an_empty_packing_and_a_rerun_repeats_no_stage(spark, empty_corpus, tmp_path):
+    assert corpus_pipeline.run(spark, empty_corpus, str(tmp_path)).select("doc_id", "bin_id").collect() == []
+    written = files_in(tmp_path)
+    corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
+    assert files_in(tmp_path) == written

@@ -30,11 +30,13 @@ def network():
 
 def test_a_masked_token_has_a_proper_distribution_that_depends_on_both_sides(network):
     def distribution(left, right):
-        padded, places = network.pad(np.array([[left, token, right] for token in range(208)]).ravel(), np.arange(209) * 3)
+        texts = np.array([[left, token, right] for token in range(208)])
+        padded, places = network.pad(texts.ravel(), np.arange(209) * 3)
         return np.exp(network.log_probabilities(padded, places[1::3]))
 
     assert distribution(1, 2).sum() == pytest.approx(1)
-    assert not np.allclose(distribution(1, 2), distribution(3, 2)) and not np.allclose(distribution(1, 2), distribution(1, 3))
+    assert not np.allclose(distribution(1, 2), distribution(3, 2))
+    assert not np.allclose(distribution(1, 2), distribution(1, 3))
 
 
 def test_gradients_equal_finite_differences(network):
@@ -73,6 +75,7 @@ def test_averaged_shards_learn_word_order_in_any_layout(documents):
 
 def test_the_query_scores_every_token_of_every_row(spark, corpus):
     found = queries.lm_scoring(spark, corpus).collect()
-    assert Counter(row[:2] for row in found) == Counter((doc_id, len(tokens_of(text))) for doc_id, text in texts_in(corpus))
+    expected = [(doc_id, len(tokens_of(text))) for doc_id, text in texts_in(corpus)]
+    assert Counter(row[:2] for row in found) == Counter(expected)
     for _, n_tokens, log_likelihood, perplexity in found:
         assert -math.inf < log_likelihood < 0 < perplexity if n_tokens else (log_likelihood, perplexity) == (0, None)

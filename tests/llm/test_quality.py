@@ -25,7 +25,8 @@ def base_counts(text):
 
 def test_the_querys_counts_equal_brute_force(spark, corpus):
     found = queries.quality_rules(spark, corpus).collect()
-    assert Counter(row[:7] for row in found) == Counter((doc_id, *base_counts(text)) for doc_id, text in texts_in(corpus))
+    expected = [(doc_id, *base_counts(text)) for doc_id, text in texts_in(corpus)]
+    assert Counter(row[:7] for row in found) == Counter(expected)
     assert all(row.kept == (not row.base_failed and row.rule is None) for row in found)
 
 

@@ -49,7 +49,8 @@ def test_crowded_anchors_and_many_spilling_shards_change_nothing(documents):
 def test_removal_keeps_whole_characters_and_drops_only_emptied_documents(frame):
     shared = prose(6, 60)
     texts = [f"aé{shared}ñb", f"c©{shared}üd", f"\n{shared} ", None, " ", "untouched"]
-    docs = frame("doc_id LONG, text STRING, n_chars INT, spans INT", *((n, text, -1, n) for n, text in enumerate(texts)))
+    rows = [(number, text, -1, number) for number, text in enumerate(texts)]
+    docs = frame("doc_id LONG, text STRING, n_chars INT, spans INT", *rows)
     cleaned = RepeatFinder().remove(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert rows_of(cleaned) == [(0, "ab", 2, 0), (1, "cd", 2, 1), (3, None, -1, 3), (4, " ", -1, 4), (5, "untouched", -1, 5)]
+    assert rows_of(cleaned) == [(0, "ab", 2, 0), (1, "cd", 2, 1), *rows[3:]]

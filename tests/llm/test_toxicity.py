@@ -28,7 +28,8 @@ def distance(term, word):
 
 def test_the_automaton_finds_the_nearest_term_of_every_short_word():
     terms = [Term("ab"), Term("abéa"), Term("abéab"), Term("babababab"), Term("ééb", True), Term("aabbaa", True)]
-    words = ["".join(letters) for size in range(9) for letters in product("abé", repeat=size)] + ["xbéa", "ééb😀", "😀" * 9]
+    words = ["".join(letters) for size in range(9) for letters in product("abé", repeat=size)]
+    words += ["xbéa", "ééb😀", "😀" * 9]
 
     def nearest(word):
         near = ((edits, index) for index, term in enumerate(terms) if (edits := distance(term, word)) <= term.max_edits)
@@ -55,7 +56,7 @@ def model(documents, frame):
 
 
 def test_terms_and_stems_are_learned_but_not_the_other_words_of_a_copied_text(model):
-    assert set(model.terms) == {Term("grobnik"), Term("snarfwhistle"), Term("plonk"), Term("vex", True), Term("zorblax")}
+    assert set(model.terms) == {*map(Term, ["grobnik", "snarfwhistle", "plonk", "zorblax"]), Term("vex", is_stem=True)}
 
 
 def test_misspellings_count_while_quotations_and_ordinary_words_do_not(model, documents):
@@ -79,8 +80,8 @@ def test_misspellings_count_while_quotations_and_ordinary_words_do_not(model, do
 
 
 def test_held_out_labels_are_predicted(spark):
-    folder = data_dir("sf0.1")
-    found = queries.toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
+    found = queries.toxicity(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id")
     rejected = found.toPandas().groupby("toxic").predicted.mean()
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 

@@ -31,7 +31,8 @@ def encoder(rank_file):
 
 @pytest.fixture(scope="module")
 def library(rank_file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -52,11 +53,12 @@ def test_each_key_gives_an_unrelated_order_even_on_a_huge_range():
 
 def test_encoding_by_distinct_words_equals_the_library(documents, encoder, library):
     chance = random.Random(1)
-    parts = [*"   \n\t\x1c\x85\xa0  　'sàß9😀.", "the", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\t\x1c\x85\xa0\u2003\u2028\u3000'sàß9😀.", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 20))) for _ in range(4000)]
     found = rows_of(documents(texts).select("doc_id", encoder.ids(), encoder.count()))
     expected = [[*library.encode_ordinary(text), encoder.end_id] for text in texts]
-    assert [(np.frombuffer(ids, "<u2").tolist(), count) for _, ids, count in found] == [(ids, len(ids)) for ids in expected]
+    assert [np.frombuffer(ids, "<u2").tolist() for _, ids, _ in found] == expected
+    assert [count for *_, count in found] == [len(ids) for ids in expected]
 
 
 def test_the_shards_hold_every_document_exactly_once(spark, corpus, encoder, library, tmp_path):
@@ -69,8 +71,9 @@ def test_the_shards_hold_every_document_exactly_once(spark, corpus, encoder, lib
     assert [(row.shard, row.byte_offset // 200) for row in index] == [divmod(slot, 300) for slot in range(len(index))]
     slots = reader.layout.permutation.forward(np.arange(len(index)))
     stream = np.array([token for slot in slots for token in sequences[slot][: index[slot].n_tokens]], int)
-    texts = [library.decode(ids[:-1].tolist()) for ids in np.split(stream, np.flatnonzero(stream == encoder.end_id) + 1)]
-    assert Counter(texts[:-1]) == Counter(text or "" for _, text in texts_in(corpus))
+    ends = np.flatnonzero(stream == encoder.end_id) + 1
+    texts = [library.decode(ids[:-1].tolist()) for ids in np.split(stream, ends)[:-1]]
+    assert Counter(texts) == Counter(text or "" for _, text in texts_in(corpus))
     assert np.array_equal(list(reader.sequences(first_slot=450)), sequences[450:])
 
 
@@ -86,6 +89,6 @@ def test_files_depend_on_the_key_and_not_on_partitioning(documents, encoder, tmp
 
 
 def test_the_query_indexes_all_tokens(spark, odd_corpus, library):
-    index = queries.token_shards(spark, odd_corpus).collect()
-    assert sum(row.n_tokens for row in index) == sum(len(library.encode(text or "")) + 1 for _, text in texts_in(odd_corpus))
-    assert {doc_id for row in index for doc_id in row.doc_ids} == {doc_id for doc_id, _ in texts_in(odd_corpus)}
+    index, rows = queries.token_shards(spark, odd_corpus).collect(), texts_in(odd_corpus)
+    assert sum(row.n_tokens for row in index) == sum(len(library.encode(text or "")) + 1 for _, text in rows)
+    assert {doc_id for row in index for doc_id in row.doc_ids} == {doc_id for doc_id, _ in rows}

@@ -94,11 +94,11 @@ class DigestIndex:
             return Staging(self._spark).store(checked.selectExpr(*columns))
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        writer.option("checkpointLocation", str(self._root / name)).trigger(availableNow=True).start().awaitTermination()
+        writer.trigger(availableNow=True).start(checkpointLocation=str(self._root / name)).awaitTermination()
 
 
 def _check_bytes(hits: DataFrame, docs: DataFrame, work: Staging) -> DataFrame:
-    """Compare every hit's bytes with its keeper's. Hits that differ have collided, and are grouped by their own bytes."""
+    """Compare every hit's bytes with its keeper's. Hits that differ have collided, and are grouped anew."""
     texts = docs.select(row_key().alias("locator"), "text")
     fetched = work.store(
         texts.join(work.store(hits.distinct()), "locator").select(*hits.columns, normalized_text().alias("content"))

@@ -108,9 +108,10 @@ class _Trie:
         """Add what can be reached without reading: by deleting a term's letters, or past the end of a stem."""
         pending = list(reached)
         for node in pending:
-            pending += [child for child in self.children[node].values() if self._offer(reached, child, reached[node] + 1)]
+            edits = reached[node]
+            pending += [child for child in self.children[node].values() if self._offer(reached, child, edits + 1)]
             if node in self._open_ends:
-                self._offer(reached, self._open_ends[node], reached[node])
+                self._offer(reached, self._open_ends[node], edits)
         return frozenset(reached.items())
 
     def best_match(self, state: State) -> tuple[int, int]:

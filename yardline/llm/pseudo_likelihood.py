@@ -55,7 +55,8 @@ class Vocabulary:
             byte_counts[byte] = count
         counts = {bytes(token): count for _, token, count in rows[256:]}
         unknown = byte_counts[_WORD_END] - sum(counts.values())
-        return cls(list(counts), np.array([unknown, *counts.values()]), np.log((byte_counts + 1) / (byte_counts + 1).sum()))
+        byte_shares = (byte_counts + 1) / (byte_counts + 1).sum()
+        return cls(list(counts), np.array([unknown, *counts.values()]), np.log(byte_shares))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the token ``ids`` as binary, and the log-probability of the ``spelling`` of the unknown ones."""
@@ -66,7 +67,8 @@ class Vocabulary:
         words = _tokenize(texts)
         ids = pc.index_in(words.distinct, pa.array(self.tokens, pa.binary())).fill_null(-1).to_numpy() + 1
         data, offsets = ragged.flat_bytes(words.distinct)
-        spelled = ragged.sums(self.byte_log_probabilities[data], offsets, float) + self.byte_log_probabilities[_WORD_END]
+        spelled = ragged.sums(self.byte_log_probabilities[data], offsets, float)
+        spelled += self.byte_log_probabilities[_WORD_END]
         return {
             "ids": ragged.binary_array(ids.astype(_ID_TYPE)[words.codes], words.offsets),
             "spelling": ragged.sums(np.where(ids == 0, spelled, 0)[words.codes], words.offsets, float),
@@ -95,7 +97,7 @@ class Training:
         """Train on stored output of ``vocabulary.encode``. Repeated rows count once."""
         network = WindowNetwork.from_counts(vocabulary.counts, self.radius, self.hidden_size, self.seed)
         shards = max(math.ceil(vocabulary.counts.sum() / self.rounds / self.shard_tokens), 1)
-        drawn = encoded.where(F.length("ids") > 0).select(F.xxhash64(F.lit(self.seed), "doc_id", "ids").alias("draw"), "ids")
+        drawn = encoded.where("length(ids) > 0").selectExpr(f"xxhash64({self.seed}, doc_id, ids) AS draw", "ids")
         for turn in range(self.rounds):
             rows = drawn.where(F.pmod("draw", F.lit(self.rounds)) == turn).distinct()
             by_shard = rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards))).groupBy("shard")

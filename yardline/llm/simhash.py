@@ -97,9 +97,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, work: Staging, crowd:
         crowded = pairs.where(is_crowded)
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, links)
-        sides = crowded.selectExpr(
-            "family", "xxhash64(family, smaller, larger) AS cell", "explode(array_distinct(array(smaller, larger))) AS value"
-        )
+        both_values = "explode(array_distinct(array(smaller, larger))) AS value"
+        sides = crowded.selectExpr("family", "xxhash64(family, smaller, larger) AS cell", both_values)
         cells = members_of(sides).select("fingerprint", "cell", "rest")
 
 
@@ -128,8 +127,8 @@ def _neighbouring_groups(groups: DataFrame, width: int) -> DataFrame:
         "variant | shiftleft(bigint(ones >= zeros), wildcard) AS larger",
         "least(zeros, ones) AS smaller_count",
     )
-    equal = groups.where("count > 1").selectExpr("family", "value AS smaller", "value AS larger", "count AS smaller_count")
-    return one_bit_apart.unionByName(equal)
+    equal = groups.selectExpr("family", "value AS smaller", "value AS larger", "count AS smaller_count")
+    return one_bit_apart.unionByName(equal.where("smaller_count > 1"))
 
 
 def _spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

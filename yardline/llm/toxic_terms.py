@@ -28,6 +28,8 @@ _MIN_ENDINGS = 3
 # A term must be this many times as frequent in toxic documents as in the others.
 _MIN_LIFT = 4
 
+_USE_COLUMNS = ["word", "before", "after", "toxic", "count"]
+
 
 def tokenize(texts: pa.Array) -> ragged.Words:
     """Words in lower case without marks at their edges, and each double quotation mark as a word."""
@@ -43,7 +45,7 @@ def learn_terms(sample: DataFrame, max_terms: int, work: Staging) -> dict[Term,
     the innocent words of a toxic document do not become terms just because it was copied many times.
     """
     uses = sample.select("content", "label").mapInArrow(
-        _uses, "word STRING, toxic BOOLEAN, before STRING, after STRING, count LONG"
+        _uses, "word STRING, before STRING, after STRING, toxic BOOLEAN, count LONG"
     )
     words = work.store(
         uses.groupBy("word", "toxic", "before")
@@ -106,20 +108,14 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts = np.unique(rows * len(words.distinct) + words.codes, return_index=True)[1]
             is_toxic = batch["label"][part].to_numpy()[rows[firsts]] > 0
             toxic, counts = firsts[is_toxic], np.bincount(words.codes[firsts[~is_toxic]])
+            neighbours = (_words_at(words, rows[toxic], toxic + step) for step in (0, -1, 1))
+            yield pa.record_batch([*neighbours, pa.repeat(True, len(toxic)), np.ones_like(toxic)], _USE_COLUMNS)
             clean = np.flatnonzero(counts)
-            neighbours = {
-                name: words.distinct.take(words.codes.take(toxic + step, mode="clip"))
-                for name, step in (("before", -1), ("after", 1))
-            }
-            at_edge = {"before": toxic == words.offsets[rows[toxic]], "after": toxic + 1 == words.offsets[rows[toxic] + 1]}
-            yield pa.record_batch(
-                {
-                    "word": words.distinct.take(np.concatenate((words.codes[toxic], clean))),
-                    "toxic": np.arange(len(toxic) + len(clean)) < len(toxic),
-                    **{
-                        name: pa.concat_arrays([pc.if_else(at_edge[name], "", side), pa.nulls(len(clean), pa.string())])
-                        for name, side in neighbours.items()
-                    },
-                    "count": np.concatenate((np.ones_like(toxic), counts[clean])),
-                }
-            )
+            unplaced = words.distinct.take(clean), *[pa.nulls(len(clean), pa.string())] * 2
+            yield pa.record_batch([*unplaced, pa.repeat(False, len(clean)), counts[clean]], _USE_COLUMNS)
+
+
+def _words_at(words: ragged.Words, rows: np.ndarray, places: np.ndarray) -> pa.Array:
+    """The empty string for a place outside its row's text."""
+    is_inside = (words.offsets[rows] <= places) & (places < words.offsets[rows + 1])
+    return pc.if_else(is_inside, words.distinct.take(words.codes.take(places, mode="clip")), "")

@@ -138,8 +138,10 @@ class ShardReader:
 def _token_stream(docs: DataFrame, encoder: BytePairEncoder, key: str, work: Staging) -> tuple[DataFrame, int]:
     """Each document's ``tokens`` with their ``start`` and ``size`` in the stream, and the stream's length."""
     draw = F.xxhash64(F.lit(key), F.col("doc_id").cast("long"), text_bytes())
-    encoded = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), encoder.ids().alias("tokens")).selectExpr(
-        "*", f"shiftright(draw, {64 - _SECTION_BITS}) AS section", f"length(tokens) DIV {encoder.dtype.itemsize} AS size"
+    encoded = (
+        docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), encoder.ids().alias("tokens"))
+        .withColumn("section", F.shiftright("draw", 64 - _SECTION_BITS))
+        .withColumn("size", F.expr(f"length(tokens) DIV {encoder.dtype.itemsize}"))
     )
     stop = "sum(size) OVER (PARTITION BY section ORDER BY draw, doc_id ROWS UNBOUNDED PRECEDING)"
     placed = work.store(encoded.selectExpr("doc_id", "tokens", "size", "section", f"{stop} - size AS start"))

@@ -71,7 +71,8 @@ class WindowNetwork:
         result |= {name: np.zeros_like(weights[name]) for name in ("members", "member_bias")}
         hidden_error = error @ weights["classes"].T
         for group, rows in _rows_by_shared_class(classes):
-            error = softmax_error(hidden[rows] @ weights["members"][group] + weights["member_bias"][group], members[rows])
+            logits = hidden[rows] @ weights["members"][group] + weights["member_bias"][group]
+            error = softmax_error(logits, members[rows])
             result["members"][group], result["member_bias"][group] = hidden[rows].T @ error, error.sum(axis=0)
             hidden_error[rows] += error @ weights["members"][group].T
         hidden_error *= hidden > 0
