@@ -48,7 +48,7 @@ def test_validation_names_each_absent_column_and_still_gives_every_rule(spark, r
 
     queries = landing.validate_base_sources, landing.validate_prospect_sources
     assert list(run_together(spark, {query: partial(rule_count, query) for query in queries}).values()) == [10, 14]
-    assert set(caplog.messages) == {f"{table} lacks the required columns {column}." for table, column in dropped.items()}
+    assert set(caplog.messages) == {f"{table} lacks the required columns {name}." for table, name in dropped.items()}
 
 
 def test_the_panel_does_without_snap_shares_if_their_key_is_absent(spark, league, rewritten, caplog):
@@ -71,10 +71,15 @@ def test_files_may_disagree_on_a_columns_type(spark, league, rewritten):
     assert_same_table(landing.load_draft_picks(spark, folder), run_sql(landing_sql.DRAFT_PICKS, league))
 
 
-@pytest.mark.parametrize("cut", [without("game_type"), lambda table: [table[:900].drop_columns("game_type"), table[900:]]])
+def partly_without_game_type(table):
+    return [table[:900].drop_columns("game_type"), table[900:]]
+
+
+@pytest.mark.parametrize("cut", [without("game_type"), partly_without_game_type])
 def test_stream_and_batch_both_count_all_reports_of_a_file_without_game_types(spark, league, rewritten, tmp_path, cut):
     folder = rewritten(injury_reports=cut)
     source = stream_raw(spark, f"{folder}/injury_reports.parquet", "injury_reports", files_per_batch=1)
     batch = landing.load_injury_seasons(spark, folder).toArrow()
     assert_same_table(streams.injury_seasons(source, str(tmp_path)).catch_up(), batch)
-    assert sum(batch["games_missed"].to_pylist()) > sum(run_sql(landing_sql.INJURY_SEASONS, league)["games_missed"].to_pylist())
+    regular_season_only = run_sql(landing_sql.INJURY_SEASONS, league)
+    assert sum(batch["games_missed"].to_pylist()) > sum(regular_season_only["games_missed"].to_pylist())

@@ -73,7 +73,8 @@ def test_a_college_year_without_records_is_tried_again_and_never_replaces_a_good
     limited = altered(landing.raw, college_payloads={"http_status": "IF(college_season = 2020, 429, http_status)"})
     outage = Landing(limited(spark, league), landing.workspace)
     assert 2020 not in seasons_in(outage.college_features(), "college_season")
-    kept = files_in(tmp_path / "seasons/college_seasons") | files_in(tmp_path / "seasons/college_features/draft_season=2020")
+    kept = files_in(tmp_path / "seasons/college_seasons")
+    kept |= files_in(tmp_path / "seasons/college_features/draft_season=2020")
     expected = run_sql(landing_sql.COLLEGE_FEATURES, league)
     assert_same_table(landing.college_features(), expected)
     assert kept.items() <= files_in(tmp_path).items()
@@ -190,7 +191,8 @@ def test_a_stopped_run_resumes_and_feeds_the_later_jobs(command, league, workspa
     landed = files_in(tmp_path / "snapshots") | files_in(tmp_path / "seasons/college_features")
     assert {row.change for row in command("refresh", "--input", league).collect()} == {"same"}
     assert landed.items() <= files_in(tmp_path).items()
-    assert_same_table(command("class-board", "2025", "--input", league), run_sql(modelling_sql.DRAFT_CLASS_BOARD, league))
+    board = command("class-board", "2025", "--input", league)
+    assert_same_table(board, run_sql(modelling_sql.DRAFT_CLASS_BOARD, league))
 
     assert command("validate", "--input", league).count() == 24
     assert_same_table(command("board"), run_sql(modelling_sql.DRAFT_BOARD, league))

@@ -180,7 +180,7 @@ def test_the_modelling_report_follows_from_the_winners_ranking(results):
         "position_rank": (ranking.groupby("position").cumcount() + 1).where(lambda place: place <= 10),
         "rookie_rank": ranking.is_rookie.cumsum().where(lambda place: (place <= 15) & (ranking.is_rookie == 1)),
         "error_rank": misses.rank(method="first", ascending=False).where(lambda place: place <= 15),
-        "position_correlation": ranking.position.map(actual.groupby(ranking.position).corr(ranking.predicted_dynasty_value)),
+        "position_correlation": ranking.position.map(actual.groupby(ranking.position).corr(actual + ranking.error)),
         "cohort_mae": misses.groupby(ranking.is_rookie).transform("mean"),
         "cohort_rmse": squares**0.5,
         "cohort_r2": 1 - squares / actual.groupby(ranking.is_rookie).transform("var", ddof=0),

@@ -67,7 +67,9 @@ def _salted_join(
         .limit(slices)
         .groupBy("_key_hash")
         .agg(F.sum("count").alias("count"))
-        .selectExpr("_key_hash", f"ceil(count * {slices} / sum(count) OVER ()) AS _salts")
+        .selectExpr("collect_list(struct(_key_hash, count)) AS frequent", "sum(count) AS total")
+        .selectExpr("inline(frequent)", "total")
+        .selectExpr("_key_hash", f"ceil(count * {slices} / total) AS _salts")
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

@@ -67,7 +67,8 @@ LABEL_CHANGES = f"""
 WITH earlier AS ({_LABELS_OF.format(panel=f"FROM ({EXPLORATION_PANEL}) WHERE season <= 2024")})
 SELECT player_id, season, previous.dynasty_value AS previous_dynasty_value, final.dynasty_value,
        CASE WHEN previous.dynasty_value IS NULL THEN 'added'
-            WHEN abs(final.dynasty_value - previous.dynasty_value) > 0.000001 THEN 'relabelled' ELSE 'same' END AS change
+            WHEN abs(final.dynasty_value - previous.dynasty_value) > 0.000001 THEN 'relabelled'
+            ELSE 'same' END AS change
 FROM ({FUTURE_VALUE_LABELS}) final LEFT JOIN (FROM earlier WHERE has_next_season) previous USING (player_id, season)
 WHERE final.has_next_season AND final.dynasty_value IS NOT NULL
 """

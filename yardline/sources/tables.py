@@ -69,10 +69,13 @@ class NamedTables:
         if self._database is None:
             return
         full_name, folder = f"`{self._database}`.`{name}`", str(self._table(name).folder())
+        catalog = self._spark.catalog
         if self._registered.get(name) == folder:
-            self._spark.catalog.refreshTable(full_name)
+            catalog.refreshTable(full_name)
             return
         self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._database, str(self._root)])
-        self._spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        self._spark.catalog.createTable(full_name, folder, "parquet")
+        # Dropping any other kind of table would delete its files. With one in the way, the next step fails.
+        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType == "EXTERNAL":
+            self._spark.sql(f"DROP TABLE {full_name}")
+        catalog.createTable(full_name, folder, "parquet")
         self._registered[name] = folder

@@ -33,12 +33,16 @@ class Workspace:
 
     def snapshot(self, name: str, rows: DataFrame, force: bool = False) -> DataFrame:
         """A stored table without seasons; the rows are computed only if it is absent, unfinished or forced."""
-        table = ReplaceableTable(self.root / "snapshots" / name)
+        table = self._snapshot(name)
         return table.read() if table.exists() and not force else table.replace(rows)
 
+    def has_snapshot(self, name: str) -> bool:
+        """Whether the snapshot is completely stored."""
+        return self._snapshot(name).exists()
+
     def read_snapshot(self, name: str) -> DataFrame:
         """A snapshot that a load has stored."""
-        return ReplaceableTable(self.root / "snapshots" / name).read()
+        return self._snapshot(name).read()
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Replace a report table and return it as read back."""
@@ -55,3 +59,6 @@ class Workspace:
     def model_path(self, name: str) -> str:
         """Where a fitted model is saved."""
         return str(self.root / "models" / name)
+
+    def _snapshot(self, name: str) -> ReplaceableTable:
+        return ReplaceableTable(self.root / "snapshots" / name)
