@@ -6,13 +6,16 @@ the columns that they were given, whatever those are called, and an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardline.llm.exact_dedup import drop_copies
 from yardline.llm.queries import fit_toxicity, pack_documents, read_documents
 from yardline.llm.repeated_spans import RepeatFinder
 from yardline.llm.simhash import drop_near_duplicates
-from yardline.llm.staging import Staging
+from yardline.session import build_session
+from yardline.sources.workspace import Workspace
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the packing."""
-    docs, staging = read_documents(spark, sf_dir), Staging(spark)
-    for _, stage in STAGES:
-        docs = staging.store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the packing.
+
+    With an ``output`` folder every stage's result stays there as a snapshot, and a run that was
+    stopped continues after its last finished stage. Otherwise results last as long as the application.
+    """
+    docs, workspace = read_documents(spark, sf_dir), Workspace(spark, output) if output else Workspace.fresh(spark)
+    for name, stage in STAGES:
+        if not workspace.has_snapshot(name):
+            workspace.snapshot(name, stage(spark, docs, sf_dir))
+        docs = workspace.read_snapshot(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show the size of its result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the result of every stage")
+    options = parser.parse_args()
+    with build_session() as spark:
+        totals = "count(DISTINCT doc_id) AS documents", "count(DISTINCT bin_id) AS bins", "sum(n_tokens) AS tokens"
+        run(spark, options.input, options.output).selectExpr(*totals).show()
+
+
+if __name__ == "__main__":
+    main()
