@@ -52,7 +52,7 @@ class RepeatFinder:
     """
 
     length: int = 200
-    shard_bytes: int = 8 * 2**20
+    shard_bytes: int = 2 * 2**20
     block: int = DEFAULT_BLOCK
     crowd: int = 256
 
@@ -147,15 +147,14 @@ class RepeatFinder:
         )
 
     def _sort_shards(self, pieces: DataFrame, size: int) -> DataFrame:
-        shards = max(math.ceil(size / self.shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
-        return (
-            pieces.repartition(shards, "home")
-            .select("text_id", "copies", "content")
-            .mapInArrow(
-                partial(_repeats_in_shard, length=self.length, block=self.block),
-                "text_id LONG, ranges ARRAY<STRUCT<start: LONG, stop: LONG>>",
-            )
-        )
+        """A task sorts its shards one after the other, so it needs spill space for only one."""
+
+        def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _repeats_in_shard(batches, self.length, self.block)
+
+        shard = F.pmod("home", F.lit(size // self.shard_bytes + 1)).alias("shard")
+        shards = pieces.select(shard, "text_id", "copies", "content").groupBy("shard")
+        return shards.applyInArrow(sort, "text_id LONG, ranges ARRAY<STRUCT<start: LONG, stop: LONG>>")
 
 
 def _between_spans(whole_characters: bool) -> Column:
@@ -250,7 +249,7 @@ def _join_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of all pieces of a task, and give each piece the ranges that its repeated windows cover."""
+    """Sort the suffixes of all pieces of a shard, and give each piece the ranges that its repeated windows cover."""
     text, pieces = _spool_shard(batches, block)
     repeats = spill.zeros(len(text), bool, block)
     last_position = 0
