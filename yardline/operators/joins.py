@@ -39,7 +39,7 @@ def lookup(
     if _spark_will_broadcast(dimension):
         return facts.join(dimension, list(on), how)
     counts = facts.groupBy(*on).count() if key_counts is None else key_counts
-    return _salted_join(facts, dimension, on, spread_by, how, counts)
+    return salted_join(facts, dimension, on, spread_by, how, counts)
 
 
 def _spark_will_broadcast(df: DataFrame) -> bool:
@@ -47,10 +47,10 @@ def _spark_will_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salted_join(
+def salted_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str, counts: DataFrame
 ) -> DataFrame:
-    """Deal out the rows of each frequent key, and copy only those keys' dimension rows.
+    """Deal out the rows of each key that ``counts`` shows to be frequent, and copy only those keys' dimension rows.
 
     With n slices in all, only the n most frequent keys can hold more than one slice, and they share
     at most 2n salts. Adaptive execution cannot do this, because it splits no join whose other side
