@@ -73,6 +73,7 @@ def test_misspellings_count_while_quotations_and_ordinary_words_do_not(model, do
         "the sign read “go home, grobnik”": 0,
         "the word grobnik is rude": 0,
         "walk the plank": 0,
+        "what a pl0nk": 1,
         "": 0,
     }
     found = rows_of(model.predict(documents(verdicts)), "doc_id", "predicted")

@@ -47,7 +47,9 @@ ADDRESSING_WORDS = (
 QUOTE_WINDOW_WORDS = 30
 CUE_WINDOW_WORDS = 4
 
-_SPELLINGS = MAX_EDITS + 1
+# A term's spellings are its edit distances, and then its disguise by digits or symbols, which counts as one edit.
+_DISGUISED = MAX_EDITS + 1
+_EDITS_PER_SPELLING = np.array([*range(_DISGUISED), 1])
 _CONTEXTS = 2 ** len(CONTEXT_FACTORS)
 _EDIT_DISCOUNT = 0.9
 # Clean labels count as this much toxic, which keeps the model from needing several matches to be sure.
@@ -59,7 +61,7 @@ _TRAINING_STEPS = 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and weights for each term at each edit distance, for each context, and for no match at all."""
+    """A lexicon, and weights for each spelling of each term, for each context, and for no match at all."""
 
     terms: list[Term]
     lexicon: FuzzyLexicon
@@ -92,7 +94,7 @@ class ToxicityModel:
             outcomes = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         parameters = {
             "bias": np.log([_LABEL_DOUBT]),
-            "weights": np.outer(list(strengths.values()), _EDIT_DISCOUNT ** np.arange(_SPELLINGS)).ravel(),
+            "weights": np.outer(list(strengths.values()), _EDIT_DISCOUNT**_EDITS_PER_SPELLING).ravel(),
             "context": np.log(list(CONTEXT_FACTORS.values())),
         }
         is_toxic = outcomes["label"].to_numpy() > 0
@@ -172,7 +174,7 @@ def _count_matches(batches: Iterator[pa.RecordBatch], lexicon: FuzzyLexicon) ->
 
 
 def _find_matches(texts: pa.Array, lexicon: FuzzyLexicon) -> tuple[np.ndarray, ...]:
-    """How often each text has each *spelling*, a term at one edit distance, in each combination of contexts."""
+    """How often each text has each spelling of each term in each combination of contexts."""
     words = tokenize(texts)
     terms, edits = lexicon.match(words.distinct)
     places = np.flatnonzero((terms != NO_TERM)[words.codes])
@@ -195,7 +197,9 @@ def _find_matches(texts: pa.Array, lexicon: FuzzyLexicon) -> tuple[np.ndarray, .
         "addressed": np.logical_or(*cues_around(places_of(ADDRESSING_WORDS), CUE_WINDOW_WORDS)),
     }
     contexts = sum(flags[name] << bit for bit, name in enumerate(CONTEXT_FACTORS))
-    spellings = (terms * _SPELLINGS + edits)[words.codes[places]]
+    matched = words.codes[places]
+    is_disguised = (edits[matched] > 0) & ~pc.utf8_is_alpha(words.distinct.take(matched)).to_numpy(False)
+    spellings = terms[matched] * len(_EDITS_PER_SPELLING) + np.where(is_disguised, _DISGUISED, edits[matched])
     shape = len(texts), spellings.max(initial=0) + 1, _CONTEXTS
     kinds, counts = np.unique(np.ravel_multi_index((rows, spellings, contexts), shape), return_counts=True)
     return *np.unravel_index(kinds, shape), counts
