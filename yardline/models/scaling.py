@@ -108,7 +108,7 @@ def _in_order(statistics: Sequence[Row], features: Sequence[str]) -> Scaling:
     return sorted(scales, key=lambda scale: features.index(scale.feature))
 
 
-def scaler(scaling: Scaling) -> SQLTransformer:
-    """A pipeline stage that adds the standardized columns; saving it saves all its numbers."""
-    columns = "".join(f", {scale.sql} AS `{scale.column}`" for scale in scaling)
+def scaler(scaling: Scaling, kind: str = "double") -> SQLTransformer:
+    """A pipeline stage that adds the standardized columns in a number type; saving it saves all its numbers."""
+    columns = "".join(f", {kind}({scale.sql}) AS `{scale.column}`" for scale in scaling)
     return SQLTransformer(statement=f"SELECT *{columns} FROM __THIS__")

@@ -40,7 +40,7 @@ LEARNING_RATE = 0.05
 BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": LEARNING_RATE / 2, "seed": 42}
 
 # By default trees are fitted on this many partitions, and one more for every so many training rows.
-_BASE_PARTITIONS, _ROWS_PER_PARTITION = 4, 250_000
+_BASE_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
 
 _VECTOR = "feature_vector"
 
@@ -61,6 +61,8 @@ class Trainer:
         self.scaling = learn_scaling(split.part(TRAIN), split.features)
         self.features = [scale.feature for scale in self.scaling]
         self.scaler = scaler(self.scaling)
+        # Single precision hides the last digits of centre and scale, which vary with the order of summing.
+        self._tree_scaler = scaler(self.scaling, "float")
         self._spark = split.rows.sparkSession
         self._columns = [scale.column for scale in self.scaling]
         self._assembler = VectorAssembler(inputCols=self._columns, outputCol=_VECTOR)
@@ -126,7 +128,7 @@ class Trainer:
         return linear_problem(self.scaler.transform(self.split.part(TRAIN)), self._columns, LABEL)
 
     def _vectors(self, part: str) -> DataFrame:
-        scaled = self.scaler.transform(self.split.part(part))
+        scaled = self._tree_scaler.transform(self.split.part(part))
         return self._assembler.transform(scaled).select(*PLAYER_SEASON, LABEL, _VECTOR)
 
     @cached_property
@@ -139,7 +141,7 @@ class Trainer:
         with self._tree_lock:
             rows = self._tree_rows
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTED)
-        return PipelineModel([self.scaler, self._assembler, estimator.fit(rows)])
+        return PipelineModel([self._tree_scaler, self._assembler, estimator.fit(rows)])
 
 
 def _predictor(prediction: str) -> SQLTransformer:
