@@ -81,7 +81,7 @@ class Training:
 
     Documents are dealt by hash into ``rounds``, and within a round into shards of about ``shard_tokens``.
     Each shard masks a share ``mask_rate`` of its tokens and takes ``steps`` steps from the current weights.
-    The shards' weights are averaged in a tree, and only that mean reaches the driver program.
+    The shards' weights are averaged in a tree, and only that mean is collected.
     """
 
     radius: int = 2
