@@ -50,5 +50,5 @@ def test_the_queue_returns_pairs_in_order_through_several_levels_of_merging():
         queue.push(np.column_stack((np.sort(run), -np.sort(run))))
     while queue:
         assert queue.least() == len(popped)
-        popped += queue.pop().tolist()
+        popped += queue.pop(4).tolist()
     assert popped == [[priority, -priority] for priority in range(9000)]

@@ -13,16 +13,23 @@ spill file, so the memory that a sort allocates depends on the block size and no
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
+from yardline.llm import ragged
 from yardline.llm.spill import NO_PRIORITY, DiskQueue, Spool, zeros
 
 DEFAULT_BLOCK = 2**16
 
+_WIDEST_COMPARISON = 64
+# A step that takes a large share of a text induces mostly into itself, which costs more than the queue does.
+_STEPS_PER_SCAN, _SMALLEST_STEP = 64, 2048
+
 
 class Suffixes(NamedTuple):
     """Consecutive suffixes of some order, each with the number of symbols it shares with the one before."""
@@ -39,24 +46,17 @@ def sort_suffixes(text: np.ndarray, alphabet: int, limit: int, block: int = DEFA
     valleys = _valleys(text, block)
     seeds: Iterable[Suffixes] = [Suffixes(np.array([len(text) - 1]), np.zeros(1, np.int64))]
     if len(valleys) > 1:
-        names, name_count = _name_substrings(text, alphabet, valleys, block)
+        names, name_count = _name_substrings(text, valleys, block)
         if name_count == len(names):
             ordered = _by_unique_name(names, block)
         else:
             # Every name stands for two symbols or more.
             ordered = _turned(sort_suffixes(names, name_count, (limit + 1) // 2, block), limit, block)
         seeds = chain(seeds, _as_valleys(ordered, text, valleys, limit))
-    for suffixes, _ in _both_scans(text, alphabet, seeds, limit, block):
-        yield suffixes
-
-
-def _both_scans(
-    text: np.ndarray, alphabet: int, valleys: Iterable[Suffixes], limit: int, block: int
-) -> Iterator[tuple[Suffixes, np.ndarray]]:
-    """Blocks of all suffixes in descending order, each with a mask of the rising ones."""
-    upwards = _Scan(text, alphabet, limit, block, descending=False).run(valleys)
+    upwards = _Scan(text, alphabet, limit, block, descending=False).run(seeds)
     falling = (Suffixes(positions[induced], shared[induced]) for (positions, shared), induced in upwards)
-    return _Scan(text, alphabet, limit, block, descending=True).run(_turned(falling, limit, block))
+    for suffixes, _ in _Scan(text, alphabet, limit, block, descending=True).run(_turned(falling, limit, block)):
+        yield suffixes
 
 
 class _Scan:
@@ -87,7 +87,7 @@ class _Scan:
             yield self._step()
 
     def _step(self) -> tuple[Suffixes, np.ndarray]:
-        tuples = self._queue.pop()
+        tuples = self._queue.pop(min(self._block, max(len(self._text) // _STEPS_PER_SCAN, _SMALLEST_STEP)))
         queued = len(tuples)
         buckets, positions, targets, sources = self._close(tuples)
         shared = np.zeros(len(buckets), np.int64)
@@ -100,8 +100,7 @@ class _Scan:
             buckets, positions, targets, shared, has_induced = (
                 column[order] for column in (buckets, positions, targets, shared, has_induced)
             )
-        if self._limit:
-            self._mend_shared(buckets, positions, shared, is_new)
+        self._mend_shared(buckets, positions, shared, is_new)
         self._induce(positions, targets, shared, has_induced)
         return Suffixes(positions, shared), buckets & 1 == 0
 
@@ -113,14 +112,22 @@ class _Scan:
         bound = self._queue.least() >> self._arrival_bits
         buckets, positions = tuples[:, 0] >> self._arrival_bits, tuples[:, 1] >> self._shared_bits
         targets = self._targets(buckets, positions)
-        generations = [(buckets, positions, targets, np.arange(len(tuples)))]
-        first, total = 0, len(tuples)
-        while total < len(tuples) + 3 * self._block and len(near := np.flatnonzero(targets < bound)):
-            buckets, positions = targets[near], positions[near] - 1
-            targets = self._targets(buckets, positions)
-            generations.append((buckets, positions, targets, first + near))
-            first, total = total, total + len(near)
-        return [np.concatenate(column) for column in zip(*generations)]
+        found = [(buckets, positions, targets, np.arange(len(tuples)))]
+        tips, total, depth = np.flatnonzero(targets < bound), len(tuples), 1
+        while len(tips) and total < len(tuples) + 3 * self._block:
+            # Follow every open chain for ever more steps at once; in repetitive text they are long.
+            chains, tip_indices = positions[tips, None] - np.arange(1, depth + 1), total - len(positions) + tips
+            buckets = 2 * self._symbols(chains).astype(np.int64)
+            targets = self._targets(buckets, chains)
+            stays_near = np.logical_and.accumulate(targets < bound, axis=1)
+            reached = np.column_stack((np.ones(len(tips), bool), stays_near[:, :-1]))
+            positions, offsets = chains[reached], ragged.offsets_of(reached.sum(axis=1))
+            sources = np.arange(total, total + len(positions)) - 1
+            sources[offsets[:-1]] = tip_indices
+            found.append((buckets[reached], positions, targets[reached], sources))
+            tips, total = offsets[1:][stays_near[:, -1]] - 1, total + len(positions)
+            depth = min(8 * depth, self._block // max(len(tips), 1) + 1)
+        return [np.concatenate(column) for column in zip(*found)]
 
     def _settle(self, tuples: np.ndarray, buckets: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """The order of an extended block as far as it is certain. Popped tuples beyond that are put back."""
@@ -150,9 +157,7 @@ class _Scan:
         symbols = (targets[sources] >> 1).astype(self._text.dtype)
         order = symbols.argsort(kind="stable")
         sources = sources[order]
-        inherited = np.zeros(len(sources), np.int64)
-        if self._limit:
-            inherited += np.minimum(self._minima.since_last_source(shared, sources, symbols[order]) + 1, self._limit)
+        inherited = np.minimum(self._minima.since_last_source(shared, sources, symbols[order]) + 1, self._limit)
         waiting = ~has_induced[sources]
         sources = sources[waiting]
         self._push(targets[sources], positions[sources] - 1, inherited[waiting])
@@ -169,7 +174,7 @@ class _Scan:
         return np.where((targets >= buckets) & (positions > 0), targets, NO_PRIORITY)
 
     def _symbols(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self._text.take(positions)
+        symbols = self._text.take(positions, mode="clip")
         return self._alphabet - 1 - symbols if self._descending else symbols
 
 
@@ -237,29 +242,48 @@ def _valleys(text: np.ndarray, block: int) -> np.ndarray:
     return found.finish()
 
 
-def _name_substrings(text: np.ndarray, alphabet: int, valleys: np.ndarray, block: int) -> tuple[np.ndarray, int]:
-    """The rank of the substring from each valley to the next, and the number of different ranks."""
-    index_type = np.min_scalar_type(len(valleys))
-    index_at, from_top = zeros(len(text) // 2 + 1, index_type, block), zeros(len(valleys), index_type, block)
-    for part in _blocks(len(valleys), block):
-        index_at[valleys[part] >> 1] = np.arange(part.start, part.stop)
-    seeds = (Suffixes(valleys[part], np.zeros_like(valleys[part])) for part in _blocks(len(valleys), block))
-    last_start = last_length = name_count = 0
-    for (positions, _), rises in _both_scans(text, alphabet, seeds, 0, block):
-        starts = positions[rises]
-        starts = starts[text.take(starts - 1) > text.take(starts)]
-        if not len(starts):
-            continue
-        indices = index_at[starts >> 1]
-        lengths = valleys[indices + 1] - starts + 1
-        to_compare = lengths * (lengths == _shifted(lengths, last_length))
-        differs = _common_prefix(text, _shifted(starts, last_start), starts, 0, to_compare) < lengths
-        from_top[indices] = name_count + np.cumsum(differs)
-        last_start, last_length, name_count = starts[-1], lengths[-1], name_count + int(differs.sum())
-    names = zeros(len(valleys), np.min_scalar_type(name_count), block)
-    for part in _blocks(len(valleys) - 1, block):
-        names[part] = name_count - from_top[part] + 1
-    return names, name_count + 1
+def _name_substrings(text: np.ndarray, valleys: np.ndarray, block: int) -> tuple[np.ndarray, int]:
+    """The rank of the substring from each valley to the next, and the number of different ranks.
+
+    This is an external merge sort: every section of the text gives a sorted run of its distinct substrings.
+    """
+    spools, runs, written = [Spool(kind, block) for kind in (np.int64, np.uint8, np.int64)], [0], 0
+    spools[2].append(np.zeros(1))
+    sections = np.unique([*valleys.searchsorted(np.arange(0, len(text), 16 * block)), len(valleys) - 1])
+    for first, last in pairwise(sections):
+        codes, data, offsets = _sorted_run(text, valleys[first : last + 1])
+        for spool, values in zip(spools, (runs[-1] + codes, data, written + offsets[1:])):
+            spool.append(values)
+        runs.append(runs[-1] + len(offsets) - 1)
+        written += len(data)
+    codes, data, offsets = (spool.finish() for spool in spools)
+
+    def read(first: int, stop: int) -> Iterator[tuple[bytes, int]]:
+        content = data.data
+        return zip((bytes(content[low:high]) for low, high in pairwise(offsets.data[first:])), range(first, stop))
+
+    name_of, name, previous = zeros(runs[-1], np.int64, block), 0, None
+    for substring, code in heapq.merge(*starmap(read, pairwise(runs)), reverse=True):
+        name += substring != previous
+        name_of[code], previous = name, substring
+    names = zeros(len(valleys), np.min_scalar_type(name), block)
+    for part in _blocks(len(codes), block):
+        names[part] = name_of[codes[part]]
+    return names, name + 1
+
+
+def _sorted_run(text: np.ndarray, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each substring's place among the distinct ones between these valleys, and their bytes and offsets in that order.
+
+    A substring that ends in a valley is greater than one that falls on from there. So the symbols are
+    complemented and sorted in descending order, which puts a prefix after its extensions.
+    """
+    bounds = valleys - valleys[0]
+    symbols = ~np.insert(text[valleys[0] : valleys[-1]], bounds[1:], text[valleys[1:]])
+    substrings = ragged.binary_array(symbols.astype(text.dtype.newbyteorder(">")), bounds + np.arange(len(bounds)))
+    encoded = substrings.dictionary_encode()
+    order = pc.array_sort_indices(encoded.dictionary, order="descending").to_numpy()
+    return order.argsort()[encoded.indices.to_numpy()], *ragged.flat_bytes(encoded.dictionary.take(order))
 
 
 def _by_unique_name(names: np.ndarray, block: int) -> Iterator[Suffixes]:
@@ -299,13 +323,18 @@ def _common_prefix(
     """How many symbols pairs of different suffixes share, up to ``limit``, given that they share ``known``."""
     limits = np.broadcast_to(limit, len(left))
     lengths = np.minimum(known, limits)
-    active = np.flatnonzero(lengths < limits)
+    active, width = np.flatnonzero(lengths < limits), 1
     while len(active):
-        reached = lengths[active]
-        active = active[text.take(left[active] + reached) == text.take(right[active] + reached)]
-        lengths[active] += 1
+        starts = left[active] + lengths[active], right[active] + lengths[active]
+        width = min(8 * width, _WIDEST_COMPARISON, len(text) - max(side.max() for side in starts))
+        strips = np.ndarray(len(text) - width + 1, f"V{width * text.itemsize}", text, strides=text.strides)
+        differs = np.not_equal(*(strips[side].view(text.dtype) for side in starts)).reshape(-1, width)
+        agreed = differs.argmax(axis=1)
+        goes_on = (agreed == 0) & ~differs[:, 0]
+        lengths[active] += agreed + goes_on * width
+        active = active[goes_on]
         active = active[lengths[active] < limits[active]]
-    return lengths
+    return np.minimum(lengths, limits)
 
 
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:

@@ -90,15 +90,16 @@ class DiskQueue:
             self._on_disk.sort(key=len, reverse=True)
             self._on_disk[_MAX_DISK_RUNS // 2 :] = [self._merge_to_disk(self._on_disk[_MAX_DISK_RUNS // 2 :])]
 
-    def pop(self) -> np.ndarray:
-        """Remove about one block of the least pairs and return them in order."""
-        return self._take_least(self._on_disk, self._in_memory)
+    def pop(self, count: int) -> np.ndarray:
+        """Remove about ``count`` of the least pairs and return them in order."""
+        return self._take_least(count, self._on_disk, self._in_memory)
 
-    def _take_least(self, *tiers: list[np.ndarray]) -> np.ndarray:
+    @staticmethod
+    def _take_least(count: int, *tiers: list[np.ndarray]) -> np.ndarray:
         runs = [run for tier in tiers for run in tier]
-        stride = max(self._block // (2 * len(runs)), 1)
-        samples = np.sort(np.concatenate([run[stride - 1 : self._block : stride, 0] for run in runs]))
-        wanted = self._block // stride
+        stride = max(count // (2 * len(runs)), 1)
+        samples = np.sort(np.concatenate([run[stride - 1 : count : stride, 0] for run in runs]))
+        wanted = count // stride
         threshold = samples[wanted - 1] if len(samples) >= wanted else NO_PRIORITY
         heads = []
         for tier in tiers:
@@ -111,6 +112,6 @@ class DiskQueue:
     def _merge_to_disk(self, runs: list[np.ndarray]) -> np.ndarray:
         with _spill_file() as file:
             while runs:
-                file.write(self._take_least(runs).data)
+                file.write(self._take_least(self._block, runs).data)
             file.flush()
             return np.asarray(np.memmap(file, np.int64, "r")).reshape(-1, 2)
