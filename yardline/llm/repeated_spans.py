@@ -31,12 +31,14 @@ from yardline.llm import ragged, spill
 from yardline.llm.corpus import limit_batches, text_bytes
 from yardline.llm.induced_sort import DEFAULT_BLOCK, sort_suffixes
 from yardline.llm.staging import Staging
-from yardline.operators.joins import lookup
+from yardline.operators.joins import salted_join
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _WINDOWS_PER_STEP = 2**15
 # A home is this many bytes of one text, so that a long document's repeats spread over many shards.
 _HOME_BYTES = 8192
+# A crowded anchor is its own home. One in so many is a landmark, and so is any that recurs at once.
+_LANDMARK_SPACING = 7
 # In a shard, 0 ends the text, 1 ends a piece, and the bytes follow.
 _PIECE_END, _FIRST_BYTE = 1, 2
 
@@ -100,27 +102,26 @@ class RepeatFinder:
         anchor_length, *longer = anchor_lengths
         digest = F.unhex(F.sha2("content", 256)).alias("digest")
         with Staging(texts.sparkSession) as work:
-            placed = work.store(self._pieces(texts, anchor_length, work).select("*", digest))
+            placed = work.store(self._pieces(texts, anchor_length, bool(longer), work).select("*", digest))
             pieces = work.store(
                 placed.groupBy("home", "crowded", "digest", "content")
                 .agg(F.sum("copies").alias("copies"), F.count("*").alias("count"))
                 .withColumn("text_id", F.monotonically_increasing_id())
             )
-            deferred = F.col("crowded") & F.lit(bool(longer))
-            sizes = dict(pieces.groupBy(deferred).agg(F.sum(F.length("content"))).collect())
-            found = self._sort_shards(pieces.where(~deferred), sizes.get(False, 0))
+            sizes = dict(pieces.groupBy("crowded").agg(F.sum(F.length("content"))).collect())
+            found = self._sort_shards(pieces.where("NOT crowded"), sizes.get(False, 0))
             if True in sizes:
-                found = found.unionByName(self._repeats(pieces.where(deferred).select(*texts.columns), longer, work))
+                found = found.unionByName(self._repeats(pieces.where("crowded").select(*texts.columns), longer, work))
             by_digest = work.store(found.join(pieces.select("text_id", "digest"), "text_id").drop("text_id"))
             places = placed.select("text_id", "start", "digest")
             moved = "transform(ranges, range -> named_struct('start', start + range.start, 'stop', start + range.stop))"
             return output.store(
-                lookup(places, by_digest, ["digest"], ["text_id", "start"], "inner", key_counts=pieces)
+                salted_join(places, by_digest, ["digest"], ["text_id", "start"], "inner", pieces)
                 .groupBy("text_id")
                 .agg(F.sort_array(F.flatten(F.collect_list(F.expr(moved)))).alias("ranges"))
             )
 
-    def _pieces(self, texts: DataFrame, anchor_length: int, output: Staging) -> DataFrame:
+    def _pieces(self, texts: DataFrame, anchor_length: int, can_defer: bool, output: Staging) -> DataFrame:
         """The parts of the texts whose anchors occur more than once, each with its place and its ``home``."""
         with Staging(texts.sparkSession) as work:
             stretches = work.store(
@@ -135,14 +136,15 @@ class RepeatFinder:
                 .agg(home.alias("home"), F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
                 .where("occurrences > 1")
             )
-            homes = anchors.selectExpr("anchor", "home", f"count > {self.crowd} AS crowded")
+            crowded = f"{can_defer} AND count > {self.crowd}"
+            homes = anchors.selectExpr("anchor", f"IF({crowded}, anchor, home) AS home", f"{crowded} AS crowded")
             routes = output.store(
-                lookup(stretches, homes, ["anchor"], ["text_id", "start"], "inner", key_counts=anchors)
+                salted_join(stretches, homes, ["anchor"], ["text_id", "start"], "inner", anchors)
                 .groupBy("text_id")
                 .agg(F.sort_array(F.collect_list(F.struct("start", "windows", "home", "crowded"))).alias("stretches"))
             )
         return texts.join(routes, "text_id").mapInArrow(
-            partial(_join_stretches, length=self.length),
+            partial(_join_stretches, length=self.length, margin=self.length - anchor_length),
             "text_id LONG, copies LONG, start LONG, home LONG, crowded BOOLEAN, content BINARY",
         )
 
@@ -170,7 +172,10 @@ def _between_spans(whole_characters: bool) -> Column:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """Cut each text's windows into runs with one anchor, and count how often that anchor occurs in the run."""
+    """Cut each text's windows into runs with one anchor, and count how often that anchor occurs in the run.
+
+    In periodic text an anchor recurs without end, so runs are also cut about every ``length`` windows.
+    """
     choose = _AnchorChooser(length, anchor_length)
     for batch in batches:
         data, offsets = ragged.flat_bytes(batch["content"])
@@ -188,13 +193,13 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor_length: in
             if not fits.any():
                 continue
             starts, windows, rows = starts[fits], windows[fits], rows[fits]
-            anchors = hashes[places[starts]]
-            firsts = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])))
+            anchors, starts = hashes[places[starts]], base + starts - offsets[rows]
+            firsts, _ = _runs(~np.diff([anchors, rows, starts // length]).any(axis=0))
             rows = rows[firsts]
             yield pa.record_batch(
                 {
                     "text_id": text_ids[rows],
-                    "start": base + starts[firsts] - offsets[rows],
+                    "start": starts[firsts],
                     "windows": np.add.reduceat(windows, firsts),
                     "anchor": anchors[firsts],
                     "occurrences": np.diff(firsts, append=len(starts)) * copies[rows],
@@ -224,18 +229,27 @@ class _AnchorChooser:
         return least & self._place_mask, hashes
 
 
-def _join_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the bytes of adjacent stretches with one home. Crowded ones stay apart, so that more are equal."""
+def _join_stretches(batches: Iterator[pa.RecordBatch], length: int, margin: int) -> Iterator[pa.RecordBatch]:
+    """Cut out the bytes of adjacent stretches with one home, and of runs of crowded stretches.
+
+    Within ``margin`` of its ends, a crowded run's windows reach beyond the common passage. Those ends are
+    cut off, and the middle is cut at landmark anchors, so that its pieces are equal wherever they occur.
+    """
     for batch in batches:
         data, offsets = ragged.flat_bytes(batch["content"])
         rows = batch["stretches"].value_parent_indices().to_numpy()
         fields = batch["stretches"].flatten().flatten()
         starts, windows, homes, crowded = (field.to_numpy(zero_copy_only=False) for field in fields)
         lows = offsets[rows] + starts
-        follows = (rows[1:] == rows[:-1]) & (lows[1:] == (lows + windows)[:-1]) & (homes[1:] == homes[:-1])
-        breaks = np.flatnonzero(~follows | crowded[1:] | crowded[:-1])
-        firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(rows) - 1)
-        bounds = zip(lows[firsts].tolist(), (lows[lasts] + windows[lasts] + length - 1).tolist())
+        highs = lows + windows
+        continues = (rows[1:] == rows[:-1]) & (lows[1:] == highs[:-1]) & (crowded[1:] == crowded[:-1])
+        firsts, lasts = _runs(continues)
+        run_lows, run_highs = (np.repeat(edges, lasts - firsts + 1) for edges in (lows[firsts], highs[lasts]))
+        in_middle = (lows >= run_lows + margin) & (highs <= run_highs - margin)
+        is_landmark = (homes % _LANDMARK_SPACING == 0) | (homes == np.roll(homes, 1))
+        kinds = np.where(crowded, np.where(in_middle, is_landmark.cumsum(), -1), homes)
+        firsts, lasts = _runs(continues & (kinds[1:] == kinds[:-1]))
+        bounds = zip(lows[firsts].tolist(), (highs[lasts] + length - 1).tolist())
         yield pa.record_batch(
             {
                 "text_id": batch["text_id"].take(rows[firsts]),
@@ -248,6 +262,12 @@ def _join_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         )
 
 
+def _runs(continues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last index of each run, given whether each element but the first continues the one before."""
+    breaks = np.flatnonzero(~continues)
+    return np.append(0, breaks + 1), np.append(breaks, len(continues))
+
+
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of all pieces of a shard, and give each piece the ranges that its repeated windows cover."""
     text, pieces = _spool_shard(batches, block)
