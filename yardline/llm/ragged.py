@@ -109,9 +109,13 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Words:
 
 def bounded_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Even slices of whole texts that hold at most about ``size`` bytes, or else one long text."""
-    _, offsets = flat_bytes(texts)
+    return even_slices(flat_bytes(texts)[1], size)
+
+
+def even_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """The same for any lists, by their number of elements."""
     targets = np.linspace(0, offsets[-1], int(offsets[-1] / size + 0.9), endpoint=False)
-    bounds = np.unique([0, *np.searchsorted(offsets, targets), len(texts)]).tolist()
+    bounds = np.unique([0, *np.searchsorted(offsets, targets), len(offsets) - 1]).tolist()
     return (slice(start, stop) for start, stop in pairwise(bounds))
 
 

@@ -14,7 +14,6 @@ and a bucket exchange travels as one compressed parcel, not as a row per word.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -24,7 +23,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -32,6 +30,7 @@ from xxhash import xxh32_intdigest
 
 from yardline.llm import ragged
 from yardline.llm.corpus import BATCH_BYTES, limit_batches, per_text, text_bytes
+from yardline.llm.parcels import pack, unpack
 from yardline.llm.staging import Staging
 from yardline.session import shuffle_partitions
 
@@ -39,6 +38,7 @@ MARKER = "\u2581"
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 2**14
+_POSITIONS_PER_BATCH = 2**16
 
 
 class SentencePieceCodec:
@@ -63,13 +63,14 @@ class SentencePieceCodec:
         def segment(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self._segment_bucket(requests)
 
-        def assemble(parcels: pa.Table) -> pa.Table:
-            return self._assemble_block(parcels)
+        def assemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._assemble_block(pa.Table.from_batches(parcels))
 
         lasting = Staging(spark)
         with Staging(spark) as work:
             parcels = work.store(texts.mapInArrow(split, "block BINARY, bucket LONG, parcel BINARY"))
-            answers = lasting.store(parcels.where("bucket >= 0").groupBy("bucket").applyInArrow(segment, parcels.schema))
+            requests = parcels.where("bucket >= 0").groupBy("bucket")
+            answers = lasting.store(requests.applyInArrow(segment, parcels.schema))
             positions = lasting.store(parcels.where("bucket < 0"))
         blocks = positions.unionByName(answers).groupBy("block")
         return blocks.applyInArrow(assemble, "doc_id LONG, n_tokens LONG, ids BINARY")
@@ -87,24 +88,11 @@ class SentencePieceCodec:
         return SentencePieceProcessor(model_proto=self._word_model)
 
     def _split_blocks(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """For each block, a parcel of its positions under bucket -1 and a parcel of words for each bucket."""
         for batch in batches:
             for rows in ragged.bounded_slices(batch["content"], BATCH_BYTES):
-                words, doc_ids = self._marked_words(batch["content"][rows]), batch["doc_id"][rows]
-                homes = np.fromiter(map(xxh32_intdigest, words.distinct.to_numpy(False)), np.int64) % buckets
-                # Words in alphabetical order compress better.
-                order = pc.sort_indices(words.distinct).to_numpy()
-                order = order[homes[order].argsort(kind="stable")]
-                numbers = np.empty(len(order), np.uint32)
-                numbers[order] = np.arange(len(order))
-                ids, has_id = doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(False)
-                parcels = [_pack(ids.view(np.uint64), has_id, np.diff(words.offsets), numbers[words.codes])]
-                used, firsts = np.unique(homes[order], return_index=True)
-                for low, high in pairwise([*firsts, len(order)]):
-                    data, offsets = ragged.flat_bytes(words.distinct.take(order[low:high]))
-                    parcels.append(_pack(data, np.diff(offsets)))
-                block = [uuid.uuid4().bytes] * len(parcels)
-                yield pa.record_batch({"block": block, "bucket": np.append(-1, used), "parcel": parcels})
+                packed = _split_block(self._marked_words(batch["content"][rows]), batch["doc_id"][rows], buckets)
+                block = [uuid.uuid4().bytes] * len(packed)
+                yield pa.record_batch({"block": block, "bucket": list(packed), "parcel": list(packed.values())})
 
     def _marked_words(self, texts: pa.Array) -> ragged.Words:
         """Cut in front of every run of spaces. The model reads a marker in the text as a space too."""
@@ -118,7 +106,7 @@ class SentencePieceCodec:
         """Answer each parcel of words with their ids. Only the bucket's distinct words stay in memory."""
         known_words = known_ids = pa.array([], pa.binary())
         for batch in requests:
-            asked = [_as_values(*_unpack(parcel)) for parcel in batch["parcel"].to_pylist()]
+            asked = [_as_values(*unpack(parcel), np.uint8) for parcel in batch["parcel"].to_pylist()]
             table = pa.concat_arrays([known_words, *asked]).dictionary_encode()
             bounds = len(known_words) + ragged.offsets_of([len(words) for words in asked])
             known_ids = pa.concat_arrays([known_ids, *self._segment(table.dictionary[len(known_words) :])])
@@ -126,7 +114,7 @@ class SentencePieceCodec:
             answers = []
             for low, high in pairwise(bounds):
                 data, offsets = ragged.flat_bytes(known_ids.take(table.indices[low:high]))
-                answers.append(_pack(data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize))
+                answers.append(pack(data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize))
             yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], "parcel": answers})
 
     def _segment(self, words: pa.Array) -> Iterator[pa.Array]:
@@ -136,25 +124,28 @@ class SentencePieceCodec:
             sizes = np.fromiter(map(len, ids), np.int64)
             yield ragged.binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), ragged.offsets_of(sizes))
 
-    def _assemble_block(self, parcels: pa.Table) -> pa.Table:
-        positions, *answers = map(_unpack, parcels.sort_by("bucket")["parcel"].to_pylist())
-        doc_ids, has_id, word_counts, numbers = positions
+    def _assemble_block(self, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        positions, *answers = map(unpack, parcels.sort_by("bucket")["parcel"].to_pylist())
+        doc_ids, has_id, word_counts, homes, ranks = positions
         answers.append([np.array([self._processor.bos_id(), self._processor.eos_id()]), [1, 1]])
-        table = pa.concat_arrays([_as_values(ids.astype(ID_TYPE), sizes) for ids, sizes in answers])
-        offsets = ragged.offsets_of(word_counts)
-        begins_and_ends = np.tile([len(table) - 2, len(table) - 1], len(doc_ids))
-        entries = np.insert(numbers.astype(np.int32), np.repeat(offsets, 2)[1:-1], begins_and_ends)
-        ids = ragged.concatenate(table.take(entries), offsets + 2 * np.arange(len(offsets)))
-        return pa.table(
-            {
-                "doc_id": pa.array(doc_ids.astype(np.int64), mask=has_id == 0),
-                "n_tokens": np.diff(ragged.flat_bytes(ids)[1]) // ID_TYPE.itemsize,
-                "ids": ids,
-            }
-        )
+        table = pa.concat_arrays([_as_values(*answer, ID_TYPE) for answer in answers])
+        is_single = ranks == 0
+        ranks[is_single] = np.arange(len(homes) - is_single.sum(), len(homes)) + 1
+        entry_of_rank = np.empty(len(homes) + 1, np.int32)
+        entry_of_rank[homes.argsort(kind="stable") + 1] = np.arange(len(homes))
+        offsets, doc_ids = ragged.offsets_of(word_counts), pa.array(doc_ids, mask=has_id == 0)
+        for rows in ragged.even_slices(offsets, _POSITIONS_PER_BATCH):
+            bounds = offsets[rows.start : rows.stop + 1]
+            entries, bounds = entry_of_rank[ranks[bounds[0] : bounds[-1]]], bounds - bounds[0]
+            begins_and_ends = np.tile([len(table) - 2, len(table) - 1], len(bounds) - 1)
+            entries = np.insert(entries, np.repeat(bounds, 2)[1:-1], begins_and_ends)
+            ids = ragged.concatenate(table.take(entries), bounds + 2 * np.arange(len(bounds)))
+            n_tokens = np.diff(ragged.flat_bytes(ids)[1]) // ID_TYPE.itemsize
+            yield pa.record_batch({"doc_id": doc_ids[rows], "n_tokens": n_tokens, "ids": ids})
 
     def _decode(self, values: pa.Array) -> list[str]:
-        return [self._processor.decode(np.frombuffer(ids, ID_TYPE).tolist()) if ids else "" for ids in values.to_pylist()]
+        lists = (np.frombuffer(ids, ID_TYPE).tolist() for ids in values.to_pylist())
+        return [self._processor.decode(ids) if ids else "" for ids in lists]
 
 
 def _word_model(serialized: bytes) -> tuple[bytes, bytes]:
@@ -170,19 +161,26 @@ def _word_model(serialized: bytes) -> tuple[bytes, bytes]:
     return model.SerializeToString(), prefix
 
 
-def _as_values(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return ragged.binary_array(data, ragged.offsets_of(sizes))
+def _split_block(words: ragged.Words, doc_ids: pa.Array, buckets: int) -> dict[int, bytes]:
+    """A parcel of words for each bucket, and under -1 the parcel of positions.
 
-
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of natural numbers as one compressed value, each in the narrowest type that holds it."""
-    narrow = [array.astype(f"<u{np.min_scalar_type(int(array.max(initial=0))).itemsize}") for array in arrays]
-    header = np.array([len(narrow), *chain.from_iterable((array.itemsize, len(array)) for array in narrow)], "<u4")
-    return zstandard.compress(b"".join(array.tobytes() for array in (header, *narrow)))
-
-
-def _unpack(parcel: bytes) -> list[np.ndarray]:
-    content = zstandard.decompress(parcel)
-    shapes = np.frombuffer(content, "<u4", 2 * content[0], 4).reshape(-1, 2).tolist()
-    starts = 4 + 8 * len(shapes) + ragged.offsets_of([math.prod(shape) for shape in shapes])
-    return [np.frombuffer(content, f"<u{width}", count, start) for (width, count), start in zip(shapes, starts)]
+    A position holds its word's rank by frequency, so that most are small numbers. Words that occur
+    once come last and in order of appearance, so a 0 is enough to stand for the next of them.
+    """
+    counts = np.bincount(words.codes)
+    order = (-counts).argsort(kind="stable")
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.arange(1, len(order) + 1) * (counts[order] > 1)
+    ranked = words.distinct.take(order)
+    homes = np.fromiter(map(xxh32_intdigest, ranked.to_numpy(False)), np.int64) % buckets
+    ids, has_id = doc_ids.fill_null(0).to_numpy().view(np.uint64), doc_ids.is_valid().to_numpy(False)
+    packed = {-1: pack(ids, has_id, np.diff(words.offsets), homes, ranks[words.codes])}
+    for bucket, own in enumerate(np.split(homes.argsort(kind="stable"), np.bincount(homes).cumsum())):
+        if len(own):
+            data, offsets = ragged.flat_bytes(ranked.take(own))
+            packed[bucket] = pack(data, np.diff(offsets))
+    return packed
+
+
+def _as_values(numbers: np.ndarray, sizes: np.ndarray, dtype: np.dtype) -> pa.Array:
+    return ragged.binary_array(numbers.astype(dtype), ragged.offsets_of(sizes))
