@@ -41,6 +41,8 @@ _HOME_BYTES = 8192
 _LANDMARK_SPACING = 7
 # In a shard, 0 ends the text, 1 ends a piece, and the bytes follow.
 _PIECE_END, _FIRST_BYTE = 1, 2
+# Lists of positions compress so well that the size of their files is no bound on a broadcast.
+_NO_BROADCAST = "shuffle_merge"
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,7 @@ class RepeatFinder:
         """
         marked = self._marked(docs, F.struct("*").withField("text", F.substring("text", 1, 0)).alias("row"))
         is_cut = F.size("spans") > 0
+        # The row's own text was emptied, and only keeps a null text null.
         text = F.concat("row.text", _between_spans(whole_characters=True))
         # Going through a generator keeps the optimizer from computing the text again for the filter.
         cut = marked.select("row", is_cut.alias("is_cut"), F.explode(F.array(text)).alias("text"))
@@ -94,7 +97,7 @@ class RepeatFinder:
             filter(ranges, (range, i) -> i = 0 OR range.start > ranges[i - 1].stop),
             filter(ranges, (range, i) -> i = size(ranges) - 1 OR ranges[i + 1].start > range.stop),
             (first, last) -> named_struct('start', first.start, 'stop', last.stop))"""
-        merged = repeats.selectExpr("text_id", f"{spans} AS spans")
+        merged = repeats.selectExpr("text_id", f"{spans} AS spans").hint(_NO_BROADCAST)
         return texts.join(merged, "text_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
     def _repeats(self, texts: DataFrame, anchor_lengths: Sequence[int], output: Staging) -> DataFrame:
@@ -143,7 +146,7 @@ class RepeatFinder:
                 .groupBy("text_id")
                 .agg(F.sort_array(F.collect_list(F.struct("start", "windows", "home", "crowded"))).alias("stretches"))
             )
-        return texts.join(routes, "text_id").mapInArrow(
+        return texts.join(routes.hint(_NO_BROADCAST), "text_id").mapInArrow(
             partial(_join_stretches, length=self.length, margin=self.length - anchor_length),
             "text_id LONG, copies LONG, start LONG, home LONG, crowded BOOLEAN, content BINARY",
         )
