@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tests.llm.corpora import texts_in
+from tests.llm.corpora import prose, texts_in
 from tests.support import rows_of
 from yardline.llm import queries
 from yardline.llm.sentence_pieces import SentencePieceCodec
@@ -48,6 +48,26 @@ def test_awkward_white_space_survives_many_small_blocks(spark, documents, librar
     assert [text for *_, text in found] == library.decode(library.encode(texts))
 
 
+def test_relays_bound_every_bucket_and_each_distinct_word_is_still_segmented_once(
+    spark, documents, library, model_file
+):
+    # One word is longer than a whole bucket and is in every tenth text, and another is in all of them.
+    long_word = prose(0, 400).replace(" ", "")
+    texts = [f"the {prose(n % 300, 40)} {'end' if n % 10 else long_word}" for n in range(400)]
+    segmented, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class CountingCodec(SentencePieceCodec):
+        def _segment(self, words):
+            segmented.add(len(words))
+            oversized.add(len(words) > 100)
+            return super()._segment(words)
+
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = rows_of(CountingCodec(model_file, bucket_bytes=600).encode(documents(texts)), "doc_id", "ids")
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in found] == library.encode(texts)
+    assert (segmented.value, oversized.value) == (len({word for text in texts for word in text.split()}), 0)
+
+
 def test_a_model_whose_pieces_cross_words_is_refused(model_file, tmp_path):
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(model_file).read_bytes())
     model.pieces[-1].piece = "of▁the"

@@ -10,6 +10,10 @@ words, so the corpus is encoded in three steps:
 
 A block asks for a word once however often it uses it, so frequent words cause no skew. What a block
 and a bucket exchange travels as one compressed parcel, not as a row per word.
+
+A bucket that is asked for more than one task should hold deals its parcels out to *relays*. A relay
+acts as a block: it asks finer buckets for its distinct words, and hands the ids back. So tasks and
+parcels keep their size however large the vocabulary grows.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +41,9 @@ from yardline.session import shuffle_partitions
 MARKER = "\u2581"
 ID_TYPE = np.dtype("<u4")
 
+_PARCEL_SCHEMA = "block BINARY, bucket LONG, parcel BINARY"
+# The most buckets that one block asks, and the number that one relay asks. More would make parcels too small.
+_BLOCK_FAN_OUT, _RELAY_FAN_OUT = 256, 64
 _WORDS_PER_CALL = 2**14
 _POSITIONS_PER_BATCH = 2**16
 
@@ -46,31 +53,31 @@ class SentencePieceCodec:
 
     Ids are held as one binary value of little-endian 32-bit numbers. A null or empty text has just
     the begin and end id and decodes to the empty string. A model whose ids cannot be put together
-    word by word is refused.
+    word by word is refused. ``bucket_bytes``, the compressed words that one task takes in, changes only the work.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, bucket_bytes: int = 16 * 2**20):
+        self._bucket_bytes = bucket_bytes
         self._model = Path(model_file).read_bytes()
         self._word_model, self._prefix = _word_model(self._model)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens`` and ``ids`` for every row."""
+        """``doc_id``, ``n_tokens`` and ``ids`` for every row, also a repeated one or one with a null id.
+
+        A text of any length is encoded whole. Other columns are ignored, and no rows give no rows.
+        """
         spark = docs.sparkSession
         limit_batches(spark)
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("content"))
-        split = partial(self._split_blocks, buckets=shuffle_partitions(spark))
-
-        def segment(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._segment_bucket(requests)
+        split = partial(self._split_blocks, buckets=min(shuffle_partitions(spark), _BLOCK_FAN_OUT))
 
         def assemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self._assemble_block(pa.Table.from_batches(parcels))
 
         lasting = Staging(spark)
         with Staging(spark) as work:
-            parcels = work.store(texts.mapInArrow(split, "block BINARY, bucket LONG, parcel BINARY"))
-            requests = parcels.where("bucket >= 0").groupBy("bucket")
-            answers = lasting.store(requests.applyInArrow(segment, parcels.schema))
+            parcels = work.store(texts.mapInArrow(split, _PARCEL_SCHEMA))
+            answers = self._answers(parcels.where("bucket >= 0"), lasting)
             positions = lasting.store(parcels.where("bucket < 0"))
         blocks = positions.unionByName(answers).groupBy("block")
         return blocks.applyInArrow(assemble, "doc_id LONG, n_tokens LONG, ids BINARY")
@@ -102,6 +109,28 @@ class SentencePieceCodec:
         is_space = data == ord(" ")
         return ragged.cut_words(data, offsets, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
 
+    def _answers(self, requests: DataFrame, output: Staging, level: int = 1) -> DataFrame:
+        """A parcel of ids for each parcel of words. Each level of relays at least halves a bucket's parcels."""
+
+        def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._segment_bucket(batches)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return _Relay(asked, level).requests()
+
+        def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            return _Relay(asked, level).answers(answered)
+
+        relays = F.expr(f"least(ceil(sum(length(parcel)) / {self._bucket_bytes}), count(*) DIV 2)").alias("relays")
+        relay_count = requests.groupBy("bucket").agg(relays).agg(F.max("relays")).first()[0] or 0
+        if relay_count <= 1:
+            return output.store(requests.groupBy("bucket").applyInArrow(segment, _PARCEL_SCHEMA))
+        relay = F.concat_ws(":", "bucket", F.pmod(F.xxhash64("block"), F.lit(relay_count))).cast("binary")
+        by_relay = requests.withColumn("relay", relay).groupBy("relay")
+        with Staging(requests.sparkSession) as work:
+            answers = self._answers(work.store(by_relay.applyInArrow(pass_on, _PARCEL_SCHEMA)), work, level + 1)
+            return output.store(by_relay.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _PARCEL_SCHEMA))
+
     def _segment_bucket(self, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answer each parcel of words with their ids. Only the bucket's distinct words stay in memory."""
         known_words = known_ids = pa.array([], pa.binary())
@@ -111,10 +140,7 @@ class SentencePieceCodec:
             bounds = len(known_words) + ragged.offsets_of([len(words) for words in asked])
             known_ids = pa.concat_arrays([known_ids, *self._segment(table.dictionary[len(known_words) :])])
             known_words = table.dictionary
-            answers = []
-            for low, high in pairwise(bounds):
-                data, offsets = ragged.flat_bytes(known_ids.take(table.indices[low:high]))
-                answers.append(pack(data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize))
+            answers = [_id_parcel(known_ids.take(table.indices[low:high])) for low, high in pairwise(bounds)]
             yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], "parcel": answers})
 
     def _segment(self, words: pa.Array) -> Iterator[pa.Array]:
@@ -148,6 +174,32 @@ class SentencePieceCodec:
         return [self._processor.decode(ids) if ids else "" for ids in lists]
 
 
+class _Relay:
+    """Some parcels of one bucket. Their words are numbered alike on the way out and back, so no numbers are stored."""
+
+    def __init__(self, parcels: pa.Table, level: int):
+        self._parcels = parcels.sort_by("block")
+        asked = [_as_values(*unpack(parcel), np.uint8) for parcel in self._parcels["parcel"].to_pylist()]
+        self._bounds = ragged.offsets_of([len(words) for words in asked])
+        self._words = pa.concat_arrays(asked).dictionary_encode()
+        self._homes = _homes(self._words.dictionary, _RELAY_FAN_OUT, level)
+
+    def requests(self) -> pa.Table:
+        """The distinct words, as a parcel for each finer bucket."""
+        packed = _word_parcels(self._words.dictionary, self._homes)
+        first = self._parcels["bucket"][0].as_py() * _RELAY_FAN_OUT % 2**62
+        block = pa.repeat(self._parcels["relay"][0], len(packed))
+        return pa.table({"block": block, "bucket": [first + home for home in packed], "parcel": list(packed.values())})
+
+    def answers(self, answered: pa.Table) -> pa.Table:
+        """A parcel of ids for each of the relay's own parcels, given the answers to its ``requests``."""
+        parcels = answered.sort_by("bucket")["parcel"].to_pylist()
+        table = pa.concat_arrays([_as_values(*unpack(parcel), ID_TYPE) for parcel in parcels])
+        entries = self._homes.argsort(kind="stable").argsort()[self._words.indices.to_numpy()]
+        own = [_id_parcel(table.take(entries[low:high])) for low, high in pairwise(self._bounds)]
+        return self._parcels.select(["block", "bucket"]).append_column("parcel", [own])
+
+
 def _word_model(serialized: bytes) -> tuple[bytes, bytes]:
     """The model changed to put nothing in front of its input, and what it used to put there."""
     model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
@@ -172,15 +224,29 @@ def _split_block(words: ragged.Words, doc_ids: pa.Array, buckets: int) -> dict[i
     ranks = np.empty(len(order), np.int32)
     ranks[order] = np.arange(1, len(order) + 1) * (counts[order] > 1)
     ranked = words.distinct.take(order)
-    homes = np.fromiter(map(xxh32_intdigest, ranked.to_numpy(False)), np.int64) % buckets
+    homes = _homes(ranked, buckets, level=0)
     ids, has_id = doc_ids.fill_null(0).to_numpy().view(np.uint64), doc_ids.is_valid().to_numpy(False)
-    packed = {-1: pack(ids, has_id, np.diff(words.offsets), homes, ranks[words.codes])}
+    return {-1: pack(ids, has_id, np.diff(words.offsets), homes, ranks[words.codes]), **_word_parcels(ranked, homes)}
+
+
+def _homes(words: pa.Array, buckets: int, level: int) -> np.ndarray:
+    """Each word's bucket, by another hash on every level."""
+    return np.fromiter(map(xxh32_intdigest, words.to_numpy(False), repeat(level)), np.int64) % buckets
+
+
+def _word_parcels(words: pa.Array, homes: np.ndarray) -> dict[int, bytes]:
+    packed = {}
     for bucket, own in enumerate(np.split(homes.argsort(kind="stable"), np.bincount(homes).cumsum())):
         if len(own):
-            data, offsets = ragged.flat_bytes(ranked.take(own))
+            data, offsets = ragged.flat_bytes(words.take(own))
             packed[bucket] = pack(data, np.diff(offsets))
     return packed
 
 
+def _id_parcel(ids: pa.Array) -> bytes:
+    data, offsets = ragged.flat_bytes(ids)
+    return pack(data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize)
+
+
 def _as_values(numbers: np.ndarray, sizes: np.ndarray, dtype: np.dtype) -> pa.Array:
     return ragged.binary_array(numbers.astype(dtype), ragged.offsets_of(sizes))
