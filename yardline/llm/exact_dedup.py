@@ -126,5 +126,9 @@ def find_copies(docs: DataFrame, arrivals: DataFrame | None = None) -> DataFrame
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Exactly one row for each different text."""
+    """Exactly one row for each different text, with all its columns whatever they are called.
+
+    Texts of any length are compared whole. The smallest id stays; between rows with one id the
+    locator decides, and of repeated rows one stays. No rows give no rows.
+    """
     return keep_rows(docs, find_copies(docs).where("kept").select("locator"))

@@ -74,6 +74,8 @@ class LanguageIdentifier:
         """``doc_id``, ``lang_pred`` and its probability ``score``, averaged over all windows by their length.
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
+        Of equally likely languages the first in the alphabet wins, and every window of a long text has its vote.
+        Each row gets a result, also a repeated one or one with a null id; no other column is read.
         """
         guess = per_text(self._guess, "lang STRING, score DOUBLE")
         return docs.select("doc_id", _has_letter().alias("has_letter"), guess.alias("guess")).select(

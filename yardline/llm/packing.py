@@ -29,6 +29,7 @@ def pack(items: DataFrame, capacity: int = 2048, pool_size: int = 4096) -> DataF
 
     A null source or cluster conflicts with nothing. A row with no tokens or a null count has no piece.
     Repeated rows are each placed. Ties are broken by hash, so the result does not depend on partitioning.
+    A document longer than a bin gives full pieces and a rest. Other columns are ignored, and no rows give no bins.
     """
     with Staging(items.sparkSession) as work:
         pieces = (

@@ -144,7 +144,11 @@ def pseudo_log_likelihood(encoded: DataFrame, network: WindowNetwork) -> DataFra
 
 
 def score_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
-    """Count a vocabulary and train a network on ``docs``, and give each its ``pseudo_log_likelihood``."""
+    """Count a vocabulary and train a network on ``docs``, and give each its ``pseudo_log_likelihood``.
+
+    Null and blank texts have no tokens, and every token of a long text is predicted. Rows with a null id
+    and repeated rows are each scored. Other columns are ignored, and no rows give no rows.
+    """
     vocabulary = Vocabulary.count(docs)
     encoded = Staging(docs.sparkSession).store(vocabulary.encode(docs))
     return pseudo_log_likelihood(encoded, training.fit(encoded, vocabulary))

@@ -48,6 +48,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's statistics and verdict, with rules learned from those that ``labels`` covers.
 
     Null and blank texts fail the fixed rules. Without usable labels only the fixed rules apply.
+    Of several matching rules the first is named. Long texts are counted whole, repeated rows get the same
+    verdict, a row with a null id is judged but never learned from, and other columns are ignored.
     """
     statistics = Staging(docs.sparkSession).store(text_statistics(docs))
     return apply_rules(statistics, learn_rules(statistics, labels))

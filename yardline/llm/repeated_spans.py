@@ -61,7 +61,10 @@ class RepeatFinder:
     crowd: int = 256
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte ranges, and the ``kept`` bytes."""
+        """``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte ranges, and the ``kept`` bytes.
+
+        Every row has one, also with a null id or a very long text. Other columns are ignored.
+        """
         marked = self._marked(docs, F.col("doc_id"))
         kept = _between_spans(whole_characters=False).cast("binary")
         return marked.select("doc_id", F.length("content").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))

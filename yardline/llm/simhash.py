@@ -71,7 +71,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component."""
+    """Exactly one row of each component, with all its columns whatever they are called.
+
+    The smallest id stays; between rows with one id the row key decides, and of repeated rows one stays.
+    Null and blank texts share a component, and no rows give no rows.
+    """
     return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance).where("kept").select("key"))
 
 

@@ -108,12 +108,16 @@ class ToxicityModel:
         return per_text(self._score, "DOUBLE")
 
     def predict(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """``doc_id``, ``score``, and ``predicted`` as 1 from the threshold on, else 0."""
+        """``doc_id``, ``score``, and ``predicted`` as 1 from the threshold on, else 0.
+
+        Each row is scored by its whole text alone, so repeated rows score alike, and null ids and other
+        columns play no part. A word equally near to two terms counts for the one learned first.
+        """
         scored = docs.select("doc_id", self.score().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below the threshold."""
+        """The rows that score below the threshold, with all their columns and as often as they came."""
         return docs.where(self.score() < threshold)
 
     def _score(self, texts: pa.Array) -> np.ndarray:
