@@ -1,6 +1,7 @@
 """The window network against its definition, and its scores on held-out text."""
 
 import math
+import os
 import random
 import re
 import string
@@ -8,11 +9,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 
-from tests.llm.corpora import texts_in
+from tests.llm.corpora import ODD_TEXTS, texts_in, write_corpus
 from tests.support import rows_of
 from yardline.llm import queries
-from yardline.llm.pseudo_likelihood import Training, Vocabulary, pseudo_log_likelihood
+from yardline.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder
+from yardline.llm.pseudo_likelihood import Training, Vocabulary, encode, pseudo_log_likelihood
 from yardline.llm.window_network import WindowNetwork
 
 MARKS = re.escape(string.punctuation).encode()
@@ -22,6 +25,17 @@ def tokens_of(text):
     return re.findall(b"[%s]|[^\\s%s]+" % (MARKS, MARKS), (text or "").encode().lower())
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return BytePairEncoder(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
+
+
+@pytest.fixture(scope="module")
+def subwords_of(encoder):
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder._ranks(), special_tokens={})
+    return lambda text: [n for token in tokens_of(text) for n in encoding.encode_ordinary(f" {token.decode()}")]
+
+
 @pytest.fixture
 def network():
     chance, shapes = np.random.default_rng(1), WindowNetwork.from_counts(np.ones(208), 2, 6, 0).parameters
@@ -42,35 +56,61 @@ def test_a_masked_token_has_a_proper_distribution_that_depends_on_both_sides(net
 def test_gradients_equal_finite_differences(network):
     chance = np.random.default_rng(2)
     batch = network.pad(chance.integers(0, 208, 60), np.array([0, 1, 1, 60]))
-    for name, gradient in network.gradients(*batch).items():
+    gradients = network.gradients(*batch)
+    assert gradients.keys() == network.parameters.keys()
+    for name, (index, slopes) in gradients.items():
+        gradient = np.zeros_like(network.parameters[name])
+        gradient[index] = slopes
         nudge = chance.normal(0, 1e-7, gradient.shape)
         moved = WindowNetwork(network.parameters | {name: network.parameters[name] + nudge})
         change = network.log_probabilities(*batch).sum() - moved.log_probabilities(*batch).sum()
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-def test_the_vocabulary_has_exact_counts(documents):
-    vocabulary = Vocabulary.count(documents(["B a, b", None, "c A b", "d"]), size=3)
-    assert (vocabulary.tokens, vocabulary.counts.tolist()) == ([b"b", b"a", b","], [2, 3, 2, 1])
+def test_growing_classes_share_out_a_large_vocabulary():
+    counts = np.arange(50_000)[::-1]
+    untrained = WindowNetwork.from_counts(counts, 2, 6, 0)
+    found = untrained.log_probabilities(*untrained.pad(np.arange(0, 50_000, 7), np.array([0, 7143])))
+    assert np.allclose(found, np.log((counts + 1) / (counts + 1).sum())[::7], atol=1e-3)
+
+
+def test_the_vocabulary_has_exact_counts(documents, encoder, subwords_of):
+    texts = ["B a, b", None, "c A b", "d\u00a0 \u00a0e", *(text for _, text in ODD_TEXTS)]
+    encoded = encode(documents(texts), encoder)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for *_, ids in rows_of(encoded)] == list(map(subwords_of, texts))
+    vocabulary, counts = Vocabulary.count(encoded, encoder), Counter(n for text in texts for n in subwords_of(text))
+    by_rank = sorted(range(encoder.end_id), key=lambda n: -counts[n])
+    assert vocabulary.ranks.argsort().tolist() == by_rank
+    assert vocabulary.counts.tolist() == [counts[n] for n in by_rank]
+
+
+def test_rare_words_are_scored_by_their_spelling_and_their_neighbours(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(4000))
+    texts = ["silent garden river", "silent river garden", "tnlsie nrdgae rrvie", *[common] * 8]
+    found = rows_of(queries.lm_scoring(spark, write_corpus(tmp_path, list(enumerate(texts)))))
+    plain, reordered, scrambled = (row[2] for row in found[:3])
+    assert scrambled < plain - 1
+    assert reordered != pytest.approx(plain, abs=1e-4)
 
 
-def test_averaged_shards_learn_word_order_in_any_layout(documents):
+def test_averaged_shards_learn_word_order_in_any_layout(documents, encoder, subwords_of):
     chance = random.Random(3)
 
     def counting(length):
         return [f"w{number % 40}" for start in [chance.randrange(40)] for number in range(start, start + length)]
 
     docs = documents([" ".join(counting(50)) for _ in range(1500)])
-    vocabulary = Vocabulary.count(docs)
+    vocabulary = Vocabulary.count(encode(docs, encoder), encoder)
     training = Training(rounds=2, shard_tokens=2000, mask_rate=1.0, learning_rate=0.1)
-    model, again = (training.fit(vocabulary.encode(rows), vocabulary) for rows in (docs, docs.repartition(3)))
+    model, again = (training.fit(encode(rows, encoder), vocabulary) for rows in (docs, docs.repartition(3)))
     assert np.array_equal(model.parameters["embeddings"], again.parameters["embeddings"])
     words = counting(200)
     held_out = documents([" ".join(words), " ".join(chance.sample(words, 200)), "qzjxkvqzjx " * 200])
-    ordered, shuffled, gibberish = rows_of(pseudo_log_likelihood(vocabulary.encode(held_out), model))
+    ordered, shuffled, gibberish = rows_of(pseudo_log_likelihood(encode(held_out, encoder), vocabulary, model))
     assert ordered[3] < 2 and 40 < shuffled[3] < gibberish[3]
-    ids = np.array([vocabulary.tokens.index(word.encode()) + 1 for word in words])
-    assert ordered[2] == pytest.approx(model.log_probabilities(*model.pad(ids, np.array([0, 200]))).sum(), rel=1e-3)
+    ids = vocabulary.ranks[subwords_of(" ".join(words))]
+    expected = model.log_probabilities(*model.pad(ids, np.array([0, len(ids)]))).sum()
+    assert ordered[2] == pytest.approx(expected, rel=1e-3)
 
 
 def test_the_query_scores_every_token_of_every_row(spark, corpus):

@@ -37,6 +37,13 @@ class BytePairEncoder:
         """The number of ``ids``."""
         return per_text(self._count, "LONG", block_bytes=BATCH_BYTES)
 
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as it is encoded after a space, without ``end_id``."""
+        data, offsets = ragged.flat_bytes(words)
+        spaced = ragged.binary_array(np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets)))
+        parts = self._word_ids(spaced)
+        return ragged.concatenate(parts.distinct.take(parts.codes), parts.offsets)
+
     def _ranks(self) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._rank_lines.splitlines())}
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 Parameters = dict[str, np.ndarray]
+# For each array an index that names no entry twice, and the gradient there. It is 0 everywhere else.
+SparseGradients = dict[str, tuple[object, np.ndarray]]
 
 
 class Adam:
@@ -18,14 +20,19 @@ class Adam:
 
     def step(self, gradients: Parameters) -> None:
         """Move the parameters against the gradients."""
+        self.sparse_step({name: (..., gradient) for name, gradient in gradients.items()})
+
+    def sparse_step(self, gradients: SparseGradients) -> None:
+        """The same for the indexed entries alone. The others keep their values and their moments."""
         rate = self._rate * (1 - self._taken / self._steps)
         self._taken += 1
         rate *= (1 - 0.99**self._taken) ** 0.5 / (1 - 0.9**self._taken)
-        for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
+        for name, (index, gradient) in gradients.items():
+            mean, square = self._means[name][index], self._squares[name][index]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            self._parameters[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            self._means[name][index], self._squares[name][index] = mean, square
+            self._parameters[name][index] -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

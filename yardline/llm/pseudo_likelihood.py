@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
-Tokens are words with A-Z in lower case, and single punctuation marks. The most frequent ones have
-ids of their own. Any other is predicted as *unknown* and then spelled out by the corpus's byte
-frequencies, so that gibberish is expensive and not merely unknown.
+Tokens are words with A-Z in lower case, and single punctuation marks. Each is spelled in byte-level
+subwords, and the network predicts every subword from those around it. So no word is unknown, as a
+target or as a neighbour, however rare it is.
 """
 
 from __future__ import annotations
@@ -15,73 +15,71 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yardline.llm import ragged
-from yardline.llm.corpus import BATCH_BYTES, limit_batches, per_text, text_bytes
+from yardline.llm.byte_pairs import BytePairEncoder
+from yardline.llm.corpus import BATCH_BYTES, per_text
 from yardline.llm.learning import Adam, Parameters
-from yardline.llm.staging import Staging
+from yardline.llm.staging import DROP_SHUFFLE_FILES, Staging
 from yardline.llm.window_network import WindowNetwork
+from yardline.session import spark_settings
 
-_ID_TYPE = np.dtype("<u2")
-# No token holds a space, so that byte stands for the end of a word.
-_WORD_END = ord(" ")
 _TOKENS_PER_STEP = 2**14
 _MODELS_PER_MERGE = 16
-_MODEL_SCHEMA = "shard LONG, weight LONG, parameters BINARY"
+_MODEL_SCHEMA = "shard LONG, weight LONG, changes BINARY"
+
+
+def encode(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
+    """``doc_id``, the number ``n_tokens`` of words and marks, and the ``ids`` of all their subwords as binary."""
+
+    def spell(texts: pa.Array) -> dict[str, object]:
+        words = _tokenize(texts)
+        ids = ragged.concatenate(encoder.spell(words.distinct).take(words.codes), words.offsets)
+        return {"n_tokens": np.diff(words.offsets), "ids": ids}
+
+    encoded = per_text(spell, "n_tokens LONG, ids BINARY", block_bytes=BATCH_BYTES)
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens with ids from 1 on, the ``counts`` of all ids with 0 for unknown, and each byte's log-probability."""
+    """The ``ranks`` by frequency of all of an encoder's subwords, and the ``counts`` of the ranks."""
 
-    tokens: list[bytes]
+    ranks: np.ndarray
     counts: np.ndarray
-    byte_log_probabilities: np.ndarray
 
     @classmethod
-    def count(cls, docs: DataFrame, size: int = 3000) -> Vocabulary:
-        """The ``size`` most frequent tokens by exact counts over all documents, with ties in byte order."""
-        if size >= np.iinfo(_ID_TYPE).max:
-            raise ValueError("The vocabulary must fit 16-bit ids.")
-        limit_batches(docs.sparkSession)
-        counted = docs.select(text_bytes()).mapInArrow(_count_block, "is_byte BOOLEAN, token BINARY, count LONG")
-        totals = counted.groupBy("is_byte", "token").agg(F.sum("count").alias("count"))
-        rows = totals.orderBy(F.desc("is_byte"), F.desc("count"), "token").limit(256 + size).collect()
-        byte_counts = np.zeros(256)
-        for _, (byte,), count in rows[:256]:
-            byte_counts[byte] = count
-        counts = {bytes(token): count for _, token, count in rows[256:]}
-        unknown = byte_counts[_WORD_END] - sum(counts.values())
-        byte_shares = (byte_counts + 1) / (byte_counts + 1).sum()
-        return cls(list(counts), np.array([unknown, *counts.values()]), np.log(byte_shares))
-
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the token ``ids`` as binary, and the log-probability of the ``spelling`` of the unknown ones."""
-        encoded = per_text(self._encode, "ids BINARY, spelling DOUBLE", block_bytes=2**19)
-        return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
-
-    def _encode(self, texts: pa.Array) -> dict[str, object]:
-        words = _tokenize(texts)
-        ids = pc.index_in(words.distinct, pa.array(self.tokens, pa.binary())).fill_null(-1).to_numpy() + 1
-        data, offsets = ragged.flat_bytes(words.distinct)
-        spelled = ragged.sums(self.byte_log_probabilities[data], offsets, float)
-        spelled += self.byte_log_probabilities[_WORD_END]
-        return {
-            "ids": ragged.binary_array(ids.astype(_ID_TYPE)[words.codes], words.offsets),
-            "spelling": ragged.sums(np.where(ids == 0, spelled, 0)[words.codes], words.offsets, float),
-        }
+    def count(cls, encoded: DataFrame, encoder: BytePairEncoder) -> Vocabulary:
+        """By exact counts over the output of ``encode``, with ties in id order. Unused subwords come last."""
+        size, dtype = encoder.end_id, encoder.dtype
+
+        def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.bincount(ragged.flat_bytes(batch["ids"])[0].view(dtype))
+                yield pa.record_batch({"id": np.flatnonzero(found), "count": found[found > 0]})
+
+        counted = encoded.select("ids").mapInArrow(count_ids, "id LONG, count LONG")
+        totals = counted.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+        counts = np.zeros(size, np.int64)
+        counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
+        order = np.argsort(-counts, kind="stable")
+        return cls(order.argsort().astype(dtype), counts[order])
+
+    def ranks_of(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of some encoded texts as the network numbers them, and the texts' offsets among them."""
+        data, offsets = ragged.flat_bytes(ids)
+        return self.ranks[data.view(self.ranks.dtype)], offsets // self.ranks.itemsize
 
 
 @dataclass(frozen=True)
 class Training:
     """One pass over all documents by local descent and averaging (McDonald, Hall and Mann, 2010).
 
-    Documents are dealt by hash into ``rounds``, and within a round into shards of about ``shard_tokens``.
-    Each shard masks a share ``mask_rate`` of its tokens and takes ``steps`` steps from the current weights.
-    The shards' weights are averaged in a tree, and only that mean is collected.
+    Documents are dealt by hash into ``rounds``, and within a round into shards of about ``shard_tokens`` subwords.
+    Each shard masks a share ``mask_rate`` of its subwords and takes ``steps`` steps from the current weights.
+    The shards' changes to the weights are averaged in a tree, and only that mean is collected.
     """
 
     radius: int = 2
@@ -94,94 +92,78 @@ class Training:
     seed: int = 42
 
     def fit(self, encoded: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
-        """Train on stored output of ``vocabulary.encode``. Repeated rows count once."""
+        """Train on stored output of ``encode``. Repeated rows count once."""
         network = WindowNetwork.from_counts(vocabulary.counts, self.radius, self.hidden_size, self.seed)
         shards = max(math.ceil(vocabulary.counts.sum() / self.rounds / self.shard_tokens), 1)
         drawn = encoded.where("length(ids) > 0").selectExpr(f"xxhash64({self.seed}, doc_id, ids) AS draw", "ids")
         for turn in range(self.rounds):
             rows = drawn.where(F.pmod("draw", F.lit(self.rounds)) == turn).distinct()
             by_shard = rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards))).groupBy("shard")
-            network = self._train_round(network, by_shard, shards)
+            network = self._train_round(network, vocabulary, by_shard, shards)
         return network
 
-    def _train_round(self, start: WindowNetwork, by_shard: GroupedData, shards: int) -> WindowNetwork:
+    def _train_round(
+        self, start: WindowNetwork, vocabulary: Vocabulary, by_shard: GroupedData, shards: int
+    ) -> WindowNetwork:
         def train(rows: pa.Table) -> pa.Table:
-            return self._train_shard(start, rows)
-
-        means = _averaged(by_shard.applyInArrow(train, _MODEL_SCHEMA), shards).collect()
-        return WindowNetwork(_load(means[0]["parameters"])) if means else start
-
-    def _train_shard(self, start: WindowNetwork, rows: pa.Table) -> pa.Table:
+            return self._train_shard(start, vocabulary, rows)
+
+        averaged = _averaged(by_shard.applyInArrow(train, _MODEL_SCHEMA), shards)
+        with spark_settings(averaged.sparkSession, DROP_SHUFFLE_FILES):
+            means = averaged.collect()
+        if not means:
+            return start
+        parameters = {name: values.copy() for name, values in start.parameters.items()}
+        for name, is_changed, changes in _load(means[0]["changes"]):
+            parameters[name][is_changed] += changes
+        return WindowNetwork(parameters)
+
+    def _train_shard(self, start: WindowNetwork, vocabulary: Vocabulary, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("draw")
         network = WindowNetwork({name: values.copy() for name, values in start.parameters.items()})
-        padded, places = network.pad(*_flat_ids(rows["ids"].combine_chunks()))
+        padded, places = network.pad(*vocabulary.ranks_of(rows["ids"].combine_chunks()))
         random = np.random.default_rng(abs(rows["draw"][0].as_py()))
         masked = random.choice(places, math.ceil(self.mask_rate * len(places)), replace=False)
         batches = np.array_split(masked, min(self.steps, math.ceil(len(masked) / 256)))
         optimizer = Adam(network.parameters, self.learning_rate, len(batches))
         for batch in batches:
-            optimizer.step(network.gradients(padded, batch))
+            optimizer.sparse_step(network.gradients(padded, batch))
+        for name, values in start.parameters.items():
+            network.parameters[name] -= values
         return _model_row(rows["shard"][0].as_py(), len(masked), network.parameters)
 
 
-def pseudo_log_likelihood(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``log_likelihood`` summed over every token, and ``perplexity`` per token.
+def pseudo_log_likelihood(encoded: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``log_likelihood`` summed over every subword, and ``perplexity`` per word or mark.
 
     A text without tokens has log-likelihood 0 and a null perplexity.
     """
 
     def score(texts: pa.Array) -> np.ndarray:
-        ids, offsets = _flat_ids(texts)
+        ids, offsets = vocabulary.ranks_of(texts)
         padded, places = network.pad(ids, offsets)
         steps = np.split(places, range(_TOKENS_PER_STEP, len(places), _TOKENS_PER_STEP))
         return ragged.sums(np.concatenate([network.log_probabilities(padded, step) for step in steps]), offsets, float)
 
-    return encoded.select(
-        "doc_id",
-        F.expr(f"length(ids) DIV {_ID_TYPE.itemsize}").alias("n_tokens"),
-        (per_text(score, "DOUBLE", F.col("ids")) + F.col("spelling")).alias("log_likelihood"),
-    ).withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    scored = encoded.select("doc_id", "n_tokens", per_text(score, "DOUBLE", F.col("ids")).alias("log_likelihood"))
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def score_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
-    """Count a vocabulary and train a network on ``docs``, and give each its ``pseudo_log_likelihood``.
+def score_corpus(docs: DataFrame, encoder: BytePairEncoder, training: Training = Training()) -> DataFrame:
+    """Count the encoder's subwords and train a network on ``docs``, and give each its ``pseudo_log_likelihood``.
 
     Null and blank texts have no tokens, and every token of a long text is predicted. Rows with a null id
     and repeated rows are each scored. Other columns are ignored, and no rows give no rows.
     """
-    vocabulary = Vocabulary.count(docs)
-    encoded = Staging(docs.sparkSession).store(vocabulary.encode(docs))
-    return pseudo_log_likelihood(encoded, training.fit(encoded, vocabulary))
+    encoded = Staging(docs.sparkSession).store(encode(docs, encoder))
+    vocabulary = Vocabulary.count(encoded, encoder)
+    return pseudo_log_likelihood(encoded, vocabulary, training.fit(encoded, vocabulary))
 
 
 def _tokenize(texts: pa.Array) -> ragged.Words:
     return ragged.split_words(ragged.lower_ascii(texts), marks=string.punctuation.encode())
 
 
-def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of all 256 bytes and of the tokens within each block of texts."""
-    every_byte = pa.array([bytes([byte]) for byte in range(256)])
-    for batch in batches:
-        for rows in ragged.bounded_slices(batch[0], BATCH_BYTES // 2):
-            words = _tokenize(batch[0][rows])
-            counts = np.bincount(words.codes)
-            data, offsets = ragged.flat_bytes(words.distinct)
-            byte_counts = np.bincount(data, np.repeat(counts, np.diff(offsets)), 256).astype(np.int64)
-            byte_counts[_WORD_END] = len(words.codes)
-            yield pa.record_batch(
-                {
-                    "is_byte": np.arange(256 + len(counts)) < 256,
-                    "token": pa.concat_arrays([every_byte, words.distinct]),
-                    "count": np.concatenate((byte_counts, counts)),
-                }
-            )
-
-
-def _flat_ids(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = ragged.flat_bytes(values)
-    return data.view(_ID_TYPE), offsets // _ID_TYPE.itemsize
-
-
 def _averaged(models: DataFrame, shards: int) -> DataFrame:
     while shards > 1:
         merging = models.withColumn("merged", F.expr(f"shard DIV {_MODELS_PER_MERGE}")).groupBy("merged")
@@ -191,16 +173,26 @@ def _averaged(models: DataFrame, shards: int) -> DataFrame:
 
 def _weighted_mean(models: pa.Table) -> pa.Table:
     models = models.sort_by("shard")
-    weights, loaded = models["weight"].to_numpy(), [_load(content) for content in models["parameters"].to_pylist()]
-    mean = {name: np.average([one[name] for one in loaded], 0, weights).astype(np.float32) for name in loaded[0]}
-    return _model_row(models["merged"][0].as_py(), int(weights.sum()), mean)
-
-
-def _model_row(shard: int, weight: int, parameters: Parameters) -> pa.Table:
-    content = io.BytesIO()
-    np.savez(content, **parameters)
-    return pa.table({"shard": [shard], "weight": [weight], "parameters": [content.getvalue()]})
-
-
-def _load(content: bytes) -> Parameters:
-    return dict(np.load(io.BytesIO(content)))
+    total, mean = sum(models["weight"].to_pylist()), {}
+    for weight, content in zip(models["weight"].to_pylist(), models["changes"]):
+        for name, is_changed, changes in _load(content.as_py()):
+            mean.setdefault(name, np.zeros(is_changed.shape, np.float32))[is_changed] += weight / total * changes
+    return _model_row(models["merged"][0].as_py(), total, mean)
+
+
+def _model_row(shard: int, weight: int, changes: Parameters) -> pa.Table:
+    """A weight that did not change takes one bit."""
+    content, arrays = io.BytesIO(), {}
+    for name, values in changes.items():
+        is_changed = values != 0
+        arrays |= {name: values[is_changed], f"{name}.bits": np.packbits(is_changed), f"{name}.shape": values.shape}
+    np.savez(content, names=list(changes), **arrays)
+    return pa.table({"shard": [shard], "weight": [weight], "changes": [content.getvalue()]})
+
+
+def _load(content: bytes) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each array's name, which of its weights changed, and by how much."""
+    arrays = np.load(io.BytesIO(content))
+    for name in arrays["names"].tolist():
+        shape = arrays[f"{name}.shape"]
+        yield name, np.unpackbits(arrays[f"{name}.bits"], count=shape.prod()).view(bool).reshape(shape), arrays[name]

@@ -54,7 +54,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a window network trained on the whole corpus."""
-    return score_corpus(read_documents(spark, sf_dir))
+    return score_corpus(read_documents(spark, sf_dir), BytePairEncoder(_tokenizer_file(RANK_FILE)))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

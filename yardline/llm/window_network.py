@@ -3,20 +3,25 @@
 Each of the neighbouring places has its own embedding table. Their sum passes a rectifier, and a
 two-level softmax (Goodman, "Classes for Fast Maximum Entropy Training", 2001) first picks a class
 and then the token in it. Ids are ranks by frequency, and the most frequent are classes of their
-own, so most predictions need only the first level.
+own. Classes grow as their tokens get rarer, so both levels are small for most predictions even
+where the vocabulary is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from yardline.llm.learning import Parameters, softmax_error, sum_rows_by
+from yardline.llm.learning import Parameters, SparseGradients, sum_rows_by
 
 SINGLE_TOKEN_CLASSES = 16
 TOKENS_PER_CLASS = 96
+# A class holds this share of the number of ids before it, once that is more than ``TOKENS_PER_CLASS``.
+CLASS_GROWTH = 1 / 6
 
 
 @dataclass(frozen=True)
@@ -29,17 +34,15 @@ class WindowNetwork:
     def from_counts(cls, counts: np.ndarray, radius: int, hidden_size: int, seed: int) -> WindowNetwork:
         """An untrained network that predicts every token by its frequency alone."""
         random = np.random.default_rng(seed)
-        shared_classes = max(-(-(len(counts) - SINGLE_TOKEN_CLASSES) // TOKENS_PER_CLASS), 1)
-        shares = np.full(SINGLE_TOKEN_CLASSES + shared_classes * TOKENS_PER_CLASS, 1e-12)
-        shares[: len(counts)] += (counts + 1) / (counts + 1).sum()
-        singles, grouped = shares[:SINGLE_TOKEN_CLASSES], shares[SINGLE_TOKEN_CLASSES:].reshape(shared_classes, -1)
+        shares, bounds = (counts + 1) / (counts + 1).sum(), _class_bounds(len(counts))
+        class_shares = np.add.reduceat(shares, bounds[:-1])
         parameters = {
             "embeddings": random.normal(0, 0.05, (2 * radius, len(counts) + 1, hidden_size)),
             "hidden_bias": np.full(hidden_size, 0.1),
-            "classes": np.zeros((hidden_size, SINGLE_TOKEN_CLASSES + shared_classes)),
-            "class_bias": np.log(np.concatenate((singles, grouped.sum(axis=1)))),
-            "members": np.zeros((shared_classes, hidden_size, TOKENS_PER_CLASS)),
-            "member_bias": np.log(grouped / grouped.sum(axis=1, keepdims=True)),
+            "classes": np.zeros((len(class_shares), hidden_size)),
+            "class_bias": np.log(class_shares),
+            "members": np.zeros((len(counts), hidden_size)),
+            "member_bias": np.log(shares / np.repeat(class_shares, np.diff(bounds))),
         }
         return cls({name: values.astype(np.float32) for name, values in parameters.items()})
 
@@ -53,31 +56,54 @@ class WindowNetwork:
         """Of the token at each place, given its neighbours."""
         weights = self.parameters
         hidden = self._hidden(self._contexts(padded, places))
-        classes, members = _split(padded[places])
+        ids = padded[places]
+        classes = self._class_of.take(ids)
         result = _log_softmax_at(weights["classes"], weights["class_bias"], hidden, classes)
-        for group, rows in _rows_by_shared_class(classes):
-            own = weights["members"][group], weights["member_bias"][group]
-            result[rows] += _log_softmax_at(*own, hidden.take(rows, axis=0), members[rows])
+        for members, rows in self._shared_classes(classes):
+            own = weights["members"][members], weights["member_bias"][members]
+            result[rows] += _log_softmax_at(*own, hidden.take(rows, axis=0), ids[rows] - members.start)
         return result
 
-    def gradients(self, padded: np.ndarray, places: np.ndarray) -> Parameters:
-        """Of the summed negative ``log_probabilities``."""
+    def gradients(self, padded: np.ndarray, places: np.ndarray) -> SparseGradients:
+        """Of the summed negative ``log_probabilities``, for the weights that take part in them."""
         weights = self.parameters
         contexts = self._contexts(padded, places)
         hidden = self._hidden(contexts)
-        classes, members = _split(padded[places])
-        error = softmax_error(hidden @ weights["classes"] + weights["class_bias"], classes)
-        result = {"classes": hidden.T @ error, "class_bias": error.sum(axis=0)}
-        result |= {name: np.zeros_like(weights[name]) for name in ("members", "member_bias")}
-        hidden_error = error @ weights["classes"].T
-        for group, rows in _rows_by_shared_class(classes):
-            logits = hidden[rows] @ weights["members"][group] + weights["member_bias"][group]
-            error = softmax_error(logits, members[rows])
-            result["members"][group], result["member_bias"][group] = hidden[rows].T @ error, error.sum(axis=0)
-            hidden_error[rows] += error @ weights["members"][group].T
+        ids = padded[places]
+        classes = self._class_of.take(ids)
+        error = _softmax_error(weights["classes"], weights["class_bias"], hidden, classes)
+        result = {"classes": (..., error @ hidden), "class_bias": (..., error.sum(axis=1))}
+        hidden_error, by_class = error.T @ weights["classes"], []
+        for members, rows in self._shared_classes(classes):
+            own, inputs = weights["members"][members], hidden.take(rows, axis=0)
+            error = _softmax_error(own, weights["member_bias"][members], inputs, ids[rows] - members.start)
+            by_class.append((np.arange(members.start, members.stop), error @ inputs, error.sum(axis=1)))
+            hidden_error[rows] += error.T @ own
+        if by_class:
+            used, slopes, bias_slopes = map(np.concatenate, zip(*by_class))
+            result |= {"members": (used, slopes), "member_bias": (used, bias_slopes)}
         hidden_error *= hidden > 0
-        tables = [sum_rows_by(tokens, hidden_error, weights["embeddings"].shape[1]) for tokens in contexts]
-        return result | {"embeddings": np.stack(tables), "hidden_bias": hidden_error.sum(axis=0)}
+        by_table = []
+        for table, tokens in enumerate(contexts):
+            used, codes = np.unique(tokens.astype(np.int32), return_inverse=True)
+            by_table.append((np.full(len(used), table), used, sum_rows_by(codes, hidden_error, len(used))))
+        tables, used, slopes = map(np.concatenate, zip(*by_table))
+        return result | {"embeddings": ((tables, used), slopes), "hidden_bias": (..., hidden_error.sum(axis=0))}
+
+    @cached_property
+    def _bounds(self) -> list[int]:
+        return _class_bounds(len(self.parameters["members"]))
+
+    @cached_property
+    def _class_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._bounds) - 1, dtype=np.uint8), np.diff(self._bounds))
+
+    def _shared_classes(self, classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The ids of each shared class that occurs, and the rows in which it does."""
+        by_class = np.split(classes.argsort(kind="stable"), np.bincount(classes).cumsum())
+        for (start, stop), rows in zip(pairwise(self._bounds), by_class):
+            if stop - start > 1 and len(rows):
+                yield slice(start, stop), rows
 
     def _contexts(self, padded: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         """The neighbours of each place. The token itself is masked by being left out."""
@@ -91,21 +117,30 @@ class WindowNetwork:
         return np.maximum(hidden, 0, out=hidden)
 
 
-def _split(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class, and its place there if the class is shared."""
-    groups, members = np.divmod(ids.astype(np.int32) - SINGLE_TOKEN_CLASSES, TOKENS_PER_CLASS)
-    return np.where(groups < 0, ids, SINGLE_TOKEN_CLASSES + groups).astype(np.uint16), members
+def _class_bounds(size: int) -> list[int]:
+    """The first id of each class, and the end of the last."""
+    bounds = list(range(min(SINGLE_TOKEN_CLASSES, size) + 1))
+    while (start := bounds[-1]) < size:
+        bounds.append(min(start + max(TOKENS_PER_CLASS, int(start * CLASS_GROWTH)), size))
+    return bounds
 
 
-def _rows_by_shared_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    by_class = np.split(classes.argsort(kind="stable"), np.bincount(classes).cumsum())
-    return ((group, rows) for group, rows in enumerate(by_class[SINGLE_TOKEN_CLASSES:]) if len(rows))
-
-
-def _log_softmax_at(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _logits(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """With a column per token, the reductions run along long rows, which is much faster."""
-    logits = weights.T @ hidden.T
+    logits = weights @ hidden.T
     logits += bias[:, None]
     logits -= logits.max(axis=0)
+    return logits
+
+
+def _log_softmax_at(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    logits = _logits(weights, bias, hidden)
     chosen = logits[targets, np.arange(len(targets))]
     return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _softmax_error(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    error = _logits(weights, bias, hidden)
+    error /= np.exp(error, out=error).sum(axis=0)
+    error[targets, np.arange(len(targets))] -= 1
+    return error
