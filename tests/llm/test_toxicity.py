@@ -80,6 +80,35 @@ def test_misspellings_count_while_quotations_and_ordinary_words_do_not(model, do
     assert [predicted for _, predicted in found] == list(verdicts.values())
 
 
+def planted_texts(seed, planted):
+    """A text of harmless words around each of the planted ones."""
+    chance, vocabulary = random.Random(seed), prose(1, 300).split()
+    return [" ".join([*chance.choices(vocabulary, k=15), word, *chance.choices(vocabulary, k=15)]) for word in planted]
+
+
+@pytest.fixture(scope="module")
+def fit(documents, frame):
+    def fitted(toxic, clean, **settings):
+        labels = frame("doc_id LONG, toxic INT", *((n, int(n < len(toxic))) for n in range(len(toxic + clean))))
+        return ToxicityModel.fit(documents(toxic + clean), labels, **settings)
+
+    return fitted
+
+
+def test_copies_in_a_third_of_the_rows_change_neither_the_sample_nor_the_model(fit):
+    toxic, clean = [prose(2, 600), *planted_texts(3, ["grobnik"] * 40)], planted_texts(4, [""] * 360)
+    once, copied = (fit(toxic + toxic[:1] * copies, clean, max_rows=300) for copies in (0, 200))
+    assert copied.terms == once.terms == [Term("grobnik")]
+    for name, values in once.parameters.items():
+        assert copied.parameters[name] == pytest.approx(values)
+
+
+def test_near_copies_of_a_long_toxic_text_hide_no_term(fit):
+    near_copies = [f"{prose(2, 600)} {number}" for number in range(200)]
+    model = fit(planted_texts(3, ["grobnik"] * 40) + near_copies, planted_texts(4, [""] * 360))
+    assert model.terms == [Term("grobnik")]
+
+
 def test_held_out_labels_are_predicted(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     found = queries.toxicity(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id")

@@ -28,7 +28,7 @@ _MIN_ENDINGS = 3
 # A term must be this many times as frequent in toxic documents as in the others.
 _MIN_LIFT = 4
 
-_USE_COLUMNS = ["word", "before", "after", "toxic", "count"]
+_USE_COLUMNS = ["word", "before", "after", "toxic"]
 
 
 def tokenize(texts: pa.Array) -> ragged.Words:
@@ -38,26 +38,23 @@ def tokenize(texts: pa.Array) -> ragged.Words:
     return words._replace(distinct=pc.utf8_trim(pc.utf8_lower(words.distinct.view(pa.string())), _EDGE_MARKS))
 
 
-def learn_terms(sample: DataFrame, max_terms: int, work: Staging) -> dict[Term, float]:
-    """The words and stems that mark ``label`` 1 in a table of ``content``, strongest first, with their log-lift.
+def word_support(sample: DataFrame) -> DataFrame:
+    """Each ``word`` of a table of ``content`` and ``label``, with its ``toxic`` and its ``clean`` support.
 
-    A word's support is the number of toxic contexts that share neither neighbour with each other. So
-    the innocent words of a toxic document do not become terms just because it was copied many times.
+    Support is the number of contexts that share neither neighbour with each other. So copies and near
+    copies of a document neither make terms of its innocent words nor outweigh the terms of other documents.
     """
     uses = sample.select("content", "label").mapInArrow(
-        _uses, "word STRING, before STRING, after STRING, toxic BOOLEAN, count LONG"
+        _uses, "word STRING, before STRING, after STRING, toxic BOOLEAN"
     )
-    words = work.store(
-        uses.groupBy("word", "toxic", "before")
-        .agg(F.min(F.xxhash64("word", "after")).alias("after"), F.sum("count").alias("count"))
-        .groupBy("word")
-        .agg(
-            F.expr("count(DISTINCT IF(toxic, after, NULL)) AS toxic"),
-            F.expr("sum(IF(toxic, count, 0)) AS toxic_uses"),
-            F.expr("sum(IF(toxic, 0, count)) AS clean"),
-        )
-    )
-    toxic_total, clean_total = words.selectExpr("sum(toxic_uses)", "sum(clean)").first()
+    contexts = uses.groupBy("word", "toxic", "before").agg(F.min(F.xxhash64("word", "after")).alias("after"))
+    by_word = contexts.drop("before").distinct().groupBy("word")
+    return by_word.agg(F.expr("count_if(NOT toxic) AS clean"), F.expr("count_if(toxic) AS toxic"))
+
+
+def learn_terms(words: DataFrame, max_terms: int) -> dict[Term, float]:
+    """The words and stems that mark toxic texts in stored ``word_support``, strongest first, with their log-lift."""
+    toxic_total, clean_total = words.selectExpr("sum(toxic)", "sum(clean)").first()
     if not toxic_total or not clean_total:
         return {}
     total = toxic_total + clean_total
@@ -100,19 +97,15 @@ def _includes(wider: Term, term: Term) -> bool:
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's first use of each word: with its neighbours if the document is toxic, else just counted."""
+    """Each document's first use of each word, with its neighbours."""
     for batch in batches:
         for part in ragged.bounded_slices(batch["content"], BATCH_BYTES // 2):
             words = tokenize(batch["content"][part])
             rows = ragged.owners(words.offsets)
             firsts = np.unique(rows * len(words.distinct) + words.codes, return_index=True)[1]
             is_toxic = batch["label"][part].to_numpy()[rows[firsts]] > 0
-            toxic, counts = firsts[is_toxic], np.bincount(words.codes[firsts[~is_toxic]])
-            neighbours = (_words_at(words, rows[toxic], toxic + step) for step in (0, -1, 1))
-            yield pa.record_batch([*neighbours, pa.repeat(True, len(toxic)), np.ones_like(toxic)], _USE_COLUMNS)
-            clean = np.flatnonzero(counts)
-            unplaced = words.distinct.take(clean), *[pa.nulls(len(clean), pa.string())] * 2
-            yield pa.record_batch([*unplaced, pa.repeat(False, len(clean)), counts[clean]], _USE_COLUMNS)
+            neighbours = (_words_at(words, rows[firsts], firsts + step) for step in (0, -1, 1))
+            yield pa.record_batch([*neighbours, is_toxic], _USE_COLUMNS)
 
 
 def _words_at(words: ragged.Words, rows: np.ndarray, places: np.ndarray) -> pa.Array:

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardline.llm import ragged
-from yardline.llm.corpus import labelled_sample, limit_batches, per_text, text_bytes
+from yardline.llm.corpus import limit_batches, per_text, row_key, text_bytes
+from yardline.llm.exact_dedup import normalized_text, sha256
 from yardline.llm.fuzzy_lexicon import MAX_EDITS, NO_TERM, FuzzyLexicon, Term
 from yardline.llm.learning import Adam, Parameters
 from yardline.llm.staging import Staging
-from yardline.llm.toxic_terms import QUOTE, learn_terms, tokenize
+from yardline.llm.toxic_terms import QUOTE, learn_terms, tokenize, word_support
 from yardline.operators.dedup import first_per_key
 
 THRESHOLD = 0.3
@@ -76,16 +77,16 @@ class ToxicityModel:
         max_rows: int = 30_000,
         max_terms: int = 500,
     ) -> ToxicityModel:
-        """Learn up to ``max_terms`` terms and all weights from at most ``max_rows`` documents with a ``toxic`` label.
+        """Learn up to ``max_terms`` terms and all weights from at most ``max_rows`` distinct labelled texts.
 
         ``known_terms`` adds terms in lower case with the log-odds that each should add. Without labels
         of both kinds nothing is learned, and only those terms can make a document toxic.
         """
         limit_batches(docs.sparkSession)
-        texts = labelled_sample(docs.select("doc_id", text_bytes().alias("content")), labels, "toxic", max_rows)
         with Staging(docs.sparkSession) as work:
-            sample = work.store(first_per_key(texts, ["doc_id"], []))
-            strengths = {**learn_terms(sample, max_terms, work), **(known_terms or {})}
+            sample = work.store(_distinct_sample(docs, labels, max_rows, work))
+            words = work.store(word_support(sample))
+            strengths = {**learn_terms(words, max_terms), **(known_terms or {})}
             lexicon = FuzzyLexicon(list(strengths))
             matched = sample.mapInArrow(
                 partial(_count_matches, lexicon=lexicon), "doc_id LONG, spelling LONG, context LONG, count LONG"
@@ -157,6 +158,21 @@ class _Matches:
         return each, np.bincount(self._cell_of, each)
 
 
+def _distinct_sample(docs: DataFrame, labels: DataFrame, max_rows: int, work: Staging) -> DataFrame:
+    """``doc_id``, ``content`` and ``label`` of the ``max_rows`` labelled texts of lowest digest, at most one per id.
+
+    Texts that are equal but for white space become one before the draw, with their greatest ``toxic`` label.
+    So copies take no room in the sample and have no extra weight in it.
+    """
+    per_id = labels.selectExpr("doc_id", "int(toxic) AS label").dropna().distinct()
+    keyed = docs.select("doc_id", row_key().alias("key"), sha256(normalized_text()).alias("digest")).distinct()
+    copies = keyed.join(per_id, "doc_id").groupBy("digest")
+    distinct = copies.agg(F.min("key").alias("key"), F.max("label").alias("label"))
+    drawn = work.store(distinct.orderBy("digest").limit(max_rows).select("key", "label"))
+    texts = docs.select("doc_id", text_bytes().alias("content"), row_key().alias("key"))
+    return first_per_key(texts.join(F.broadcast(drawn), "key").drop("key"), ["doc_id"], [])
+
+
 def _train(parameters: Parameters, matches: _Matches, is_toxic: np.ndarray) -> None:
     """The most probable parameters under normal priors around the initial ones. No match may speak for a text."""
     initial = {name: values.copy() for name, values in parameters.items()}
