@@ -80,6 +80,12 @@ def test_misspellings_count_while_quotations_and_ordinary_words_do_not(model, do
     assert [predicted for _, predicted in found] == list(verdicts.values())
 
 
+def test_words_under_a_short_stem_are_found_when_the_stem_is_misspelled(model, documents):
+    verdicts = {"such a v3xoid": 1, "such a vxoid": 1, "such a vaxus": 1, "such a vaxine": 0, "such a vet": 0}
+    found = rows_of(model.predict(documents(verdicts)), "doc_id", "predicted")
+    assert [predicted for _, predicted in found] == list(verdicts.values())
+
+
 def planted_texts(seed, planted):
     """A text of harmless words around each of the planted ones."""
     chance, vocabulary = random.Random(seed), prose(1, 300).split()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,24 @@ def learn_terms(words: DataFrame, max_terms: int) -> dict[Term, float]:
     return terms
 
 
+def words_under_stems(words: DataFrame, terms: Mapping[Term, float]) -> dict[Term, float]:
+    """The recurring toxic words that allow more edits than their stem does, each with the stem's strength.
+
+    A short stem resembles too many words to be matched with edits, but its whole words do not.
+    """
+    stems = [term for term in terms if term.is_stem]
+    if not stems:
+        return {}
+    has_stem = F.exists(F.lit([stem.text for stem in stems]), lambda stem: F.col("word").startswith(stem))
+    found = {}
+    for (text,) in sorted(words.where("toxic > 1").where(has_stem).select("word").collect()):
+        word = Term(text)
+        stem = next(stem for stem in stems if _includes(stem, word))
+        if word not in terms and word.max_edits > stem.max_edits:
+            found[word] = terms[stem]
+    return found
+
+
 def _words_and_stems(words: DataFrame) -> DataFrame:
     """A beginning counts as a stem if toxic documents use it with several endings."""
     lettered = words.where(F.col("word").rlike(r"\p{L}"))

@@ -25,7 +25,7 @@ from yardline.llm.exact_dedup import normalized_text, sha256
 from yardline.llm.fuzzy_lexicon import MAX_EDITS, NO_TERM, FuzzyLexicon, Term
 from yardline.llm.learning import Adam, Parameters
 from yardline.llm.staging import Staging
-from yardline.llm.toxic_terms import QUOTE, learn_terms, tokenize, word_support
+from yardline.llm.toxic_terms import QUOTE, learn_terms, tokenize, word_support, words_under_stems
 from yardline.operators.dedup import first_per_key
 
 THRESHOLD = 0.3
@@ -62,7 +62,10 @@ _TRAINING_STEPS = 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and weights for each spelling of each term, for each context, and for no match at all."""
+    """A lexicon, and weights for each spelling of each term, for each context, and for no match at all.
+
+    The lexicon holds the ``terms`` and then the whole words under their stems, which catch misspellings.
+    """
 
     terms: list[Term]
     lexicon: FuzzyLexicon
@@ -86,7 +89,8 @@ class ToxicityModel:
         with Staging(docs.sparkSession) as work:
             sample = work.store(_distinct_sample(docs, labels, max_rows, work))
             words = work.store(word_support(sample))
-            strengths = {**learn_terms(words, max_terms), **(known_terms or {})}
+            terms = {**learn_terms(words, max_terms), **(known_terms or {})}
+            strengths = terms | words_under_stems(words, terms)
             lexicon = FuzzyLexicon(list(strengths))
             matched = sample.mapInArrow(
                 partial(_count_matches, lexicon=lexicon), "doc_id LONG, spelling LONG, context LONG, count LONG"
@@ -102,7 +106,7 @@ class ToxicityModel:
         if 0 < is_toxic.sum() < len(is_toxic):
             rows = np.searchsorted(outcomes["doc_id"], matches["doc_id"])
             _train(parameters, _Matches(rows, *(column.to_numpy() for column in matches.columns[1:])), is_toxic)
-        return cls(list(strengths), lexicon, parameters)
+        return cls(list(terms), lexicon, parameters)
 
     def score(self) -> Column:
         """The chance from 0 to 1 that ``text`` is toxic. Null and empty texts score like any without a match."""
