@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
-from tests.llm.corpora import texts_in
+from tests.llm.corpora import prose, texts_in, write_corpus
 from tests.support import rows_of
 from yardline.llm import queries
 from yardline.llm.packing import best_fit, pack
@@ -54,6 +54,16 @@ def test_a_hot_source_and_cluster_are_packed_tightly_and_whole_in_any_layout(fra
     assert rows_of(pack(items.repartition(3), capacity=100, pool_size=1000)) == rows_of(packed)
 
 
+def test_near_copies_from_different_sources_never_share_a_bin(spark, tmp_path):
+    first, second = (f"{prose(seed, 13)} " * 10 for seed in (1, 2))
+    texts = [(1, first), (2, f"{first}more"), (None, second), (None, f"{second}more"), (3, prose(3, 20))]
+    pieces = queries.best_fit_packing(spark, write_corpus(tmp_path, texts, source=list("abcde"))).collect()
+    a, b, c, d, e = sorted(pieces, key=lambda piece: piece.source)
+    assert a.bin_id != b.bin_id and c.bin_id != d.bin_id
+    assert a.cluster == b.cluster and c.cluster == d.cluster and len({a.cluster, c.cluster, e.cluster}) == 3
+    assert len(checked_bins(pieces, 2048)) == 2
+
+
 def test_the_query_places_every_row(spark, corpus):
     pieces = queries.best_fit_packing(spark, corpus).collect()
     checked_bins(pieces, 2048)

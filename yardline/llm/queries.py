@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.llm.byte_pairs import BytePairEncoder
-from yardline.llm.exact_dedup import find_copies, normalized_text
+from yardline.llm.exact_dedup import find_copies
 from yardline.llm.language_id import LanguageIdentifier
 from yardline.llm.packing import pack
 from yardline.llm.pseudo_likelihood import score_corpus
 from yardline.llm.quality import judge_quality
 from yardline.llm.repeated_spans import RepeatFinder
 from yardline.llm.sentence_pieces import SentencePieceCodec
-from yardline.llm.simhash import near_duplicates
+from yardline.llm.simhash import near_duplicates, with_clusters
 from yardline.llm.staging import Staging
 from yardline.llm.toxicity import ToxicityModel
 from yardline.llm.training_order import write_shards
@@ -117,9 +117,9 @@ def fit_toxicity(docs: DataFrame, sf_dir: str) -> ToxicityModel:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack by BPE token counts. Texts that are equal but for white space form a duplicate cluster."""
+    """Pack by BPE token counts. Each group of SimHash near duplicates forms a duplicate cluster."""
     n_tokens = BytePairEncoder(_tokenizer_file(RANK_FILE)).count().alias("n_tokens")
-    return pack(docs.select("doc_id", "source", F.xxhash64(normalized_text()).alias("cluster"), n_tokens))
+    return pack(with_clusters(docs, "source", n_tokens))
 
 
 def _read_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -79,6 +79,23 @@ def drop_near_duplicates(
     return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance).where("kept").select("key"))
 
 
+def with_clusters(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each row's ``doc_id``, the given columns, and its component of ``near_duplicates`` as ``cluster``.
+
+    A cluster is named by its lowest fingerprint, which unlike an id is never null and never names two
+    components. The texts are read once.
+    """
+    fingerprint = per_text(partial(_fingerprints, shingle_words=SHINGLE_WORDS), "LONG")
+    with Staging(docs.sparkSession) as work:
+        rows = work.store(docs.select("doc_id", *columns, fingerprint.alias("fingerprint")))
+        classes = work.store(rows.groupBy("fingerprint").count())
+        links = spanning_links(classes.select("fingerprint"), MAX_DISTANCE, work)
+        roots = connected_components(links, "fingerprint", "linked").toDF("fingerprint", "cluster")
+        rooted = lookup(rows, roots, ["fingerprint"], ["doc_id"], key_counts=classes)
+        result = rooted.withColumn("cluster", F.coalesce("cluster", "fingerprint")).drop("fingerprint")
+        return Staging(docs.sparkSession).store(result)
+
+
 def spanning_links(distinct: DataFrame, max_distance: int, work: Staging, crowd: int = CROWD) -> DataFrame:
     """Pairs ``fingerprint`` and ``linked`` that connect the same fingerprints as all pairs within the distance."""
     segments = max(max_distance // 2 + 1, 2)
