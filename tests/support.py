@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardline.sources.schemas import RAW_TABLES
 
@@ -56,6 +60,14 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def broadcast_sizes() -> Iterator[list[int]]:
+    """The number of rows of every frame that the block marks for a broadcast."""
+    sizes, broadcast = [], F.broadcast
+    with patch.object(F, "broadcast", lambda df: sizes.append(df.count()) or broadcast(df)):
+        yield sizes
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     return f"list of {_kind(arrow_type.value_type)}" if pa.types.is_list(arrow_type) else str(arrow_type)
 

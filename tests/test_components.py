@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, broadcast_sizes
 from yardline.operators import joins
 from yardline.operators.components import connected_components
 from yardline.session import spark_settings
@@ -41,3 +41,19 @@ def test_a_graph_too_large_to_broadcast_gives_the_same_result(spark, frame, monk
     with spark_settings(spark, AS_IF_LARGE):
         found = connected_components(frame("a BIGINT, b BIGINT", *edges), "a", "b").collect()
     assert dict(found) == brute_force(edges)
+
+
+def test_many_links_are_never_broadcast(spark):
+    chains_of_three = spark.range(90_000).where("id % 3 > 0").selectExpr("id AS a", "id - 1 AS b")
+    with broadcast_sizes() as sizes:
+        found = connected_components(chains_of_three, "a", "b")
+    assert found.count() == found.where("component = node - node % 3").count() == 60_000
+    assert max(sizes) < 1000
+
+
+def test_the_size_estimate_does_not_grow_with_the_passes(spark, frame, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with spark_settings(spark, AS_IF_LARGE):
+        found = connected_components(frame("a BIGINT, b BIGINT", *pairwise(range(5))), "a", "b")
+    assert dict(found.collect()) == dict.fromkeys(range(1, 5), 0)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000

@@ -7,6 +7,7 @@ fingerprints that hold equal or neighbouring values are verified.
 
 A variant belongs to at most two values, so that join has no hot key. Where very many fingerprints
 hold one value, they form a new *cell* and the method is applied again to their remaining bits.
+Every table here grows with the corpus, so only the short lists of frequent keys are broadcast.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from yardline.llm import ragged
 from yardline.llm.corpus import keep_rows, per_text, row_key, seniority
 from yardline.llm.staging import Staging
 from yardline.operators.components import connected_components
-from yardline.operators.joins import lookup
+from yardline.operators.joins import NO_AUTOMATIC_BROADCASTS, lookup
+from yardline.session import spark_settings
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -51,7 +53,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Fingerprints link if they differ in at most ``max_distance`` bits. A null id leads a component
     only if it has no other, and rows with the same id and text get the same verdict.
     """
-    with Staging(docs.sparkSession) as work:
+    with spark_settings(docs.sparkSession, NO_AUTOMATIC_BROADCASTS), Staging(docs.sparkSession) as work:
         rows = work.store(fingerprints(docs, shingle_words))
         classes = work.store(
             rows.groupBy("fingerprint").agg(F.min(seniority("key")).alias("first"), F.count("*").alias("count"))
@@ -86,7 +88,7 @@ def with_clusters(docs: DataFrame, *columns: Column | str) -> DataFrame:
     components. The texts are read once.
     """
     fingerprint = per_text(partial(_fingerprints, shingle_words=SHINGLE_WORDS), "LONG")
-    with Staging(docs.sparkSession) as work:
+    with spark_settings(docs.sparkSession, NO_AUTOMATIC_BROADCASTS), Staging(docs.sparkSession) as work:
         rows = work.store(docs.select("doc_id", *columns, fingerprint.alias("fingerprint")))
         classes = work.store(rows.groupBy("fingerprint").count())
         links = spanning_links(classes.select("fingerprint"), MAX_DISTANCE, work)
@@ -114,7 +116,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, work: Staging, crowd:
         lists = listed.groupBy("family", "value", "larger").agg(F.collect_list("fingerprint").alias("others"))
         close = f"filter(others, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}) AS close"
         verified = members_of(lists.selectExpr("family", "larger AS value", "others")).selectExpr("fingerprint", close)
-        links.append(verified.where("size(close) > 0").mapInArrow(_spanning_forest, "fingerprint LONG, linked LONG"))
+        forest = verified.where("size(close) > 0").mapInArrow(_spanning_forest, "fingerprint LONG, linked LONG")
+        links.append(work.store(forest))
         crowded = pairs.where(is_crowded)
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, links)

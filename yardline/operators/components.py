@@ -3,6 +3,10 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains
 shrink by about half in each pass, the number of links never grows, and no step gathers a node's
 neighbours in one place.
+
+Nothing that grows with the links or the passes stays on the driver. Every broadcast would, until
+it is collected as garbage, so only a few links are ever broadcast. Each step is stored as Parquet,
+because a checkpoint keeps its plan's size estimate, whose digits double with every join.
 """
 
 from __future__ import annotations
@@ -10,19 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.operators.joins import lookup
-from yardline.session import materialize
+from yardline.operators.joins import NO_AUTOMATIC_BROADCASTS, lookup
+from yardline.session import shared_folder, spark_settings
+from yardline.sources.paths import ScratchFolder, StoragePath
+
+FEW_LINKS = 20_000
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map each ``node`` to the lowest node of its ``component``. The lowest nodes have no row."""
     ordered = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(ordered.where("high > low").distinct())
-    while True:
-        link_count, unsettled = _progress(links)
-        if not unsettled:
-            return links.toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links, link_count)), link_count))
+    with spark_settings(edges.sparkSession, NO_AUTOMATIC_BROADCASTS):
+        links, folder = _store(ordered.where("high > low").distinct())
+        while True:
+            link_count, unsettled = _progress(links)
+            if not unsettled:
+                return links.toDF("node", "component")
+            few_links = link_count if link_count <= FEW_LINKS else None
+            for step in (_large_star, _small_star):
+                links, folder = _store(step(links, few_links), replacing=folder)
+
+
+def _store(links: DataFrame, replacing: ScratchFolder | None = None) -> tuple[DataFrame, ScratchFolder]:
+    """The links as read back from a new folder, and that folder."""
+    spark = links.sparkSession
+    folder = StoragePath(spark, shared_folder(spark)).make_scratch_folder("links-")
+    path = str(folder.path / "rows")
+    links.write.parquet(path)
+    if replacing:
+        replacing.remove()
+    return spark.read.schema(links.schema).parquet(path), folder
 
 
 def _progress(links: DataFrame) -> tuple[int, int]:
@@ -36,14 +57,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame, link_count: int) -> DataFrame:
+def _large_star(links: DataFrame, few_links: int | None) -> DataFrame:
     """Move the low end of every link on to that node's lowest neighbour."""
     lowest = _lowest_neighbours(links).toDF("low", "lowest")
-    moved = lookup(links, lowest, ["low"], ["high"], dimension_rows=link_count)
+    moved = lookup(links, lowest, ["low"], ["high"], dimension_rows=few_links)
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(links: DataFrame, link_count: int) -> DataFrame:
+def _small_star(links: DataFrame, few_links: int | None) -> DataFrame:
     """Keep each node's link to its lowest neighbour, and link its other lower neighbours there."""
-    paired = lookup(links, _lowest_neighbours(links), ["high"], ["low"], "inner", dimension_rows=link_count)
+    paired = lookup(links, _lowest_neighbours(links), ["high"], ["low"], "inner", dimension_rows=few_links)
     return paired.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
