@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from tests.llm.corpora import prose, write_corpus
-from tests.support import files_in, rows_of
+from tests.support import files_in, plan_of, rows_of
 from yardline.llm.queries import read_documents
 from yardline.llm.staging import Staging
 from yardline.operators import joins
@@ -54,3 +54,9 @@ def test_an_empty_corpus_gives_an_empty_packing_and_a_rerun_repeats_no_stage(spa
     written = files_in(tmp_path)
     corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
     assert files_in(tmp_path) == written
+
+
+def test_the_keys_that_near_dedup_keeps_are_not_broadcast(spark, documents, tmp_path):
+    kept = corpus_pipeline.near_dedup(spark, documents([prose(1, 30), prose(2, 30), prose(1, 30)]), str(tmp_path))
+    assert "Broadcast" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
