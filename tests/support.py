@@ -11,7 +11,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.sources.schemas import RAW_TABLES
@@ -68,6 +68,22 @@ def broadcast_sizes() -> Iterator[list[int]]:
         yield sizes
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the number of tasks of each stage that it ran."""
+    context, widths = spark.sparkContext, []
+    tracker = context.statusTracker()
+
+    def new_stage_id() -> int:
+        spark.range(1).collect()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    first = new_stage_id()
+    yield widths
+    widths += [stage.numTasks for stage in map(tracker.getStageInfo, range(first + 1, new_stage_id())) if stage]
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     return f"list of {_kind(arrow_type.value_type)}" if pa.types.is_list(arrow_type) else str(arrow_type)
 
