@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
-from tests.support import AS_IF_LARGE, plan_of
+from tests.support import AS_IF_LARGE, plan_of, stage_widths
+from yardline import session
 from yardline.models.selection import evaluate
 from yardline.models.split import VALIDATION, split_by_season
 from yardline.models.trainer import CANDIDATES, Trainer
 from yardline.plans import college, panel, weekly
 from yardline.plans.views import Views
+from yardline.queries import weekly as weekly_queries
 from yardline.session import materialize_by_column, spark_settings
 
 
@@ -81,3 +83,18 @@ def test_all_candidates_are_validated_in_one_pruned_scan(views):
     plan = plan_of(evaluate(trainer.fit_all(CANDIDATES[:3]), trainer.split.part(VALIDATION)))
     assert plan.count("FileScan") == 1 and "full_name" not in plan
     assert re.search(r"PartitionFilters: \[[^]]*= validation", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        weekly_queries.merge_weekly_corrections,
+        weekly_queries.team_context_features,
+        weekly_queries.weekly_season_reconciliation,
+    ],
+)
+def test_more_game_lines_are_sorted_in_more_tasks(spark, league, views, monkeypatch, query):
+    monkeypatch.setattr(session, "TASK_ROWS", views.weekly_lines.count() // 40)
+    with stage_widths(spark) as widths:
+        assert query(spark, league).collect()
+    assert max(widths) >= 40

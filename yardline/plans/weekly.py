@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from yardline.operators.distribution import counted_quantiles
 from yardline.operators.joins import lookup
 from yardline.operators.profile import QUARTILES
 from yardline.plans.links import first_listed
-from yardline.session import materialize, materialize_by_column
+from yardline.session import materialize, materialize_by_column, small_tasks
 
 PLAYER_WEEK = [*PLAYER_SEASON, "week"]
 
@@ -34,6 +36,12 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return last_per_key(lines.where("player_id IS NOT NULL"), PLAYER_WEEK, ["loaded_at"])
 
 
+def summarize_current(lines: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute and store a summary of the ``current_lines``. Choosing those sorts every line, so tasks are small."""
+    with small_tasks(lines.sparkSession, lines.count()):
+        return materialize_by_column(summary(current_lines(lines)))
+
+
 def snap_shares(lines: DataFrame) -> DataFrame:
     """The mean snap share that the lines carry, per player and season; no rows if they carry none."""
     if not can_run("weekly snap shares", lines, ["snap_pct"]):

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardline.jobs.corrections import merge_lines
 from yardline.plans import weekly
 from yardline.plans.views import Views
+from yardline.session import materialize_by_column, small_tasks
 from yardline.sources.workspace import Workspace
 
 
 def merge_weekly_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that landed on time, merge the late ones in, and return the current table."""
     lines, workspace = Views(spark, data_dir).weekly_lines, Workspace.fresh(spark)
-    merge_lines(workspace, lines.where(weekly.is_on_time()))
-    return merge_lines(workspace, lines.where(~weekly.is_on_time()))
+    with small_tasks(spark, lines.count()):
+        merge_lines(workspace, lines.where(weekly.is_on_time()))
+        return materialize_by_column(merge_lines(workspace, lines.where(~weekly.is_on_time())))
 
 
 def weekly_snap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +33,13 @@ def weekly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each player's offense passed and ran in a season, and how much of that went to them."""
-    return weekly.team_context(weekly.current_lines(Views(spark, data_dir).weekly_lines))
+    return weekly.summarize_current(Views(spark, data_dir).weekly_lines, weekly.team_context)
 
 
 def weekly_season_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-seasons whose published total disagrees with their corrected game lines."""
     views = Views(spark, data_dir)
-    return weekly.reconcile(views.seasons, weekly.current_lines(views.weekly_lines))
+    return weekly.summarize_current(views.weekly_lines, partial(weekly.reconcile, views.seasons))
 
 
 def approx_weekly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
