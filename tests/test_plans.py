@@ -90,6 +90,7 @@ def test_all_candidates_are_validated_in_one_pruned_scan(views):
     [
         weekly_queries.merge_weekly_corrections,
         weekly_queries.team_context_features,
+        weekly_queries.weekly_consistency,
         weekly_queries.weekly_season_reconciliation,
     ],
 )

@@ -28,7 +28,7 @@ def weekly_snap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each player's scoring was from week to week in each season."""
-    return weekly.consistency(weekly.current_lines(Views(spark, data_dir).weekly_lines))
+    return weekly.summarize_current(Views(spark, data_dir).weekly_lines, weekly.consistency)
 
 
 def team_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
