@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.league import write_raw
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, stage_widths
 from yardline.operators import joins
 from yardline.plans import college, feeds, market
 from yardline.sources.payloads import parse_objects, rejected
@@ -109,3 +109,14 @@ def test_a_running_job_takes_in_files_of_any_age_and_ignores_older_reports(spark
         assert deliver(4, None) == [(4, False)]
     finally:
         running.stop()
+
+
+def test_more_json_is_parsed_in_more_tasks(spark, league, raw, tmp_path, monkeypatch):
+    payloads = pq.read_table(f"{league}/college_payloads.parquet").to_pylist()
+    write_raw(tmp_path / "inbox/all.parquet", "college_payloads", payloads)
+    monkeypatch.setattr(streams, "JSON_BYTES_PER_TASK", sum(len(row["payload"] or "") for row in payloads) // 40)
+    job = streams.college_seasons(stream_raw(spark, str(tmp_path / "inbox"), "college_payloads"), str(tmp_path / "job"))
+    with stage_widths(spark) as widths:
+        folded = job.catch_up()
+    assert max(widths) >= 40
+    assert_same_table(folded, college.seasons(college.responses(raw["college_payloads"])).toArrow())

@@ -7,6 +7,7 @@ A job keeps its table and its progress in one folder; start it there again to re
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ from yardline.sources.merged import MergedTable
 from yardline.sources.paths import StoragePath
 from yardline.sources.payloads import parse_objects, rejected
 
+# How much JSON one task parses and keeps.
+JSON_BYTES_PER_TASK = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -114,8 +118,8 @@ def college_seasons(college_payloads: DataFrame, folder: str) -> StreamJob:
     root, responses = StoragePath(college_payloads.sparkSession, folder), college.responses(college_payloads)
     schema = college.contributions(college.records(responses)).schema
     table = MergedTable(root, schema, college.PLAYER_YEAR_TEAM, college.add_up, partition="college_season")
-    fold = _merging_responses(root, table, lambda batch: college.contributions(college.records(batch)))
-    return StreamJob(responses, root, fold, lambda: college.with_blank_labels(table.read()))
+    fold = _merging_responses(root, table, college.responses, lambda rows: college.contributions(college.records(rows)))
+    return StreamJob(college_payloads, root, fold, lambda: college.with_blank_labels(table.read()))
 
 
 def platform_players(player_payloads: DataFrame, folder: str) -> StreamJob:
@@ -123,19 +127,26 @@ def platform_players(player_payloads: DataFrame, folder: str) -> StreamJob:
     root, pages = StoragePath(player_payloads.sparkSession, folder), parse_objects(player_payloads)
     schema = market.player_records(pages).schema
     table = MergedTable(root, schema, ["sleeper_id"], market.newest_records)
-    return StreamJob(pages, root, _merging_responses(root, table, market.player_records), table.read)
+    upsert = _merging_responses(root, table, parse_objects, market.player_records)
+    return StreamJob(player_payloads, root, upsert, table.read)
 
 
 def _merging_responses(
-    root: StoragePath, table: MergedTable, to_rows: Callable[[DataFrame], DataFrame]
+    root: StoragePath,
+    table: MergedTable,
+    parse: Callable[[DataFrame], DataFrame],
+    to_rows: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """A batch step that lists the unusable responses and merges the others, parsing each only once.
 
     Every batch's rejects get a folder of their own, so that a rerun does not double them.
+    JSON unpacks to dozens of times the size of its files, so tasks are sized by the text itself.
     """
 
-    def apply_batch(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
+    def apply_batch(payloads: DataFrame, batch_id: int) -> None:
+        (json_bytes,) = payloads.selectExpr("coalesce(sum(octet_length(payload)), 0)").first()
+        tasks = max(math.ceil(json_bytes / JSON_BYTES_PER_TASK), root.spark.sparkContext.defaultParallelism)
+        with cached(parse(payloads.repartition(tasks, *payloads.columns))) as parsed:
             rejected(parsed).write.mode("overwrite").parquet(str(root / "rejects" / f"batch={batch_id}"))
             table.merge(to_rows(parsed), batch_id)
 
