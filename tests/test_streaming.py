@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.league import write_raw
-from tests.support import assert_same_table, rows_of, stage_widths
+from tests.support import AS_IF_LARGE, assert_same_table, rows_of, stage_widths
+from yardline import session
 from yardline.operators import joins
 from yardline.plans import college, feeds, market
 from yardline.sources.payloads import parse_objects, rejected
@@ -120,3 +121,15 @@ def test_more_json_is_parsed_in_more_tasks(spark, league, raw, tmp_path, monkeyp
         folded = job.catch_up()
     assert max(widths) >= 40
     assert_same_table(folded, college.seasons(college.responses(raw["college_payloads"])).toArrow())
+
+
+def test_a_larger_batch_of_lines_lands_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    lines = [{"player_id": f"p{number}", "season": 2020, "week": 1, "season_type": "REG"} for number in range(120)]
+    for part, delivery in enumerate((lines[:80], lines[40:])):
+        write_raw(tmp_path / f"inbox/{part}.parquet", "weekly_stats", delivery)
+        job = streams.weekly_landing(stream_raw(spark, str(tmp_path / "inbox"), "weekly_stats"), str(tmp_path / "job"))
+        with session.spark_settings(spark, AS_IF_LARGE), stage_widths(spark) as widths:
+            landed = job.catch_up()
+        assert max(widths) >= 40
+    assert rows_of(landed, "player_id") == sorted((line["player_id"],) for line in lines)

@@ -11,14 +11,14 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardline.football import PLAYER_SEASON
 from yardline.operators import joins
 from yardline.plans import college, feeds, market
-from yardline.session import cached, materialize, small_frame
+from yardline.session import cached, materialize, small_frame, small_tasks
 from yardline.sources.merged import MergedTable
 from yardline.sources.paths import StoragePath
 from yardline.sources.payloads import parse_objects, rejected
@@ -58,24 +58,34 @@ def weekly_landing(weekly_stats: DataFrame, folder: str) -> StreamJob:
     root = StoragePath(spark, folder)
     table = root / "table"
 
-    def read() -> DataFrame:
+    def read(session: SparkSession = spark) -> DataFrame:
         if not table.exists():
-            return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(str(table)).select(*schema.names)
+            return small_frame(session, [], schema)
+        return session.read.schema(schema).parquet(str(table)).select(*schema.names)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = _unseen(batch, read()) if table.exists() else batch.distinct()
-        lines.write.partitionBy("season").mode("append").parquet(str(table))
+        count, could_be_copy = _extent(batch)
+        if table.exists():
+            suspects = read(batch.sparkSession).where(could_be_copy)
+            lines, compared = _unseen(batch, count, suspects), count + suspects.count()
+        else:
+            lines, compared = batch.distinct(), count
+        with small_tasks(batch.sparkSession, compared):
+            lines.write.partitionBy("season").mode("append").parquet(str(table))
 
     return StreamJob(feeds.regular_season(weekly_stats), root, append, read)
 
 
-def _unseen(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct lines without a stored copy. One aggregate drops both kinds of repeat."""
+def _extent(lines: DataFrame) -> tuple[int, Column]:
+    """The number of lines, and a condition that every copy of one meets."""
     extent = lines.selectExpr("count(*)", "collect_set(season)", "string(min(loaded_at))", "string(max(loaded_at))")
     count, seasons, earliest, latest = extent.first()
     landed_then = F.col("loaded_at").between(earliest, latest) | F.col("loaded_at").isNull()
-    suspects = stored.where(F.col("season").isin(seasons) & landed_then)
+    return count, F.col("season").isin(seasons) & landed_then
+
+
+def _unseen(lines: DataFrame, count: int, suspects: DataFrame) -> DataFrame:
+    """The distinct lines without a copy among the suspects. One aggregate drops both kinds of repeat."""
     if count <= joins.BROADCAST_ROWS:
         fingerprint = F.xxhash64(*lines.columns).alias("fingerprint")
         suspects = suspects.select("*", fingerprint).join(F.broadcast(lines.select(fingerprint)), "fingerprint", "semi")
