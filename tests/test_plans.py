@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from tests.league import write_raw
 from tests.support import AS_IF_LARGE, plan_of, stage_widths
 from yardline import session
 from yardline.models.selection import evaluate
@@ -94,8 +96,13 @@ def test_all_candidates_are_validated_in_one_pruned_scan(views):
         weekly_queries.weekly_season_reconciliation,
     ],
 )
-def test_more_game_lines_are_sorted_in_more_tasks(spark, league, views, monkeypatch, query):
-    monkeypatch.setattr(session, "TASK_ROWS", views.weekly_lines.count() // 40)
-    with stage_widths(spark) as widths:
-        assert query(spark, league).collect()
+def test_more_game_lines_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    season = {"season": 2020, "season_type": "REG", "fantasy_points_ppr": 1.0}
+    line = season | {"week": 1, "recent_team": "A", "loaded_at": datetime(2020, 9, 9)}
+    write_raw(tmp_path / "weekly_stats.parquet", "weekly_stats", [line | {"player_id": f"p{n}"} for n in range(80)])
+    unlike_its_line = season | {"player_id": "p0", "fantasy_points_ppr": 2.0}
+    write_raw(tmp_path / "seasonal_stats.parquet", "seasonal_stats", [unlike_its_line])
+    with spark_settings(spark, AS_IF_LARGE), stage_widths(spark) as widths:
+        assert query(spark, str(tmp_path)).count() == 80
     assert max(widths) >= 40
