@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,6 +114,15 @@ def test_averaged_shards_learn_word_order_in_any_layout(documents, encoder, subw
     assert ordered[2] == pytest.approx(expected, rel=1e-3)
 
 
+def test_the_weights_are_not_copied_to_local_disks_with_every_job(spark, tmp_path):
+    broadcasts = Path(spark.sparkContext._temp_dir)
+    before = set(broadcasts.iterdir())
+    texts = [f"silent garden river {number}" for number in range(20)]
+    scores = queries.lm_scoring(spark, write_corpus(tmp_path, list(enumerate(texts))))
+    assert len(scores.collect()) == 20
+    assert sum(file.stat().st_size for file in set(broadcasts.iterdir()) - before) < 8 * 2**20
+
+
 def test_the_query_scores_every_token_of_every_row(spark, corpus):
     found = queries.lm_scoring(spark, corpus).collect()
     expected = [(doc_id, len(tokens_of(text))) for doc_id, text in texts_in(corpus)]

@@ -12,6 +12,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from yardline.llm import ragged
 from yardline.llm.byte_pairs import BytePairEncoder
 from yardline.llm.corpus import BATCH_BYTES, per_text
 from yardline.llm.learning import Adam, Parameters
-from yardline.llm.staging import DROP_SHUFFLE_FILES, Staging
+from yardline.llm.staging import DROP_SHUFFLE_FILES, Staging, read_arrays
 from yardline.llm.window_network import WindowNetwork
 from yardline.session import spark_settings
 
@@ -73,6 +74,17 @@ class Vocabulary:
         return self.ranks[data.view(self.ranks.dtype)], offsets // self.ranks.itemsize
 
 
+@dataclass(frozen=True)
+class _StoredNetwork:
+    """Stands for a network inside a task's function, which reads the weights once from the shared folder."""
+
+    location: str
+
+    @cached_property
+    def network(self) -> WindowNetwork:
+        return WindowNetwork(read_arrays(self.location))
+
+
 @dataclass(frozen=True)
 class Training:
     """One pass over all documents by local descent and averaging (McDonald, Hall and Mann, 2010).
@@ -99,14 +111,17 @@ class Training:
         for turn in range(self.rounds):
             rows = drawn.where(F.pmod("draw", F.lit(self.rounds)) == turn).distinct()
             by_shard = rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards))).groupBy("shard")
-            network = self._train_round(network, vocabulary, by_shard, shards)
+            with Staging(encoded.sparkSession) as staging:
+                network = self._train_round(network, vocabulary, by_shard, shards, staging)
         return network
 
     def _train_round(
-        self, start: WindowNetwork, vocabulary: Vocabulary, by_shard: GroupedData, shards: int
+        self, start: WindowNetwork, vocabulary: Vocabulary, by_shard: GroupedData, shards: int, staging: Staging
     ) -> WindowNetwork:
+        stored = _StoredNetwork(staging.store_arrays(start.parameters))
+
         def train(rows: pa.Table) -> pa.Table:
-            return self._train_shard(start, vocabulary, rows)
+            return self._train_shard(stored.network, vocabulary, rows)
 
         averaged = _averaged(by_shard.applyInArrow(train, _MODEL_SCHEMA), shards)
         with spark_settings(averaged.sparkSession, DROP_SHUFFLE_FILES):
@@ -138,8 +153,10 @@ def pseudo_log_likelihood(encoded: DataFrame, vocabulary: Vocabulary, network: W
 
     A text without tokens has log-likelihood 0 and a null perplexity.
     """
+    stored = _StoredNetwork(Staging(encoded.sparkSession).store_arrays(network.parameters))
 
     def score(texts: pa.Array) -> np.ndarray:
+        network = stored.network
         ids, offsets = vocabulary.ranks_of(texts)
         padded, places = network.pad(ids, offsets)
         steps = np.split(places, range(_TOKENS_PER_STEP, len(places), _TOKENS_PER_STEP))

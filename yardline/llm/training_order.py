@@ -19,11 +19,9 @@ from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import accumulate, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from yardline.llm.byte_pairs import BytePairEncoder
 from yardline.llm.corpus import text_bytes
 from yardline.llm.feistel import FeistelPermutation
-from yardline.llm.staging import Staging
+from yardline.llm.staging import Staging, arrow_path
 from yardline.session import small_frame
 from yardline.sources.paths import StoragePath
 
@@ -121,7 +119,7 @@ class ShardReader:
     """Reads a finished folder of shards without Spark."""
 
     def __init__(self, folder: str):
-        self._files, self._path = _open_folder(folder)
+        self._files, self._path = arrow_path(folder)
         with self._files.open_input_stream(f"{self._path}/{_LAYOUT_FILE}") as file:
             self.layout = Layout(**json.load(file))
 
@@ -196,7 +194,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout)
 
 def _publish(folder: str, name: str, chunks: Iterable[bytes]) -> None:
     """A file appears whole or not at all, and a task that is run again replaces it by the same bytes."""
-    files, path = _open_folder(folder)
+    files, path = arrow_path(folder)
     files.create_dir(path)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft, buffer_size=2**20) as file:
@@ -204,11 +202,5 @@ def _publish(folder: str, name: str, chunks: Iterable[bytes]) -> None:
     files.move(draft, f"{path}/{name}")
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of an absolute path, or of a location as Hadoop writes it."""
-    location = f"file:{folder}" if folder.startswith("/") else folder.replace("s3a://", "s3://", 1)
-    return FileSystem.from_uri(quote(location, safe="/:@"))
-
-
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"
