@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.football import PLAYER_SEASON
+from yardline.models.forest import Forest
 from yardline.models.linear import RIDGE_PENALTY, LinearProblem, linear_problem
 from yardline.models.scaling import learn_scaling, scaled_name, scaler
 from yardline.models.split import TRAIN, VALIDATION, Split
@@ -42,6 +43,9 @@ BOOSTING_SETTINGS = {"maxIter": 200, "maxDepth": 4, "stepSize": LEARNING_RATE /
 # By default trees are fitted on this many partitions, and one more for every so many training rows.
 _BASE_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
 
+# MLlib adds every row to every tree at every level. Beyond this many training rows, ``Forest`` grows the trees.
+MLLIB_FOREST_ROWS = 20_000
+
 _VECTOR = "feature_vector"
 
 
@@ -51,7 +55,7 @@ class Trainer:
     Each candidate is a ``PipelineModel`` that takes rows with the raw features, adds
     ``predicted_dynasty_value``, and can be saved and loaded.
 
-    MLlib draws its samples per partition, so ``tree_partitions`` is a parameter of the tree models
+    MLlib draws its samples per partition, so ``tree_partitions`` is a parameter of its tree models
     just as the seed is. Its default follows from the training rows and never from the machine.
     """
 
@@ -98,8 +102,17 @@ class Trainer:
         return PipelineModel([self.scaler, _predictor(problem.fit(penalty, columns).sql)])
 
     def forest(self, **settings) -> PipelineModel:
-        """A random forest; ``settings`` override those of MLlib's estimator."""
-        return self._fit_trees(RandomForestRegressor(**{**FOREST_SETTINGS, **settings}))
+        """A random forest; ``settings`` override those of MLlib's estimator.
+
+        Many rows are left to ``Forest``, which grows the same kind of trees from its own random draws,
+        unless a setting needs MLlib.
+        """
+        settings = {**FOREST_SETTINGS, **settings}
+        if self.split.sizes[TRAIN] <= MLLIB_FOREST_ROWS or not Forest.supports(settings):
+            return self._fit_trees(RandomForestRegressor(**settings))
+        rows = self._tree_scaler.transform(self.split.part(TRAIN))
+        trees = Forest(**settings).fit(rows, PLAYER_SEASON, self._columns, LABEL, PREDICTED)
+        return PipelineModel([self._tree_scaler, trees])
 
     def boosting(self, **settings) -> PipelineModel:
         """Gradient-boosted trees; ``settings`` override those of MLlib's estimator."""
