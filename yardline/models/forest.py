@@ -1,15 +1,13 @@
 """A random forest for many rows, grown by one Spark job per level (Panda et al., "PLANET", 2009).
 
-The rows are binned once, to a byte per feature. At each level a task sums one block of rows into
-histograms for some of the trees, and these are grouped by tree to choose the splits. Only rows
-that a tree drew are summed, and only in the smaller of two sibling nodes: the other's histogram is
-what remains of their parent's. The driver sees nothing but thresholds and splits.
+At each level a task sums one block of binned rows into histograms for some of the trees, and these
+are grouped by tree to choose the splits. Only rows that a tree drew are summed. The driver sees
+nothing but thresholds and splits.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,52 +15,38 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml import Transformer
 from pyspark.ml.linalg import DenseVector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import yardline
-from yardline.session import materialize, shared_folder
+from yardline.models.trees import (
+    CHUNKS_PER_BLOCK,
+    NOISE_LEVEL,
+    ROWS_PER_CHUNK,
+    SPLIT,
+    BinnedRows,
+    TreeModel,
+    best_splits,
+    bin_rows,
+    can_grow,
+    cell_codes,
+    cells_of,
+    sum_rows,
+    summed_count,
+    tree_predictions,
+    unpack,
+    with_siblings,
+)
+from yardline.session import shared_folder
 from yardline.sources.paths import StoragePath
 
-# Tasks carry the code that they run, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(yardline)
-
-# A chunk of rows is binned and drawn as one array, and a block of chunks is what one task sums.
-ROWS_PER_CHUNK, CHUNKS_PER_BLOCK = 50_000, 16
-
-# A chunk describes a feature by at most this many of its values, each with the number of rows it stands for.
-_SUMMARY_POINTS = 1024
-
-# Trees are held in full, so each level doubles their size.
-_MAX_DEPTH = 10
-
-# No bin lies above this one, so a node without a split passes all its rows to the left.
-_LAST_BIN = 255
-
-# Means that differ by less than this share of the labels' range are equal but for rounding.
-_NOISE_LEVEL = 1e-9
-
-# Node i of a tree has the children 2i + 1 and 2i + 2. Rows whose feature is in a higher bin go right.
-_SPLIT = np.dtype([("feature", "i8"), ("bin", "u1"), ("gain", "f8"), ("rows", "f8", 2), ("means", "f8", 2)])
-
+_SUMS_SCHEMA = "tree INT, block LONG, sums BINARY"
 _LEVEL_SCHEMA = "tree INT, sums BINARY, splits BINARY"
 
 
-class ForestModel(Transformer, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+class ForestModel(TreeModel):
     """A pipeline stage that adds the mean of its trees' predictions; saving it saves the trees."""
 
-    trees = Param(Params._dummy(), "trees", "per tree, its nodes' features, thresholds and gains, and its leaves")
-
-    def __init__(self, **params):
-        super().__init__()
-        self._set(**params)
-
     @property
     def featureImportances(self) -> DenseVector:
         """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
@@ -72,19 +56,14 @@ class ForestModel(Transformer, HasInputCols, HasPredictionCol, DefaultParamsRead
         return DenseVector(shares / (shares.sum() or 1))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, width = self.getOrDefault(self.trees), len(self.getInputCols())
-        features, thresholds, leaves = (np.array(trees[name]) for name in ("features", "thresholds", "leaves"))
+        features, thresholds, leaves = self._arrays()
 
         def predict(rows: pa.Array) -> pa.Array:
-            cells, starts, total = rows.flatten().to_numpy(), np.arange(len(rows)) * width, np.zeros(len(rows))
-            for feature, threshold, leaf in zip(features, thresholds, leaves):
-                nodes = np.zeros(len(rows), np.intp)
-                for _ in range(len(feature).bit_length()):
-                    nodes = 2 * nodes + 1 + (cells.take(starts + feature.take(nodes)) > threshold.take(nodes))
-                total += leaf.take(nodes - len(feature))
+            total = sum(tree_predictions(rows, features, thresholds, leaves))
             return pa.array(np.clip(total / len(leaves), leaves.min(), leaves.max()))
 
-        return dataset.withColumn(self.getPredictionCol(), F.arrow_udf(predict, "double")(_cells(self.getInputCols())))
+        prediction = F.arrow_udf(predict, "double")(cells_of(self.getInputCols()))
+        return dataset.withColumn(self.getPredictionCol(), prediction)
 
 
 @dataclass(frozen=True)
@@ -108,7 +87,7 @@ class Forest:
         if not settings.keys() <= cls.__dataclass_fields__.keys():
             return False
         forest = cls(**settings)
-        fits = forest.numTrees >= 1 and 1 <= forest.maxDepth <= _MAX_DEPTH and 2 <= forest.maxBins <= _LAST_BIN
+        fits = forest.numTrees >= 1 and can_grow(forest.maxDepth, forest.maxBins)
         return fits and forest.featureSubsetStrategy == "all"
 
     def fit(self, rows: DataFrame, key: Sequence[str], columns: Sequence[str], label: str, output: str) -> ForestModel:
@@ -116,65 +95,27 @@ class Forest:
 
         Rows are placed and ordered by their content, so the seed draws the same ones in any layout and cluster.
         """
-        count, least, greatest = rows.select(F.count("*"), F.min(label), F.max(label)).first()
-        chunk_count = math.ceil(count / ROWS_PER_CHUNK)
-        block_count = math.ceil(chunk_count / CHUNKS_PER_BLOCK)
-        placed = rows.select(
-            F.xxhash64(*key, label).alias("place"),
-            (F.col(label).cast("double") - least).alias("label"),
-            _cells(columns).alias("cells"),
-        ).withColumn("chunk", F.pmod("place", F.lit(chunk_count)).cast("int"))
-        by_chunk = placed.repartitionById(chunk_count, "chunk").groupBy("chunk")
+        binned = bin_rows(rows, key, columns, label, self.maxBins, ROWS_PER_CHUNK, CHUNKS_PER_BLOCK)
+        return self.fit_binned(binned, output)
 
-        def to_thresholds(summaries: pa.Table) -> pa.Table:
-            return self._thresholds(summaries)
-
-        summaries = by_chunk.applyInArrow(_summarize, "feature LONG, value DOUBLE, rows LONG")
-        found = summaries.groupBy("feature").applyInArrow(to_thresholds, "feature LONG, thresholds ARRAY<DOUBLE>")
-        thresholds = np.array([row.thresholds for row in sorted(found.collect())])
-
-        def to_bins(chunk: pa.Table) -> pa.Table:
-            return _binned(chunk, thresholds)
-
-        chunks = by_chunk.applyInArrow(to_bins, "chunk LONG, bins BINARY, labels BINARY")
-        blocks = materialize(chunks.repartitionById(block_count, (F.col("chunk") % block_count).cast("int")))
-        splits = self._grow(blocks, block_count, len(columns), _NOISE_LEVEL * (greatest - least))
-
-        limits = thresholds[splits["feature"], np.minimum(splits["bin"], self.maxBins - 1)]
+    def fit_binned(self, rows: BinnedRows, output: str) -> ForestModel:
+        """Like ``fit``, for rows that are in ``maxBins`` bins already."""
+        noise = NOISE_LEVEL * (rows.greatest - rows.least)
+        splits = self._grow(rows.blocks, rows.block_count, len(rows.columns), noise)
         leaves = splits["means"][:, splits.shape[1] // 2 :].reshape(self.numTrees, -1)
-        trees = {
-            "features": splits["feature"].tolist(),
-            "thresholds": limits.tolist(),
-            "gains": splits["gain"].tolist(),
-            "leaves": np.clip(leaves + least, least, greatest).tolist(),
-        }
-        return ForestModel(inputCols=list(columns), predictionCol=output, trees=trees)
-
-    def _thresholds(self, summaries: pa.Table) -> pa.Table:
-        """A bin per value or else bins of about equally many rows, filled up with thresholds that no value exceeds."""
-        values, codes = np.unique(summaries["value"].to_numpy(), return_inverse=True)
-        ends = np.arange(len(values) - 1)
-        if len(values) > self.maxBins:
-            reached, chosen = np.bincount(codes, summaries["rows"].to_numpy()).cumsum().tolist(), []
-            for end in ends.tolist():
-                if (reached[end] + reached[end + 1]) / 2 > reached[-1] * (len(chosen) + 1) / self.maxBins:
-                    chosen.append(end)
-            ends = np.array(chosen, np.intp)
-        thresholds = np.full(self.maxBins, sys.float_info.max)
-        thresholds[: len(ends)] = (values[ends] + values[ends + 1]) / 2
-        return pa.table({"feature": summaries["feature"][:1], "thresholds": [thresholds]})
+        trees = rows.as_trees(splits, np.clip(leaves + rows.least, rows.least, rows.greatest))
+        return ForestModel(inputCols=rows.columns, predictionCol=output, trees=trees)
 
     def _grow(self, blocks: DataFrame, block_count: int, width: int, noise: float) -> np.ndarray:
         """The splits of all trees. A level's histograms wait for the next level in the shared folder."""
-        spark, splits, parents = blocks.sparkSession, np.zeros((self.numTrees, 0), _SPLIT), []
+        spark, splits, parents = blocks.sparkSession, np.zeros((self.numTrees, 0), SPLIT), []
         cores = spark.sparkContext.defaultParallelism
         groups = np.array_split(np.arange(self.numTrees), min(math.ceil(2 * cores / block_count), self.numTrees))
         folder = StoragePath(spark, shared_folder(spark)).make_scratch_folder("forest-")
         try:
             for level in range(self.maxDepth):
                 parts = [
-                    blocks.mapInArrow(partial(self._sum, trees, splits[trees]), "tree INT, block LONG, sums BINARY")
-                    for trees in groups
+                    blocks.mapInArrow(partial(self._sum, trees, splits[trees], width), _SUMS_SCHEMA) for trees in groups
                 ]
 
                 def choose(sums: pa.Table) -> pa.Table:
@@ -187,40 +128,34 @@ class Forest:
                 sums.groupBy("tree").applyInArrow(choose, _LEVEL_SCHEMA).write.parquet(path)
                 stored = spark.read.schema(_LEVEL_SCHEMA).parquet(path)
                 chosen = sorted(stored.select("tree", "splits").collect())
-                splits = np.hstack([splits, np.stack([np.frombuffer(row.splits, _SPLIT) for row in chosen])])
+                splits = np.hstack([splits, np.stack([np.frombuffer(row.splits, SPLIT) for row in chosen])])
                 parents = [stored.selectExpr("tree", "-1L AS block", "sums")]
         finally:
             folder.remove()
         return splits
 
-    def _sum(self, trees: np.ndarray, splits: np.ndarray, block: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per tree, the histograms of the root or else of the smaller child of each newest split.
-
-        A cell is a complex number, so that one addition sums both the rows (real) and their labels (imaginary).
-        """
-        chunks = sorted((row for batch in block for row in batch.to_pylist()), key=lambda row: row["chunk"])
+    def _sum(
+        self, trees: np.ndarray, splits: np.ndarray, width: int, block: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Per tree, the histograms of the root or else of the smaller child of each newest split."""
+        chunks = {row["chunk"]: unpack(row["bins"], row["labels"]) for batch in block for row in batch.to_pylist()}
         if not chunks:
             return
+        node_count = summed_count(splits.shape[1])
+        codes = {chunk: cell_codes(bins, node_count, self.maxBins) for chunk, (bins, _) in chunks.items()}
         shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
         poisson = shares.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
         times_drawn = poisson if self.bootstrap else np.ones_like(poisson)
-        for tree, own in zip(trees.tolist(), splits):
-            is_summed, sums = _summed_nodes(own), None
-            for chunk in chunks:
-                labels = np.frombuffer(chunk["labels"])
-                bins = np.frombuffer(chunk["bins"], np.uint8).reshape(-1, len(labels))
-                random = np.random.default_rng([self.seed % 2**64, tree, chunk["chunk"]])
+
+        def drawn(tree: int) -> Iterator[tuple]:
+            for chunk, (bins, labels) in sorted(chunks.items()):
+                random = np.random.default_rng([self.seed % 2**64, tree, chunk])
                 weights = times_drawn.take(random.integers(2**16, size=len(labels), dtype=np.uint16))
-                rows = np.flatnonzero(weights > 0)
-                nodes = _descend(own, bins, rows)
-                kept = np.flatnonzero(is_summed.take(nodes))
-                rows, starts = rows.take(kept), (nodes.take(kept) >> 1) * self.maxBins
-                terms = weights.take(rows) * (1 + 1j * labels.take(rows))
-                if sums is None:
-                    sums = np.zeros((len(bins), math.ceil(len(is_summed) / 2) * self.maxBins), complex)
-                for histogram, feature in zip(sums, bins):
-                    np.add.at(histogram, starts + feature.take(rows, mode="clip"), terms)
-            columns = {"tree": pa.array([tree], pa.int32()), "block": [chunks[0]["chunk"]], "sums": [sums.tobytes()]}
+                yield bins, codes[chunk], labels, weights
+
+        for tree, own in zip(trees.tolist(), splits):
+            sums = sum_rows(drawn(tree), own, width, self.maxBins)
+            columns = {"tree": pa.array([tree], pa.int32()), "block": [min(chunks)], "sums": [sums.tobytes()]}
             yield pa.record_batch(columns)
 
     def _choose(self, parts: pa.Table, splits: np.ndarray, width: int, noise: float) -> pa.Table:
@@ -230,72 +165,9 @@ class Forest:
         in_order = (parts["sums"][place].as_buffer() for place in parts["block"].to_numpy().argsort())
         histograms = (np.frombuffer(content, complex).reshape(shape) for content in in_order)
         if splits.size:
-            parents, smaller = next(histograms), sum(histograms)
-            is_summed = _summed_nodes(splits[tree]).reshape(-1, 2, 1)
-            sums = np.where(is_summed, smaller[:, :, None], (parents - smaller)[:, :, None]).reshape(shape)
-            sums[sums.real == 0] = 0
+            parents = next(histograms)
+            sums = with_siblings(sum(histograms), parents, splits[tree])
         else:
             sums = sum(histograms)
         kept = sums.tobytes() if splits.shape[1].bit_length() + 1 < self.maxDepth else b""
-        return pa.table({"tree": parts["tree"][:1], "sums": [kept], "splits": [_best_splits(sums, noise).tobytes()]})
-
-
-def _cells(columns: Sequence[str]) -> Column:
-    return F.array(*(F.col(f"`{name}`").cast("float") for name in columns))
-
-
-def _by_feature(chunk: pa.Table) -> np.ndarray:
-    return chunk["cells"].combine_chunks().flatten().to_numpy().reshape(len(chunk), -1).T
-
-
-def _summarize(chunk: pa.Table) -> pa.Table:
-    summaries = []
-    for feature, cells in enumerate(_by_feature(chunk)):
-        values, counts = np.unique(cells, return_counts=True)
-        reached = counts.cumsum()
-        if len(values) > _SUMMARY_POINTS:
-            points = np.unique(reached.searchsorted(np.linspace(1, len(cells), _SUMMARY_POINTS)))
-            values, counts = values[points], np.diff(reached[points], prepend=0)
-        summaries.append(pa.table({"feature": [feature] * len(values), "value": values.astype(float), "rows": counts}))
-    return pa.concat_tables(summaries)
-
-
-def _binned(chunk: pa.Table, thresholds: np.ndarray) -> pa.Table:
-    bins = np.array([own.searchsorted(cells) for own, cells in zip(thresholds, _by_feature(chunk))], np.uint8)
-    labels = chunk["label"].to_numpy()
-    order = np.lexsort([*bins, labels, chunk["place"].to_numpy()])
-    content = {"bins": [bins[:, order].tobytes()], "labels": [labels[order].tobytes()]}
-    return pa.table({"chunk": [chunk["chunk"][0].as_py()], **content})
-
-
-def _descend(splits: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which of the nodes below a tree's splits each row reaches."""
-    starts, limits, nodes = splits["feature"] * bins.shape[1], splits["bin"].copy(), np.zeros(len(rows), np.intp)
-    for _ in range(len(splits).bit_length()):
-        step = (bins.take(starts.take(nodes) + rows) > limits.take(nodes)).view(np.uint8) + 1
-        nodes += nodes
-        nodes += step
-    return nodes - len(splits)
-
-
-def _summed_nodes(splits: np.ndarray) -> np.ndarray:
-    """Whether each node below a tree's splits is the root or has fewer rows than its sibling."""
-    if not len(splits):
-        return np.array([True])
-    return (splits["rows"][len(splits) // 2 :].argmin(axis=1)[:, None] == np.arange(2)).ravel()
-
-
-def _best_splits(sums: np.ndarray, noise: float) -> np.ndarray:
-    """Per node, the split that removes the most squared error. Ties go to the first feature and bin."""
-    left = sums.transpose(1, 0, 2).cumsum(axis=2)
-    sides = np.stack([left, left[:, :, -1:] - left]).reshape(2, len(left), -1)
-    rows = sides.real
-    means = sides.imag / np.maximum(rows, 1)
-    gaps = np.abs(means[0] - means[1])
-    gains = rows[0] * rows[1] / np.maximum(rows[0] + rows[1], 1) * np.where(gaps > noise, gaps**2, 0)
-    splits, nodes, bin_count = np.zeros(len(left), _SPLIT), np.arange(len(left)), left.shape[2]
-    splits["gain"] = gains.max(axis=1)
-    best = np.where(splits["gain"] > 0, gains.argmax(axis=1), bin_count - 1)
-    splits["feature"], splits["bin"] = best // bin_count, np.where(splits["gain"] > 0, best % bin_count, _LAST_BIN)
-    splits["rows"], splits["means"] = rows[:, nodes, best].T, means[:, nodes, best].T
-    return splits
+        return pa.table({"tree": parts["tree"][:1], "sums": [kept], "splits": [best_splits(sums, noise).tobytes()]})

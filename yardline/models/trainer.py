@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardline.football import PLAYER_SEASON
+from yardline.models.boosting import BoostedModel, Boosting
 from yardline.models.forest import Forest
 from yardline.models.linear import RIDGE_PENALTY, LinearProblem, linear_problem
 from yardline.models.scaling import learn_scaling, scaled_name, scaler
 from yardline.models.split import TRAIN, VALIDATION, Split
+from yardline.models.trees import BinnedRows, bin_rows
 from yardline.operators.ranking import top_k
 from yardline.plans.features import LABEL
 from yardline.plans.rankings import PREDICTED
@@ -45,6 +47,8 @@ _BASE_PARTITIONS, _ROWS_PER_PARTITION = 2, 250_000
 
 # MLlib adds every row to every tree at every level. Beyond this many training rows, ``Forest`` grows the trees.
 MLLIB_FOREST_ROWS = 20_000
+# It also caches every row anew for each boosted tree. Beyond this many, ``Boosting`` grows those.
+MLLIB_BOOSTING_ROWS = 20_000
 
 _VECTOR = "feature_vector"
 
@@ -71,6 +75,7 @@ class Trainer:
         self._columns = [scale.column for scale in self.scaling]
         self._assembler = VectorAssembler(inputCols=self._columns, outputCol=_VECTOR)
         self._linear_lock, self._tree_lock = Lock(), Lock()
+        self._binned_rows: dict[int, BinnedRows] = {}
 
     def fit_all(self, names: Sequence[str] = CANDIDATES) -> dict[str, PipelineModel]:
         """The named candidates, fitted side by side."""
@@ -110,13 +115,17 @@ class Trainer:
         settings = {**FOREST_SETTINGS, **settings}
         if self.split.sizes[TRAIN] <= MLLIB_FOREST_ROWS or not Forest.supports(settings):
             return self._fit_trees(RandomForestRegressor(**settings))
-        rows = self._tree_scaler.transform(self.split.part(TRAIN))
-        trees = Forest(**settings).fit(rows, PLAYER_SEASON, self._columns, LABEL, PREDICTED)
-        return PipelineModel([self._tree_scaler, trees])
+        return self._fit_binned(Forest(**settings))
 
     def boosting(self, **settings) -> PipelineModel:
-        """Gradient-boosted trees; ``settings`` override those of MLlib's estimator."""
-        return self._fit_trees(GBTRegressor(**{**BOOSTING_SETTINGS, **settings}))
+        """Gradient-boosted trees; ``settings`` override those of MLlib's estimator.
+
+        Many rows are left to ``Boosting``, which grows the same trees on its own bins, unless a setting needs MLlib.
+        """
+        settings = {**BOOSTING_SETTINGS, **settings}
+        if self.split.sizes[TRAIN] <= MLLIB_BOOSTING_ROWS or not Boosting.supports(settings):
+            return self._fit_trees(GBTRegressor(**settings))
+        return self._fit_binned(Boosting(**settings))
 
     def importances(self, trees: PipelineModel) -> DataFrame:
         """The kept features, ranked by their share of the error that a tree model's splits remove."""
@@ -127,8 +136,12 @@ class Trainer:
     def learning_curve(self, boosted: PipelineModel) -> DataFrame:
         """Training and validation error after each boosting round, from one pass over each split."""
         trees = boosted.stages[-1]
-        train_mse = trees.evaluateEachIteration(self._tree_rows, "squared")
-        validation_mae = trees.evaluateEachIteration(self._vectors(VALIDATION), "absolute")
+        if isinstance(trees, BoostedModel):
+            train_mse = trees.mean_errors(self._scaled(TRAIN), LABEL, power=2)
+            validation_mae = trees.mean_errors(self._scaled(VALIDATION), LABEL, power=1)
+        else:
+            train_mse = trees.evaluateEachIteration(self._tree_rows, "squared")
+            validation_mae = trees.evaluateEachIteration(self._vectors(VALIDATION), "absolute")
         best = validation_mae.index(min(validation_mae))
         return small_frame(
             self._spark,
@@ -140,9 +153,11 @@ class Trainer:
     def _linear_problem(self) -> LinearProblem:
         return linear_problem(self.scaler.transform(self.split.part(TRAIN)), self._columns, LABEL)
 
+    def _scaled(self, part: str) -> DataFrame:
+        return self._tree_scaler.transform(self.split.part(part))
+
     def _vectors(self, part: str) -> DataFrame:
-        scaled = self._tree_scaler.transform(self.split.part(part))
-        return self._assembler.transform(scaled).select(*PLAYER_SEASON, LABEL, _VECTOR)
+        return self._assembler.transform(self._scaled(part)).select(*PLAYER_SEASON, LABEL, _VECTOR)
 
     @cached_property
     def _tree_rows(self) -> DataFrame:
@@ -156,6 +171,14 @@ class Trainer:
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, predictionCol=PREDICTED)
         return PipelineModel([self._tree_scaler, self._assembler, estimator.fit(rows)])
 
+    def _fit_binned(self, estimator: Forest | Boosting) -> PipelineModel:
+        """The training rows are binned once for all models with the same number of bins."""
+        bins = estimator.maxBins
+        with self._tree_lock:
+            if bins not in self._binned_rows:
+                self._binned_rows[bins] = bin_rows(self._scaled(TRAIN), PLAYER_SEASON, self._columns, LABEL, bins)
+        return PipelineModel([self._tree_scaler, estimator.fit_binned(self._binned_rows[bins], PREDICTED)])
+
 
 def _predictor(prediction: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {prediction} AS {PREDICTED} FROM __THIS__")
