@@ -1,5 +1,6 @@
 """Boosting for many rows, against MLlib's on made-up tables with a planted signal."""
 
+import gc
 import subprocess
 import sys
 
@@ -131,3 +132,15 @@ def test_a_saved_model_predicts_exactly_as_before(trainer, tmp_path):
         for each in (model, PipelineModel.load(str(tmp_path / "boosted")))
     )
     assert before == after
+
+
+def test_workers_do_not_search_their_imports_for_garbage_after_every_level(rows, monkeypatch):
+    counts, merge = [], RDD.treeReduce
+
+    def observed(sums, *rest):
+        counts.extend(sums.map(lambda _: (len(gc.get_objects()), gc.get_freeze_count(), gc.unfreeze())).collect())
+        return merge(sums, *rest)
+
+    monkeypatch.setattr(RDD, "treeReduce", observed)
+    fit(rows, maxIter=1, maxDepth=2, stepSize=0.1)
+    assert counts and all(searched < frozen for searched, frozen, _ in counts)

@@ -34,6 +34,7 @@ from yardline.models.trees import (
     cells_of,
     deal_chunks,
     descend,
+    prepare_worker,
     sum_rows,
     summed_count,
     tree_predictions,
@@ -170,6 +171,7 @@ def _subtract(trees: Iterable[Tree], chunk: Chunk) -> Chunk:
 
 
 def _sum(splits: np.ndarray, width: int, bin_count: int, chunks: Iterable[Chunk]) -> Iterator[np.ndarray]:
+    prepare_worker()
     node_count = summed_count(len(splits))
     coded = ((bins, cell_codes(bins, node_count, bin_count), residuals, None) for bins, residuals in chunks)
     yield sum_rows(coded, splits, width, bin_count)

@@ -7,6 +7,7 @@ A cell is a complex number, so that one addition sums both the rows (real) and t
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -46,6 +47,9 @@ _JOINT_CELLS = 2**13
 # With so few nodes in a level, trying every split on all rows is quicker than looking up each row's own.
 _COMPARED_NODES = 16
 
+# Once it has freed an array this large, the C allocator reuses the memory of smaller ones instead of giving it back.
+_REUSED_BYTES = 30 * 2**20
+
 # Means that differ by less than this share of the labels' range are equal but for rounding.
 NOISE_LEVEL = 1e-9
 
@@ -135,6 +139,17 @@ def deal_chunks(chunks: DataFrame, partitions: int) -> DataFrame:
     return chunks.repartitionById(partitions, (F.col("chunk") % partitions).cast("int"))
 
 
+def prepare_worker() -> None:
+    """Spare a reused Python worker two costs that outweigh the sums of a short task.
+
+    It collects garbage after every task, which visits all that it has imported unless that is frozen.
+    And it would ask the system for fresh memory for the arrays of every chunk.
+    """
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.freeze()
+        np.empty(_REUSED_BYTES, np.uint8)
+
+
 def unpack(bins: bytes, labels: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A stored chunk's bins, feature by feature, and its labels."""
     values = np.frombuffer(labels)
