@@ -12,7 +12,7 @@ from yardline import session
 from yardline.models.selection import evaluate
 from yardline.models.split import VALIDATION, split_by_season
 from yardline.models.trainer import CANDIDATES, Trainer
-from yardline.plans import college, panel, weekly
+from yardline.plans import college, feeds, panel, weekly
 from yardline.plans.views import Views
 from yardline.queries import weekly as weekly_queries
 from yardline.session import materialize_by_column, spark_settings
@@ -106,3 +106,19 @@ def test_more_game_lines_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch,
     with spark_settings(spark, AS_IF_LARGE), stage_widths(spark) as widths:
         assert query(spark, str(tmp_path)).count() == 80
     assert max(widths) >= 40
+
+
+def test_snap_shares_that_are_read_season_by_season_count_the_ids_only_once(spark, frame):
+    ids = frame("pfr_id STRING, gsis_id STRING", *(("shared", f"p{n}") for n in range(150)), ("own", "p0"))
+    reports = frame(
+        "pfr_player_id STRING, season INT, game_type STRING, offense_pct DOUBLE",
+        ("shared", 2020, "REG", 0.5),
+        ("own", 2020, "REG", 1.0),
+        ("own", 2021, "REG", 0.25),
+    )
+    with spark_settings(spark, AS_IF_LARGE):
+        season = feeds.snap_shares(reports, ids, in_parts=True).where("season = 2020")
+        plan = plan_of(season)
+        shares = dict(season.select("player_id", "avg_snap_pct").collect())
+    assert "_salt" in plan and "count(1)" not in plan
+    assert shares == {f"p{n}": 0.5 if n else 0.75 for n in range(150)}
