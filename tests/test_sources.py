@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.league import write_raw
 from tests.support import plan_of, rows_of
@@ -87,3 +88,16 @@ def test_each_payload_is_parsed_once(spark, league):
     raw = RawTables(spark, league)
     assert plan_of(college.seasons(college.responses(raw["college_payloads"]))).count("from_json(") == 1
     assert plan_of(market.stat_values(parse_objects(raw["stats_payloads"]))).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(("file_rows", "is_shuffled"), [([40], True), ([10] * 4, False), ([400, 1, 1, 1, 1], True)])
+def test_responses_are_only_shuffled_if_their_files_leave_cores_idle(
+    spark, tmp_path, monkeypatch, file_rows, is_shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    for count in file_rows:
+        made_up = spark.range(count, numPartitions=1).selectExpr("id AS payload_id", "sha2(string(id), 512) AS payload")
+        made_up.write.mode("append").parquet(str(tmp_path / "college_payloads.parquet"))
+    payloads = RawTables(spark, str(tmp_path))["college_payloads"]
+    assert ("Exchange" in plan_of(payloads)) == is_shuffled
+    assert payloads.count() == sum(file_rows)
