@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from functools import partial
 
 import numpy as np
 import pytest
@@ -97,3 +98,11 @@ def test_many_rows_get_a_forest_as_accurate_as_that_of_mllib_that_can_be_saved(s
         for each in (model, PipelineModel.load(str(tmp_path / "forest")))
     )
     assert before == after
+
+
+def test_a_worker_that_sums_for_a_forest_stops_searching_its_imports_for_garbage():
+    task = cloudpickle.dumps(partial(Forest(1, 1, 0)._sum, np.arange(1), np.zeros((1, 0)), 1, []))
+    worker = """import gc, pickle, sys
+list(pickle.load(sys.stdin.buffer)())
+assert len(gc.get_objects()) < gc.get_freeze_count()"""
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True)

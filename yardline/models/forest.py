@@ -31,6 +31,7 @@ from yardline.models.trees import (
     can_grow,
     cell_codes,
     cells_of,
+    prepare_worker,
     sum_rows,
     summed_count,
     tree_predictions,
@@ -138,6 +139,7 @@ class Forest:
         self, trees: np.ndarray, splits: np.ndarray, width: int, block: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Per tree, the histograms of the root or else of the smaller child of each newest split."""
+        prepare_worker()
         chunks = {row["chunk"]: unpack(row["bins"], row["labels"]) for batch in block for row in batch.to_pylist()}
         if not chunks:
             return
