@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tests.league import write_raw
-from tests.support import AS_IF_LARGE, plan_of, stage_widths
+from tests.support import AS_IF_LARGE, assert_same_table, plan_of, stage_widths
 from yardline import session
 from yardline.models.selection import evaluate
 from yardline.models.split import VALIDATION, split_by_season
@@ -122,3 +122,9 @@ def test_snap_shares_that_are_read_season_by_season_count_the_ids_only_once(spar
         shares = dict(season.select("player_id", "avg_snap_pct").collect())
     assert "_salt" in plan and "count(1)" not in plan
     assert shares == {f"p{n}": 0.5 if n else 0.75 for n in range(150)}
+
+
+def test_both_model_tables_share_one_pass_over_the_snap_reports(views):
+    for shared, alone in zip(views.both_model_tables(), (views.base_model_table, views.model_table), strict=True):
+        assert not any("snap_reports" in file for file in shared.inputFiles())
+        assert_same_table(shared, alone.toArrow())
